@@ -11,8 +11,6 @@ _MAX_NAME_BYTES = 192
 _SHORTENED_LENGTH = _MAX_NAME_BYTES // 4
 _DIGEST_LENGTH = 24
 
-_HEADING_SEPARATOR = " - "
-
 
 def file_name(path: ColumnOrName) -> Column:
     """What follows the path's last slash."""
@@ -78,10 +76,4 @@ def branch_output_name(branch: ColumnOrName) -> Column:
 
 def metric_month_label(metric: str, month: str) -> str:
     """The heading of one value column of the wide efficiency report."""
-    return f"{metric}{_HEADING_SEPARATOR}{month}"
-
-
-def split_metric_month_label(label: str) -> tuple[str, str]:
-    """The metric and month of such a heading; the month may itself hold the separator."""
-    metric, _, month = label.partition(_HEADING_SEPARATOR)
-    return metric, month
+    return f"{metric} - {month}"

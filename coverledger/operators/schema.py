@@ -4,9 +4,9 @@ Names compare exactly here, although Spark itself ignores their case: in these s
 ``Branch_name`` and ``branch_name`` are different columns.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
@@ -27,10 +27,15 @@ def require_columns(df: DataFrame, names: Iterable[str], table: str = "The input
     return df
 
 
-def validate_content(df: DataFrame, names: Iterable[str]) -> int:
+def count_filled(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row: the ``row_count``, and each named column's number of non-null values."""
+    filled = (F.count(quoted(name)).alias(name) for name in names)
+    return df.agg(F.count("*").alias("row_count"), *filled)
+
+
+def validate_content(df: DataFrame, names: Sequence[str]) -> int:
     """Count the rows, rejecting an empty table or one in which a named column is all null."""
-    names = list(names)
-    rows, *filled = df.agg(F.count("*"), *(F.count(quoted(name)) for name in names)).first()
+    rows, *filled = count_filled(df, names).first()
     if rows == 0:
         raise InputError("The input has no rows")
     if empty := [name for name, count in zip(names, filled, strict=True) if count == 0]:
@@ -48,6 +53,21 @@ def unmapped_headers(df: DataFrame, mapping: Mapping[str, str]) -> list[str]:
     return [name for name in df.columns if name not in mapping]
 
 
+def convert_columns(
+    df: DataFrame, names: Sequence[str], convert: Callable[[Column], Column]
+) -> DataFrame:
+    """Apply one rule to several columns of the same type.
+
+    The rule is planned once and mapped over the columns. A copy of a cell parser for each of many
+    columns would make the generated code too long for the JVM to compile.
+    """
+    if not names:
+        return df
+    converted = df.withColumn("_converted", F.transform(F.array(*names), convert))
+    unpacked = {name: F.expr(f"_converted[{slot}]") for slot, name in enumerate(names)}
+    return converted.withColumns(unpacked).drop("_converted")
+
+
 def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Give the table exactly the schema's columns, in order.
 

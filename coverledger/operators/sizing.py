@@ -1,8 +1,9 @@
 """Decisions that depend on how large a DataFrame is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _TASK_BYTES = 128 * 1024 * 1024
+_STREAMED_FILES_PER_CORE = 4
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -21,6 +22,11 @@ def leaves_cores_idle(df: DataFrame) -> bool:
     return estimated_bytes(df) < _TASK_BYTES * df.sparkSession.sparkContext.defaultParallelism
 
 
+def files_per_batch(spark: SparkSession) -> int:
+    """How many files a micro-batch takes at most, so that a backlog is worked off in steps."""
+    return _STREAMED_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def use_all_cores(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a small input over all cores before costly work per row; leave a large one be."""
     if not leaves_cores_idle(df):

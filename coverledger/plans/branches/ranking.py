@@ -21,7 +21,12 @@ from coverledger.functions.segments import (
 from coverledger.operators import windows
 from coverledger.operators.filters import filter_present, sales_with
 from coverledger.operators.reshape import segment_pivot
-from coverledger.operators.schema import rename_headers, require_columns, validate_content
+from coverledger.operators.schema import (
+    convert_columns,
+    rename_headers,
+    require_columns,
+    validate_content,
+)
 from coverledger.sinks.reports import sink_report
 from coverledger.sinks.versions import JobResult, OutputFolder
 from coverledger.sources.tables import scan_table
@@ -48,8 +53,7 @@ def measure_rows(sheet: DataFrame) -> DataFrame:
     """The ranking's input, checked and typed, with segments in upper case."""
     rows = require_columns(rename_headers(sheet, MEASURES), REQUIRED).select(*REQUIRED)
     as_text = [name for name, kind in rows.dtypes if kind == "string" and name not in _KEYS]
-    parsed = {name: strict_amount(name) for name in as_text}
-    return rows.withColumns({**parsed, "segment": upper_segment()})
+    return convert_columns(rows, as_text, strict_amount).withColumn("segment", upper_segment())
 
 
 def distinct_branches(rows: DataFrame) -> DataFrame:
@@ -95,6 +99,11 @@ def weighted_ranking(rows: DataFrame, weights: Weights = SEGMENT_WEIGHTS) -> Dat
     return rank_branches(align_actual_weighted(actuals, weights), ["measure_name"])
 
 
+def sort_by_total(ranking: DataFrame) -> DataFrame:
+    """Order each measure's branches from the largest weighted total down."""
+    return ranking.orderBy("measure_name", F.desc("weighted_total"), "d_branch")
+
+
 def publish_ranking(
     sheet: DataFrame,
     output_dir: str,
@@ -104,7 +113,7 @@ def publish_ranking(
     """Write the segment-weighted branch ranking as one table per measure, in rank order."""
     rows = measure_rows(sheet)
     validate_content(rows, _KEYS)
-    ranking = weighted_ranking(rows, weights).orderBy("measure_name", "branch_rank")
+    ranking = sort_by_total(weighted_ranking(rows, weights))
     with OutputFolder(sheet.sparkSession, output_dir).publish() as version:
         written = sink_report(ranking, version.path_of("report"), file_format, by="measure_name")
     summary = distinct_branches(rows).agg(

@@ -120,7 +120,7 @@ def run_cycle(
 
     def finish(stage: Stage) -> str:
         log = OutputFolder(spark, f"{output_dir}/run_log/{stage.name}")
-        if not log.versions() or log.read_latest("entry").first().dates != repr(dates):
+        if not log.versions() or log.read("entry").first().dates != repr(dates):
             result = stage.run(f"{output_dir}/{stage.name}")
             entry = spark.range(1, numPartitions=1).select(
                 F.lit(stage.name).alias("stage_name"),

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from coverledger.functions.cells import clean_text, coerce_amount, coerce_int, parse_month
 from coverledger.operators.schema import (
     conform_schema,
+    convert_columns,
     rename_headers,
     require_columns,
     unmapped_headers,
@@ -27,6 +28,8 @@ from coverledger.storage import scratch_folder
 
 logger = logging.getLogger(__name__)
 
+COSTS_AS_TEXT = StructType([StructField(name, StringType()) for name in COST_COLUMNS])
+
 _HEADERS_IN_WARNING = 20
 
 
@@ -35,22 +38,17 @@ def typed_costs(named: DataFrame) -> DataFrame:
 
     An unreadable figure becomes 0, and the total is taken as typed, never recomputed.
     """
-    return named.withColumns(
-        {
-            **{name: clean_text(name) for name in TEXT_COLUMNS},
-            "no_of_emp": coerce_int("no_of_emp"),
-            "month_period": parse_month("month_period"),
-            **{name: coerce_amount(name) for name in AMOUNT_COLUMNS},
-        }
+    typed = convert_columns(named, TEXT_COLUMNS, clean_text).withColumns(
+        {"no_of_emp": coerce_int("no_of_emp"), "month_period": parse_month("month_period")}
     )
+    return convert_columns(typed, AMOUNT_COLUMNS, coerce_amount)
 
 
 def branch_cost(sheet: DataFrame) -> DataFrame:
     """The cost table of a single sheet whose columns are named by its headers."""
     if unmapped := unmapped_headers(sheet, EXPENSE_HEADERS):
         logger.warning("Unmapped expense headers: %s", unmapped)
-    as_text = StructType([StructField(name, StringType()) for name in COST_COLUMNS])
-    return typed_costs(conform_schema(rename_headers(sheet, EXPENSE_HEADERS), as_text))
+    return typed_costs(conform_schema(rename_headers(sheet, EXPENSE_HEADERS), COSTS_AS_TEXT))
 
 
 def report_unmapped_headers(version: Version, headers: DataFrame, column: str) -> None:

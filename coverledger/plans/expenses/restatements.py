@@ -12,7 +12,7 @@ from coverledger.operators.joins import join_lookup
 from coverledger.operators.schema import require_columns
 from coverledger.plans.expenses.conversion import typed_costs
 from coverledger.plans.expenses.layout import EXPENSE_HEADERS, REPAIR, RESTATEMENT_ORDER
-from coverledger.sinks.versions import JobResult, OutputFolder
+from coverledger.sinks.versions import JobResult, OutputFolder, Version
 from coverledger.sources.sheets import name_staged_cells
 from coverledger.sources.tables import scan_table
 from coverledger.storage import materialize, scratch_folder
@@ -32,38 +32,47 @@ def keyed_rows(sheets: DataFrame) -> DataFrame:
 
 def current_costs(sheets: DataFrame) -> DataFrame:
     """The latest typed row of each cost code and month, and how many ``versions`` it had."""
-    rows = keyed_rows(sheets).where(F.isnull(_rejection())).drop(REPAIR)
-    versions = F.count("*").alias("versions")
-    return typed_costs(dedup_keep_latest(rows, BRANCH_MONTH, RESTATEMENT_ORDER, versions))
+    return _latest_costs(keyed_rows(sheets))
 
 
 def merge_expense_sheets(sheets: DataFrame, table_dir: str) -> JobResult:
     """Merge expense files into the cost table, writing only the rows that they touch.
 
     Files may be applied in any order. One that was applied before is skipped, so a stopped or
-    repeated merge counts no version twice.
+    repeated merge counts no version twice. Rows without a branch or month go to ``quarantine``.
     """
     pending = require_columns(sheets, (*RESTATEMENT_ORDER, "cells"))
     folder = OutputFolder(sheets.sparkSession, table_dir)
     if folder.versions():
-        pending = join_lookup(pending, folder.read_appended("files"), ["file_id"], "left_anti")
-        incoming = materialize(current_costs(pending))
-        rivals = incoming.unionByName(folder.stored_rows("costs", BRANCH_MONTH, incoming))
-        changes = dedup_keep_latest(
-            rivals.withColumnRenamed("versions", "_versions"),
-            BRANCH_MONTH,
-            RESTATEMENT_ORDER,
-            F.sum("_versions").alias("versions"),
-        ).drop("_versions")
-    else:
-        changes = current_costs(pending)
-
-    rejected = keyed_rows(pending).withColumn("reason", _rejection()).where(F.isnotnull("reason"))
+        pending = join_lookup(pending, folder.read("files"), ["file_id"], "left_anti")
+
+    rows = materialize(keyed_rows(pending))
+    rejected = rows.withColumn("reason", _rejection()).where(F.isnotnull("reason"))
     with folder.publish() as version:
-        version.upsert("costs", BRANCH_MONTH, changes)
-        version.write("quarantine", rejected)
-        version.write("files", pending.select("file_id").distinct())
-    return JobResult.counting_rows(version.path, folder.read_merged("costs", BRANCH_MONTH))
+        version.upsert("costs", BRANCH_MONTH, _against_stored(version, _latest_costs(rows)))
+        version.append("quarantine", rejected)
+        version.append("files", rows.select("file_id").distinct())
+    return JobResult.counting_rows(version.path, folder.read("costs"))
+
+
+def _latest_costs(rows: DataFrame) -> DataFrame:
+    usable = rows.where(F.isnull(_rejection())).drop(REPAIR)
+    versions = F.count("*").alias("versions")
+    return typed_costs(dedup_keep_latest(usable, BRANCH_MONTH, RESTATEMENT_ORDER, versions))
+
+
+def _against_stored(version: Version, incoming: DataFrame) -> DataFrame:
+    """For each incoming key, the later of the new and the stored row, with their versions added."""
+    if "costs" not in version.before:
+        return incoming
+    incoming = materialize(incoming)
+    rivals = incoming.unionByName(version.previous_rows("costs", BRANCH_MONTH, incoming))
+    return dedup_keep_latest(
+        rivals.withColumnRenamed("versions", "_versions"),
+        BRANCH_MONTH,
+        RESTATEMENT_ORDER,
+        F.sum("_versions").alias("versions"),
+    ).drop("_versions")
 
 
 def _rejection() -> Column:

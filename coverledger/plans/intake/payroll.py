@@ -41,7 +41,7 @@ def load_salary_workbooks(files: DataFrame, table_dir: str) -> JobResult:
     """
     folder = OutputFolder(files.sparkSession, table_dir)
     if folder.versions():
-        loaded = folder.read_appended("files").where(F.col("status") == file_status.OK)
+        loaded = folder.read("files").where(F.col("status") == file_status.OK)
         files = join_on(files, loaded.select("file_id"), ["file_id"], "left_anti")
 
     file_rows = materialize(scan_workbooks(files))
@@ -49,9 +49,9 @@ def load_salary_workbooks(files: DataFrame, table_dir: str) -> JobResult:
     checked = file_status.workbook_status(file_rows, list(PAYROLL_HEADERS)).drop("header")
     checked = file_status.settle_figures(checked.join(records, "file_id", "left"), ["records"])
     with folder.publish() as version:
-        statuses = version.write("files", checked)
-        version.write("salary", salary_rows(file_status.rows_of_good_files(file_rows, statuses)))
-    salary = folder.read_appended("salary")
+        statuses = version.append("files", checked)
+        version.append("salary", salary_rows(file_status.rows_of_good_files(file_rows, statuses)))
+    salary = folder.read("salary")
     return JobResult(version.path, salary, file_status.count_file_outcomes(statuses))
 
 

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger.functions.money import or_zero, ratio, total_or_zero
-from coverledger.functions.periods import months_from, shift_month
+from coverledger.functions.periods import months_from
 from coverledger.operators.filters import sales_with
 from coverledger.operators.schema import require_columns
 from coverledger.sinks.versions import JobResult, OutputFolder
@@ -18,9 +19,13 @@ FIRST_FORECAST_MONTH = date(2025, 10, 1)
 
 # A branch's share is learned from this many months, each counting a little less than the next.
 _SHARE_MONTHS = 12
-_DECAY = 0.8
+_DECAY = 0.75
 # Growth is measured over this many months against the same months of the year before.
 _GROWTH_MONTHS = 3
+# A branch's mean premium is drawn toward the company's as if by this many sales.
+_PRIOR_SALES = 30
+# Premiums are long-tailed: the typical total of n sales is about n / (n + this) of the mean total.
+_SKEW = 1.5
 
 
 def forecast_premium(
@@ -28,59 +33,66 @@ def forecast_premium(
 ) -> DataFrame:
     """Forecast ``horizon`` months from what started before ``first_month``.
 
-    A single branch is too noisy to show its own seasons. So the company's premium is forecast
-    from last year's months and recent growth, and each branch gets its recent share of it. The
-    real premium and the naive forecast, which repeats the last month, stand beside the forecast.
+    A single branch is too noisy to show its own seasons, and one large policy can double its
+    month. So the company's number of sales is forecast from last year's months and recent growth;
+    each branch gets its recent share of them, at its own long-run premium per sale. The real
+    premium and the naive forecast, which repeats the last month, stand beside the forecast.
     """
-    ahead = F.col("ahead")
+    ahead, premium = F.col("ahead"), F.col("premium")
     monthly = materialize(
         sales_with(policies, "d_branch", "start_date_a")
         .groupBy("d_branch", months_from(F.lit(first_month), "start_date_a").alias("ahead"))
-        .agg(total_or_zero("gross_premium").alias("premium"))
+        .agg(F.count("*").alias("sales"), total_or_zero("gross_premium").alias("premium"))
     )
     recent = monthly.where(ahead.between(-12 - _GROWTH_MONTHS, -1))
-    company = dict(recent.groupBy("ahead").agg(F.sum("premium").cast("double")).collect())
-
-    branches = (
-        monthly.groupBy("d_branch")
-        .agg(
-            F.min("ahead").alias("opened"),
-            _recent_share(company).alias("share"),
-            total_or_zero(F.when(ahead == -1, F.col("premium"))).alias("naive_premium"),
-            F.array(
-                *(total_or_zero(F.when(ahead == at, F.col("premium"))) for at in range(horizon))
-            ).alias("actuals"),
-        )
-        .where(F.col("opened") < 0)
+    history = recent.groupBy("ahead").agg(F.sum("sales"), F.sum("premium")).collect()
+    company_sales = {month: sales for month, sales, _ in history}
+    usual_premium = float(sum(total for *_, total in history)) / max(1, sum(company_sales.values()))
+
+    def so_far(column: str) -> Column:
+        return F.sum(F.when(ahead < 0, F.col(column)))
+
+    per_sale = (so_far("premium") + _PRIOR_SALES * usual_premium) / (so_far("sales") + _PRIOR_SALES)
+    actuals = F.array(*(total_or_zero(F.when(ahead == at, premium)) for at in range(horizon)))
+    branches = monthly.groupBy("d_branch").agg(
+        F.min("ahead").alias("opened"),
+        _recent_share(company_sales).alias("share"),
+        F.greatest(per_sale, F.lit(0.0)).alias("per_sale"),
+        total_or_zero(F.when(ahead == -1, premium)).alias("naive_premium"),
+        actuals.alias("actuals"),
     )
-    outlook = F.lit([_company_forecast(company, at) for at in range(horizon)])
-    return branches.select("*", F.posexplode(outlook).alias("ahead", "company")).select(
-        "d_branch",
-        F.add_months(F.lit(shift_month(first_month, 0)), "ahead").alias("month_start"),
-        F.greatest(F.col("share") * F.col("company"), F.lit(0.0)).alias("forecast_premium"),
-        F.get("actuals", "ahead").alias("actual_premium"),
-        "naive_premium",
+
+    outlook = F.lit([_company_forecast(company_sales, at) for at in range(horizon)])
+    sales = F.col("share") * F.col("company_sales")
+    return (
+        branches.where(F.col("opened") < 0)
+        .select("*", F.posexplode(outlook).alias("ahead", "company_sales"))
+        .select(
+            "d_branch",
+            F.add_months(F.lit(first_month.replace(day=1)), "ahead").alias("month_start"),
+            (F.col("per_sale") * sales * sales / (sales + _SKEW)).alias("forecast_premium"),
+            F.get("actuals", "ahead").alias("actual_premium"),
+            "naive_premium",
+        )
     )
 
 
-def _recent_share(company: Mapping[int, float]) -> Column:
-    """A branch's decayed premium over the company's, in the months since the branch opened."""
-    weights = {-back: _DECAY**back for back in range(1, _SHARE_MONTHS + 1)}
-    in_window = F.col("ahead").between(-_SHARE_MONTHS, -1)
-    own = F.sum(F.when(in_window, F.col("premium") * F.pow(F.lit(_DECAY), -F.col("ahead"))))
-    overall = sum(
-        F.when(F.min("ahead") <= at, weight * company.get(at, 0.0)).otherwise(0.0)
-        for at, weight in weights.items()
-    )
-    return or_zero(ratio(own, overall))
+def _recent_share(company_sales: Mapping[int, int]) -> Column:
+    """A branch's decayed sales over the company's, in the months since the branch opened."""
+    ahead = F.col("ahead")
+    in_window = ahead.between(-_SHARE_MONTHS, -1)
+    own = F.sum(F.when(in_window, F.col("sales") * F.pow(F.lit(_DECAY), -ahead)))
+    decayed = (company_sales.get(-back, 0) * _DECAY**back for back in range(1, _SHARE_MONTHS + 1))
+    months_open = F.least(-F.min(ahead), F.lit(_SHARE_MONTHS))
+    return or_zero(ratio(own, F.get(F.lit(list(accumulate(decayed))), months_open - 1)))
 
 
-def _company_forecast(company: Mapping[int, float], ahead: int) -> float:
+def _company_forecast(company_sales: Mapping[int, int], ahead: int) -> float:
     """The recent monthly mean, scaled as the same months were scaled a year ago if known."""
-    latest = [company.get(-back, 0.0) for back in range(1, _GROWTH_MONTHS + 1)]
-    year_before = [company.get(-12 - back, 0.0) for back in range(1, _GROWTH_MONTHS + 1)]
-    same_month = company.get(ahead - 12, 0.0)
-    if min(*year_before, same_month) <= 0:
+    latest = [company_sales.get(-back, 0) for back in range(1, _GROWTH_MONTHS + 1)]
+    year_before = [company_sales.get(-12 - back, 0) for back in range(1, _GROWTH_MONTHS + 1)]
+    same_month = company_sales.get(ahead - 12, 0)
+    if not (same_month and all(year_before)):
         return sum(latest) / max(1, sum(map(bool, latest)))
     return same_month * sum(latest) / sum(year_before)
 

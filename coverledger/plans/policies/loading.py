@@ -34,17 +34,17 @@ def load_exports(exports: DataFrame, table_dir: str, load_date: date | None = No
     pending = require_columns(exports, STAGED_COLUMNS)
     folder = OutputFolder(exports.sparkSession, table_dir)
     if folder.versions():
-        done = folder.read_appended("files").select("source_file")
+        done = folder.read("files").select("source_file")
         pending = join_lookup(pending, done, ["source_file"], "left_anti")
 
     with folder.publish() as version:
-        statuses = version.write("files", rules.control_totals(pending, "source_file"))
+        statuses = version.append("files", rules.control_totals(pending, "source_file"))
         accepted, rejected = split_by_file_status(pending, statuses)
         # Reports select by start date, so sorted files let them skip most row groups.
         policies = rules.reporting_rows(accepted, load_date).sortWithinPartitions("start_date_a")
-        version.write("policies", policies)
-        version.write("quarantine", rejected)
-    return JobResult(version.path, folder.read_appended("policies"), count_file_outcomes(statuses))
+        version.append("policies", policies)
+        version.append("quarantine", rejected)
+    return JobResult(version.path, folder.read("policies"), count_file_outcomes(statuses))
 
 
 def seed_policy_table(policies: DataFrame, table_dir: str) -> JobResult:
@@ -68,8 +68,8 @@ def seed_policy_table(policies: DataFrame, table_dir: str) -> JobResult:
     )
     with folder.publish() as version:
         version.upsert("policies", _KEY, latest)
-        version.write("quarantine", _without_case(policies))
-    return JobResult.counting_rows(version.path, folder.read_merged("policies", _KEY))
+        version.write("seed_quarantine", _without_case(policies))
+    return JobResult.counting_rows(version.path, folder.read("policies"))
 
 
 def merge_exports(exports: DataFrame, table_dir: str, load_date: date | None = None) -> JobResult:
@@ -80,7 +80,7 @@ def merge_exports(exports: DataFrame, table_dir: str, load_date: date | None = N
     """
     require_columns(exports, ("row_id", "received_at", *STAGED_COLUMNS))
     folder = OutputFolder(exports.sparkSession, table_dir)
-    current = folder.read_merged("policies", _KEY)
+    current = folder.read("policies")
 
     with folder.publish() as version:
         statuses = version.write("files", rules.control_totals(exports, "source_file"))
@@ -91,9 +91,9 @@ def merge_exports(exports: DataFrame, table_dir: str, load_date: date | None = N
         incoming = rules.reporting_rows(accepted.where(~is_missing("c_no")), load_date)
         incoming = _shaped_like(current, incoming.withColumnRenamed("row_id", "source_id"))
         candidates = materialize(dedup_keep_latest(incoming, _KEY, _RECENCY))
-        stored = join_on(current, candidates.select(*_KEY), _KEY, "left_semi")
+        stored = version.previous_rows("policies", _KEY, candidates)
         version.upsert("policies", _KEY, _superseding(candidates, stored))
-    merged = folder.read_merged("policies", _KEY)
+    merged = folder.read("policies")
     return JobResult(version.path, merged, count_file_outcomes(statuses))
 
 

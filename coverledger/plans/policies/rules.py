@@ -32,7 +32,7 @@ from coverledger.functions.policy_fields import (
     strip_load_marker,
     zero_nop,
 )
-from coverledger.operators.schema import require_columns
+from coverledger.operators.schema import convert_columns, require_columns
 
 AMOUNTS = ("gross_premium", "payin_amount", "payout_amount")
 DATES = ("start_date", "expiry_date", "tp_expiry_date")
@@ -68,16 +68,15 @@ def parse_policies(raw: DataFrame, load_date: date | None = None) -> DataFrame:
 
     A bad amount fails the query, so rows that have one must be set aside first.
     """
-    typed = require_columns(raw, REQUIRED).withColumns(
+    repaired = require_columns(raw, REQUIRED).withColumns(
         {
             "c_no": normalize_id("c_no"),
             "inst_no": stringify_id("inst_no"),
             "policy_no": stringify_id("policy_no"),
-            **{name: parse_date(name) for name in DATES},
-            **{name: strict_amount(name) for name in AMOUNTS},
             "nop": zero_nop("nop"),
         }
     )
+    typed = convert_columns(convert_columns(repaired, DATES, parse_date), AMOUNTS, strict_amount)
     return typed.withColumns(
         {
             "pk": composite_key("c_no", "inst_no"),

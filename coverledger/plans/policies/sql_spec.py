@@ -24,25 +24,27 @@ PARSED_EXPORTS = f"""
 _ACCEPTED_EXPORTS = f"""
     SELECT * FROM ({PARSED_EXPORTS}) QUALIFY NOT bool_or(is_bad) OVER (PARTITION BY source_file)"""
 
-_MARKED = ", ".join(
+MARKED_COLUMNS = ", ".join(
     f"coalesce('~' || nullif(CAST({name} AS TEXT), ''), '') AS {name}"
     for name in "c_no inst_no pk policy_no start_date expiry_date tp_expiry_date".split()
 )
 
 POLICY_EXPORT_PREP = f"""
-    SELECT row_id, source_file, {_MARKED}, gross_premium, payin_amount, payout_amount,
+    SELECT row_id, source_file, {MARKED_COLUMNS}, gross_premium, payin_amount, payout_amount,
         CAST(payin_amount - payout_amount AS DECIMAL(18, 2)) AS retention, nop,
         '2026-03-01' AS entry_date_db
     FROM ({_ACCEPTED_EXPORTS})"""
 
+CONTROL_FIGURES = """
+    if(bool_or(is_bad), 'failed', 'ok') AS status, count(*) AS records,
+    count(*) FILTER (is_bad) AS bad_rows, min(source_row) FILTER (is_bad) AS first_bad_row,
+    if(status = 'ok', coalesce(sum(gross_premium), 0), NULL) AS total_premium,
+    if(status = 'ok', coalesce(sum(payin_amount), 0), NULL) AS total_payin,
+    if(status = 'ok', coalesce(sum(payout_amount), 0), NULL) AS total_payout,
+    if(status = 'ok', coalesce(sum(payin_amount - payout_amount), 0), NULL) AS total_retention"""
+
 POLICY_EXPORT_CONTROL_TOTALS = f"""
-    SELECT source_file, if(bool_or(is_bad), 'failed', 'ok') AS status, count(*) AS records,
-        count(*) FILTER (is_bad) AS bad_rows, min(source_row) FILTER (is_bad) AS first_bad_row,
-        if(status = 'ok', coalesce(sum(gross_premium), 0), NULL) AS total_premium,
-        if(status = 'ok', coalesce(sum(payin_amount), 0), NULL) AS total_payin,
-        if(status = 'ok', coalesce(sum(payout_amount), 0), NULL) AS total_payout,
-        if(status = 'ok', coalesce(sum(payin_amount - payout_amount), 0), NULL) AS total_retention
-    FROM ({PARSED_EXPORTS}) GROUP BY source_file"""
+    SELECT source_file, {CONTROL_FIGURES} FROM ({PARSED_EXPORTS}) GROUP BY source_file"""
 
 POLICY_EXPORT_REJECTS = f"""
     SELECT row_id, column_name,

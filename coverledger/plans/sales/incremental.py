@@ -27,12 +27,11 @@ def add_sales(version: Version, sales: DataFrame) -> None:
 
     Each row also records the first and the last batch, counted from 1, that touched it.
     """
-    folder = version.folder
-    batch_no = len(folder.versions()) + 1
+    batch_no = len(version.folder.versions()) + 1
     by_agent = materialize(sales.groupBy(*_AGENT_KEYS).agg(policy_count(), *premium_totals()))
 
     agents = filter_present(by_agent, "ref_pos_code").select(*_AGENT_KEYS)
-    new_agents = version.write("agents", folder.not_yet_in("agents", _AGENT_KEYS, agents))
+    new_agents = version.append("agents", version.not_yet_in("agents", _AGENT_KEYS, agents))
 
     additions = (
         by_agent.withColumn("active_pos", F.lit(0))
@@ -40,7 +39,7 @@ def add_sales(version: Version, sales: DataFrame) -> None:
         .withColumns({"first_batch": F.lit(batch_no), "last_batch": F.lit(batch_no)})
     )
     if batch_no > 1:
-        stored = folder.stored_rows("metrics", RM_MONTH_KEYS, by_agent)
+        stored = version.previous_rows("metrics", RM_MONTH_KEYS, by_agent)
         additions = additions.unionByName(stored, allowMissingColumns=True)
     changes = additions.groupBy(*RM_MONTH_KEYS).agg(
         F.sum("active_pos").alias("active_pos"),
@@ -61,7 +60,7 @@ def read_metrics(folder: OutputFolder) -> DataFrame:
         .when(F.col("last_batch") == latest, "updated")
         .otherwise("kept")
     )
-    metrics = folder.read_merged("metrics", RM_MONTH_KEYS)
+    metrics = folder.read("metrics")
     return metrics.select(*RM_MONTH_KEYS, *SALES_METRICS, action.alias("refresh_action"))
 
 

@@ -8,8 +8,8 @@ _PAY_AND_SALES = f"""
     pay AS (SELECT * FROM salary_data WHERE dt_month_period {_PAY_PERIOD}),
     sales AS (SELECT * FROM policy_facts WHERE {sql.IS_SALE} AND start_date_a {_PAY_PERIOD})"""
 
-RM_PAYSCALE = f"""
-    WITH {_PAY_AND_SALES}, paid AS (
+PAID_AND_SOLD = f"""
+    {_PAY_AND_SALES}, paid AS (
         SELECT cost_centre, employee_code, rm_code, employee_name, month_period,
             sum(overall_salary) AS total_salary
         FROM pay GROUP BY ALL
@@ -17,7 +17,10 @@ RM_PAYSCALE = f"""
         SELECT d_branch, emp_id AS employee_code, rm_code, rm_name, month_period,
             {sql.SALES_METRICS}
         FROM sales GROUP BY ALL
-    )
+    )"""
+
+RM_PAYSCALE = f"""
+    WITH {PAID_AND_SOLD}
     SELECT coalesce(d_branch, cost_centre) AS branch, employee_code,
         coalesce(paid.rm_code, sold.rm_code) AS rm_code, employee_name, month_period, total_salary,
         rm_name, active_pos, nop, gp, pii AS payin, po AS payout, ret AS retentions
@@ -44,7 +47,8 @@ PAYROLL_MATCH_AUDIT = f"""
     WHERE employee_code IS NOT NULL AND month_period IS NOT NULL"""
 
 ORDERED_MONTHS = r"""
-    SELECT month_period, CAST(row_number() OVER (ORDER BY place, month_period) AS INTEGER) AS month_no
+    SELECT month_period,
+        CAST(row_number() OVER (ORDER BY place, month_period) AS INTEGER) AS month_no
     FROM (
         SELECT month_period,
             CASE WHEN regexp_full_match(month_period, '\d+') THEN CAST(month_period AS HUGEINT)
@@ -56,11 +60,14 @@ ORDERED_MONTHS = r"""
         GROUP BY month_period
     )"""
 
+SUMMED_METRICS = f"""
+    CAST(coalesce(sum(r.active_pos), 0) AS BIGINT) AS active_pos,
+    CAST(coalesce(sum(r.nop), 0) AS BIGINT) AS nop,
+    {", ".join(f"coalesce(sum(r.{name}), 0) AS {name}" for name in METRICS[2:])}"""
+
 _RM_MONTHS = f"""
     SELECT rm_code, month_period, month_no, o.d_region, o.d_branch, o.rm_name, o.emp_id,
-        CAST(coalesce(sum(r.active_pos), 0) AS BIGINT) AS active_pos,
-        CAST(coalesce(sum(r.nop), 0) AS BIGINT) AS nop,
-        {", ".join(f"coalesce(sum(r.{name}), 0) AS {name}" for name in METRICS[2:])},
+        {SUMMED_METRICS},
         {sql.efficiency("coalesce(sum(r.retention), 0)", "sum(r.overall_salary)")} AS efficiency
     FROM (
         SELECT rm_code,

@@ -24,8 +24,9 @@ def sink_csv(rows: DataFrame, path: str) -> DataFrame:
 
 def read_back_csv(like: DataFrame, path: str) -> DataFrame:
     """Read all CSV files written below ``path`` with the columns and types of ``like``."""
-    positional = like.toDF(*(f"_{position}" for position in range(len(like.columns)))).schema
-    schema = like.schema if len({name.lower() for name in like.columns}) == len(like.columns) else positional
+    schema = like.schema
+    if len({name.lower() for name in like.columns}) < len(like.columns):
+        schema = like.toDF(*(f"_{position}" for position in range(len(like.columns)))).schema
     # Naming the line separator keeps the parser from rewriting line breaks inside values.
     written = scan_csv(like.sparkSession, path, schema, lineSep="\n", recursiveFileLookup=True)
     return written.toDF(*like.columns)

@@ -1,22 +1,24 @@
 """Publishing a run's outputs together or not at all.
 
-Each run writes its tables into a new numbered subfolder of the output folder and marks it complete
-as its last step. Readers see only complete versions, so a failed run leaves the previous state in
-place and can simply be repeated::
+Each run writes into a new numbered subfolder of its output folder and marks it complete as its
+last step. Readers see only complete versions, so a failed run leaves the previous state in place
+and can simply be repeated::
 
-    <output>/v00000001/<table>/...
+    <output>/v00000001/<table>/part-...
+    <output>/v00000001/_TABLES.json      which versions make up each table so far
     <output>/v00000001/_COMPLETE
-    <output>/v00000002-batch-7/<table>/...
 
 An output folder has one writer at a time.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coverledger import storage
 from coverledger.errors import InputError
@@ -24,9 +26,9 @@ from coverledger.operators.dedup import dedup_keep_latest
 from coverledger.operators.joins import join_on
 
 # A keyed table is rewritten in full after this many versions of changes, to keep reads short.
-CHANGES_BETWEEN_SNAPSHOTS = 16
+CHANGES_BETWEEN_REWRITES = 16
 
-_STARTED, _COMPLETE, _SNAPSHOT = "_STARTED", "_COMPLETE", "_SNAPSHOT"
+_STARTED, _TABLES, _COMPLETE = "_STARTED", "_TABLES.json", "_COMPLETE"
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,15 @@ class JobResult:
         return self.summary.first().asDict()
 
 
+@dataclass(frozen=True)
+class StoredTable:
+    """The versions that hold a table's rows. With ``keys``, later rows replace earlier ones."""
+
+    versions: Sequence[str]
+    schema: dict
+    keys: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class OutputFolder:
     """The published versions of one job's tables."""
@@ -60,10 +71,14 @@ class OutputFolder:
         started = storage.subfolders_with(self.spark, self.path, _STARTED)
         number = int(started[-1].partition("-")[0].removeprefix("v")) + 1 if started else 1
         name = f"v{number:08d}-{label}" if label else f"v{number:08d}"
-        version = Version(self, f"{self.path}/{name}")
-        storage.touch(self.spark, version.path_of(_STARTED))
+        tables = self.tables() if started else {}
+        version = Version(self, name, tables, dict(tables))
+
+        storage.write_text(self.spark, version.path_of(_STARTED))
         yield version
-        storage.touch(self.spark, version.path_of(_COMPLETE))
+        listing = {table: asdict(stored) for table, stored in version.after.items()}
+        storage.write_text(self.spark, version.path_of(_TABLES), json.dumps(listing))
+        storage.write_text(self.spark, version.path_of(_COMPLETE))
 
     def versions(self) -> list[str]:
         """Names of the complete versions, oldest first."""
@@ -75,93 +90,104 @@ class OutputFolder:
 
     def latest_path(self) -> str:
         """Folder of the newest complete version."""
-        return f"{self.path}/{self._published()[-1]}"
-
-    def read_latest(self, table: str) -> DataFrame:
-        """A table that every version replaces."""
-        return self._read(table, self._published()[-1:])
-
-    def read_appended(self, table: str) -> DataFrame:
-        """A table to which every version adds rows."""
-        return self._read(table, self._published())
-
-    def read_merged(self, table: str, keys: Sequence[str]) -> DataFrame:
-        """A table kept by ``Version.upsert``. Only its changes are grouped, not the snapshot."""
-        snapshot, *later = self._since_snapshot(table, self._published())
-        base = self._read(table, [snapshot])
-        if not later:
-            return base
-        changes = self._read(table, later, like=base)
-        if len(later) > 1:
-            stamped = changes.withColumn("_file", F.col("_metadata.file_path"))
-            changes = dedup_keep_latest(stamped, keys, ["_file"]).drop("_file")
-        return _overlay(base, changes, keys)
-
-    def stored_rows(self, table: str, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
-        """The rows of a keyed table whose keys occur in ``wanted``, which has the table's columns.
-
-        Before the first version there are none. If ``wanted`` is small, the stored table is
-        scanned but not shuffled.
-        """
-        if not self.versions():
-            return wanted.where(F.lit(False))
-        wanted_keys = wanted.select(*keys).distinct()
-        return join_on(self.read_merged(table, keys), wanted_keys, keys, "left_semi")
-
-    def not_yet_in(self, table: str, keys: Sequence[str], rows: DataFrame) -> DataFrame:
-        """Those of the rows, unique in ``keys``, that an appended table doesn't have yet."""
-        if not self.versions():
-            return rows
-        # Narrowing the stored keys to the rows first spares them a shuffle if the rows are few.
-        stored = self.read_appended(table).select(*keys)
-        seen = join_on(stored, rows.select(*keys), keys, "left_semi")
-        return join_on(rows, seen, keys, "left_anti")
-
-    def changes_since_snapshot(self, table: str) -> int:
-        """How many versions of changes a reader of the keyed table has to merge."""
-        return len(self._since_snapshot(table, self._published())) - 1
-
-    def _published(self) -> list[str]:
         if not (names := self.versions()):
             raise InputError(f"Nothing has been published in {self.path}")
-        return names
+        return f"{self.path}/{names[-1]}"
 
-    def _since_snapshot(self, table: str, names: list[str]) -> list[str]:
-        snapshots = storage.subfolders_with(self.spark, self.path, f"{table}/{_SNAPSHOT}")
-        return names[names.index(max(set(snapshots) & set(names))) :]
-
-    def _read(self, table: str, names: list[str], like: DataFrame | None = None) -> DataFrame:
-        reader = self.spark.read if like is None else self.spark.read.schema(like.schema)
-        return reader.parquet(*(f"{self.path}/{name}/{table}" for name in names))
+    def tables(self) -> dict[str, StoredTable]:
+        """The tables as of the newest complete version."""
+        if not (names := self.versions()):
+            return {}
+        listing = json.loads(storage.read_text(self.spark, f"{self.path}/{names[-1]}/{_TABLES}"))
+        return {table: StoredTable(**stored) for table, stored in listing.items()}
+
+    def read(self, table: str, stored: StoredTable | None = None) -> DataFrame:
+        """A table's current rows. Of a keyed table only the changes are grouped, not the bulk."""
+        if not (stored := stored or self.tables().get(table)):
+            raise InputError(f"No table {table!r} has been published in {self.path}")
+        reader = self.spark.read.schema(StructType.fromJson(stored.schema))
+        first, *later = (f"{self.path}/{name}/{table}" for name in stored.versions)
+        if not (stored.keys and later):
+            return reader.parquet(first, *later)
+
+        changes = reader.parquet(*later)
+        if len(later) > 1:
+            stamped = changes.withColumn("_file", F.col("_metadata.file_path"))
+            changes = dedup_keep_latest(stamped, stored.keys, ["_file"]).drop("_file")
+        changed_keys = reader.parquet(*later).select(*stored.keys)
+        unchanged = join_on(reader.parquet(first), changed_keys, stored.keys, "left_anti")
+        return unchanged.unionByName(changes)
 
 
 @dataclass(frozen=True)
 class Version:
-    """A version that is being written. Its folder still reads as it did before."""
+    """A version that is being written, with the folder's tables ``before`` and ``after`` it.
+
+    Each way of writing returns the rows that it wrote, as read back.
+    """
 
     folder: OutputFolder
-    path: str
+    name: str
+    before: dict[str, StoredTable]
+    after: dict[str, StoredTable]
 
-    def path_of(self, table: str) -> str:
-        """Where the version keeps a table."""
-        return f"{self.path}/{table}"
+    @property
+    def path(self) -> str:
+        """The version's folder."""
+        return f"{self.folder.path}/{self.name}"
+
+    def path_of(self, name: str) -> str:
+        """Where the version keeps a table or other output."""
+        return f"{self.path}/{name}"
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write a Parquet table and return it as read back."""
-        rows.write.parquet(self.path_of(table))
-        return self.folder.spark.read.schema(rows.schema).parquet(self.path_of(table))
+        """Replace a table."""
+        return self._store(table, rows, earlier=())
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table."""
+        return self._store(table, rows, self._versions_of(table))
+
+    def upsert(self, table: str, keys: Sequence[str], changes: DataFrame) -> DataFrame:
+        """Insert or replace rows by key, normally by writing just those rows."""
+        earlier = self._versions_of(table)
+        if len(earlier) <= CHANGES_BETWEEN_REWRITES:
+            return self._store(table, changes, earlier, keys)
+        changes = storage.materialize(changes)
+        unchanged = join_on(self.previous(table), changes.select(*keys), keys, "left_anti")
+        self._store(table, changes.unionByName(unchanged), (), keys)
+        return changes
+
+    def previous(self, table: str) -> DataFrame | None:
+        """The table as it stood before this version, if there was one."""
+        return self.folder.read(table, self.before[table]) if table in self.before else None
+
+    def previous_rows(self, table: str, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
+        """Its rows whose keys occur in ``wanted``; without a table, no rows shaped like ``wanted``.
+
+        If ``wanted`` is small, the stored table is scanned but not shuffled.
+        """
+        if table not in self.before:
+            return wanted.where(F.lit(False))
+        return join_on(self.previous(table), wanted.select(*keys).distinct(), keys, "left_semi")
 
-    def upsert(self, table: str, keys: Sequence[str], changes: DataFrame) -> None:
-        """Insert or replace rows of a keyed table, normally by writing just those rows."""
-        if self.folder.versions():
-            if self.folder.changes_since_snapshot(table) < CHANGES_BETWEEN_SNAPSHOTS:
-                changes.write.parquet(self.path_of(table))
-                return
-            stored = self.folder.read_merged(table, keys)
-            changes = _overlay(stored, storage.materialize(changes), keys)
-        changes.write.parquet(self.path_of(table))
-        storage.touch(self.folder.spark, f"{self.path_of(table)}/{_SNAPSHOT}")
+    def not_yet_in(self, table: str, keys: Sequence[str], rows: DataFrame) -> DataFrame:
+        """Those of the rows, unique in ``keys``, whose keys the table didn't have before."""
+        if table not in self.before:
+            return rows
+        return join_on(rows, self.previous_rows(table, keys, rows).select(*keys), keys, "left_anti")
 
+    def _versions_of(self, table: str) -> Sequence[str]:
+        return self.before[table].versions if table in self.before else ()
 
-def _overlay(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return join_on(base, changes.select(*keys), keys, "left_anti").unionByName(changes)
+    def _store(
+        self, table: str, rows: DataFrame, earlier: Sequence[str], keys: Sequence[str] = ()
+    ) -> DataFrame:
+        rows.write.parquet(self.path_of(table))
+        schema = rows.schema
+        if earlier:
+            # A column that only some versions have reads as null in the others.
+            known = StructType.fromJson(self.before[table].schema)
+            schema = StructType([*known, *(new for new in schema if new.name not in known.names)])
+        self.after[table] = StoredTable([*earlier, self.name], schema.jsonValue(), list(keys))
+        return self.folder.spark.read.schema(rows.schema).parquet(self.path_of(table))

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 from functools import cache
 
 from py4j.java_gateway import JavaObject
@@ -33,18 +34,25 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file and its folders. Fails if the file is already there."""
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file and its folders. Fails if the file is already there."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
 
 
-def subfolders_with(spark: SparkSession, folder: str, marker: str) -> list[str]:
-    """Sorted names of the folder's subfolders that hold the relative path ``marker``."""
-    file_system, pattern = _locate(spark, f"{folder}/*/{marker}")
-    depth = marker.count("/") + 2
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def subfolders_with(spark: SparkSession, folder: str, file_name: str) -> list[str]:
+    """Sorted names of the folder's subfolders that hold a file of this name."""
+    file_system, pattern = _locate(spark, f"{folder}/*/{file_name}")
     found = file_system.globStatus(pattern) or []
-    return sorted(status.getPath().toString().split("/")[-depth] for status in found)
+    return sorted(status.getPath().getParent().getName() for status in found)
 
 
 def shared_root(spark: SparkSession) -> str:

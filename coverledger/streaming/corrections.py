@@ -37,13 +37,13 @@ def track_corrected_totals(
         *(parse_amount(source).alias(name) for name, source in _AMOUNTS.items()),
     )
     folder = run_stream(versions, output_dir, _write_batch, interval=interval)
-    totals = folder.read_merged("totals", _BRANCH_MONTH).where(F.col("current_rows") > 0)
+    totals = folder.read("totals").where(F.col("current_rows") > 0)
     return JobResult.counting_rows(folder.latest_path(), totals)
 
 
 def _write_batch(version: Version, batch: DataFrame) -> None:
     arrivals = materialize(dedup_keep_latest(batch, _KEY, _RECENCY))
-    stored = version.folder.stored_rows("current", _KEY, arrivals)
+    stored = version.previous_rows("current", _KEY, arrivals)
     # Recency leads the struct, so comparing two versions compares which is later.
     as_version = F.struct(*arrivals.drop(*_KEY).columns)
     replacements = materialize(
@@ -63,7 +63,7 @@ def _write_batch(version: Version, batch: DataFrame) -> None:
         *((F.col(name) * F.col("current_rows")).alias(name) for name in _AMOUNTS),
     )
     totals = (
-        entries.unionByName(version.folder.stored_rows("totals", _BRANCH_MONTH, entries))
+        entries.unionByName(version.previous_rows("totals", _BRANCH_MONTH, entries))
         .groupBy(*_BRANCH_MONTH)
         .agg(
             F.sum("current_rows").alias("current_rows"),

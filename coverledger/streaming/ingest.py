@@ -26,19 +26,20 @@ def ingest_policy_rows(
     is_bad = rules.has_bad_amount()
 
     def write_batch(version: Version, batch: DataFrame) -> None:
-        version.write("policies", rules.reporting_rows(batch.where(~is_bad), load_date))
-        version.write("quarantine", batch.where(is_bad).withColumn("reason", reason))
+        version.append("policies", rules.reporting_rows(batch.where(~is_bad), load_date))
+        version.append("quarantine", batch.where(is_bad).withColumn("reason", reason))
 
     folder = run_stream(exports, output_dir, write_batch, interval=interval)
     by_file = summarise_by_file(folder)
-    summary = by_file.agg(*(F.sum(name).alias(name) for name in ("loaded_rows", "quarantined_rows")))
+    counts = ("loaded_rows", "quarantined_rows")
+    summary = by_file.agg(*(F.sum(name).alias(name) for name in counts))
     return JobResult(folder.latest_path(), by_file, summary)
 
 
 def summarise_by_file(folder: OutputFolder) -> DataFrame:
     """What the two tables hold from each source file."""
-    loaded = folder.read_appended("policies").withColumn("is_loaded", F.lit(True))
-    held = folder.read_appended("quarantine").select("source_file", F.lit(False).alias("is_loaded"))
+    loaded = folder.read("policies").withColumn("is_loaded", F.lit(True))
+    held = folder.read("quarantine").select("source_file", F.lit(False).alias("is_loaded"))
     is_loaded = F.col("is_loaded")
     return (
         loaded.unionByName(held, allowMissingColumns=True)

@@ -43,15 +43,15 @@ def track_leaderboard(
     """Publish the whole branch ranking after each batch, counting reloaded rows once."""
     sales = distinct_sales(policies, weights)
     folder = run_stream(sales, output_dir, _write_batch, "update", interval)
-    return JobResult.counting_rows(folder.latest_path(), folder.read_latest("ranking"))
+    return JobResult.counting_rows(folder.latest_path(), folder.read("ranking"))
 
 
 def _write_batch(version: Version, sales: DataFrame) -> None:
     entries = sales.where("is_new").select(
         "d_branch", F.lit(1).alias("sale_count"), "weighted_total"
     )
-    if version.folder.versions():
-        entries = entries.unionByName(version.folder.read_latest("ranking").drop("branch_rank"))
+    if standings := version.previous("ranking"):
+        entries = entries.unionByName(standings.drop("branch_rank"))
     totals = entries.groupBy("d_branch").agg(
         F.sum("sale_count").alias("sale_count"),
         total_or_zero("weighted_total").alias("weighted_total"),

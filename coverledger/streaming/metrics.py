@@ -67,8 +67,7 @@ def track_efficiency(
         version.upsert("efficiency", EMPLOYEE_MONTH, changes)
 
     folder = run_stream(efficiency, output_dir, write_batch, "update", interval)
-    table = folder.read_merged("efficiency", EMPLOYEE_MONTH)
-    return JobResult.counting_rows(folder.latest_path(), table)
+    return JobResult.counting_rows(folder.latest_path(), folder.read("efficiency"))
 
 
 def stream_rm_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

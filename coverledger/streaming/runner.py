@@ -6,21 +6,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from coverledger import storage
-from coverledger.operators.sizing import estimated_bytes
+from coverledger.operators.sizing import estimated_bytes, files_per_batch
 from coverledger.sinks.versions import OutputFolder, Version
 from coverledger.sources.schemas import SCHEMAS
 from coverledger.sources.tables import table_path
 
-# A replayed table arrives in at least this many batches, of at most this many files per core.
+# A replayed table arrives in at least this many batches.
 REPLAY_BATCHES = 3
-_FILES_PER_CORE = 4
 _REPLAY_FILE_BYTES = 8 * 1024 * 1024
 
 
-def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
+def watch_table(
+    spark: SparkSession, folder: str, table: str, max_files: int | None = None
+) -> DataFrame:
     """A folder to which Parquet files of the named table are added, as a stream."""
     reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return reader.option("maxFilesPerTrigger", max_files or files_per_batch(spark)).parquet(folder)
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -37,8 +38,7 @@ def replay_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         files = REPLAY_BATCHES * max(1, math.ceil(batch_bytes / _REPLAY_FILE_BYTES))
         folder = storage.scratch_folder(spark, "replay")
         stored.repartition(files).write.parquet(folder)
-    largest_batch = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    return watch_table(spark, folder, table, min(files // REPLAY_BATCHES, largest_batch))
+    return watch_table(spark, folder, table, min(files // REPLAY_BATCHES, files_per_batch(spark)))
 
 
 def run_stream(

@@ -50,7 +50,7 @@ def track_selling_spells(
 
     spells = selling_spells(policies, max_gap_days)
     folder = run_stream(spells, output_dir, write_batch, "complete", interval)
-    return JobResult.counting_rows(folder.latest_path(), folder.read_latest("spells"))
+    return JobResult.counting_rows(folder.latest_path(), folder.read("spells"))
 
 
 def stream_pos_selling_spells(spark: SparkSession, data_dir: str) -> DataFrame:

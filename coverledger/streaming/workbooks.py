@@ -42,46 +42,46 @@ def load_arriving_workbooks(
     """
 
     def write_batch(version: Version, batch: DataFrame) -> None:
-        deliveries = version.write(
+        deliveries = version.append(
             "deliveries",
             batch.groupBy("content").agg(
                 F.min("file_id").alias("file_id"), F.count("*").alias("deliveries")
             ),
         )
-        unseen = version.folder.not_yet_in("verdicts", ["content"], deliveries)
+        unseen = version.not_yet_in("verdicts", ["content"], deliveries)
         # One copy of each new content is decoded. The bytes are joined by id, which is unique.
         first_copies = join_on(batch, unseen.select("file_id"), ["file_id"], "left_semi")
         file_rows = materialize(scan_workbooks(first_copies))
-        verdicts = version.write("verdicts", ingest_batch_status(file_rows))
+        verdicts = version.append("verdicts", ingest_batch_status(file_rows))
 
         good_rows = data_rows(file_status.rows_of_good_files(file_rows, verdicts))
         raw = name_cells(good_rows, {name: name for name in (*rules.REQUIRED, *_OPTIONAL)})
-        version.write(
+        version.append(
             "policies", rules.reporting_rows(raw.drop("error", "header", "cells"), load_date)
         )
 
     workbooks = files.where(is_workbook_path("file_path"))
     fingerprinted = workbooks.withColumn("content", F.sha2("file_bytes", 256))
     folder = run_stream(fingerprinted, output_dir, write_batch, interval=interval)
-    summary = file_status.count_file_outcomes(folder.read_appended("verdicts"))
+    summary = file_status.count_file_outcomes(folder.read("verdicts"))
     return JobResult(folder.latest_path(), read_load_log(folder), summary)
 
 
 def read_load_log(folder: OutputFolder) -> DataFrame:
     """Per distinct workbook: its deliveries, its fate, and what the policy table holds from it."""
     deliveries = (
-        folder.read_appended("deliveries")
+        folder.read("deliveries")
         .groupBy("content")
         .agg(F.min("file_id").alias("first_file_id"), F.sum("deliveries").alias("deliveries"))
     )
     loaded = (
-        folder.read_appended("policies")
+        folder.read("policies")
         .groupBy("content")
         .agg(F.count("*").alias("rows"), F.sum("gross_premium").alias("premium"))
     )
     was_loaded = F.col("status") == file_status.OK
     return (
-        deliveries.join(folder.read_appended("verdicts"), "content")
+        deliveries.join(folder.read("verdicts"), "content")
         .join(loaded, "content", "left")
         .select(
             "first_file_id",
