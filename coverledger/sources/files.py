@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from coverledger import storage
 from coverledger.errors import InputError
 from coverledger.functions.names import is_workbook_path
-from coverledger.operators.sizing import use_all_cores
+from coverledger.operators.sizing import files_per_batch, use_all_cores
 from coverledger.sources import decoding, xlsx
 from coverledger.sources.tables import scan_table
 
@@ -58,12 +58,12 @@ def scan_files(spark: SparkSession, path: str) -> DataFrame:
     return _file_table(scanned.unionByName(empty, allowMissingColumns=True), path)
 
 
-def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+def watch_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The file table of a folder as a stream. Files must be moved into the folder complete."""
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files or files_per_batch(spark))
         .load(folder)
     )
     return _file_table(arrivals.withColumn("path", _decoded_path("path")), folder)

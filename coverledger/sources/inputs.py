@@ -2,23 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coverledger import storage
 from coverledger.errors import InputError
-from coverledger.functions.columns import quoted
+from coverledger.operators.schema import rename_headers
+from coverledger.sinks.versions import OutputFolder
 from coverledger.sources.files import scan_files, scan_workbooks
-from coverledger.sources.sheets import data_rows, header_rows
+from coverledger.sources.schemas import SCHEMAS
+from coverledger.sources.sheets import as_staged_sheets, data_rows, header_rows
 from coverledger.sources.tables import scan_csv
 
 CATALOG_PREFIX = "table:"
 
 
 def scan_input(spark: SparkSession, location: str) -> DataFrame:
-    """One table: ``table:<name>`` from the catalog, a workbook, a CSV file, or else Parquet."""
+    """One table, chosen by the form of the location.
+
+    That is ``table:<name>`` in the catalog, a workbook, a CSV file, Parquet, or
+    ``<output folder>/<table>`` for the current state of a table that another job published.
+    """
     if location.startswith(CATALOG_PREFIX):
         return spark.table(location.removeprefix(CATALOG_PREFIX))
     if not storage.exists(spark, location):
-        raise InputError(f"No such file or folder: {location}")
+        parent, _, table = location.rstrip("/").rpartition("/")
+        folder = OutputFolder(spark, parent or ".")
+        if table not in folder.tables():
+            raise InputError(f"No such file, folder or published table: {location}")
+        return folder.read(table)
     if location.lower().endswith((".xlsx", ".xls")):
         return _workbook_table(spark, location)
     if location.lower().endswith(".csv"):
@@ -26,11 +37,29 @@ def scan_input(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
+def scan_typed_input(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """``scan_input`` with the names and types that the named table declares, for text sources."""
+    declared = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS[table])}
+    rows = scan_input(spark, location)
+    rows = rename_headers(rows, {n: n.lower() for n in rows.columns if n.lower() in declared})
+    as_text = [name for name, kind in rows.dtypes if kind == "string" and name in declared]
+    return rows.withColumns({name: F.col(name).cast(declared[name]) for name in as_text})
+
+
 def scan_file_input(spark: SparkSession, location: str) -> DataFrame:
     """A file table: a stored one (``table:<name>``, ``*.parquet``), or else a file or folder."""
-    if location.startswith(CATALOG_PREFIX) or location.rstrip("/").endswith(".parquet"):
+    return scan_input(spark, location) if _is_stored(location) else scan_files(spark, location)
+
+
+def scan_sheet_input(spark: SparkSession, location: str) -> DataFrame:
+    """Staged sheets: a stored table of them, or else the readable workbooks of a folder."""
+    if _is_stored(location):
         return scan_input(spark, location)
-    return scan_files(spark, location)
+    return storage.materialize(as_staged_sheets(scan_workbooks(scan_files(spark, location))))
+
+
+def _is_stored(location: str) -> bool:
+    return location.startswith(CATALOG_PREFIX) or location.rstrip("/").endswith(".parquet")
 
 
 def _workbook_table(spark: SparkSession, path: str) -> DataFrame:
@@ -40,5 +69,5 @@ def _workbook_table(spark: SparkSession, path: str) -> DataFrame:
     if error:
         raise InputError(f"Cannot read {path}: {error}")
     names = dict.fromkeys(filter(None, header))
-    table = data_rows(rows).select(*(F.get("cells", header.index(name)) for name in names))
-    return table.toDF(*names).select(*map(quoted, names))
+    cells = (F.get("cells", header.index(name)) for name in names)
+    return data_rows(rows).select(*cells).toDF(*names)
