@@ -37,6 +37,7 @@ from coverledger.plans.staff import (
     payscale,
     performance,
 )
+from coverledger.plans.steps import cleaning_rules, file_steps, report_steps, sales_steps
 from coverledger.streaming import corrections, ingest, leaderboard, metrics, spells, workbooks
 
 _REPORTS = (
@@ -120,6 +121,79 @@ _REPORTS = (
     spells.stream_pos_selling_spells,
     workbooks.stream_policy_inbox,
     cycle.reporting_run,
+    cleaning_rules.trace_clean_text,
+    cleaning_rules.trace_coerce_int,
+    cleaning_rules.trace_coerce_amount,
+    cleaning_rules.trace_parse_month,
+    cleaning_rules.trace_strict_amount,
+    cleaning_rules.trace_parse_dates,
+    cleaning_rules.trace_normalize_id,
+    cleaning_rules.trace_stringify_id,
+    cleaning_rules.trace_composite_key,
+    cleaning_rules.trace_fill_blank,
+    cleaning_rules.trace_add_load_marker,
+    cleaning_rules.trace_strip_load_marker,
+    cleaning_rules.trace_recode_direct,
+    cleaning_rules.trace_null_placeholders,
+    cleaning_rules.trace_zero_nop,
+    cleaning_rules.trace_stamp_load_date,
+    cleaning_rules.trace_row_retention,
+    cleaning_rules.trace_upper_segment,
+    cleaning_rules.trace_validate_pincode,
+    cleaning_rules.trace_safe_branch_name,
+    cleaning_rules.trace_efficiency_ratio,
+    cleaning_rules.trace_efficiency_band,
+    file_steps.trace_scan_table,
+    file_steps.trace_discover_inputs,
+    file_steps.trace_scan_workbooks,
+    file_steps.trace_scan_csv,
+    file_steps.trace_require_columns,
+    file_steps.trace_ingest_batch_status,
+    file_steps.trace_control_totals,
+    file_steps.trace_policy_prep,
+    file_steps.trace_policy_clean,
+    file_steps.trace_unmapped_headers,
+    file_steps.trace_rename_headers,
+    file_steps.trace_conform_schema,
+    file_steps.trace_branch_cost,
+    file_steps.trace_sink_csv,
+    file_steps.trace_sink_per_source,
+    file_steps.trace_sink_report,
+    file_steps.trace_split_by_branch,
+    report_steps.trace_duplicate_keys,
+    report_steps.trace_modal_attributes,
+    report_steps.trace_consolidate_rm_month,
+    report_steps.trace_attach_rm_attributes,
+    report_steps.trace_sort_rm_hierarchy,
+    report_steps.trace_distinct_months,
+    report_steps.trace_order_months,
+    report_steps.trace_metric_month_label,
+    report_steps.trace_unpivot_metrics,
+    report_steps.trace_metric_month_pivot,
+    report_steps.trace_order_report_columns,
+    report_steps.trace_mom_decline,
+    report_steps.trace_validate_content,
+    report_steps.trace_distinct_branches,
+    report_steps.trace_segment_pivot,
+    report_steps.trace_align_actual_weighted,
+    report_steps.trace_weight_segments,
+    report_steps.trace_weighted_total,
+    report_steps.trace_rank_branches,
+    report_steps.trace_sort_by_total,
+    sales_steps.trace_filter_date_range,
+    sales_steps.trace_filter_biz_type,
+    sales_steps.trace_filter_branch,
+    sales_steps.trace_active_pos,
+    sales_steps.trace_policy_count,
+    sales_steps.trace_premium_totals,
+    sales_steps.trace_group_retention,
+    sales_steps.trace_conditional_pivot,
+    sales_steps.trace_sort_by_branch,
+    sales_steps.trace_pincode_rollup,
+    sales_steps.trace_dedup_keep_first,
+    sales_steps.trace_salary_rollup,
+    sales_steps.trace_full_join_salary,
+    sales_steps.trace_coalesce_join_keys,
 )
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
