@@ -30,7 +30,7 @@ from coverledger.plans.policies import duplicates, exports, loading
 from coverledger.plans.sales import dashboard, incremental, monthly
 from coverledger.plans.staff import efficiency_from_policies, efficiency_report, payscale
 from coverledger.session import build_session
-from coverledger.sinks.reports import FORMATS, sink_report
+from coverledger.sinks.reports import FORMATS
 from coverledger.sinks.versions import JobResult, OutputFolder
 from coverledger.sources.files import watch_files
 from coverledger.sources.inputs import (
@@ -115,7 +115,7 @@ def publish_report(
     """Write any standard report over the tables of a data folder."""
     report = REPORTS[name](data.spark, data.path)
     with OutputFolder(data.spark, output_dir).publish() as version:
-        written = sink_report(report, version.path_of("report"), file_format)
+        written = version.write("report", report, file_format)
     return JobResult.counting_rows(version.path, written)
 
 

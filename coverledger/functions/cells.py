@@ -68,7 +68,9 @@ def is_missing(cell: ColumnOrName) -> Column:
 
 def is_number(cell: ColumnOrName) -> Column:
     """Whether the cell is a decimal number below 10^15, with at most a two-digit exponent."""
-    in_range = F.abs(stripped(cell).try_cast("double")) < _NUMBER_LIMIT
+    # As a double, 9.99...9e14 may round up to the limit; no number led by a 9 lies just above it.
+    limit = F.when(_matches(cell, r"\A[^1-9]*9"), 2 * _NUMBER_LIMIT).otherwise(_NUMBER_LIMIT)
+    in_range = F.abs(stripped(cell).try_cast("double")) < limit
     return F.coalesce(
         _matches(cell, _POSITIONAL) | (_matches(cell, _NUMBER_PARTS) & in_range), F.lit(False)
     )

@@ -42,9 +42,9 @@ def prepared_name(path: ColumnOrName) -> Column:
     return F.concat(F.lit("cleaned_"), file_stem(path))
 
 
-def cleaned_name(path: ColumnOrName) -> Column:
+def cleaned_name(stem: Column) -> Column:
     """``<stem>_cleaned``, the name of a CSV file's output without load markers."""
-    return F.concat(file_stem(path), F.lit("_cleaned"))
+    return F.concat(stem, F.lit("_cleaned"))
 
 
 def safe_branch_name(branch: ColumnOrName) -> Column:

@@ -27,7 +27,6 @@ from coverledger.operators.schema import (
     require_columns,
     validate_content,
 )
-from coverledger.sinks.reports import sink_report
 from coverledger.sinks.versions import JobResult, OutputFolder
 from coverledger.sources.tables import scan_table
 from coverledger.storage import scratch_folder
@@ -115,7 +114,7 @@ def publish_ranking(
     validate_content(rows, _KEYS)
     ranking = sort_by_total(weighted_ranking(rows, weights))
     with OutputFolder(sheet.sparkSession, output_dir).publish() as version:
-        written = sink_report(ranking, version.path_of("report"), file_format, by="measure_name")
+        written = version.write("report", ranking, file_format, by="measure_name")
     summary = distinct_branches(rows).agg(
         F.sum("row_count").alias("input_rows"), F.count("*").alias("branches")
     )

@@ -7,7 +7,6 @@ from coverledger.functions.money import or_zero, total_or_zero
 from coverledger.functions.names import branch_output_name, safe_branch_name
 from coverledger.operators.schema import require_columns
 from coverledger.operators.sizing import cluster_for_write
-from coverledger.sinks.reports import sink_report
 from coverledger.sinks.versions import JobResult, OutputFolder
 from coverledger.sources.tables import scan_table
 from coverledger.storage import scratch_folder
@@ -24,13 +23,9 @@ def split_by_branch(
     Null and the empty name are branches of their own. A very large branch gets several part files.
     """
     named = require_columns(table, [key]).withColumn(OUTPUT_COLUMN, branch_output_name(key))
+    clustered = cluster_for_write(named, OUTPUT_COLUMN)
     with OutputFolder(table.sparkSession, output_dir).publish() as version:
-        written = sink_report(
-            cluster_for_write(named, OUTPUT_COLUMN),
-            version.path_of("branches"),
-            file_format,
-            by=OUTPUT_COLUMN,
-        )
+        written = version.write("branches", clustered, file_format, by=OUTPUT_COLUMN)
     sizes = written.groupBy(OUTPUT_COLUMN).count()
     summary = sizes.agg(F.count("*").alias("outputs"), or_zero(F.sum("count")).alias("rows"))
     return JobResult(version.path, written, summary)

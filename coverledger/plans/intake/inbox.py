@@ -1,6 +1,8 @@
 """Looking at a drop folder before anything is loaded from it."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,14 +43,14 @@ def discover_inputs(files: DataFrame) -> DataFrame:
     )
     first_copies = listing.groupBy("content").agg(F.min("file_id").alias("first_copy_id"))
 
-    extension = file_extension("file_path")
+    stem, extension = file_stem("file_path"), file_extension("file_path")
     is_workbook, is_csv = F.lower(extension).isin("xlsx", "xls"), extension == "csv"
     kind = F.when(is_workbook, "workbook").when(is_csv, "csv").otherwise("rejected")
-    output = F.when(is_workbook, prepared_name("file_path")).when(is_csv, cleaned_name("file_path"))
+    output = F.when(is_workbook, prepared_name("file_path")).when(is_csv, cleaned_name(stem))
     return join_lookup(listing, first_copies, ["content"]).select(
         "file_id",
         "file_path",
-        file_stem("file_path").alias("stem"),
+        stem.alias("stem"),
         extension.alias("extension"),
         kind.alias("file_kind"),
         F.concat(output, F.lit(".csv")).alias("output_name"),
@@ -105,13 +107,11 @@ def find_missing_headers(
     ``near_header`` is the leftmost header that differs from the missing one only in case or
     padding, which is usually all that the sender has to fix.
     """
+    lies_in = {folder: F.col("file_path").startswith(f"{folder}/") for folder in required_by_folder}
     required = F.coalesce(
-        *(
-            F.when(F.col("file_path").startswith(f"{folder}/"), F.lit(list(names)))
-            for folder, names in required_by_folder.items()
-        )
+        *(F.when(lies_in[folder], F.lit([*names])) for folder, names in required_by_folder.items())
     )
-    checked = files.where(is_workbook_path("file_path") & F.isnotnull(required))
+    checked = files.where(is_workbook_path("file_path") & reduce(or_, lies_in.values()))
     lookalikes = F.filter(
         "header", lambda header: F.lower(stripped(header)) == F.lower(stripped("missing_column"))
     )

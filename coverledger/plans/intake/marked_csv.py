@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coverledger.functions.names import cleaned_name, is_csv_path
 from coverledger.operators import file_status
 from coverledger.plans.policies import rules
-from coverledger.sinks.csv_files import sink_file_rows
+from coverledger.sinks.csv_files import sink_file_rows, source_stem
 from coverledger.sinks.versions import JobResult, OutputFolder
 from coverledger.sources.files import scan_csv_files, scan_inbox
 from coverledger.sources.sheets import data_rows, name_cells, store_cells
@@ -25,7 +25,8 @@ def clean_policy_csv_files(files: DataFrame, output_dir: str) -> JobResult:
     with OutputFolder(files.sparkSession, output_dir).publish() as version:
         statuses = version.write("status", _statuses(file_rows))
         in_own_layout = store_cells(cleaned, (*rules.UNMARKED, *rules.CODES), add_absent=False)
-        sink_file_rows(in_own_layout, version.path_of("files"), cleaned_name("file_path"))
+        output_name = cleaned_name(source_stem("file_path"))
+        sink_file_rows(in_own_layout, version.path_of("files"), output_name)
     rows = data_rows(cleaned).select("file_id", *_SHOWN)
     return JobResult(version.path, rows, file_status.count_file_outcomes(statuses))
 

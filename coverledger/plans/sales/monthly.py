@@ -11,7 +11,6 @@ from coverledger.operators.filters import SALE_TYPES, filter_biz_type, filter_da
 from coverledger.operators.metrics import sales_metrics
 from coverledger.operators.reshape import conditional_pivot
 from coverledger.operators.schema import require_columns
-from coverledger.sinks.reports import sink_report
 from coverledger.sinks.versions import JobResult, OutputFolder
 from coverledger.sources.tables import scan_table
 from coverledger.storage import scratch_folder
@@ -82,7 +81,7 @@ def publish_monthly_pivot(
     metrics = monthly_metrics(require_columns(policies, SALES_COLUMNS), period, biz_types)
     report = sort_by_branch(monthly_pivot(metrics, months or period.labels))
     with OutputFolder(policies.sparkSession, output_dir).publish() as version:
-        written = sink_report(report, version.path_of("report"), file_format)
+        written = version.write("report", report, file_format)
     return JobResult.counting_rows(version.path, written)
 
 

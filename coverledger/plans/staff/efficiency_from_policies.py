@@ -22,7 +22,6 @@ from coverledger.operators.reshape import fill_months, mom_decline
 from coverledger.operators.schema import require_columns
 from coverledger.plans.sales.monthly import sales_in
 from coverledger.plans.staff.payscale import EMPLOYEE_SALES_COLUMNS, PAY_PERIOD, SALARY_COLUMNS
-from coverledger.sinks.reports import sink_report
 from coverledger.sinks.versions import JobResult, OutputFolder
 from coverledger.sources.tables import scan_table
 from coverledger.storage import materialize, scratch_folder
@@ -124,7 +123,7 @@ def publish_efficiency_from_policies(
     report = efficiency_by_code(attributed, period, limits)
 
     with OutputFolder(policies.sparkSession, output_dir).publish() as version:
-        written = sink_report(report, version.path_of("report"), file_format)
+        written = version.write("report", report, file_format)
         reconciliation = version.write("reconciliation", reconcile_report(attributed, written))
         totals = reconciliation.first()
         for name in _RECONCILED:

@@ -22,7 +22,6 @@ from coverledger.operators.filters import filter_present
 from coverledger.operators.reshape import distinct_months, fill_months, mom_decline
 from coverledger.operators.schema import rename_headers, require_columns
 from coverledger.sinks.csv_files import sink_csv
-from coverledger.sinks.reports import sink_report
 from coverledger.sinks.versions import JobResult, OutputFolder
 from coverledger.sources.tables import scan_table
 from coverledger.storage import scratch_folder
@@ -120,7 +119,7 @@ def publish_efficiency_report(
     """Write each manager's monthly efficiency with its band and the metrics that declined."""
     report = efficiency_by_month(sheet, limits, by_calendar)
     with OutputFolder(sheet.sparkSession, output_dir).publish() as version:
-        written = sink_report(report, version.path_of("report"), file_format)
+        written = version.write("report", report, file_format)
     return JobResult.counting_rows(version.path, written)
 
 

@@ -12,7 +12,6 @@ from coverledger.operators.filters import SALE_TYPES, filter_date_range, filter_
 from coverledger.operators.joins import join_lookup
 from coverledger.operators.schema import require_columns
 from coverledger.plans.sales.monthly import RM_MONTH_KEYS, SALES_COLUMNS, monthly_metrics
-from coverledger.sinks.reports import sink_report
 from coverledger.sinks.versions import JobResult, OutputFolder
 from coverledger.sources.tables import scan_table
 from coverledger.storage import materialize, scratch_folder
@@ -100,7 +99,7 @@ def publish_payscale(
     """Write each employee's monthly sales beside their salary."""
     report = payscale(policies, salary, period, biz_types)
     with OutputFolder(policies.sparkSession, output_dir).publish() as version:
-        written = sink_report(report, version.path_of("report"), file_format)
+        written = version.write("report", report, file_format)
     return JobResult.counting_rows(version.path, written)
 
 

@@ -1,15 +1,16 @@
 """Load-ready CSV: UTF-8 with a header, doubled quotes, and nothing trimmed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from coverledger.functions.columns import ColumnOrName
-from coverledger.functions.names import digest, fit_path_element
+from coverledger.functions.cells import blank_to_null
+from coverledger.functions.names import digest, file_stem, fit_path_element
 from coverledger.operators.sizing import cluster_for_write
 from coverledger.sources.tables import CSV_DIALECT, scan_csv
+from coverledger.storage import materialize
 
-# One file's output lies in output=<name>/source=<digest>/. The second level keeps apart the
-# outputs of files that have the same name in different folders.
+# One file's output lies in output_name=<name>/source_digest=<digest>/. The second level keeps
+# apart the outputs of files that have the same name in different folders.
 _PER_SOURCE = ("output_name", "source_digest")
 
 
@@ -18,7 +19,7 @@ def sink_csv(rows: DataFrame, path: str) -> DataFrame:
 
     Column names may differ in case alone; only their positions matter when reading back.
     """
-    rows.write.options(**CSV_DIALECT).csv(path, lineSep="\n", emptyValue="")
+    _writer(rows).csv(path)
     return read_back_csv(rows, path)
 
 
@@ -35,40 +36,45 @@ def read_back_csv(like: DataFrame, path: str) -> DataFrame:
 def sink_per_source(rows: DataFrame, path: str, source: str, output_name: Column) -> None:
     """Write one CSV output per value of ``source``. A very large one gets several part files."""
     named = _with_output_folders(rows, source, output_name)
-    writer = cluster_for_write(named, *_PER_SOURCE).write.partitionBy(*_PER_SOURCE)
-    writer.options(**CSV_DIALECT).csv(path, lineSep="\n", emptyValue="")
+    _writer(cluster_for_write(named, *_PER_SOURCE)).partitionBy(*_PER_SOURCE).csv(path)
 
 
 def sink_file_rows(file_rows: DataFrame, path: str, output_name: Column) -> None:
     """Write each decoded file as one CSV file with its own header, in its own row order.
 
-    The files don't share a schema, so the lines are put together here. One task writes a whole
-    file, which is bounded: it was decoded from a single value of at most 2 GB.
+    The files don't share a schema, so the header is written as an ordinary row, and all files with
+    the same number of columns are written together. One task writes a whole file, which is
+    bounded: it was decoded from a single value of at most 2 GB.
     """
-    line = _csv_line(F.when(F.col("source_row") == 1, F.col("header")).otherwise(F.col("cells")))
-    lines = _with_output_folders(file_rows, "file_id", output_name).select(
-        *_PER_SOURCE, "source_row", line.alias("line")
+    values = F.when(F.col("source_row") == 1, F.col("header")).otherwise(F.col("cells"))
+    records = _with_output_folders(file_rows, "file_id", output_name).select(
+        *_PER_SOURCE, "source_row", values.alias("values"), F.size("header").alias("width")
     )
+    records = materialize(records, by="width")
     partitions = int(file_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        lines.repartition(partitions, *_PER_SOURCE)
-        .sortWithinPartitions(*_PER_SOURCE, "source_row")
-        .drop("source_row")
-        .write.partitionBy(*_PER_SOURCE)
-        .text(path)
-    )
+    for (width,) in records.select("width").distinct().collect():
+        in_order = (
+            records.where(F.col("width") == width)
+            .repartition(partitions, *_PER_SOURCE)
+            .sortWithinPartitions(*_PER_SOURCE, "source_row")
+        )
+        fields = (f"coalesce(get(values, {at}), '') AS _{at}" for at in range(width))
+        writer = _writer(in_order.selectExpr(*_PER_SOURCE, *fields)).partitionBy(*_PER_SOURCE)
+        # A record of one empty value must not look like a blank line.
+        writer.csv(path, mode="append", header=False, emptyValue='""' if width == 1 else "")
 
 
-def _with_output_folders(rows: DataFrame, source: str, output_name: Column) -> DataFrame:
-    folders = (fit_path_element(output_name), digest(source))
-    return rows.withColumns(dict(zip(_PER_SOURCE, folders, strict=True)))
+def source_stem(path: str) -> Column:
+    """The stem of a file's name; for a part file written here, the name of its output."""
+    folder = F.regexp_extract(path, rf"{_PER_SOURCE[0]}=([^/]+)/{_PER_SOURCE[1]}=", 1)
+    unescaped = F.try_url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(blank_to_null(unescaped), file_stem(path))
 
 
-def _csv_line(values: ColumnOrName) -> Column:
-    def field(value: Column) -> Column:
-        in_quotes = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(value.rlike('[",\r\n]'), in_quotes).otherwise(value)
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.options(**CSV_DIALECT, lineSep="\n", emptyValue="")
 
-    line = F.array_join(F.transform(values, field), ",", null_replacement="")
-    # A record of one empty value must not look like a blank line.
-    return F.regexp_replace(line, r"\A\z", '""')
+
+def _with_output_folders(rows: DataFrame, source: str, output_name: Column) -> DataFrame:
+    folders = (fit_path_element(output_name), digest(source))
+    return rows.withColumns(dict(zip(_PER_SOURCE, folders, strict=True)))

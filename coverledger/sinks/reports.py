@@ -1,6 +1,9 @@
 """Report tables, as Parquet for other jobs and dashboards or as CSV for spreadsheets."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from coverledger.errors import InputError
 from coverledger.functions.columns import quoted
@@ -22,7 +25,13 @@ def sink_report(
     """
     if file_format not in _OPTIONS:
         raise InputError(f"Unknown report format {file_format!r}; use one of {', '.join(FORMATS)}")
-    options = _OPTIONS[file_format]
-    report.write.save(path, file_format, partitionBy=by, **options)
-    written = report.sparkSession.read.load(path, file_format, report.schema, **options)
-    return written.select(*map(quoted, report.columns))
+    report.write.save(path, file_format, partitionBy=by, **_OPTIONS[file_format])
+    written = scan_report(report.sparkSession, [path], file_format, report.schema)
+    return written.select(*map(quoted, report.columns)) if by else written
+
+
+def scan_report(
+    spark: SparkSession, paths: Sequence[str], file_format: str, schema: StructType
+) -> DataFrame:
+    """Read what ``sink_report`` wrote."""
+    return spark.read.load(list(paths), file_format, schema, **_OPTIONS[file_format])

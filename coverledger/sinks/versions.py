@@ -24,6 +24,7 @@ from coverledger import storage
 from coverledger.errors import InputError
 from coverledger.operators.dedup import dedup_keep_latest
 from coverledger.operators.joins import join_on
+from coverledger.sinks.reports import scan_report, sink_report
 
 # A keyed table is rewritten in full after this many versions of changes, to keep reads short.
 CHANGES_BETWEEN_REWRITES = 16
@@ -56,6 +57,7 @@ class StoredTable:
     versions: Sequence[str]
     schema: dict
     keys: Sequence[str] = ()
+    file_format: str = "parquet"
 
 
 @dataclass(frozen=True)
@@ -105,17 +107,20 @@ class OutputFolder:
         """A table's current rows. Of a keyed table only the changes are grouped, not the bulk."""
         if not (stored := stored or self.tables().get(table)):
             raise InputError(f"No table {table!r} has been published in {self.path}")
-        reader = self.spark.read.schema(StructType.fromJson(stored.schema))
-        first, *later = (f"{self.path}/{name}/{table}" for name in stored.versions)
-        if not (stored.keys and later):
-            return reader.parquet(first, *later)
+        schema = StructType.fromJson(stored.schema)
+
+        def scan(*versions: str) -> DataFrame:
+            paths = [f"{self.path}/{name}/{table}" for name in versions]
+            return scan_report(self.spark, paths, stored.file_format, schema)
 
-        changes = reader.parquet(*later)
+        first, *later = stored.versions
+        if not (stored.keys and later):
+            return scan(first, *later)
+        changes = scan(*later)
+        unchanged = join_on(scan(first), changes.select(*stored.keys), stored.keys, "left_anti")
         if len(later) > 1:
             stamped = changes.withColumn("_file", F.col("_metadata.file_path"))
             changes = dedup_keep_latest(stamped, stored.keys, ["_file"]).drop("_file")
-        changed_keys = reader.parquet(*later).select(*stored.keys)
-        unchanged = join_on(reader.parquet(first), changed_keys, stored.keys, "left_anti")
         return unchanged.unionByName(changes)
 
 
@@ -140,22 +145,25 @@ class Version:
         """Where the version keeps a table or other output."""
         return f"{self.path}/{name}"
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table."""
-        return self._store(table, rows, earlier=())
+    def write(
+        self, table: str, rows: DataFrame, file_format: str = "parquet", by: str | None = None
+    ) -> DataFrame:
+        """Replace a table, with one subfolder per value of ``by`` if given."""
+        self.after[table] = StoredTable([self.name], rows.schema.jsonValue(), (), file_format)
+        return sink_report(rows, self.path_of(table), file_format, by)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""
-        return self._store(table, rows, self._versions_of(table))
+        return self._add(table, rows, self._versions_of(table))
 
     def upsert(self, table: str, keys: Sequence[str], changes: DataFrame) -> DataFrame:
         """Insert or replace rows by key, normally by writing just those rows."""
         earlier = self._versions_of(table)
         if len(earlier) <= CHANGES_BETWEEN_REWRITES:
-            return self._store(table, changes, earlier, keys)
+            return self._add(table, changes, earlier, keys)
         changes = storage.materialize(changes)
         unchanged = join_on(self.previous(table), changes.select(*keys), keys, "left_anti")
-        self._store(table, changes.unionByName(unchanged), (), keys)
+        self._add(table, changes.unionByName(unchanged), (), keys)
         return changes
 
     def previous(self, table: str) -> DataFrame | None:
@@ -180,14 +188,13 @@ class Version:
     def _versions_of(self, table: str) -> Sequence[str]:
         return self.before[table].versions if table in self.before else ()
 
-    def _store(
+    def _add(
         self, table: str, rows: DataFrame, earlier: Sequence[str], keys: Sequence[str] = ()
     ) -> DataFrame:
-        rows.write.parquet(self.path_of(table))
         schema = rows.schema
         if earlier:
             # A column that only some versions have reads as null in the others.
             known = StructType.fromJson(self.before[table].schema)
             schema = StructType([*known, *(new for new in schema if new.name not in known.names)])
         self.after[table] = StoredTable([*earlier, self.name], schema.jsonValue(), list(keys))
-        return self.folder.spark.read.schema(rows.schema).parquet(self.path_of(table))
+        return sink_report(rows, self.path_of(table))

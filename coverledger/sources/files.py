@@ -14,6 +14,7 @@ Decoding it gives *file rows*, which keep every column but the bytes and add:
 """
 
 from collections.abc import Iterable, Iterator
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -48,10 +49,10 @@ def scan_files(spark: SparkSession, path: str) -> DataFrame:
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
 
     # Spark lists files without content but doesn't scan them, and their senders must hear of them.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(listing.inputFiles(), pa.string())}))
-    scanned = listing.withColumn("path", _decoded_path("path"))
+    paths = pa.array([unquote(urlsplit(uri).path) for uri in listing.inputFiles()], pa.string())
+    scanned = listing.withColumn("path", _without_scheme("path"))
     empty = (
-        listed.select(_decoded_path("path").alias("path"))
+        spark.createDataFrame(pa.table({"path": paths}))
         .join(scanned.select("path"), "path", "left_anti")
         .withColumns({"modificationTime": F.timestamp_seconds(F.lit(0)), "content": F.lit(b"")})
     )
@@ -66,12 +67,11 @@ def watch_files(spark: SparkSession, folder: str, max_files: int | None = None)
         .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files or files_per_batch(spark))
         .load(folder)
     )
-    return _file_table(arrivals.withColumn("path", _decoded_path("path")), folder)
+    return _file_table(arrivals.withColumn("path", _without_scheme("path")), folder)
 
 
-def _decoded_path(uri: str) -> Column:
-    without_scheme = F.regexp_replace(uri, r"\A[\w+.-]+:(//[^/]*)?", "")
-    return F.url_decode(F.replace(without_scheme, F.lit("+"), F.lit("%2B")))
+def _without_scheme(path: str) -> Column:
+    return F.regexp_replace(path, r"\A[\w+.-]+:(//[^/]*)?", "")
 
 
 def _file_table(listing: DataFrame, path: str) -> DataFrame:

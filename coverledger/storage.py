@@ -85,12 +85,12 @@ def _application_folder(application_id: str, root: str) -> str:
     return f"{root.rstrip('/')}/coverledger-{application_id}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, by: str | None = None) -> DataFrame:
     """Write an intermediate result to shared storage and continue from there.
 
     The result is computed once, survives the loss of any executor, and has a real size from
-    which later joins can be planned.
+    which later joins can be planned. ``by`` names a column by whose values it will be read.
     """
     path = scratch_folder(df.sparkSession, "stage")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
