@@ -36,6 +36,7 @@ from coverledger.plans.staff import (
     identities,
     payscale,
     performance,
+    report_sheet,
 )
 from coverledger.plans.steps import cleaning_rules, file_steps, report_steps, sales_steps
 from coverledger.streaming import corrections, ingest, leaderboard, metrics, spells, workbooks
@@ -87,6 +88,7 @@ _REPORTS = (
     payscale.payroll_match_audit,
     performance.top_rms_per_branch,
     performance.rm_decline_streaks,
+    report_sheet.rm_efficiency_from_payscale,
     ranking.weighted_branch_ranking,
     ranking.segment_input_checks,
     ranking.ranking_weight_scenarios,

@@ -28,7 +28,12 @@ from coverledger.plans.intake import expense_workbooks, inbox, marked_csv, payro
 from coverledger.plans.models import premium_forecast
 from coverledger.plans.policies import duplicates, exports, loading
 from coverledger.plans.sales import dashboard, incremental, monthly
-from coverledger.plans.staff import efficiency_from_policies, efficiency_report, payscale
+from coverledger.plans.staff import (
+    efficiency_from_policies,
+    efficiency_report,
+    payscale,
+    report_sheet,
+)
 from coverledger.session import build_session
 from coverledger.sinks.reports import FORMATS
 from coverledger.sinks.versions import JobResult, OutputFolder
@@ -156,6 +161,7 @@ COMMANDS = {
     "payscale": Command(
         payscale.publish_payscale, _POLICIES_AND_PAY, ["period", "biz_types", "file_format"]
     ),
+    "efficiency-sheet": Command(report_sheet.publish_report_sheet, _POLICIES_AND_PAY, ["period"]),
     "efficiency": Command(
         efficiency_report.publish_efficiency_report,
         _TABLE,

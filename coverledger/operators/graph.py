@@ -1,13 +1,18 @@
 """Connected components and neighbour counts for graphs with very large hubs."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverledger.operators.joins import join_lookup
+from coverledger.operators.sizing import fits_broadcast
 from coverledger.storage import materialize
 
 # Members of a group up to this size are paired directly; larger groups are counted as hubs.
 SMALL_GROUP = 16
+# A member of more hubs than this is paired directly too. Neither limit affects the result.
+FEW_HUBS = 32
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,15 +29,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         edges = materialize(_contract(edges, merges[-1]))
 
-    labels = merges.pop()
-    while merges:
-        later = labels.toDF("component", "_final")
-        labels = materialize(
-            join_lookup(merges.pop(), later, ["component"]).select(
-                "node", F.coalesce("_final", "component").alias("component")
-            )
-        )
-    return labels
+    # Merges are followed from the last pass back. Those small enough to broadcast are followed
+    # together, with nothing written in between.
+    chain: list[DataFrame] = []
+    for merge in reversed(merges):
+        chain.insert(0, merge)
+        if merge is merges[0] or not fits_broadcast(merge):
+            chain = [materialize(reduce(_follow, chain))]
+    return chain[0]
+
+
+def _follow(labels: DataFrame, later: DataFrame) -> DataFrame:
+    moved = join_lookup(labels, later.toDF("component", "moved_to"), ["component"])
+    return moved.select("node", F.coalesce("moved_to", "component").alias("component"))
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -57,24 +66,34 @@ def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def count_neighbours(memberships: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
+def count_neighbours(
+    memberships: DataFrame, small_group: int = SMALL_GROUP, few_hubs: int = FEW_HUBS
+) -> DataFrame:
     """For each ``member``, the exact number of others who share a ``group`` with it.
 
-    ``memberships`` holds distinct, non-null pairs. Only small groups are joined with themselves,
-    which gives a bounded number of partners per row. The members of hubs, the larger groups, are
-    counted without being paired; partners who also share a hub are left to that count.
+    ``memberships`` holds distinct, non-null pairs. The members of hubs, the large groups, are
+    counted without being paired. Only two kinds of membership are joined to the rest of their
+    group: those in small groups, which have few partners, and those of the rare member that sits
+    in too many hubs to list them.
     """
     sizes = materialize(memberships.groupBy("group").agg(F.count("*").alias("size")))
-    sized = materialize(join_lookup(memberships, sizes, ["group"], "inner"))
-
-    is_hub = F.col("size") > small_group
-    largest_first = F.struct((-F.col("size")).alias("rank"), "group")
-    hubs = F.sort_array(F.collect_list(F.when(is_hub, largest_first)))["group"]
-    members = materialize(sized.groupBy("member").agg(hubs.alias("hubs")))
+    seats = materialize(join_lookup(memberships, sizes, ["group"], "inner"))
+    in_hubs = seats.where(F.col("size") > small_group)
+
+    place = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("size"), "group"))
+    hub_lists = materialize(
+        in_hubs.withColumn("place", place)
+        .where(F.col("place") <= few_hubs + 1)
+        .groupBy("member")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "group")))["group"].alias("hubs"))
+    )
+    listed = hub_lists.where(F.size("hubs") <= few_hubs)
+    unlisted = hub_lists.where(F.size("hubs") > few_hubs).select("member")
 
-    reached = _reached_through_hubs(members).unionByName(
-        _reached_through_small_groups(sized.where(~is_hub), members)
+    paired = seats.where(F.col("size") <= small_group).unionByName(
+        join_lookup(in_hubs, unlisted, ["member"], "left_semi")
     )
+    reached = _reached_through_hubs(listed).unionByName(_reached_in_pairs(seats, paired, listed))
     # Every member has reached itself exactly once.
     return reached.groupBy("member").agg((F.sum("reached") - 1).alias("neighbours"))
 
@@ -99,15 +118,16 @@ def _reached_through_hubs(members: DataFrame) -> DataFrame:
     return join_lookup(seats, gains, ["hub", "larger"], "inner").select("member", "reached")
 
 
-def _reached_through_small_groups(small: DataFrame, members: DataFrame) -> DataFrame:
-    partners = (
-        small.select("group", "member")
-        .join(small.select("group", F.col("member").alias("other")), "group")
-        .select("member", "other")
+def _reached_in_pairs(seats: DataFrame, paired: DataFrame, listed: DataFrame) -> DataFrame:
+    """Count the partners of the paired seats, both ways, unless a listed hub has counted them."""
+    met = join_lookup(seats, paired.select("group", F.col("member").alias("b")), ["group"], "inner")
+    both_ways = F.array(F.array("member", "b"), F.array("b", "member"))
+    partners = materialize(
+        met.select(F.explode(both_ways).alias("pair"))
+        .select(F.get("pair", 0).alias("member"), F.get("pair", 1).alias("other"))
         .distinct()
     )
-    partners = join_lookup(partners, members, ["member"], "inner")
-    partners = join_lookup(partners, members.toDF("other", "other_hubs"), ["other"], "inner")
-    return partners.where(~F.arrays_overlap("hubs", "other_hubs")).select(
-        "member", F.lit(1).alias("reached")
-    )
+    partners = join_lookup(partners, listed, ["member"])
+    partners = join_lookup(partners, listed.toDF("other", "other_hubs"), ["other"])
+    share_a_hub = F.coalesce(F.arrays_overlap("hubs", "other_hubs"), F.lit(False))
+    return partners.where(~share_a_hub).select("member", F.lit(1).alias("reached"))

@@ -17,9 +17,9 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= limit
 
 
-def leaves_cores_idle(df: DataFrame) -> bool:
-    """Whether there is too little data to give each core a task of ordinary size."""
-    return estimated_bytes(df) < _TASK_BYTES * df.sparkSession.sparkContext.defaultParallelism
+def fits_one_task(df: DataFrame) -> bool:
+    """Whether the whole table is no more than one task ordinarily reads."""
+    return estimated_bytes(df) <= _TASK_BYTES
 
 
 def files_per_batch(spark: SparkSession) -> int:
@@ -28,8 +28,11 @@ def files_per_batch(spark: SparkSession) -> int:
 
 
 def use_all_cores(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a small input over all cores before costly work per row; leave a large one be."""
-    if not leaves_cores_idle(df):
+    """Spread a small input over all cores before costly work per row; leave a large one be.
+
+    A small Parquet file has a single row group, which only one task can read.
+    """
+    if not fits_one_task(df):
         return df
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
 
@@ -40,6 +43,4 @@ def cluster_for_write(df: DataFrame, *keys: str) -> DataFrame:
     Rebalancing splits a key that is too large for one task. A table that fits a single task has
     no such key; its time goes into opening files, so it is spread over the cores instead.
     """
-    if estimated_bytes(df) <= _TASK_BYTES:
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
-    return df.hint("rebalance", *keys)
+    return use_all_cores(df, *keys) if fits_one_task(df) else df.hint("rebalance", *keys)

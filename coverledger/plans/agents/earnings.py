@@ -13,6 +13,7 @@ def agents_with_losses(policies: DataFrame) -> DataFrame:
     """Agents with a sale whose pay-out exceeded its pay-in, and their worst such row."""
     retention = F.col("payin_amount") - F.col("payout_amount")
     is_loss = retention < 0
+    worst = F.min(F.when(is_loss, F.struct(retention, "load_id")))
     return (
         agent_sales_with(policies, "payin_amount", "payout_amount")
         .where(F.col("gross_premium") > 0)
@@ -22,7 +23,7 @@ def agents_with_losses(policies: DataFrame) -> DataFrame:
             F.count_if(is_loss).alias("loss_rows"),
             total(F.when(is_loss, -retention)).alias("loss_amount"),
             total(retention).alias("net_retention"),
-            F.min(F.when(is_loss, F.struct(retention, "load_id")))["load_id"].alias("worst_load_id"),
+            worst["load_id"].alias("worst_load_id"),
         )
         .where(F.col("loss_rows") > 0)
     )

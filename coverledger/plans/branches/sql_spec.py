@@ -56,8 +56,8 @@ RANKING_WEIGHT_SCENARIOS = """
 
 BRANCH_RANK_MOVEMENT = f"""
     WITH ranked AS (
-        SELECT *, row_number() OVER (PARTITION BY month_start ORDER BY weighted_total DESC, d_branch)
-            AS branch_rank
+        SELECT *, row_number()
+            OVER (PARTITION BY month_start ORDER BY weighted_total DESC, d_branch) AS branch_rank
         FROM (
             SELECT {sql.month_start("start_date_a")} AS month_start, d_branch,
                 coalesce(sum(gross_premium * {sql.SEGMENT_WEIGHT}), 0) AS weighted_total

@@ -114,13 +114,12 @@ def run_cycle(
     """
     stages = _stages(_open_tables(spark, data_dir), dates)
     stages = [stage for stage in stages if stage.phase <= last_phase]
-    starts = OutputFolder(spark, f"{output_dir}/run_log/starts")
-    with starts.publish():
-        start_no = len(starts.versions()) + 1
+    with OutputFolder(spark, f"{output_dir}/run_log/starts").publish() as start:
+        start_no = start.name.number
 
     def finish(stage: Stage) -> str:
         log = OutputFolder(spark, f"{output_dir}/run_log/{stage.name}")
-        if not log.versions() or log.read("entry").first().dates != repr(dates):
+        if not log.latest() or log.read("entry").first().dates != repr(dates):
             result = stage.run(f"{output_dir}/{stage.name}")
             entry = spark.range(1, numPartitions=1).select(
                 F.lit(stage.name).alias("stage_name"),

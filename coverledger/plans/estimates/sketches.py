@@ -65,14 +65,12 @@ def premium_quantiles(
     """Estimated percentiles of gross premium by segment and booking month."""
     fractions = [percent / 100 for percent in percents]
     quantiles = F.percentile_approx("gross_premium", fractions, _QUANTILE_ACCURACY)
+    by_percent = F.map_from_arrays(F.lit(list(percents)), quantiles)
     return (
         sales_with(policies, "gross_premium")
         .groupBy(upper_segment().alias("segment"), "month_period")
-        .agg(F.count("*").alias("row_count"), quantiles.alias("quantiles"))
-        .select(
-            "*",
-            F.explode(F.map_from_arrays(F.lit(list(percents)), "quantiles")).alias("pct", "premium"),
-        )
+        .agg(F.count("*").alias("row_count"), by_percent.alias("by_percent"))
+        .select("*", F.explode("by_percent").alias("pct", "premium"))
         .select("segment", "month_period", "pct", "row_count", "premium")
     )
 

@@ -43,7 +43,7 @@ def merge_expense_sheets(sheets: DataFrame, table_dir: str) -> JobResult:
     """
     pending = require_columns(sheets, (*RESTATEMENT_ORDER, "cells"))
     folder = OutputFolder(sheets.sparkSession, table_dir)
-    if folder.versions():
+    if folder.latest():
         pending = join_lookup(pending, folder.read("files"), ["file_id"], "left_anti")
 
     rows = materialize(keyed_rows(pending))

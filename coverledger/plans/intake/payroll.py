@@ -40,7 +40,7 @@ def load_salary_workbooks(files: DataFrame, table_dir: str) -> JobResult:
     Rejected files are listed with the reason, and are tried again by the next run.
     """
     folder = OutputFolder(files.sparkSession, table_dir)
-    if folder.versions():
+    if folder.latest():
         loaded = folder.read("files").where(F.col("status") == file_status.OK)
         files = join_on(files, loaded.select("file_id"), ["file_id"], "left_anti")
 

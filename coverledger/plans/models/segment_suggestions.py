@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from coverledger.functions.cells import blank_to_null, stripped
 from coverledger.functions.money import ratio
 from coverledger.functions.segments import SEGMENTS, upper_segment
-from coverledger.plans.models.features import feature_array, signed_log
+from coverledger.plans.models.features import feature_array, signed_log, tally_examples
 from coverledger.sources.tables import scan_table
-from coverledger.storage import materialize
 
 # Below every real value of a feature, so that the tree can treat "unknown" as a case of its own.
 _UNKNOWN = -1e6
@@ -24,11 +23,12 @@ def suggest_segments(policies: DataFrame, known_before: date = date(2025, 10, 1)
     A decision tree learns from the labelled rows that start before ``known_before``. It sees
     only the shape of a policy: its size, commission rates and periods of cover.
     """
+    # Each is scaled so that a tenth, the step to which training rounds it, is fine enough.
     features = {
-        "premium": signed_log(F.abs("gross_premium")),
-        "payin_rate": ratio("payin_amount", "gross_premium"),
-        "payout_rate": ratio("payout_amount", "payin_amount"),
-        "cover_days": F.datediff("expiry_date", "start_date_a"),
+        "premium": signed_log(F.abs("gross_premium")) / 5,
+        "payin_rate": ratio("payin_amount", "gross_premium") * 10,
+        "payout_rate": ratio("payout_amount", "payin_amount") * 2,
+        "cover": signed_log(F.datediff("expiry_date", "start_date_a")) / 2,
         "has_third_party_cover": F.isnotnull("tp_expiry_date"),
         "is_first_instalment": F.col("inst_no") == "1",
     }
@@ -41,16 +41,16 @@ def suggest_segments(policies: DataFrame, known_before: date = date(2025, 10, 1)
     ).where(segment.isNull() | segment.isin(*SEGMENTS))
     is_training = segment.isNotNull() & (F.col("start_date_a") < known_before)
 
-    names, vector = F.lit(list(SEGMENTS)), array_to_vector("signals")
-    label = (F.array_position(names, segment) - 1).alias("label")
-    training = materialize(rows.where(is_training).select("signals", label))
+    names = F.lit(list(SEGMENTS))
+    label = F.array_position(names, segment) - 1
+    training = tally_examples(rows.where(is_training), "signals", label)
     wanted = rows.where(~F.coalesce(is_training, F.lit(False)))
     if training.isEmpty():
         predicted = wanted.withColumn("prediction", F.lit(0))
     else:
         tree = DecisionTreeClassifier(maxDepth=7, seed=0, rawPredictionCol="", probabilityCol="")
-        model = tree.fit(training.withColumn("features", vector))
-        predicted = model.transform(wanted.withColumn("features", vector))
+        model = tree.fit(training)
+        predicted = model.transform(wanted.withColumn("features", array_to_vector("signals")))
     suggestion = F.get(names, F.col("prediction").cast("int")).alias("predicted_segment")
     return predicted.select("load_id", "known_segment", suggestion)
 

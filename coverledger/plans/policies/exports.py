@@ -12,6 +12,7 @@ from coverledger.operators.file_status import count_file_outcomes
 from coverledger.operators.filters import filter_branch
 from coverledger.operators.joins import join_lookup
 from coverledger.operators.schema import require_columns
+from coverledger.operators.sizing import cluster_for_write
 from coverledger.plans.policies import rules
 from coverledger.sinks.csv_files import sink_csv, sink_per_source
 from coverledger.sinks.versions import JobResult, OutputFolder
@@ -33,12 +34,15 @@ def split_by_file_status(exports: DataFrame, statuses: DataFrame) -> tuple[DataF
 def prepare_exports(
     exports: DataFrame, output_dir: str, load_date: date | None = None
 ) -> JobResult:
-    """Write one load-ready CSV output per good export file, and list the rejected files."""
+    """Write one load-ready CSV output per good export file, and list the rejected files.
+
+    The ``status`` table has every file's control totals, or the first bad row that failed it.
+    """
     require_columns(exports, STAGED_COLUMNS)
     with OutputFolder(exports.sparkSession, output_dir).publish() as version:
         statuses = version.write("status", rules.control_totals(exports, "source_file"))
         accepted, _ = split_by_file_status(exports, statuses)
-        prepared = rules.policy_prep(accepted, load_date)
+        prepared = rules.policy_prep(cluster_for_write(accepted, "source_file"), load_date)
         sink_per_source(
             prepared, version.path_of("files"), "source_file", prepared_name("source_file")
         )

@@ -12,6 +12,7 @@ from coverledger.operators.dedup import dedup_keep_latest
 from coverledger.operators.file_status import count_file_outcomes
 from coverledger.operators.joins import join_lookup, join_on
 from coverledger.operators.schema import require_columns
+from coverledger.operators.sizing import use_all_cores
 from coverledger.plans.policies import rules
 from coverledger.plans.policies.exports import STAGED_COLUMNS, split_by_file_status
 from coverledger.sinks.versions import JobResult, OutputFolder
@@ -33,16 +34,16 @@ def load_exports(exports: DataFrame, table_dir: str, load_date: date | None = No
     """
     pending = require_columns(exports, STAGED_COLUMNS)
     folder = OutputFolder(exports.sparkSession, table_dir)
-    if folder.versions():
+    if folder.latest():
         done = folder.read("files").select("source_file")
         pending = join_lookup(pending, done, ["source_file"], "left_anti")
 
     with folder.publish() as version:
         statuses = version.append("files", rules.control_totals(pending, "source_file"))
         accepted, rejected = split_by_file_status(pending, statuses)
+        policies = rules.reporting_rows(use_all_cores(accepted, "source_row"), load_date)
         # Reports select by start date, so sorted files let them skip most row groups.
-        policies = rules.reporting_rows(accepted, load_date).sortWithinPartitions("start_date_a")
-        version.append("policies", policies)
+        version.append("policies", policies.sortWithinPartitions("start_date_a"))
         version.append("quarantine", rejected)
     return JobResult(version.path, folder.read("policies"), count_file_outcomes(statuses))
 
@@ -51,7 +52,7 @@ def seed_policy_table(policies: DataFrame, table_dir: str) -> JobResult:
     """Start a table with one row per composite key from the latest load of each policy."""
     require_columns(policies, ("load_id", "c_no", "inst_no", *rules.AMOUNTS))
     folder = OutputFolder(policies.sparkSession, table_dir)
-    if folder.versions():
+    if folder.latest():
         raise InputError(f"{table_dir} already holds a policy table")
 
     keyed = (
@@ -88,7 +89,8 @@ def merge_exports(exports: DataFrame, table_dir: str, load_date: date | None = N
         rejected = rejected.withColumn("reason", F.lit("bad_amount_in_file"))
         version.write("quarantine", rejected.unionByName(_without_case(accepted)))
 
-        incoming = rules.reporting_rows(accepted.where(~is_missing("c_no")), load_date)
+        identified = use_all_cores(accepted.where(~is_missing("c_no")), "row_id")
+        incoming = rules.reporting_rows(identified, load_date)
         incoming = _shaped_like(current, incoming.withColumnRenamed("row_id", "source_id"))
         candidates = materialize(dedup_keep_latest(incoming, _KEY, _RECENCY))
         stored = version.previous_rows("policies", _KEY, candidates)

@@ -115,8 +115,8 @@ POLICY_KEEP_FIRST = """
 POLICY_VERSION_HISTORY = f"""
     WITH compared AS (
         SELECT *, (gross_premium, payin_amount, payout_amount) AS amounts,
-            amounts IS DISTINCT FROM lag(amounts) OVER (PARTITION BY pk ORDER BY received_at, row_id)
-                AS is_change
+            amounts IS DISTINCT FROM lag(amounts)
+                OVER (PARTITION BY pk ORDER BY received_at, row_id) AS is_change
         FROM ({PARSED_EXPORTS}) WHERE c_no <> '' AND NOT is_bad
     ), numbered AS (
         SELECT *, count(*) FILTER (is_change) OVER (PARTITION BY pk ORDER BY received_at, row_id)

@@ -1,7 +1,7 @@
 """A stored table of monthly metrics that absorbs new policy rows without rereading old ones.
 
 Five of the six metrics simply add up. The distinct agent count doesn't, so the folder also keeps
-the agents already seen in each group, and a batch adds only those that are new to it.
+each batch's totals by agent, and a batch adds only the agents that are new to a group.
 """
 
 from datetime import date
@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger.functions.money import TOTAL, total
-from coverledger.operators.filters import filter_biz_type, filter_present
+from coverledger.operators.filters import filter_biz_type
+from coverledger.operators.joins import join_on
 from coverledger.operators.metrics import SALES_METRICS, policy_count, premium_totals
 from coverledger.operators.schema import require_columns
 from coverledger.plans.sales.monthly import METRIC_INPUTS, RM_MONTH_KEYS
 from coverledger.sinks.versions import JobResult, OutputFolder, Version
 from coverledger.sources.tables import scan_table
-from coverledger.storage import materialize, scratch_folder
+from coverledger.storage import scratch_folder
 
 _AGENT_KEYS = (*RM_MONTH_KEYS, "ref_pos_code")
 _AMOUNTS = ("gp", "pii", "po")
@@ -25,39 +26,35 @@ _AMOUNTS = ("gp", "pii", "po")
 def add_sales(version: Version, sales: DataFrame) -> None:
     """Fold a batch of sales into the stored metrics, writing only the groups that it touches.
 
-    Each row also records the first and the last batch, counted from 1, that touched it.
+    Each row also records the numbers of the first and the last version that touched it.
     """
-    batch_no = len(version.folder.versions()) + 1
-    by_agent = materialize(sales.groupBy(*_AGENT_KEYS).agg(policy_count(), *premium_totals()))
-
-    agents = filter_present(by_agent, "ref_pos_code").select(*_AGENT_KEYS)
-    new_agents = version.append("agents", version.not_yet_in("agents", _AGENT_KEYS, agents))
-
-    additions = (
-        by_agent.withColumn("active_pos", F.lit(0))
-        .unionByName(new_agents.withColumn("active_pos", F.lit(1)), allowMissingColumns=True)
-        .withColumns({"first_batch": F.lit(batch_no), "last_batch": F.lit(batch_no)})
-    )
-    if batch_no > 1:
-        stored = version.previous_rows("metrics", RM_MONTH_KEYS, by_agent)
-        additions = additions.unionByName(stored, allowMissingColumns=True)
+    totals = sales.groupBy(*_AGENT_KEYS).agg(policy_count(), *premium_totals())
+    by_agent = version.append("agents", totals)
+    seen = version.previous_rows("agents", _AGENT_KEYS, by_agent).select(*_AGENT_KEYS).distinct()
+    marked = join_on(by_agent, seen.withColumn("seen", F.lit(True)), _AGENT_KEYS, "left")
+
+    is_new_agent = F.isnotnull("ref_pos_code") & F.isnull("seen")
+    number = F.lit(version.name.number)
+    additions = marked.withColumns(
+        {"active_pos": is_new_agent.cast("long"), "first_version": number, "last_version": number}
+    ).unionByName(version.previous_rows("metrics", RM_MONTH_KEYS, by_agent), True)
     changes = additions.groupBy(*RM_MONTH_KEYS).agg(
         F.sum("active_pos").alias("active_pos"),
         F.sum("nop").alias("nop"),
         *(total(name).alias(name) for name in _AMOUNTS),
         (F.sum("pii") - F.sum("po")).cast(TOTAL).alias("ret"),
-        F.min("first_batch").alias("first_batch"),
-        F.max("last_batch").alias("last_batch"),
+        F.min("first_version").alias("first_version"),
+        F.max("last_version").alias("last_version"),
     )
     version.upsert("metrics", RM_MONTH_KEYS, changes)
 
 
 def read_metrics(folder: OutputFolder) -> DataFrame:
     """The stored metrics, and whether the latest batch inserted, updated or kept each row."""
-    latest = len(folder.versions())
+    latest = folder.latest().number
     action = (
-        F.when(F.col("first_batch") == latest, "inserted")
-        .when(F.col("last_batch") == latest, "updated")
+        F.when(F.col("first_version") == latest, "inserted")
+        .when(F.col("last_version") == latest, "updated")
         .otherwise("kept")
     )
     metrics = folder.read("metrics")
@@ -73,7 +70,7 @@ def refresh_metrics(policies: DataFrame, table_dir: str, through: date | None =
     """
     require_columns(policies, (*RM_MONTH_KEYS, *METRIC_INPUTS, "biz_type", "entry_date_db"))
     folder = OutputFolder(policies.sparkSession, table_dir)
-    reached = max(map(date.fromisoformat, folder.labels()), default=None)
+    reached = date.fromisoformat(latest.label) if (latest := folder.latest()) else None
     through = through or policies.agg(F.max("entry_date_db")).first()[0] or date.min
     through = max(through, reached or date.min)
 

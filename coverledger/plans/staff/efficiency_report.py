@@ -54,7 +54,7 @@ def report_rows(sheet: DataFrame) -> DataFrame:
     """
     rows = require_columns(rename_headers(sheet, SHEET_HEADINGS), REQUIRED).select(*REQUIRED)
     as_text = [name for name, kind in rows.dtypes if kind == "string" and name in METRICS]
-    parsed = {name: coerce_int(name) if name in _COUNTS else strict_amount(name) for name in as_text}
+    parsed = {name: (coerce_int if name in _COUNTS else strict_amount)(name) for name in as_text}
     labels = {name: F.col(name).cast("string") for name in _RM_MONTH}
     return filter_present(rows.withColumns(parsed | labels), "rm_code")
 
@@ -125,7 +125,8 @@ def publish_efficiency_report(
 
 def metric_month_pivot(monthly: DataFrame, months: Sequence[str]) -> DataFrame:
     """One row per manager, whose ``months`` array holds the figures of each listed month."""
-    figures = F.struct(*METRICS, efficiency_ratio("retention", "overall_salary").alias("efficiency"))
+    efficiency = efficiency_ratio("retention", "overall_salary")
+    figures = F.struct(*METRICS, efficiency.alias("efficiency"))
     by_label = F.map_from_entries(F.collect_list(F.struct("month_period", figures)))
     labels = F.lit(list(months)).cast("array<string>")
     return (

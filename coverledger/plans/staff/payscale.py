@@ -43,14 +43,21 @@ def full_join_salary(pay: DataFrame, sales: DataFrame) -> DataFrame:
     """Full outer join of the two rollups on employee and month, where null matches nothing.
 
     Spark can't split a large key of a full outer join, and all direct sales lack an employee. So
-    this is a left join from the sales, which can be salted, plus the pay that found no sales.
+    this is an inner join, which can be split on either side, plus the leftovers of both.
     """
     pay = materialize(pay.withColumnRenamed("rm_code", "pay_rm_code"))
     sales = materialize(sales)
-    with_sales = join_lookup(sales, filter_present(pay, *EMPLOYEE_MONTH), EMPLOYEE_MONTH)
-    sellers = filter_present(sales, *EMPLOYEE_MONTH).select(*EMPLOYEE_MONTH).distinct()
-    pay_only = join_lookup(pay, sellers, EMPLOYEE_MONTH, "left_anti")
-    return with_sales.unionByName(pay_only, allowMissingColumns=True)
+    paid, sold = (filter_present(side, *EMPLOYEE_MONTH) for side in (pay, sales))
+
+    def unmatched(side: DataFrame, other: DataFrame) -> DataFrame:
+        partners = other.select(*EMPLOYEE_MONTH).distinct()
+        return join_lookup(side, partners, EMPLOYEE_MONTH, "left_anti")
+
+    return (
+        join_lookup(sold, paid, EMPLOYEE_MONTH, "inner")
+        .unionByName(unmatched(sales, paid), allowMissingColumns=True)
+        .unionByName(unmatched(pay, sold), allowMissingColumns=True)
+    )
 
 
 def coalesce_join_keys(joined: DataFrame) -> DataFrame:

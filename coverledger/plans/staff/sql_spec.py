@@ -104,6 +104,27 @@ RM_EFFICIENCY_WIDE_REPORT = f"""
 
 _LABELS = ["Apr-25", "May-25", "Jun-25", "Jul-25", "Aug-25"]
 
+_CALENDAR_MONTHS = f"SELECT unnest({_LABELS}) AS month_period, unnest([1, 2, 3, 4, 5]) AS month_no"
+
+RM_EFFICIENCY_FROM_PAYSCALE = f"""
+    WITH {PAID_AND_SOLD}, stacked AS (
+        SELECT employee_code AS emp_id, rm_code, employee_name AS rm_name, cost_centre AS d_branch,
+            month_period, total_salary AS overall_salary
+        FROM paid
+        UNION ALL BY NAME
+        SELECT employee_code AS emp_id, coalesce((
+                SELECT min(p.rm_code) FROM paid AS p
+                WHERE p.employee_code = s.employee_code AND p.month_period = s.month_period
+            ), s.rm_code) AS rm_code, rm_name, d_branch, month_period, active_pos, nop,
+            gp AS gross_premium, pii AS payin, po AS payout, ret AS retention
+        FROM sold AS s
+    ), rm_report_rows AS (
+        SELECT *,
+            nullif({sql.most_frequent("sales", "d_branch", "d_region")}, 'Unknown') AS d_region
+        FROM stacked AS o WHERE list_contains({_LABELS}, month_period)
+    )
+    {RM_EFFICIENCY_REPORT.replace(ORDERED_MONTHS, _CALENDAR_MONTHS)}"""
+
 RM_EFFICIENCY_FROM_POLICIES = f"""
     WITH {_PAY_AND_SALES}, entries AS (
         SELECT emp_id AS employee, false AS is_pay, * FROM sales

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from coverledger.functions.names import is_csv_path, is_workbook_path, prepared_name
 from coverledger.operators import schema
 from coverledger.operators.file_status import workbook_status
+from coverledger.operators.sizing import cluster_for_write
 from coverledger.plans.branches.split import OUTPUT_COLUMN, split_by_branch
 from coverledger.plans.expenses.conversion import COSTS_AS_TEXT, branch_cost
 from coverledger.plans.expenses.layout import EXPENSE_HEADERS
@@ -88,7 +89,8 @@ def trace_unmapped_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each expense header that the template doesn't know, and in how many files it stands."""
     unknown = F.explode(F.array_distinct(unknown_headers("cells", EXPENSE_HEADERS)))
     headers = header_rows(scan_table(spark, data_dir, "expense_sheets"))
-    return headers.select(unknown.alias("header")).groupBy("header").agg(F.count("*").alias("files"))
+    listed = headers.select(unknown.alias("header"))
+    return listed.groupBy("header").agg(F.count("*").alias("files"))
 
 
 def trace_rename_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +116,8 @@ def trace_sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_sink_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows read back for each export file after writing one CSV output per file."""
     exports, path = scan_table(spark, data_dir, "policy_exports"), scratch_folder(spark, "exports")
-    sink_per_source(exports, path, "source_file", prepared_name("source_file"))
+    by_file = cluster_for_write(exports, "source_file")
+    sink_per_source(by_file, path, "source_file", prepared_name("source_file"))
     return read_back_csv(exports, path).groupBy("source_file").agg(F.count("*").alias("row_count"))
 
 

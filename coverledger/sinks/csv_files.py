@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coverledger.functions.cells import blank_to_null
 from coverledger.functions.names import digest, file_stem, fit_path_element
-from coverledger.operators.sizing import cluster_for_write
+from coverledger.operators.sizing import fits_one_task, use_all_cores
 from coverledger.sources.tables import CSV_DIALECT, scan_csv
 from coverledger.storage import materialize
 
@@ -34,9 +34,11 @@ def read_back_csv(like: DataFrame, path: str) -> DataFrame:
 
 
 def sink_per_source(rows: DataFrame, path: str, source: str, output_name: Column) -> None:
-    """Write one CSV output per value of ``source``. A very large one gets several part files."""
-    named = _with_output_folders(rows, source, output_name)
-    _writer(cluster_for_write(named, *_PER_SOURCE)).partitionBy(*_PER_SOURCE).csv(path)
+    """Write one CSV output per value of ``source``, with a part file from each task that has it.
+
+    Cluster the rows by ``source`` first to get few part files.
+    """
+    _writer(_with_output_folders(rows, source, output_name)).partitionBy(*_PER_SOURCE).csv(path)
 
 
 def sink_file_rows(file_rows: DataFrame, path: str, output_name: Column) -> None:
@@ -51,13 +53,10 @@ def sink_file_rows(file_rows: DataFrame, path: str, output_name: Column) -> None
         *_PER_SOURCE, "source_row", values.alias("values"), F.size("header").alias("width")
     )
     records = materialize(records, by="width")
-    partitions = int(file_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for (width,) in records.select("width").distinct().collect():
-        in_order = (
-            records.where(F.col("width") == width)
-            .repartition(partitions, *_PER_SOURCE)
-            .sortWithinPartitions(*_PER_SOURCE, "source_row")
-        )
+        alike = records.where(F.col("width") == width)
+        gather = use_all_cores if fits_one_task(alike) else DataFrame.repartition
+        in_order = gather(alike, *_PER_SOURCE).sortWithinPartitions(*_PER_SOURCE, "source_row")
         fields = (f"coalesce(get(values, {at}), '') AS _{at}" for at in range(width))
         writer = _writer(in_order.selectExpr(*_PER_SOURCE, *fields)).partitionBy(*_PER_SOURCE)
         # A record of one empty value must not look like a blank line.

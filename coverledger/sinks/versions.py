@@ -12,6 +12,7 @@ An output folder has one writer at a time.
 """
 
 import json
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -29,7 +30,8 @@ from coverledger.sinks.reports import scan_report, sink_report
 # A keyed table is rewritten in full after this many versions of changes, to keep reads short.
 CHANGES_BETWEEN_REWRITES = 16
 
-_STARTED, _TABLES, _COMPLETE = "_STARTED", "_TABLES.json", "_COMPLETE"
+_TABLES, _COMPLETE = "_TABLES.json", "_COMPLETE"
+_VERSION_NAME = re.compile(r"v(\d{8})(?:-(.+))?")
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,17 @@ class JobResult:
         return self.summary.first().asDict()
 
 
+@dataclass(frozen=True)
+class VersionName:
+    """A version's number, and the label by which a repeated run sees that its work is done."""
+
+    number: int
+    label: str = ""
+
+    def __str__(self) -> str:
+        return f"v{self.number:08d}-{self.label}" if self.label else f"v{self.number:08d}"
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """The versions that hold a table's rows. With ``keys``, later rows replace earlier ones."""
@@ -70,37 +83,34 @@ class OutputFolder:
     @contextmanager
     def publish(self, label: str = "") -> Iterator["Version"]:
         """Open the next version. It becomes visible if the block ends without an error."""
-        started = storage.subfolders_with(self.spark, self.path, _STARTED)
-        number = int(started[-1].partition("-")[0].removeprefix("v")) + 1 if started else 1
-        name = f"v{number:08d}-{label}" if label else f"v{number:08d}"
-        tables = self.tables() if started else {}
+        name = VersionName(max((each.number for each in self._started()), default=0) + 1, label)
+        tables = self.tables() if name.number > 1 else {}
         version = Version(self, name, tables, dict(tables))
 
-        storage.write_text(self.spark, version.path_of(_STARTED))
+        storage.make_folder(self.spark, version.path)
         yield version
         listing = {table: asdict(stored) for table, stored in version.after.items()}
         storage.write_text(self.spark, version.path_of(_TABLES), json.dumps(listing))
         storage.write_text(self.spark, version.path_of(_COMPLETE))
 
-    def versions(self) -> list[str]:
-        """Names of the complete versions, oldest first."""
-        return storage.subfolders_with(self.spark, self.path, _COMPLETE)
-
-    def labels(self) -> list[str]:
-        """Their labels, by which a repeated run sees that its work is done."""
-        return [name.partition("-")[2] for name in self.versions()]
+    def latest(self) -> VersionName | None:
+        """The newest complete version, if there is one."""
+        for name in reversed(self._started()):
+            if storage.exists(self.spark, f"{self.path}/{name}/{_COMPLETE}"):
+                return name
+        return None
 
     def latest_path(self) -> str:
         """Folder of the newest complete version."""
-        if not (names := self.versions()):
+        if not (name := self.latest()):
             raise InputError(f"Nothing has been published in {self.path}")
-        return f"{self.path}/{names[-1]}"
+        return f"{self.path}/{name}"
 
     def tables(self) -> dict[str, StoredTable]:
         """The tables as of the newest complete version."""
-        if not (names := self.versions()):
+        if not (name := self.latest()):
             return {}
-        listing = json.loads(storage.read_text(self.spark, f"{self.path}/{names[-1]}/{_TABLES}"))
+        listing = json.loads(storage.read_text(self.spark, f"{self.path}/{name}/{_TABLES}"))
         return {table: StoredTable(**stored) for table, stored in listing.items()}
 
     def read(self, table: str, stored: StoredTable | None = None) -> DataFrame:
@@ -123,6 +133,10 @@ class OutputFolder:
             changes = dedup_keep_latest(stamped, stored.keys, ["_file"]).drop("_file")
         return unchanged.unionByName(changes)
 
+    def _started(self) -> list[VersionName]:
+        names = map(_VERSION_NAME.fullmatch, storage.list_names(self.spark, self.path))
+        return [VersionName(int(name[1]), name[2] or "") for name in names if name]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -132,7 +146,7 @@ class Version:
     """
 
     folder: OutputFolder
-    name: str
+    name: VersionName
     before: dict[str, StoredTable]
     after: dict[str, StoredTable]
 
@@ -149,7 +163,7 @@ class Version:
         self, table: str, rows: DataFrame, file_format: str = "parquet", by: str | None = None
     ) -> DataFrame:
         """Replace a table, with one subfolder per value of ``by`` if given."""
-        self.after[table] = StoredTable([self.name], rows.schema.jsonValue(), (), file_format)
+        self.after[table] = StoredTable([str(self.name)], rows.schema.jsonValue(), (), file_format)
         return sink_report(rows, self.path_of(table), file_format, by)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
@@ -196,5 +210,5 @@ class Version:
             # A column that only some versions have reads as null in the others.
             known = StructType.fromJson(self.before[table].schema)
             schema = StructType([*known, *(new for new in schema if new.name not in known.names)])
-        self.after[table] = StoredTable([*earlier, self.name], schema.jsonValue(), list(keys))
+        self.after[table] = StoredTable([*earlier, str(self.name)], schema.jsonValue(), list(keys))
         return sink_report(rows, self.path_of(table))

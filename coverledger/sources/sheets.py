@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from coverledger.functions.columns import ColumnOrName
 from coverledger.operators.joins import join_lookup
+from coverledger.operators.sizing import use_all_cores
 
 
 def header_rows(rows: DataFrame) -> DataFrame:
@@ -40,8 +41,10 @@ def name_cells(file_rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 def name_staged_cells(sheets: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """``name_cells`` for the data rows of staged sheets, whose header is a row like any other."""
-    layouts = header_rows(sheets).select("file_id", _positions("cells", columns).alias("_positions"))
-    return _pick(join_lookup(data_rows(sheets), layouts, ["file_id"]), columns).drop("cells")
+    positions = _positions("cells", columns).alias("_positions")
+    layouts = header_rows(sheets).select("file_id", positions)
+    rows = use_all_cores(data_rows(sheets), "file_id", "source_row")
+    return _pick(join_lookup(rows, layouts, ["file_id"]), columns).drop("cells")
 
 
 def as_staged_sheets(file_rows: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from py4j.java_gateway import JavaObject
@@ -10,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverledger.errors import InputError
 
+_MADE_IN_SCOPE: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -48,11 +52,23 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
-def subfolders_with(spark: SparkSession, folder: str, file_name: str) -> list[str]:
-    """Sorted names of the folder's subfolders that hold a file of this name."""
-    file_system, pattern = _locate(spark, f"{folder}/*/{file_name}")
-    found = file_system.globStatus(pattern) or []
-    return sorted(status.getPath().getParent().getName() for status in found)
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what a folder holds; none if it doesn't exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    # Printed in the JVM, so that a long listing costs one call instead of several per entry.
+    entries = file_system.listStatus(location)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    printed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = f"{file_system.makeQualified(location)}/"
+    return sorted(name[:-1] for name in printed.split(parent)[1:])
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -77,7 +93,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not file_system.exists(location):
         file_system.mkdirs(location)
         file_system.deleteOnExit(location)
-    return f"{owned}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{owned}/{purpose}-{uuid.uuid4().hex}"
+    _MADE_IN_SCOPE.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch folders made in this block at its end, for jobs that never finish."""
+    made: list[str] = []
+    outer = _MADE_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_SCOPE.reset(outer)
+        for path in made:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
 
 
 @cache

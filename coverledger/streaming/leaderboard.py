@@ -50,7 +50,7 @@ def _write_batch(version: Version, sales: DataFrame) -> None:
     entries = sales.where("is_new").select(
         "d_branch", F.lit(1).alias("sale_count"), "weighted_total"
     )
-    if standings := version.previous("ranking"):
+    if (standings := version.previous("ranking")) is not None:
         entries = entries.unionByName(standings.drop("branch_rank"))
     totals = entries.groupBy("d_branch").agg(
         F.sum("sale_count").alias("sale_count"),

@@ -1,6 +1,5 @@
 """Running a stream into an output folder, with each micro-batch published exactly once."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from coverledger.sources.tables import table_path
 
 # A replayed table arrives in at least this many batches.
 REPLAY_BATCHES = 3
-_REPLAY_FILE_BYTES = 8 * 1024 * 1024
+_SMALLEST_REPLAY_FILE = 256 * 1024
 
 
 def watch_table(
@@ -34,8 +33,8 @@ def replay_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     stored = spark.read.schema(SCHEMAS[table]).parquet(folder)
     files = len(stored.inputFiles())
     if files < REPLAY_BATCHES:
-        batch_bytes = estimated_bytes(stored) / REPLAY_BATCHES
-        files = REPLAY_BATCHES * max(1, math.ceil(batch_bytes / _REPLAY_FILE_BYTES))
+        worthwhile = estimated_bytes(stored) // (REPLAY_BATCHES * _SMALLEST_REPLAY_FILE) + 1
+        files = REPLAY_BATCHES * min(worthwhile, spark.sparkContext.defaultParallelism)
         folder = storage.scratch_folder(spark, "replay")
         stored.repartition(files).write.parquet(folder)
     return watch_table(spark, folder, table, min(files // REPLAY_BATCHES, files_per_batch(spark)))
@@ -57,11 +56,11 @@ def run_stream(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         folder, label = OutputFolder(batch.sparkSession, output_dir), f"batch-{batch_id}"
-        if label in folder.labels():
+        if (latest := folder.latest()) and latest.label == label:
             # Stateful operators save their state only when the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with folder.publish(label) as version:
+        with storage.scratch_scope(folder.spark), folder.publish(label) as version:
             write_batch(version, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

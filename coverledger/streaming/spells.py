@@ -1,56 +1,76 @@
 """Tracking each agent's unbroken spells of selling, to see who has gone dormant."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverledger.functions.money import total_or_zero
 from coverledger.operators.filters import agent_sales_with
-from coverledger.sinks.versions import JobResult, Version
+from coverledger.sinks.versions import JobResult, OutputFolder, Version
 from coverledger.storage import materialize, scratch_folder
 from coverledger.streaming.runner import replay_table, run_stream
 
-_SECONDS_PER_DAY = 86_400
+_AGENT = ["ref_pos_code"]
 
 
-def selling_spells(policies: DataFrame, max_gap_days: int = 60) -> DataFrame:
-    """One row per run of an agent's sales that lie at most ``max_gap_days`` apart.
+def merge_spells(stretches: DataFrame, max_gap_days: int) -> DataFrame:
+    """Join each agent's stretches of days wherever at most ``max_gap_days`` lie between them.
 
-    Works on a table or a stream. Sales of one day are combined before the shuffle.
+    Takes days and stored spells, not single sales, so the calendar bounds an agent's rows.
     """
-    # Counting from the epoch makes all days equally long, whatever the session's time zone.
-    moment = F.timestamp_seconds(F.unix_date("start_date_a").cast("long") * _SECONDS_PER_DAY)
-    spell = F.session_window("moment", f"{max_gap_days} days 1 second")
+    in_order = Window.partitionBy(*_AGENT).orderBy("first_day", "last_day")
+    covered_until = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        agent_sales_with(policies, "start_date_a")
-        .withColumn("moment", moment)
-        .groupBy("ref_pos_code", spell)
+        stretches.withColumn("after_gap", F.datediff("first_day", covered_until) > max_gap_days)
+        .withColumn("spell", F.count_if("after_gap").over(in_order))
+        .groupBy(*_AGENT, "spell")
         .agg(
-            F.min("start_date_a").alias("first_day"),
-            F.max("start_date_a").alias("last_day"),
-            F.count("*").alias("row_count"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+            F.sum("row_count").alias("row_count"),
             total_or_zero("gross_premium").alias("gross_premium"),
         )
-        .drop("session_window")
+        .drop("spell")
     )
 
 
 def track_selling_spells(
     policies: DataFrame, output_dir: str, max_gap_days: int = 60, interval: str | None = None
 ) -> JobResult:
-    """Publish all agents' spells after each batch, marking those that are still open.
+    """Keep each agent's spells of selling current; a late sale can join two of them.
 
-    A late sale can join two spells, and a new day can close any of them, so the table is
-    replaced whole.
+    The table has one row per agent, and a batch rewrites only the agents in it. A streaming
+    session window could keep late rows only by writing out all spells after every batch.
     """
 
-    def write_batch(version: Version, batch: DataFrame) -> None:
-        spells = materialize(batch)
-        idle_days = F.datediff(spells.agg(F.max("last_day")).scalar(), "last_day")
-        version.write("spells", spells.withColumn("is_open", idle_days <= max_gap_days))
+    def write_batch(version: Version, sales: DataFrame) -> None:
+        days = materialize(
+            sales.groupBy(*_AGENT, F.col("start_date_a").alias("first_day")).agg(
+                F.col("start_date_a").alias("last_day"),
+                F.count("*").alias("row_count"),
+                total_or_zero("gross_premium").alias("gross_premium"),
+            )
+        )
+        if "spells" in version.before:
+            days = days.unionByName(_one_per_spell(version.previous_rows("spells", _AGENT, days)))
+        spells = merge_spells(days, max_gap_days)
+        as_list = F.sort_array(F.collect_list(F.struct(*spells.drop(*_AGENT).columns)))
+        version.upsert("spells", _AGENT, spells.groupBy(*_AGENT).agg(as_list.alias("spells")))
+
+    sales = agent_sales_with(policies, "start_date_a")
+    sales = sales.select(*_AGENT, "start_date_a", "gross_premium")
+    folder = run_stream(sales, output_dir, write_batch, interval=interval)
+    return JobResult.counting_rows(folder.latest_path(), read_spells(folder, max_gap_days))
+
+
+def read_spells(folder: OutputFolder, max_gap_days: int = 60) -> DataFrame:
+    """One row per spell. It ``is_open`` if a sale on the latest day seen would continue it."""
+    spells = _one_per_spell(folder.read("spells"))
+    idle_days = F.datediff(spells.agg(F.max("last_day")).scalar(), "last_day")
+    return spells.withColumn("is_open", idle_days <= max_gap_days)
+
 
-    spells = selling_spells(policies, max_gap_days)
-    folder = run_stream(spells, output_dir, write_batch, "complete", interval)
-    return JobResult.counting_rows(folder.latest_path(), folder.read("spells"))
+def _one_per_spell(agents: DataFrame) -> DataFrame:
+    return agents.select(*_AGENT, F.inline("spells"))
 
 
 def stream_pos_selling_spells(spark: SparkSession, data_dir: str) -> DataFrame:

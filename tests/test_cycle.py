@@ -21,8 +21,9 @@ def test_a_paused_cycle_publishes_what_each_report_does(spark, odd_data_dir):
         *[(2, 2)] * 2,
         *[(3, 2)] * 3,
     ]
+    one_per_output = "SELECT DISTINCT d_branch FROM branch_targets"
     for row in log:
-        statement = sql_of(REPORTS[row.stage_name]) or "SELECT DISTINCT d_branch FROM branch_targets"
+        statement = sql_of(REPORTS[row.stage_name]) or one_per_output
         assert row.row_count == run_sql(odd_data_dir, statement).num_rows
 
 

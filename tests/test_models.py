@@ -23,6 +23,8 @@ from tests.support.comparison import assert_matches_sql, run_sql
 SALES = "(SELECT * FROM policy_facts WHERE biz_type IN ('N', 'R'))"
 SEGMENTS = ("HEALTH", "LIFE", "MOTOR", "SME")
 SHARES = [f"{segment.lower()}_share" for segment in SEGMENTS]
+MIX = ", ".join(f"avg(if(upper(segment) = '{s}', 1, 0)) AS {s.lower()}_share" for s in SEGMENTS)
+OCTOBER = date(2025, 10, 1)
 
 # Each model's learned column, and SQL for all its other columns.
 KNOWN_PARTS = {
@@ -68,9 +70,8 @@ KNOWN_PARTS = {
     ),
     "branch_peer_groups": (
         "peer_group",
-        f"""SELECT d_branch, {
-            ", ".join(f"avg(if(upper(segment) = '{s}', 1, 0)) AS {s.lower()}_share" for s in SEGMENTS)
-        } FROM {SALES} WHERE d_branch IS NOT NULL AND upper(segment) IN {SEGMENTS} GROUP BY 1""",
+        f"""SELECT d_branch, {MIX}
+        FROM {SALES} WHERE d_branch IS NOT NULL AND upper(segment) IN {SEGMENTS} GROUP BY 1""",
     ),
     "rm_seasonal_baseline": (
         "expected_nop",
@@ -208,7 +209,7 @@ def assert_same_predictions(one, other, keys, learned):
     [
         (
             forecast_premium,
-            date(2025, 10, 1),
+            OCTOBER,
             {"gross_premium": "gross_premium * 3", "d_branch": "'Head Office'"},
             ["d_branch", "month_start"],
             "forecast_premium",
@@ -220,8 +221,8 @@ def assert_same_predictions(one, other, keys, learned):
             ["policy_no", "expiry_date"],
             "propensity",
         ),
-        (estimate_payouts, date(2025, 10, 1), {"payout_amount": "1"}, "load_id", "estimated_payout"),
-        (suggest_segments, date(2025, 10, 1), {"segment": "'SME'"}, "load_id", "predicted_segment"),
+        (estimate_payouts, OCTOBER, {"payout_amount": "1"}, "load_id", "estimated_payout"),
+        (suggest_segments, OCTOBER, {"segment": "'SME'"}, "load_id", "predicted_segment"),
     ],
 )
 def test_later_rows_change_no_prediction(spark, small_data_dir, model, day, changes, keys, learned):
@@ -231,11 +232,11 @@ def test_later_rows_change_no_prediction(spark, small_data_dir, model, day, chan
 
 
 def test_the_month_itself_changes_no_risk(spark, small_data_dir):
-    policies, salary = (scan_table(spark, small_data_dir, n) for n in ("policy_facts", "salary_data"))
-    october = date(2025, 10, 1)
+    policies = scan_table(spark, small_data_dir, "policy_facts")
+    salary = scan_table(spark, small_data_dir, "salary_data")
     changed = score_efficiency_risk(
-        rewritten_from(policies, "start_date_a", october, payin_amount="0"),
-        rewritten_from(salary, "dt_month_period", october, overall_salary="overall_salary * 9"),
+        rewritten_from(policies, "start_date_a", OCTOBER, payin_amount="0"),
+        rewritten_from(salary, "dt_month_period", OCTOBER, overall_salary="overall_salary * 9"),
     )
     scored = score_efficiency_risk(policies, salary)
     assert_same_predictions(scored, changed, "employee_code", "risk")

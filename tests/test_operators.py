@@ -104,8 +104,8 @@ def test_components_of_a_long_chain_a_hub_and_a_loner(spark):
     ]
 
 
-@pytest.mark.parametrize("small_group", [0, 3, 1000])
-def test_neighbours_are_counted_exactly_whatever_counts_as_a_hub(spark, small_group):
+@pytest.mark.parametrize("limits", [(0, 50), (3, 2), (1000, 0)])
+def test_neighbours_are_counted_exactly_whatever_counts_as_a_hub(spark, limits):
     dice = random.Random(1)
     members = [f"m{number}" for number in range(80)]
     sizes = [40, 30, 30, 12, 5, *[3, 2, 1] * 15]
@@ -115,7 +115,7 @@ def test_neighbours_are_counted_exactly_whatever_counts_as_a_hub(spark, small_gr
         for member in seated:
             reach[member].update(seated)
     seats = [(group, member) for group in groups for member in groups[group]]
-    counted = count_neighbours(frame(spark, "group string, member string", seats), small_group)
+    counted = count_neighbours(frame(spark, "group string, member string", seats), *limits)
     assert dict(counted.collect()) == {member: len(met) - 1 for member, met in reach.items()}
 
 

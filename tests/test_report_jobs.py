@@ -114,7 +114,7 @@ def test_a_report_that_does_not_reconcile_is_not_published(
     )
     with pytest.raises(ReconciliationError, match="salary"):
         efficiency_from_policies.publish_efficiency_from_policies(*sales_and_pay, output_dir)
-    assert OutputFolder(spark, output_dir).versions() == []
+    assert OutputFolder(spark, output_dir).latest() is None
 
 
 def test_efficiency_report_fills_gaps_before_comparing_months(rm_sheet):

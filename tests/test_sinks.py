@@ -37,7 +37,7 @@ def test_a_failed_run_leaves_the_previous_tables_in_place(spark, output_dir):
     run(3)
     assert tuples(folder.read("replaced")) == [("a", 3)]
     assert tuples(folder.read("appended")) == [("a", 1), ("a", 3)]
-    assert folder.versions() == ["v00000001", "v00000003"]
+    assert folder.latest_path().endswith("v00000003")
 
 
 def test_publishing_leaves_other_files_in_the_folder_alone(spark, tmp_path):
@@ -103,6 +103,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(root in path for path in staged.inputFiles())
 
 
+def test_a_scope_releases_only_the_scratch_made_in_it(spark):
+    kept = storage.materialize(keyed(spark, ("a", 1)))
+    with storage.scratch_scope(spark):
+        released = storage.materialize(kept).inputFiles()
+    assert released and not any(storage.exists(spark, path) for path in released)
+    assert kept.count() == 1
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})

@@ -47,7 +47,7 @@ def test_resuming_after_a_stop(spark, odd_data_dir, tmp_path, stop_before_publis
     output_dir = str(tmp_path / "output")
     with stop_before_publishing("batch-1"):
         job(*streams, output_dir)
-    assert OutputFolder(spark, output_dir).labels() == ["batch-0"]
+    assert OutputFolder(spark, output_dir).latest().label == "batch-0"
     assert_matches_sql(job(*streams, output_dir).table, odd_data_dir, statement)
 
 
@@ -108,6 +108,6 @@ def test_a_watched_folder_loads_a_resent_workbook_once(spark, tmp_path, output_d
 def test_a_replayed_table_arrives_whole_in_several_batches(spark, odd_data_dir, output_dir):
     stream = replay_table(spark, odd_data_dir, "salary_data")
     folder = run_stream(stream, output_dir, lambda version, batch: version.append("rows", batch))
-    assert folder.labels() == ["batch-0", "batch-1", "batch-2"]
+    assert folder.latest().label == "batch-2"
     stored = spark.read.parquet(f"{odd_data_dir}/salary_data.parquet")
     assert tuples(folder.read("rows")) == tuples(stored)

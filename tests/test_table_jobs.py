@@ -84,7 +84,7 @@ def test_a_merge_can_be_stopped_repeated_or_late(spark, output_dir, stop_before_
 
 
 def test_removing_reloads_twice_removes_nothing_more(spark, output_dir):
-    loads = [{"c_no": "1"}, {"c_no": "1", "entry_date_db": "2025-01-01"}, {"c_no": ""}, {"c_no": ""}]
+    loads = [{"c_no": "1"}, {"c_no": "1", "entry_date_db": "2025-01-01"}, *[{"c_no": ""}] * 2]
     policies = table(spark, "policy_facts", *loads)
     first = remove_reloads(policies, output_dir)
     assert tuples(first.table.drop("copies")) == tuples(policies.where("load_id > 1"))
