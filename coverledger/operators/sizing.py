@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 _TASK_BYTES = 128 * 1024 * 1024
+_TINY_BYTES = 8 * 1024 * 1024
 _STREAMED_FILES_PER_CORE = 4
 
 
@@ -40,7 +41,9 @@ def use_all_cores(df: DataFrame, *keys: str) -> DataFrame:
 def cluster_for_write(df: DataFrame, *keys: str) -> DataFrame:
     """Bring rows with equal keys together, so that a partitioned write makes few files.
 
-    Rebalancing splits a key that is too large for one task. A table that fits a single task has
-    no such key; its time goes into opening files, so it is spread over the cores instead.
+    Rebalancing splits a key that is too large for one task. A tiny table has no such key, and
+    its time goes into opening files, so it is spread over the cores instead.
     """
-    return use_all_cores(df, *keys) if fits_one_task(df) else df.hint("rebalance", *keys)
+    if estimated_bytes(df) <= _TINY_BYTES:
+        return use_all_cores(df, *keys)
+    return df.hint("rebalance", *keys)

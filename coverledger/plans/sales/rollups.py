@@ -8,7 +8,7 @@ from coverledger.functions.money import total
 from coverledger.functions.policy_fields import PINCODE_PATTERN, validate_pincode
 from coverledger.functions.segments import upper_segment
 from coverledger.operators.filters import filter_biz_type
-from coverledger.operators.metrics import active_pos, group_retention, policy_count, premium_totals
+from coverledger.operators.metrics import SALES_METRICS, policy_count, premium_totals, sales_metrics
 from coverledger.sources.tables import scan_table
 
 _HIERARCHY = ("d_region", "d_branch", "rm_code")
@@ -20,24 +20,14 @@ def hierarchy_rollup(policies: DataFrame) -> DataFrame:
 
     Agents are counted afresh at each level, since one agent can sell for several managers.
     """
-    amounts = ("gross_premium", "payin_amount", "payout_amount")
-    # Rows are combined per agent before they are copied to the four levels.
-    by_agent = (
-        filter_biz_type(policies)
-        .groupBy("month_period", *_HIERARCHY, "ref_pos_code")
-        .agg(policy_count(), *(F.sum(name).alias(name) for name in amounts))
-    )
     levels = [["month_period", *_HIERARCHY[:depth]] for depth in range(len(_LEVELS))]
-    depth = len(_HIERARCHY) - F.bit_count(F.grouping_id())
-    rolled_up = by_agent.groupingSets(levels, "month_period", *_HIERARCHY).agg(
-        F.get(F.lit(list(_LEVELS)), depth).alias("rollup_level"),
-        active_pos(),
-        F.sum("nop").alias("nop"),
-        *premium_totals(),
-        group_retention(),
+    level = F.get(F.lit(list(_LEVELS)), len(_HIERARCHY) - F.bit_count(F.grouping_id()))
+    return (
+        filter_biz_type(policies)
+        .groupingSets(levels, "month_period", *_HIERARCHY)
+        .agg(level.alias("rollup_level"), *sales_metrics())
+        .select("month_period", "rollup_level", *_HIERARCHY, *SALES_METRICS)
     )
-    leading = ["month_period", "rollup_level"]
-    return rolled_up.select(*leading, *rolled_up.drop(*leading).columns)
 
 
 def pincode_rollup(policies: DataFrame, pattern: str = PINCODE_PATTERN) -> DataFrame:
