@@ -57,10 +57,11 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    moved = edges
     for end in ("a", "b"):
-        edges = join_lookup(edges, targets.toDF(end, f"new_{end}"), [end], "inner")
+        moved = join_lookup(moved, targets.toDF(end, f"new_{end}"), [end], "inner", keys_in=edges)
     return (
-        edges.where(F.col("new_a") != F.col("new_b"))
+        moved.where(F.col("new_a") != F.col("new_b"))
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )
@@ -122,12 +123,12 @@ def _reached_in_pairs(seats: DataFrame, paired: DataFrame, listed: DataFrame) ->
     """Count the partners of the paired seats, both ways, unless a listed hub has counted them."""
     met = join_lookup(seats, paired.select("group", F.col("member").alias("b")), ["group"], "inner")
     both_ways = F.array(F.array("member", "b"), F.array("b", "member"))
-    partners = materialize(
+    pairs = materialize(
         met.select(F.explode(both_ways).alias("pair"))
         .select(F.get("pair", 0).alias("member"), F.get("pair", 1).alias("other"))
         .distinct()
     )
-    partners = join_lookup(partners, listed, ["member"])
-    partners = join_lookup(partners, listed.toDF("other", "other_hubs"), ["other"])
+    compared = join_lookup(pairs, listed, ["member"])
+    compared = join_lookup(compared, listed.toDF("other", "other_hubs"), ["other"], keys_in=pairs)
     share_a_hub = F.coalesce(F.arrays_overlap("hubs", "other_hubs"), F.lit(False))
-    return partners.where(~share_a_hub).select("member", F.lit(1).alias("reached"))
+    return compared.where(~share_a_hub).select("member", F.lit(1).alias("reached"))

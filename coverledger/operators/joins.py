@@ -22,19 +22,25 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    keys_in: DataFrame | None = None,
 ) -> DataFrame:
     """``join_on`` for many rows per key on the left and few on the right.
 
     A lookup within the session's broadcast limit is broadcast. Beyond it, one pass over the key
     columns finds the hot keys; their rows are spread over all shuffle partitions and only their
-    lookup rows are copied to match.
+    lookup rows are copied to match. ``keys_in`` names a cheaper table for that pass, such as the
+    rows before an earlier join.
     """
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how)
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fan_out = F.when(_is_hot(rows, keys), partitions).otherwise(1)
+    is_hot = _is_hot(rows if keys_in is None else keys_in, keys)
+    fan_out = F.when(is_hot, partitions).otherwise(1)
     # The salt is a function of the row, so a retried task sends each row to the same place.
     salted = rows.withColumn(_SALT, F.pmod(F.hash(*map(quoted, rows.columns)), fan_out))
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), fan_out - 1)))

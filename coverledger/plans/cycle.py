@@ -1,14 +1,13 @@
 """The whole reporting cycle from one entry point, resumable after a stop."""
 
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverledger.concurrency import side_by_side
 from coverledger.errors import InputError
 from coverledger.functions.periods import Period
 from coverledger.operators.schema import missing_columns
@@ -135,7 +134,7 @@ def run_cycle(
 
     entries = []
     for phase in range(PREPARATION, last_phase + 1):
-        entries += _side_by_side(spark, finish, [each for each in stages if each.phase == phase])
+        entries += side_by_side(spark, finish, [each for each in stages if each.phase == phase])
     run_log = spark.read.parquet(*entries)
     ran_now = F.col("finished_in") == start_no
     summary = run_log.agg(
@@ -156,15 +155,6 @@ def _open_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return tables
 
 
-def _side_by_side(
-    spark: SparkSession, finish: Callable[[Stage], str], stages: Sequence[Stage]
-) -> list[str]:
-    with ThreadPoolExecutor() as pool:
-        # Each thread gets its own copy of the caller's job group and other local properties.
-        running = [pool.submit(inheritable_thread_target(spark)(finish), each) for each in stages]
-    return [stage.result() for stage in running]
-
-
 def reporting_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a cycle that pauses after preparation and is then started again."""
     output_dir, dates = scratch_folder(spark, "cycle"), CycleDates(rules.STANDARD_LOAD_DATE)

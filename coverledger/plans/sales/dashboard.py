@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverledger.concurrency import side_by_side
 from coverledger.errors import ReconciliationError
 from coverledger.functions.money import total_or_zero
 from coverledger.functions.names import digest
@@ -85,7 +86,7 @@ def resolve_star(tables: dict[str, DataFrame]) -> DataFrame:
     """The fact rows with the attributes of their dimensions."""
     resolved = tables[_FACTS]
     for table, key in _DIMENSION_KEYS.items():
-        resolved = join_lookup(resolved, tables[table], [key])
+        resolved = join_lookup(resolved, tables[table], [key], keys_in=tables[_FACTS])
     return resolved.select(*_GRAIN, "d_region", "rm_name", "fiscal_year", "nop", *_AMOUNTS)
 
 
@@ -95,8 +96,10 @@ def publish_star(policies: DataFrame, output_dir: str) -> JobResult:
         policies,
         (*_GRAIN[1:], "start_date_a", "d_region", "rm_name", "nop", *_AMOUNTS.values()),
     )
-    with OutputFolder(policies.sparkSession, output_dir).publish() as version:
-        tables = {name: version.write(name, rows) for name, rows in build_star(policies).items()}
+    spark, star = policies.sparkSession, build_star(policies)
+    with OutputFolder(spark, output_dir).publish() as version:
+        written = side_by_side(spark, lambda name: version.write(name, star[name]), star)
+        tables = dict(zip(star, written, strict=True))
         check_star(tables)
     return JobResult.counting_rows(version.path, resolve_star(tables))
 

@@ -8,7 +8,7 @@ from coverledger.functions.money import total
 from coverledger.functions.policy_fields import PINCODE_PATTERN, validate_pincode
 from coverledger.functions.segments import upper_segment
 from coverledger.operators.filters import filter_biz_type
-from coverledger.operators.metrics import SALES_METRICS, policy_count, premium_totals, sales_metrics
+from coverledger.operators.metrics import SALES_METRICS, policy_count, sales_metrics
 from coverledger.sources.tables import scan_table
 
 _HIERARCHY = ("d_region", "d_branch", "rm_code")

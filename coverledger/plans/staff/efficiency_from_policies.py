@@ -54,12 +54,11 @@ def attribute_to_codes(policies: DataFrame, salary: DataFrame, period: Period) -
     own_code = F.when(F.isnull("employee_code"), F.coalesce("pay_code", "sales_code"))
     attributed = (
         sales.unionByName(pay, allowMissingColumns=True)
-        .groupBy("employee_code", "month_period", "pay_code", "sales_code")
-        .agg(policy_count(), *(F.sum(name).alias(name) for name in _AMOUNTS))
         .groupBy("employee_code", "month_period", own_code.alias("own_code"))
         .agg(
             F.coalesce(F.min("pay_code"), F.min("sales_code")).alias("rm_code"),
-            *(F.sum(name).alias(name) for name in ("nop", *_AMOUNTS)),
+            policy_count(),
+            *(F.sum(name).alias(name) for name in _AMOUNTS),
         )
     )
     in_period = F.coalesce(F.col("month_period").isin(period.labels), F.lit(False))

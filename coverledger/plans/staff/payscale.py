@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverledger.concurrency import side_by_side
 from coverledger.functions.money import TOTAL, or_zero, total
 from coverledger.functions.periods import Period
 from coverledger.operators.filters import SALE_TYPES, filter_date_range, filter_present
@@ -45,8 +46,8 @@ def full_join_salary(pay: DataFrame, sales: DataFrame) -> DataFrame:
     Spark can't split a large key of a full outer join, and all direct sales lack an employee. So
     this is an inner join, which can be split on either side, plus the leftovers of both.
     """
-    pay = materialize(pay.withColumnRenamed("rm_code", "pay_rm_code"))
-    sales = materialize(sales)
+    pay = pay.withColumnRenamed("rm_code", "pay_rm_code")
+    pay, sales = side_by_side(pay.sparkSession, materialize, [pay, sales])
     paid, sold = (filter_present(side, *EMPLOYEE_MONTH) for side in (pay, sales))
 
     def unmatched(side: DataFrame, other: DataFrame) -> DataFrame:

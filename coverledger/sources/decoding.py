@@ -24,9 +24,17 @@ _ROWS_IN_MEMORY = 10_000
 def csv_rows(content: bytes) -> Iterator[tuple[int, Cells]]:
     """Yield the numbered records of a UTF-8 CSV file, header first; empty values are None."""
     csv.field_size_limit(max(len(content), csv.field_size_limit()))
-    lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-    width = 0
-    for number, record in enumerate(filter(None, csv.reader(lines, strict=True)), start=1):
+    width, out_of_lines = 0, False
+
+    def lines() -> Iterator[str]:
+        nonlocal out_of_lines
+        yield from io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
+        out_of_lines = True
+
+    for number, record in enumerate(filter(None, csv.reader(lines())), start=1):
+        # The reader looks beyond a record's last line only for a closing quote.
+        if out_of_lines:
+            raise ValueError(f"record {number} leaves a quote open")
         width = width or len(record)
         if len(record) > width:
             raise ValueError(f"record {number} is longer than the header")

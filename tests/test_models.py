@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coverledger.catalog import REPORTS
+from coverledger.plans.models import sql_spec
 from coverledger.plans.models.efficiency_risk import score_efficiency_risk
 from coverledger.plans.models.payouts import estimate_payouts
 from coverledger.plans.models.peer_groups import assign_peer_groups, segment_mix
@@ -20,68 +21,19 @@ from coverledger.sources.tables import scan_table
 from tests.support.builders import frame, table, tuples
 from tests.support.comparison import assert_matches_sql, run_sql
 
-SALES = "(SELECT * FROM policy_facts WHERE biz_type IN ('N', 'R'))"
 SEGMENTS = ("HEALTH", "LIFE", "MOTOR", "SME")
 SHARES = [f"{segment.lower()}_share" for segment in SEGMENTS]
-MIX = ", ".join(f"avg(if(upper(segment) = '{s}', 1, 0)) AS {s.lower()}_share" for s in SEGMENTS)
 OCTOBER = date(2025, 10, 1)
 
-# Each model's learned column, and SQL for all its other columns.
+# Each model's learned column, and the statement of all its other columns.
 KNOWN_PARTS = {
-    "branch_premium_forecast": (
-        "forecast_premium",
-        f"""SELECT d_branch, month_start,
-            coalesce(sum(gross_premium) FILTER (sold_in = month_start), 0) AS actual_premium,
-            coalesce(sum(gross_premium) FILTER (sold_in = DATE '2025-09-01'), 0) AS naive_premium
-        FROM (SELECT *, date_trunc('month', start_date_a) AS sold_in,
-            make_date(2025, unnest([10, 11, 12]), 1) AS month_start FROM {SALES})
-        WHERE d_branch IS NOT NULL GROUP BY 1, 2 HAVING min(sold_in) < DATE '2025-10-01'""",
-    ),
-    "rm_low_efficiency_risk": (
-        "risk",
-        f"""SELECT employee_code, earned < 1.995 * pay AS missed_good
-        FROM (SELECT employee_code, sum(overall_salary) AS pay FROM salary_data
-            WHERE strftime(dt_month_period, '%Y-%m') = '2025-10' GROUP BY 1 HAVING pay > 0)
-        JOIN (SELECT emp_id AS employee_code,
-                coalesce(sum(coalesce(payin_amount, 0) - coalesce(payout_amount, 0))
-                    FILTER (strftime(start_date_a, '%Y-%m') = '2025-10'), 0) AS earned
-            FROM {SALES} GROUP BY 1 HAVING min(start_date_a) < DATE '2025-10-01'
-        ) USING (employee_code)""",
-    ),
-    "renewal_propensity": (
-        "propensity",
-        f"""SELECT DISTINCT policy_no, expiry_date, EXISTS (
-            SELECT 1 FROM {SALES} AS r WHERE r.biz_type = 'R' AND r.policy_no = t.policy_no
-                AND r.expiry_date > t.expiry_date AND abs(r.start_date_a - t.expiry_date) <= 30
-        ) AS renewed
-        FROM {SALES} AS t WHERE policy_no <> '' AND start_date_a < DATE '2025-08-01'
-            AND expiry_date BETWEEN DATE '2025-09-01' AND DATE '2025-10-31'""",
-    ),
-    "payout_estimate": (
-        "estimated_payout",
-        f"""SELECT load_id, payout_amount FROM {SALES} WHERE payin_amount IS NOT NULL
-        AND (payout_amount IS NOT NULL AND start_date_a < DATE '2025-10-01') IS NOT TRUE""",
-    ),
-    "segment_inference": (
-        "predicted_segment",
-        f"""SELECT load_id, nullif(upper(trim(segment)), '') AS known_segment FROM policy_facts
-        WHERE known_segment IS NULL
-            OR known_segment IN {SEGMENTS} AND (start_date_a < DATE '2025-10-01') IS NOT TRUE""",
-    ),
-    "branch_peer_groups": (
-        "peer_group",
-        f"""SELECT d_branch, {MIX}
-        FROM {SALES} WHERE d_branch IS NOT NULL AND upper(segment) IN {SEGMENTS} GROUP BY 1""",
-    ),
-    "rm_seasonal_baseline": (
-        "expected_nop",
-        f"""SELECT employee_code, month_start, count(nop) AS nop
-        FROM (SELECT DISTINCT employee_code, date_trunc('month', dt_month_period)::DATE month_start
-            FROM salary_data WHERE employee_code IS NOT NULL AND dt_month_period IS NOT NULL)
-        LEFT JOIN {SALES}
-            ON emp_id = employee_code AND date_trunc('month', start_date_a) = month_start
-        GROUP BY 1, 2""",
-    ),
+    "branch_premium_forecast": ("forecast_premium", sql_spec.BRANCH_PREMIUM_ACTUALS),
+    "rm_low_efficiency_risk": ("risk", sql_spec.GOOD_BAND_MISSES),
+    "renewal_propensity": ("propensity", sql_spec.RENEWAL_OUTCOMES),
+    "payout_estimate": ("estimated_payout", sql_spec.PAYOUTS_TO_ESTIMATE),
+    "segment_inference": ("predicted_segment", sql_spec.SEGMENTS_TO_SUGGEST),
+    "branch_peer_groups": ("peer_group", sql_spec.BRANCH_SEGMENT_MIX),
+    "rm_seasonal_baseline": ("expected_nop", sql_spec.POLICIES_IN_PAID_MONTHS),
 }
 
 
@@ -130,15 +82,9 @@ def test_propensity_tells_who_renews(spark, data_dir):
 
 
 def test_payout_estimates_beat_one_flat_rate(spark, data_dir):
-    baseline = f"""
-        WITH known AS (SELECT *, start_date_a < DATE '2025-10-01' AS is_training FROM {SALES}
-            WHERE payin_amount + payout_amount IS NOT NULL)
-        SELECT sum(abs(payout_amount - payin_amount * (
-            SELECT sum(payout_amount) / sum(payin_amount) FROM known WHERE is_training)))
-        FROM known WHERE is_training IS NOT TRUE"""
     estimates = REPORTS["payout_estimate"](spark, data_dir)
     [error] = estimates.selectExpr("sum(abs(estimated_payout - payout_amount))").first()
-    assert error <= 0.5 * run_sql(data_dir, baseline)[0][0].as_py()
+    assert error <= 0.5 * run_sql(data_dir, sql_spec.FLAT_RATE_PAYOUT_ERROR)[0][0].as_py()
 
 
 def test_most_suggested_segments_are_right(spark, data_dir):

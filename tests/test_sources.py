@@ -56,12 +56,13 @@ def test_gaps_shift_neither_rows_nor_cells():
 
 def test_csv_keeps_text_whole():
     long_text = "x" * 200_000
-    content = f'\ufeffa,b\r\n\r\n" 1 ","q""\r\n"\n{long_text}\n,\n'.encode()
+    content = f'\ufeffa,b\r\n\r\n" 1 ","q""\r\n"\n{long_text}\n,\n5" disk,"a"b'.encode()
     assert [cells for _, cells in csv_rows(content)] == [
         ["a", "b"],
         [" 1 ", 'q"\r\n'],
         [long_text],
         [None, None],
+        ['5" disk', "ab"],
     ]
 
 
