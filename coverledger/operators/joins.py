@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverledger.functions.columns import quoted
-from coverledger.operators.sizing import fits_broadcast
+from coverledger.operators.sizing import fits_broadcast, shuffle_partitions
 
 # Every key with at least this share of the rows is salted. At most 1 / HOT_SHARE keys are.
 HOT_SHARE = 0.005
@@ -38,9 +38,8 @@ def join_lookup(
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = _is_hot(rows if keys_in is None else keys_in, keys)
-    fan_out = F.when(is_hot, partitions).otherwise(1)
+    fan_out = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
     # The salt is a function of the row, so a retried task sends each row to the same place.
     salted = rows.withColumn(_SALT, F.pmod(F.hash(*map(quoted, rows.columns)), fan_out))
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), fan_out - 1)))

@@ -23,6 +23,11 @@ def fits_one_task(df: DataFrame) -> bool:
     return estimated_bytes(df) <= _TASK_BYTES
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's ``spark.sql.shuffle.partitions``."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def files_per_batch(spark: SparkSession) -> int:
     """How many files a micro-batch takes at most, so that a backlog is worked off in steps."""
     return _STREAMED_FILES_PER_CORE * spark.sparkContext.defaultParallelism

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from coverledger.functions.columns import ColumnOrName, as_column
 from coverledger.functions.money import add_known
+from coverledger.operators.sizing import shuffle_partitions
 from coverledger.storage import materialize
 
 _SLICE = "_slice"
@@ -121,9 +122,11 @@ class SlicedWindow:
         """``apply`` for rows that went through ``slice``."""
         rows = Window.partitionBy(_SLICE, *self.group).orderBy(*self.order)
         summary = F.struct(*(each.summary(rows).alias(name) for name, each in functions.items()))
+        # Hashing the slice numbers would put several slices into one task and none into others.
+        one_per_task = sliced.repartitionById(shuffle_partitions(sliced), _SLICE)
         # Range bounds are sampled anew by each execution, so the slices are fixed by writing them.
         partial = materialize(
-            sliced.select(
+            one_per_task.select(
                 "*",
                 *(each.within_slice(rows).alias(name) for name, each in functions.items()),
                 F.when(F.row_number().over(rows) == 1, summary).alias("_summary"),

@@ -104,7 +104,10 @@ RM_EFFICIENCY_WIDE_REPORT = f"""
 
 _LABELS = ["Apr-25", "May-25", "Jun-25", "Jul-25", "Aug-25"]
 
-_CALENDAR_MONTHS = f"SELECT unnest({_LABELS}) AS month_period, unnest([1, 2, 3, 4, 5]) AS month_no"
+_CALENDAR_MONTHS = f"""
+    SELECT month_period, CAST(row_number() OVER (ORDER BY list_position({_LABELS}, month_period))
+        AS INTEGER) AS month_no
+    FROM rm_report_rows WHERE rm_code IS NOT NULL GROUP BY month_period"""
 
 RM_EFFICIENCY_FROM_PAYSCALE = f"""
     WITH {PAID_AND_SOLD}, stacked AS (

@@ -13,6 +13,7 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Recording a Python call site for each expression costs more than planning a wide report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,18 +1,20 @@
 """Running a stream into an output folder, with each micro-batch published exactly once."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coverledger import storage
-from coverledger.operators.sizing import estimated_bytes, files_per_batch
+from coverledger.operators.sizing import files_per_batch
 from coverledger.sinks.versions import OutputFolder, Version
 from coverledger.sources.schemas import SCHEMAS
 from coverledger.sources.tables import table_path
 
-# A replayed table arrives in at least this many batches.
+# A replayed table arrives in about this many batches, or in more if it is large.
 REPLAY_BATCHES = 3
-_SMALLEST_REPLAY_FILE = 256 * 1024
+# Fewer rows than this aren't worth a file and a task of their own.
+_SMALLEST_PIECE = 5000
 
 
 def watch_table(
@@ -33,11 +35,13 @@ def replay_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     stored = spark.read.schema(SCHEMAS[table]).parquet(folder)
     files = len(stored.inputFiles())
     if files < REPLAY_BATCHES:
-        worthwhile = estimated_bytes(stored) // (REPLAY_BATCHES * _SMALLEST_REPLAY_FILE) + 1
-        files = REPLAY_BATCHES * min(worthwhile, spark.sparkContext.defaultParallelism)
+        batch_rows = max(1, math.ceil(stored.count() / REPLAY_BATCHES))
+        pieces = min(batch_rows // _SMALLEST_PIECE + 1, spark.sparkContext.defaultParallelism)
         folder = storage.scratch_folder(spark, "replay")
-        stored.repartition(files).write.parquet(folder)
-    return watch_table(spark, folder, table, min(files // REPLAY_BATCHES, files_per_batch(spark)))
+        stored.write.option("maxRecordsPerFile", math.ceil(batch_rows / pieces)).parquet(folder)
+        files = sum(name.endswith(".parquet") for name in storage.list_names(spark, folder))
+    batch_files = min(math.ceil(files / REPLAY_BATCHES), files_per_batch(spark))
+    return watch_table(spark, folder, table, batch_files)
 
 
 def run_stream(

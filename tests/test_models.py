@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from coverledger.catalog import REPORTS
 from coverledger.plans.models import sql_spec
 from coverledger.plans.models.efficiency_risk import score_efficiency_risk
+from coverledger.plans.models.features import signed_log
 from coverledger.plans.models.payouts import estimate_payouts
 from coverledger.plans.models.peer_groups import assign_peer_groups, segment_mix
 from coverledger.plans.models.premium_forecast import forecast_premium, publish_forecast
@@ -132,6 +133,11 @@ def test_without_training_rows_there_is_still_an_answer(spark):
     assert suggest_segments(policies).first().predicted_segment in SEGMENTS
 
 
+def test_a_huge_loss_is_still_a_finite_feature(spark):
+    loss, gain = spark.range(1).select(signed_log(F.lit(-1e15)), signed_log(F.lit(1e15))).first()
+    assert loss == -gain and np.isfinite(gain)
+
+
 def rewritten_from(rows, day_column, day, **changes):
     """The rows with made-up values from the given day on."""
     is_later = F.col(day_column) >= day

@@ -1,7 +1,7 @@
 """The shared operators against brute force, with a hot key and several tasks."""
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import Window
@@ -49,9 +49,10 @@ def test_sliced_window_equals_an_ordinary_one(skewed, group):
     assert tuples(sliced) == tuples(ordinary)
 
 
-def test_slices_split_a_hot_group(skewed):
-    sliced = windows.SlicedWindow(["key"], ["id"]).slice(skewed)
-    assert max(Counter(row["_slice"] for row in sliced.collect()).values()) < 1200 / 3
+def test_slices_split_a_hot_group(spark, skewed):
+    numbered = windows.SlicedWindow(["key"], ["id"]).apply(skewed, number=windows.row_number())
+    rows_per_task = [spark.read.parquet(part).count() for part in numbered.inputFiles()]
+    assert sum(rows_per_task) == 1200 and max(rows_per_task) < 1200 / 3
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
