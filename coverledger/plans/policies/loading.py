@@ -42,7 +42,7 @@ def load_exports(exports: DataFrame, table_dir: str, load_date: date | None = No
         statuses = version.append("files", rules.control_totals(pending, "source_file"))
         accepted, rejected = split_by_file_status(pending, statuses)
         policies = rules.reporting_rows(use_all_cores(accepted, "source_row"), load_date)
-        # Reports select by start date, so sorted files let them skip most row groups.
+        # Reports select by start date, so sorted files let them skip most pages.
         version.append("policies", policies.sortWithinPartitions("start_date_a"))
         version.append("quarantine", rejected)
     return JobResult(version.path, folder.read("policies"), count_file_outcomes(statuses))

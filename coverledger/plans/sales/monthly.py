@@ -51,22 +51,24 @@ def monthly_metrics(
     return sales_in(policies, period, biz_types).groupBy(*keys).agg(*sales_metrics())
 
 
+def sort_by_branch(rows: DataFrame) -> DataFrame:
+    """Order by branch, nulls first. The further keys let a large branch span several tasks."""
+    return rows.repartitionByRange(*RM_KEYS).sortWithinPartitions(*RM_KEYS)
+
+
 def monthly_pivot(metrics: DataFrame, months: Sequence[str]) -> DataFrame:
     """One row per manager and branch, with a column like ``GP_Apr-25`` per metric and month.
 
-    A month without sales is null, not 0.
+    A month without sales is null, not 0. The narrow rows are put in branch order first, so that
+    one shuffle serves both the pivot and the order of the report.
     """
     cells = {
         f"{heading}_{month}": (metric, month)
         for metric, heading in METRIC_HEADINGS.items()
         for month in months
     }
-    return conditional_pivot(metrics, RM_KEYS, "month_period", cells)
-
-
-def sort_by_branch(report: DataFrame) -> DataFrame:
-    """Order by branch, nulls first. The further keys let a large branch span several tasks."""
-    return report.orderBy(*map(F.asc_nulls_first, RM_KEYS))
+    wide = conditional_pivot(sort_by_branch(metrics), RM_KEYS, "month_period", cells)
+    return wide.sortWithinPartitions(*RM_KEYS)
 
 
 def publish_monthly_pivot(
@@ -79,7 +81,7 @@ def publish_monthly_pivot(
 ) -> JobResult:
     """Write each manager's six sales metrics by month, one column per metric and month."""
     metrics = monthly_metrics(require_columns(policies, SALES_COLUMNS), period, biz_types)
-    report = sort_by_branch(monthly_pivot(metrics, months or period.labels))
+    report = monthly_pivot(metrics, months or period.labels)
     with OutputFolder(policies.sparkSession, output_dir).publish() as version:
         written = version.write("report", report, file_format)
     return JobResult.counting_rows(version.path, written)

@@ -61,14 +61,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what a folder holds; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
+    if not file_system.exists(location) or not (entries := file_system.listStatus(location)):
         return []
-    # Printed in the JVM, so that a long listing costs one call instead of several per entry.
-    entries = file_system.listStatus(location)
+    # Printed in the JVM as {a,b}, so that a long listing costs one call and not several per entry.
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
     printed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    parent = f"{file_system.makeQualified(location)}/"
-    return sorted(name[:-1] for name in printed.split(parent)[1:])
+    return sorted(name[:-1] for name in printed.split(f"{paths[0].getParent()}/")[1:])
 
 
 def shared_root(spark: SparkSession) -> str:

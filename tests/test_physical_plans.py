@@ -6,6 +6,7 @@ import pytest
 
 from coverledger.catalog import REPORTS
 from coverledger.plans.policies import rules
+from coverledger.plans.sales import monthly
 from coverledger.sources.tables import scan_table
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -30,6 +31,26 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "policy_no" not in read and "pincode" not in read
 
 
+def test_the_pivot_and_its_order_share_one_shuffle(spark, small_data_dir, plan_of):
+    metrics = monthly.monthly_metrics(scan_table(spark, small_data_dir, "policy_facts"))
+    pivot = monthly.monthly_pivot(metrics, ["Apr-25"])
+    assert plan_of(pivot).count("Exchange") == plan_of(metrics).count("Exchange") + 1
+
+
+@pytest.mark.parametrize(
+    ("report", "keys"),
+    [
+        ("trace_sort_by_branch", ["d_branch"]),
+        ("trace_sort_rm_hierarchy", ["d_region", "d_branch", "rm_code"]),
+        ("trace_sort_by_total", ["measure_name", "branch_rank"]),
+    ],
+)
+def test_sorted_reports_stay_in_order_across_tasks(spark, odd_data_dir, report, keys):
+    rows = REPORTS[report](spark, odd_data_dir).collect()
+    nulls_first = [[(row[key] is not None, row[key]) for key in keys] for row in rows]
+    assert nulls_first == sorted(nulls_first)
+
+
 def test_preparing_policy_rows_needs_no_shuffle_and_no_python(spark, small_data_dir, plan_of):
     exports = scan_table(spark, small_data_dir, "policy_exports")
     plan = plan_of(rules.policy_clean(rules.policy_prep(exports)))
