@@ -30,7 +30,7 @@ def load_exports(exports: DataFrame, table_dir: str, load_date: date | None = No
 
     The rows of good files (``policies``), those of rejected files (``quarantine``) and the record
     of both (``files``) are published together. A stopped load is therefore simply started again:
-    no file is lost or loaded twice.
+    no file is lost or loaded twice. A corrected file must come under a new path.
     """
     pending = require_columns(exports, STAGED_COLUMNS)
     folder = OutputFolder(exports.sparkSession, table_dir)
@@ -78,10 +78,11 @@ def merge_exports(exports: DataFrame, table_dir: str, load_date: date | None = N
 
     Only changed rows are written, and merging the same exports again changes none. ``outcome``
     says whether a row was ``kept`` from the starting table, ``updated`` or ``inserted``.
+    ``quarantine`` holds the rows that this merge set aside.
     """
     require_columns(exports, ("row_id", "received_at", *STAGED_COLUMNS))
     folder = OutputFolder(exports.sparkSession, table_dir)
-    current = folder.read("policies")
+    table_schema = folder.read("policies").schema
 
     with folder.publish() as version:
         statuses = version.write("files", rules.control_totals(exports, "source_file"))
@@ -91,7 +92,7 @@ def merge_exports(exports: DataFrame, table_dir: str, load_date: date | None = N
 
         identified = use_all_cores(accepted.where(~is_missing("c_no")), "row_id")
         incoming = rules.reporting_rows(identified, load_date)
-        incoming = _shaped_like(current, incoming.withColumnRenamed("row_id", "source_id"))
+        incoming = incoming.withColumnRenamed("row_id", "source_id").to(table_schema)
         candidates = materialize(dedup_keep_latest(incoming, _KEY, _RECENCY))
         stored = version.previous_rows("policies", _KEY, candidates)
         version.upsert("policies", _KEY, _superseding(candidates, stored))
@@ -103,16 +104,6 @@ def _without_case(rows: DataFrame) -> DataFrame:
     return rows.where(is_missing("c_no")).withColumn("reason", F.lit("missing_c_no"))
 
 
-def _shaped_like(table: DataFrame, rows: DataFrame) -> DataFrame:
-    present = set(rows.columns)
-    return rows.select(
-        *(
-            (F.col(name) if name in present else F.lit(None)).cast(data_type).alias(name)
-            for name, data_type in table.dtypes
-        )
-    )
-
-
 def _superseding(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The candidates that are new or later than the stored row, with their outcome."""
     before = stored.select(

@@ -1,5 +1,7 @@
 """Opening whatever a user names as a job's input."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,6 +15,8 @@ from coverledger.sources.schemas import SCHEMAS
 from coverledger.sources.sheets import as_staged_sheets, data_rows, header_rows
 from coverledger.sources.tables import scan_csv
 
+logger = logging.getLogger(__name__)
+
 CATALOG_PREFIX = "table:"
 
 
@@ -55,7 +59,10 @@ def scan_sheet_input(spark: SparkSession, location: str) -> DataFrame:
     """Staged sheets: a stored table of them, or else the readable workbooks of a folder."""
     if _is_stored(location):
         return scan_input(spark, location)
-    return storage.materialize(as_staged_sheets(scan_workbooks(scan_files(spark, location))))
+    file_rows = storage.materialize(scan_workbooks(scan_files(spark, location)))
+    if skipped := file_rows.where(F.isnotnull("error")).count():
+        logger.warning("Skipping %d files in %s that aren't readable workbooks", skipped, location)
+    return as_staged_sheets(file_rows)
 
 
 def _is_stored(location: str) -> bool:

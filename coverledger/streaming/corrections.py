@@ -75,5 +75,6 @@ def _write_batch(version: Version, batch: DataFrame) -> None:
 
 def stream_corrected_branch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly branch totals of the latest version of each policy, after all corrections."""
-    exports = replay_table(spark, data_dir, "policy_exports")
+    used = ("c_no", "inst_no", "biz_type", "d_branch", "start_date", *rules.AMOUNTS, *_RECENCY)
+    exports = replay_table(spark, data_dir, "policy_exports", *used)
     return track_corrected_totals(exports, scratch_folder(spark, "corrections")).table

@@ -10,7 +10,7 @@ from coverledger.functions.money import net_commission, total_or_zero
 from coverledger.functions.periods import Period
 from coverledger.operators.filters import SALE_TYPES, filter_biz_type, filter_present
 from coverledger.plans.sales.incremental import add_sales, read_metrics
-from coverledger.plans.sales.monthly import METRIC_INPUTS, RM_MONTH_KEYS, SALES_PERIOD, sales_in
+from coverledger.plans.sales.monthly import SALES_COLUMNS, SALES_PERIOD, sales_in
 from coverledger.plans.staff.payscale import EMPLOYEE_MONTH
 from coverledger.sinks.versions import JobResult, Version
 from coverledger.storage import scratch_folder
@@ -25,7 +25,7 @@ def track_monthly_metrics(
     interval: str | None = None,
 ) -> JobResult:
     """Keep the six monthly metrics of each manager current, with exact distinct agent counts."""
-    sales = sales_in(policies, period, biz_types).select(*RM_MONTH_KEYS, *METRIC_INPUTS)
+    sales = sales_in(policies, period, biz_types).select(*SALES_COLUMNS)
     folder = run_stream(sales, output_dir, add_sales, interval=interval)
     metrics = read_metrics(folder).drop("refresh_action")
     return JobResult.counting_rows(folder.latest_path(), metrics)
@@ -72,12 +72,13 @@ def track_efficiency(
 
 def stream_rm_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manager's six monthly metrics, after the policy table has arrived as a stream."""
-    policies = replay_table(spark, data_dir, "policy_facts")
+    policies = replay_table(spark, data_dir, "policy_facts", *SALES_COLUMNS)
     return track_monthly_metrics(policies, scratch_folder(spark, "metrics")).table
 
 
 def stream_rm_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's monthly efficiency, after policies and payroll have arrived as streams."""
-    policies = replay_table(spark, data_dir, "policy_facts")
+    used = ("emp_id", "month_period", "biz_type", "payin_amount", "payout_amount")
+    policies = replay_table(spark, data_dir, "policy_facts", *used)
     salary = replay_table(spark, data_dir, "salary_data")
     return track_efficiency(policies, salary, scratch_folder(spark, "efficiency")).table

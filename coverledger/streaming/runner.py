@@ -25,14 +25,14 @@ def watch_table(
     return reader.option("maxFilesPerTrigger", max_files or files_per_batch(spark)).parquet(folder)
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def replay_table(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     """A stored table as a stream, to fill a new streaming job's output with the history.
 
     The table's own files are streamed. Only one with too few files for several batches is first
-    copied into more.
+    copied into more; naming the ``columns`` that the job needs keeps that copy small.
     """
     folder = table_path(data_dir, table)
-    stored = spark.read.schema(SCHEMAS[table]).parquet(folder)
+    stored = spark.read.schema(SCHEMAS[table]).parquet(folder).select(*columns or ["*"])
     files = len(stored.inputFiles())
     if files < REPLAY_BATCHES:
         batch_rows = max(1, math.ceil(stored.count() / REPLAY_BATCHES))
@@ -41,7 +41,7 @@ def replay_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         stored.write.option("maxRecordsPerFile", math.ceil(batch_rows / pieces)).parquet(folder)
         files = sum(name.endswith(".parquet") for name in storage.list_names(spark, folder))
     batch_files = min(math.ceil(files / REPLAY_BATCHES), files_per_batch(spark))
-    return watch_table(spark, folder, table, batch_files)
+    return watch_table(spark, folder, table, batch_files).select(*stored.columns)
 
 
 def run_stream(

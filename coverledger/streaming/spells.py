@@ -10,6 +10,7 @@ from coverledger.storage import materialize, scratch_folder
 from coverledger.streaming.runner import replay_table, run_stream
 
 _AGENT = ["ref_pos_code"]
+_SALE = [*_AGENT, "start_date_a", "gross_premium"]
 
 
 def merge_spells(stretches: DataFrame, max_gap_days: int) -> DataFrame:
@@ -56,8 +57,7 @@ def track_selling_spells(
         as_list = F.sort_array(F.collect_list(F.struct(*spells.drop(*_AGENT).columns)))
         version.upsert("spells", _AGENT, spells.groupBy(*_AGENT).agg(as_list.alias("spells")))
 
-    sales = agent_sales_with(policies, "start_date_a")
-    sales = sales.select(*_AGENT, "start_date_a", "gross_premium")
+    sales = agent_sales_with(policies, "start_date_a").select(*_SALE)
     folder = run_stream(sales, output_dir, write_batch, interval=interval)
     return JobResult.counting_rows(folder.latest_path(), read_spells(folder, max_gap_days))
 
@@ -75,5 +75,5 @@ def _one_per_spell(agents: DataFrame) -> DataFrame:
 
 def stream_pos_selling_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's spells of selling, after the policy table has arrived as a stream."""
-    policies = replay_table(spark, data_dir, "policy_facts")
+    policies = replay_table(spark, data_dir, "policy_facts", "biz_type", *_SALE)
     return track_selling_spells(policies, scratch_folder(spark, "spells")).table

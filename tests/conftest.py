@@ -7,6 +7,7 @@ import pytest
 from coverledger import storage
 from coverledger.session import build_session
 from tests.support.odd_tables import write_odd_tables
+from tests.support.settings import AS_ON_A_CLUSTER
 
 
 @pytest.fixture(scope="session")
@@ -60,10 +61,8 @@ def set_conf(spark):
 
 @pytest.fixture
 def as_on_a_cluster(set_conf):
-    """Plan small tables like large ones: nothing is broadcast and no partitions are merged."""
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    set_conf("spark.sql.shuffle.partitions", "4")
+    for name, value in AS_ON_A_CLUSTER.items():
+        set_conf(name, value)
 
 
 @pytest.fixture

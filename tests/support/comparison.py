@@ -39,7 +39,10 @@ def _same(actual, expected):
 
 
 def assert_matches_sql(df, data_dir, statement):
-    actual, expected = df.toArrow(), run_sql(data_dir, statement)
+    assert_same_rows(df.toArrow(), run_sql(data_dir, statement))
+
+
+def assert_same_rows(actual, expected):
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):

@@ -1,21 +1,38 @@
-"""Every standard report that SQL can state gives exactly the rows of that statement."""
+"""Every standard report that SQL can state gives exactly the rows of that statement.
+
+Small reports spend their time waiting, so the selected ones are started together in a few threads.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from coverledger.catalog import REPORTS
-from tests.support.comparison import assert_matches_sql, sql_of
+from tests.support.comparison import assert_same_rows, run_sql, sql_of
+from tests.support.settings import AS_ON_A_CLUSTER
 
 STATED = [name for name, report in REPORTS.items() if sql_of(report)]
-JOBS = [name for name in STATED if not name.startswith("trace_")]
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_business_data(spark, data_dir, name):
-    report = REPORTS[name]
-    assert_matches_sql(report(spark, data_dir), data_dir, sql_of(report))
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir, odd_data_dir):
+    """Each selected case's rows from Spark and from SQL, as a future."""
+    without_broadcasts = spark.newSession()
+    for name, value in AS_ON_A_CLUSTER.items():
+        without_broadcasts.conf.set(name, value)
+    settings = {"business": (spark, data_dir), "odd": (without_broadcasts, odd_data_dir)}
+
+    def both_results(data, name):
+        session, folder = settings[data]
+        return REPORTS[name](session, folder).toArrow(), run_sql(folder, sql_of(REPORTS[name]))
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["data"], case["name"]): pool.submit(both_results, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_without_broadcasts(spark, odd_data_dir, as_on_a_cluster, name):
-    report = REPORTS[name]
-    assert_matches_sql(report(spark, odd_data_dir), odd_data_dir, sql_of(report))
+@pytest.mark.parametrize("data", ["business", "odd"])
+def test_report_matches_its_statement(outcomes, data, name):
+    assert_same_rows(*outcomes[data, name].result())
