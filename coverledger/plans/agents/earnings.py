@@ -12,18 +12,26 @@ from coverledger.sources.tables import scan_table
 def agents_with_losses(policies: DataFrame) -> DataFrame:
     """Agents with a sale whose pay-out exceeded its pay-in, and their worst such row."""
     retention = F.col("payin_amount") - F.col("payout_amount")
-    is_loss = retention < 0
-    worst = F.min(F.when(is_loss, F.struct(retention, "load_id")))
-    return (
+    # Grouping by the size of the loss first settles ties, so no rows have to be sorted.
+    by_loss = (
         agent_sales_with(policies, "payin_amount", "payout_amount")
         .where(F.col("gross_premium") > 0)
-        .groupBy("ref_pos_code")
+        .groupBy("ref_pos_code", F.when(retention < 0, -retention).alias("loss"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum(retention).alias("retention"),
+            F.min("load_id").alias("load_id"),
+        )
+    )
+    is_loss = F.isnotnull("loss")
+    return (
+        by_loss.groupBy("ref_pos_code")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(is_loss).alias("loss_rows"),
-            total(F.when(is_loss, -retention)).alias("loss_amount"),
-            total(retention).alias("net_retention"),
-            worst["load_id"].alias("worst_load_id"),
+            F.sum("rows").alias("row_count"),
+            F.sum(F.when(is_loss, F.col("rows"))).alias("loss_rows"),
+            total(F.when(is_loss, -F.col("retention"))).alias("loss_amount"),
+            total("retention").alias("net_retention"),
+            F.max_by("load_id", "loss").alias("worst_load_id"),
         )
         .where(F.col("loss_rows") > 0)
     )

@@ -1,12 +1,12 @@
 """Clustering branches by their mix of segments, so that like is compared with like."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger.functions.segments import SEGMENTS, upper_segment
 from coverledger.operators.filters import sales_with
+from coverledger.plans.models.features import feature_vector
 from coverledger.sources.tables import scan_table
 from coverledger.storage import materialize
 
@@ -40,7 +40,7 @@ def assign_peer_groups(mix: DataFrame, groups: int = 4) -> DataFrame:
         return mix.withColumn("peer_group", F.lit(0))
 
     [spread] = mix.agg(sum(map(F.var_pop, _SHARES.values())) * F.count("*")).first()
-    points = mix.withColumn("features", array_to_vector(F.array(*_SHARES.values())))
+    points = mix.select("*", feature_vector(_SHARES.values()))
     model = _best_clustering(points, min(groups, different), spread * _UNEXPLAINED)
     return model.transform(points).drop("features")
 

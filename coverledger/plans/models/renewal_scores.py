@@ -10,7 +10,7 @@ from coverledger.functions.periods import Period
 from coverledger.functions.policy_fields import is_personal_code
 from coverledger.functions.segments import SEGMENTS, upper_segment
 from coverledger.operators.filters import filter_date_range, filter_present
-from coverledger.plans.models.features import feature_array, learn_probability, signed_log
+from coverledger.plans.models.features import as_features, learn_probability, signed_log
 from coverledger.plans.sales.renewals import RENEWAL_DAYS, policy_terms
 from coverledger.sources.tables import scan_table
 
@@ -37,19 +37,19 @@ def score_renewals(
         "is_short_cover": cover_days < 180,
         "premium": signed_log("gross_premium"),
     }
-    features = feature_array(
+    features = as_features(
         {name: F.max(F.when(is_known, signal)) for name, signal in signals.items()}
-    ).alias("features")
+    )
 
-    decided = policy_terms(rows.where(is_known), features).where(
+    decided = policy_terms(rows.where(is_known), *features).where(
         F.col("expiry_date") < known_before - timedelta(RENEWAL_DAYS)
     )
-    propensity = learn_probability(decided, "features", "renewed")
+    propensity = learn_probability(decided, signals, "renewed")
 
     # Earlier expiries can neither be scored nor renew a term that is.
     terms = policy_terms(
         rows.where(F.col("expiry_date") >= expiring.start),
-        features,
+        *features,
         F.bool_or(is_known).alias("is_known"),
     )
     return filter_date_range(terms.where("is_known"), "expiry_date", expiring).select(

@@ -3,14 +3,18 @@
 from datetime import date
 
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger.functions.cells import blank_to_null, stripped
 from coverledger.functions.money import ratio
 from coverledger.functions.segments import SEGMENTS, upper_segment
-from coverledger.plans.models.features import feature_array, signed_log, tally_examples
+from coverledger.plans.models.features import (
+    as_features,
+    feature_vector,
+    signed_log,
+    tally_examples,
+)
 from coverledger.sources.tables import scan_table
 
 # Below every real value of a feature, so that the tree can treat "unknown" as a case of its own.
@@ -37,20 +41,21 @@ def suggest_segments(policies: DataFrame, known_before: date = date(2025, 10, 1)
         "load_id",
         "start_date_a",
         blank_to_null(upper_segment(stripped("segment"))).alias("known_segment"),
-        feature_array(features, _UNKNOWN).alias("signals"),
-    ).where(segment.isNull() | segment.isin(*SEGMENTS))
-    is_training = segment.isNotNull() & (F.col("start_date_a") < known_before)
+        *as_features(features, _UNKNOWN),
+    )
+    is_labelled = segment.isin(*SEGMENTS)
+    is_early = F.coalesce(F.col("start_date_a") < known_before, F.lit(False))
 
     names = F.lit(list(SEGMENTS))
     label = F.array_position(names, segment) - 1
-    training = tally_examples(rows.where(is_training), "signals", label)
-    wanted = rows.where(~F.coalesce(is_training, F.lit(False)))
+    training = tally_examples(rows.where(is_early & is_labelled), features, label)
+    wanted = rows.where((~is_early & is_labelled) | segment.isNull())
     if training.isEmpty():
         predicted = wanted.withColumn("prediction", F.lit(0))
     else:
         tree = DecisionTreeClassifier(maxDepth=7, seed=0, rawPredictionCol="", probabilityCol="")
         model = tree.fit(training)
-        predicted = model.transform(wanted.withColumn("features", array_to_vector("signals")))
+        predicted = model.transform(wanted.select("*", feature_vector(features)))
     suggestion = F.get(names, F.col("prediction").cast("int")).alias("predicted_segment")
     return predicted.select("load_id", "known_segment", suggestion)
 

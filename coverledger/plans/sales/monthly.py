@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coverledger.functions.periods import Period
 from coverledger.operators.filters import SALE_TYPES, filter_biz_type, filter_date_range
