@@ -53,7 +53,8 @@ def safe_branch_name(branch: ColumnOrName) -> Column:
 
 
 def fit_path_element(name: Column) -> Column:
-    """The name itself, or its beginning if it could be too long for a folder name."""
+    """The name without NULs and asterisks, cut short if it could be too long for a folder name."""
+    name = F.regexp_replace(name, r"[\x00*]", "_")
     fits = F.length(F.url_encode(name)) <= _MAX_NAME_BYTES
     return F.when(fits, name).otherwise(F.substring(name, 1, _SHORTENED_LENGTH))
 

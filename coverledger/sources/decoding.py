@@ -2,8 +2,10 @@
 
 import csv
 import io
+import json
+import zlib
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, islice
+from itertools import batched
 
 import pyarrow as pa
 
@@ -18,7 +20,7 @@ _DECODED = pa.schema(
         ("cells", pa.list_(pa.string())),
     ]
 )
-_ROWS_IN_MEMORY = 10_000
+_ROWS_AT_A_TIME = 10_000
 
 
 def csv_rows(content: bytes) -> Iterator[tuple[int, Cells]]:
@@ -52,7 +54,7 @@ def decode_batches(read: RowReader, batches: Iterable[pa.RecordBatch]) -> Iterat
             for position, content in enumerate(batch["file_bytes"])
             for row in _file_rows(read, content.as_py() or b"")
         )
-        while chunk := list(islice(rows, _ROWS_IN_MEMORY)):
+        for chunk in batched(rows, _ROWS_AT_A_TIME):
             positions, *columns = zip(*chunk, strict=True)
             decoded = pa.record_batch(columns, schema=_DECODED)
             yield pa.record_batch(
@@ -64,16 +66,15 @@ def decode_batches(read: RowReader, batches: Iterable[pa.RecordBatch]) -> Iterat
 def _file_rows(read: RowReader, content: bytes) -> Iterator[tuple]:
     """One row about the file itself, then its data rows, of which a damaged file gives none.
 
-    The file is read to its end before any row is released. A long one is then read a second time
-    instead of being held in memory.
+    The file is read to its end before any row is released. Meanwhile its rows are held compressed,
+    which takes about as much memory as the file itself.
     """
-    header, width = [], 0
+    header, width, held = [], 0, []
     try:
-        rows = read(content)
-        opening = list(islice(rows, _ROWS_IN_MEMORY))
-        for number, cells in chain(opening, rows):
-            header = cells if number == 1 else header
-            width = max(width, len(cells))
+        for chunk in batched(read(content), _ROWS_AT_A_TIME):
+            header = dict(chunk).get(1, header)
+            width = max(width, *(len(cells) for _, cells in chunk))
+            held.append(zlib.compress(json.dumps(chunk).encode(), level=1))
     except MemoryError:
         raise
     except Exception as damage:
@@ -83,6 +84,7 @@ def _file_rows(read: RowReader, content: bytes) -> Iterator[tuple]:
 
     header = header + [None] * (width - len(header))
     yield None, header, 1, None
-    for number, cells in opening if len(opening) < _ROWS_IN_MEMORY else read(content):
-        if number > 1:
-            yield None, header, number, cells
+    for packed in held:
+        for number, cells in json.loads(zlib.decompress(packed)):
+            if number > 1:
+                yield None, header, number, cells

@@ -202,7 +202,7 @@ def write_odd_tables(folder, seed):
         ],
         "branch_targets": [
             {
-                "d_branch": pick([*BRANCHES, "é" * 300]),
+                "d_branch": pick([*BRANCHES, "é" * 300, "\0" + "*" * 150]),
                 "lob": pick(SEGMENTS),
                 "fiscal_year": pick([2025, 2024]),
                 "target_amount": pick(AMOUNTS),

@@ -1,6 +1,8 @@
 """Streams that are stopped midway end up with the same tables as a batch over all their input."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -105,6 +107,23 @@ def test_a_watched_folder_loads_a_resent_workbook_once(spark, tmp_path, output_d
     assert tuples(log.drop("first_file_id")) == [(2, "loaded", 1, 2.5)]
 
 
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path, output_dir):
+    def wait_for_version(number):
+        folder = OutputFolder(spark, output_dir)
+        while not job.done() and getattr(folder.latest(), "number", 0) < number:
+            time.sleep(0.2)
+
+    stream = deliver(spark, tmp_path, "policy_exports", [{}])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(ingest.ingest_policy_rows, stream, output_dir, interval="1 second")
+        wait_for_version(1)
+        write_table(tmp_path / "next.parquet", "policy_exports", [{}])
+        (tmp_path / "next.parquet").rename(tmp_path / "policy_exports/next.parquet")
+        wait_for_version(2)
+        spark.streams.active[0].stop()
+    assert job.result().figures() == {"loaded_rows": 2, "quarantined_rows": 0}
+
+
 def test_a_replayed_table_arrives_whole_in_several_batches(spark, odd_data_dir, output_dir):
     stream = replay_table(spark, odd_data_dir, "salary_data")
     folder = run_stream(stream, output_dir, lambda version, batch: version.append("rows", batch))
