@@ -52,9 +52,9 @@ def safe_branch_name(branch: ColumnOrName) -> Column:
     return F.translate(branch, "/\\ ", "___")
 
 
-def fit_path_element(name: Column) -> Column:
-    """The name without NULs and asterisks, cut short if it could be too long for a folder name."""
-    name = F.regexp_replace(name, r"[\x00*]", "_")
+def fit_path_element(name: Column, ascii_only: bool = False) -> Column:
+    """The name with underscores for what a folder name can't hold, and cut short if too long."""
+    name = F.regexp_replace(name, r"[^ -~]|\*" if ascii_only else r"[\x00*]", "_")
     fits = F.length(F.url_encode(name)) <= _MAX_NAME_BYTES
     return F.when(fits, name).otherwise(F.substring(name, 1, _SHORTENED_LENGTH))
 
@@ -65,14 +65,14 @@ def digest(value: ColumnOrName) -> Column:
     return F.substring(F.sha2(tagged, 256), 1, _DIGEST_LENGTH)
 
 
-def branch_output_name(branch: ColumnOrName) -> Column:
+def branch_output_name(branch: ColumnOrName, ascii_only: bool = False) -> Column:
     """The safe name followed by a digest of the exact one.
 
     ``A/B`` and ``A B`` share a safe name but get different outputs, and no branch's output name
     depends on which other branches exist.
     """
     readable = F.coalesce(F.nullif(safe_branch_name(branch), F.lit("")), F.lit("unnamed"))
-    return F.concat_ws("-", fit_path_element(readable), digest(branch))
+    return F.concat_ws("-", fit_path_element(readable, ascii_only), digest(branch))
 
 
 def metric_month_label(metric: str, month: str) -> str:

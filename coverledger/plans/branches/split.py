@@ -9,7 +9,7 @@ from coverledger.operators.schema import require_columns
 from coverledger.operators.sizing import cluster_for_write
 from coverledger.sinks.versions import JobResult, OutputFolder
 from coverledger.sources.tables import scan_table
-from coverledger.storage import scratch_folder
+from coverledger.storage import needs_ascii_names, scratch_folder
 
 # The derived column that names each row's subfolder; d_branch itself stays in the files.
 OUTPUT_COLUMN = "branch_output"
@@ -22,7 +22,8 @@ def split_by_branch(
 
     Null and the empty name are branches of their own. A very large branch gets several part files.
     """
-    named = require_columns(table, [key]).withColumn(OUTPUT_COLUMN, branch_output_name(key))
+    output_name = branch_output_name(key, needs_ascii_names(table.sparkSession, output_dir))
+    named = require_columns(table, [key]).withColumn(OUTPUT_COLUMN, output_name)
     clustered = cluster_for_write(named, OUTPUT_COLUMN)
     with OutputFolder(table.sparkSession, output_dir).publish() as version:
         written = version.write("branches", clustered, file_format, by=OUTPUT_COLUMN)

@@ -7,7 +7,7 @@ from coverledger.functions.cells import blank_to_null
 from coverledger.functions.names import digest, file_stem, fit_path_element
 from coverledger.operators.sizing import fits_one_task, use_all_cores
 from coverledger.sources.tables import CSV_DIALECT, scan_csv
-from coverledger.storage import materialize
+from coverledger.storage import materialize, needs_ascii_names
 
 # One file's output lies in output_name=<name>/source_digest=<digest>/. The second level keeps
 # apart the outputs of files that have the same name in different folders.
@@ -38,7 +38,8 @@ def sink_per_source(rows: DataFrame, path: str, source: str, output_name: Column
 
     Cluster the rows by ``source`` first to get few part files.
     """
-    _writer(_with_output_folders(rows, source, output_name)).partitionBy(*_PER_SOURCE).csv(path)
+    named = _with_output_folders(rows, path, source, output_name)
+    _writer(named).partitionBy(*_PER_SOURCE).csv(path)
 
 
 def sink_file_rows(file_rows: DataFrame, path: str, output_name: Column) -> None:
@@ -49,7 +50,7 @@ def sink_file_rows(file_rows: DataFrame, path: str, output_name: Column) -> None
     bounded: it was decoded from a single value of at most 2 GB.
     """
     values = F.when(F.col("source_row") == 1, F.col("header")).otherwise(F.col("cells"))
-    records = _with_output_folders(file_rows, "file_id", output_name).select(
+    records = _with_output_folders(file_rows, path, "file_id", output_name).select(
         *_PER_SOURCE, "source_row", values.alias("values"), F.size("header").alias("width")
     )
     records = materialize(records, by="width")
@@ -74,6 +75,7 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**CSV_DIALECT, lineSep="\n", emptyValue="")
 
 
-def _with_output_folders(rows: DataFrame, source: str, output_name: Column) -> DataFrame:
-    folders = (fit_path_element(output_name), digest(source))
+def _with_output_folders(rows: DataFrame, path: str, source: str, output_name: Column) -> DataFrame:
+    ascii_only = needs_ascii_names(rows.sparkSession, path)
+    folders = (fit_path_element(output_name, ascii_only), digest(source))
     return rows.withColumns(dict(zip(_PER_SOURCE, folders, strict=True)))

@@ -129,6 +129,13 @@ def test_strict_amount_fails_on_text(spark):
         applied(spark, cells.strict_amount, ["1", None, "abc"])
 
 
+def test_output_names_stay_apart_even_in_ascii(spark):
+    branches = ["Café 1", "Cafè 1", "Caf_/1", "", None]
+    outputs = applied(spark, lambda name: names.branch_output_name(name, ascii_only=True), branches)
+    assert len(set(outputs.values())) == len(branches)
+    assert {output.partition("-")[0] for output in outputs.values()} == {"Caf__1", "unnamed"}
+
+
 def test_composite_keys_collide_unless_separated(spark):
     parts = frame(spark, "a string, b string", [("12", "3"), ("1", "23"), (None, "2")])
     keys = parts.select(
