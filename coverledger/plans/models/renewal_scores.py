@@ -9,7 +9,7 @@ from coverledger.functions.cells import stripped
 from coverledger.functions.periods import Period
 from coverledger.functions.policy_fields import is_personal_code
 from coverledger.functions.segments import SEGMENTS, upper_segment
-from coverledger.operators.filters import filter_date_range, filter_present
+from coverledger.operators.filters import filter_present
 from coverledger.plans.models.features import as_features, learn_probability, signed_log
 from coverledger.plans.sales.renewals import RENEWAL_DAYS, policy_terms
 from coverledger.sources.tables import scan_table
@@ -41,18 +41,13 @@ def score_renewals(
         {name: F.max(F.when(is_known, signal)) for name, signal in signals.items()}
     )
 
-    decided = policy_terms(rows.where(is_known), *features).where(
-        F.col("expiry_date") < known_before - timedelta(RENEWAL_DAYS)
-    )
+    last_decided = known_before - timedelta(RENEWAL_DAYS + 1)
+    decided = policy_terms(rows.where(is_known), *features, through=last_decided)
     propensity = learn_probability(decided, signals, "renewed")
 
-    # Earlier expiries can neither be scored nor renew a term that is.
-    terms = policy_terms(
-        rows.where(F.col("expiry_date") >= expiring.start),
-        *features,
-        F.bool_or(is_known).alias("is_known"),
-    )
-    return filter_date_range(terms.where("is_known"), "expiry_date", expiring).select(
+    was_known = F.bool_or(is_known).alias("was_known")
+    terms = policy_terms(rows, *features, was_known, since=expiring.start, through=expiring.end)
+    return terms.where("was_known").select(
         "policy_no", "expiry_date", propensity.alias("propensity"), "renewed"
     )
 

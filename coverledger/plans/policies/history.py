@@ -7,6 +7,7 @@ from coverledger.functions.cells import is_missing, parse_amount
 from coverledger.operators import windows
 from coverledger.plans.policies import rules
 from coverledger.sources.tables import scan_table
+from coverledger.storage import materialize
 
 
 def amount_versions(exports: DataFrame) -> DataFrame:
@@ -22,8 +23,9 @@ def amount_versions(exports: DataFrame) -> DataFrame:
         F.struct(*(parse_amount(name).alias(name) for name in rules.AMOUNTS)).alias("amounts"),
     )
     by_arrival = windows.SlicedWindow(["pk"], ["received_at", "row_id"])
+    # Slicing reads its input twice, and the text should be parsed only once.
     compared = by_arrival.apply_to_slices(
-        by_arrival.slice(sendings),
+        by_arrival.slice(materialize(sendings)),
         sending_no=windows.row_number(),
         sendings=windows.group_size(),
         amounts_before=windows.previous("amounts"),

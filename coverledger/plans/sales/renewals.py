@@ -1,6 +1,6 @@
 """Policy terms and whether they were renewed."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,24 +14,36 @@ from coverledger.sources.tables import scan_table
 RENEWAL_DAYS = 30
 
 
-def policy_terms(policies: DataFrame, *details: Column, within: int = RENEWAL_DAYS) -> DataFrame:
+def policy_terms(
+    policies: DataFrame, *details: Column, through: date, since: date | None = None
+) -> DataFrame:
     """One row per policy number and expiry date, with ``renewed`` and any further aggregates.
 
-    A term is renewed by a renewal row of its policy that expires later and starts ``within`` so
-    many days of its expiry. Terms and renewal starts are laid on one time line per policy and
-    matched by a sliding frame. They are never paired, and however many rows a policy number has,
-    its time line has at most two entries per day.
+    Covers the terms that expire from ``since``, if given, up to and including ``through``. A term
+    is renewed by a renewal row of its policy that expires later and starts within
+    ``RENEWAL_DAYS`` of its expiry. Terms and renewal starts are laid on one time line per policy
+    and matched by a sliding frame. They are never paired, and however many rows a policy number
+    has, its time line has at most two entries per day.
     """
+
+    def is_in_range(day: str, margin: timedelta) -> Column:
+        not_too_late = F.col(day) <= through + margin
+        return not_too_late & (F.col(day) >= since - margin) if since else not_too_late
+
     sales = sales_with(policies, "expiry_date").where(F.col("policy_no") != "")
-    terms = sales.groupBy("policy_no", "expiry_date").agg(
-        F.unix_date("expiry_date").alias("_day"), *details
+    terms = (
+        sales.where(is_in_range("expiry_date", timedelta(0)))
+        .groupBy("policy_no", "expiry_date")
+        .agg(F.unix_date("expiry_date").alias("_day"), *details)
     )
     renewals = (
-        sales.where((F.col("biz_type") == "R") & F.isnotnull("start_date_a"))
+        sales.where(F.col("biz_type") == "R")
+        .where(is_in_range("start_date_a", timedelta(RENEWAL_DAYS)))
         .groupBy("policy_no", F.unix_date("start_date_a").alias("_day"))
         .agg(F.max("expiry_date").alias("_renewed_until"))
     )
-    nearby = Window.partitionBy("policy_no").orderBy("_day").rangeBetween(-within, within)
+    time_line = Window.partitionBy("policy_no").orderBy("_day")
+    nearby = time_line.rangeBetween(-RENEWAL_DAYS, RENEWAL_DAYS)
     renewed = F.max("_renewed_until").over(nearby) > F.col("expiry_date")
     return (
         terms.unionByName(renewals, allowMissingColumns=True)
@@ -47,16 +59,13 @@ def renewal_rates(policies: DataFrame, expiring_through: date = date(2025, 10, 3
         policies,
         F.min_by("d_branch", "load_id").alias("d_branch"),
         F.sum("gross_premium").alias("premium"),
+        through=expiring_through,
     )
-    return (
-        terms.where(F.col("expiry_date") <= expiring_through)
-        .groupBy("d_branch", month_start("expiry_date").alias("expiry_month"))
-        .agg(
-            F.count("*").alias("terms_due"),
-            F.count_if("renewed").alias("terms_renewed"),
-            ratio(F.count_if("renewed"), F.count("*")).alias("renewal_rate"),
-            total_or_zero(F.when(~F.col("renewed"), F.col("premium"))).alias("lapsed_premium"),
-        )
+    return terms.groupBy("d_branch", month_start("expiry_date").alias("expiry_month")).agg(
+        F.count("*").alias("terms_due"),
+        F.count_if("renewed").alias("terms_renewed"),
+        ratio(F.count_if("renewed"), F.count("*")).alias("renewal_rate"),
+        total_or_zero(F.when(~F.col("renewed"), F.col("premium"))).alias("lapsed_premium"),
     )
 
 

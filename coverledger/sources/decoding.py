@@ -20,7 +20,8 @@ _DECODED = pa.schema(
         ("cells", pa.list_(pa.string())),
     ]
 )
-_ROWS_AT_A_TIME = 10_000
+# Few enough for a batch to fit in memory even if a stray cell makes every row very wide.
+_ROWS_AT_A_TIME = 2000
 
 
 def csv_rows(content: bytes) -> Iterator[tuple[int, Cells]]:

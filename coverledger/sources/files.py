@@ -13,7 +13,7 @@ Decoding it gives *file rows*, which keep every column but the bytes and add:
     with null cells; data rows follow it.
 """
 
-from collections.abc import Iterable, Iterator
+from functools import partial
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -109,9 +109,5 @@ def scan_csv_files(files: DataFrame) -> DataFrame:
 
 def _decode(files: DataFrame, read: decoding.RowReader) -> DataFrame:
     schema = StructType([*files.drop("file_bytes").schema, *StructType.fromDDL(_DECODED)])
-    decode_batches = decoding.decode_batches
-
-    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return decode_batches(read, batches)
-
+    decode = partial(decoding.decode_batches, read)
     return use_all_cores(files, "file_id").mapInArrow(decode, schema)

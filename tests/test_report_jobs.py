@@ -228,7 +228,8 @@ def test_a_renewal_starts_within_thirty_days_and_expires_later(spark):
         *policy("too late", "2025-07-01"),
         *policy("no longer", "2025-05-20", "2025-05-31"),
     ]
-    terms = renewals.policy_terms(table(spark, "policy_facts", *rows))
+    expiry = date(2025, 5, 31)
+    terms = renewals.policy_terms(table(spark, "policy_facts", *rows), since=expiry, through=expiry)
     assert tuples(terms.where("renewed"), "policy_no") == [("early",), ("late",)]
 
 
