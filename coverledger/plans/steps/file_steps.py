@@ -81,7 +81,7 @@ def trace_policy_prep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_policy_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those prepared rows after their markers and placeholders are removed again."""
+    """The prepared export rows after their markers and placeholders are removed again."""
     return rules.policy_clean(trace_policy_prep(spark, data_dir))
 
 
@@ -99,7 +99,7 @@ def trace_rename_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same cells cut down to the cost table's 25 columns, still as text."""
+    """The expense cells cut down to the cost table's 25 columns, still as text."""
     return schema.conform_schema(trace_rename_headers(spark, data_dir), COSTS_AS_TEXT)
 
 

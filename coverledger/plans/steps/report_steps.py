@@ -37,12 +37,12 @@ def trace_modal_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_consolidate_rm_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sheet's seven metrics summed by manager and month."""
+    """The efficiency sheet's seven metrics summed by manager and month."""
     return report.consolidate_rm_month(_rm_rows(spark, data_dir))
 
 
 def trace_attach_rm_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those sums with each manager's attributes, before absent months are filled in."""
+    """Each manager's monthly sums with their attributes, before absent months are filled in."""
     rows = _rm_rows(spark, data_dir)
     return report.attach_rm_attributes(report.consolidate_rm_month(rows), rows)
 
@@ -53,25 +53,25 @@ def trace_sort_rm_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_distinct_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sheet's month labels in the column order of the wide report."""
+    """The efficiency sheet's month labels in the column order of the wide report."""
     months = reshape.distinct_months(_rm_rows(spark, data_dir), "month_period")
     return _numbered(spark, months, "month_period")
 
 
 def trace_order_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same labels in the order in which declines are looked for."""
+    """The efficiency sheet's month labels in the order in which declines are looked for."""
     return _numbered(spark, report.report_months(_rm_rows(spark, data_dir)), "month_period")
 
 
 def trace_metric_month_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headings that the sheet's metrics and months give the wide report."""
+    """The headings that the efficiency sheet's metrics and months give the wide report."""
     months = reshape.distinct_months(_rm_rows(spark, data_dir), "month_period")
     headings = [metric_month_label(of, month) for of in report.SHEET_HEADINGS for month in months]
     return _numbered(spark, headings, "heading")
 
 
 def trace_unpivot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consolidated sheet with one row per manager, month and metric."""
+    """The consolidated efficiency sheet with one row per manager, month and metric."""
     monthly = trace_consolidate_rm_month(spark, data_dir)
     return reshape.unpivot_metrics(monthly, _RM_MONTH, report.METRICS, "metric", "amount")
 
@@ -117,7 +117,7 @@ def trace_segment_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_align_actual_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those premiums beside their weighted values and weighted total."""
+    """Each branch's premium by segment beside its weighted values and weighted total."""
     return ranking.align_actual_weighted(trace_segment_pivot(spark, data_dir))
 
 

@@ -88,5 +88,5 @@ def trace_full_join_salary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_coalesce_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same rows with one branch and one RM code, without writing them."""
+    """Joined pay and sales with one branch and one RM code per row, without writing them."""
     return payscale.coalesce_join_keys(trace_full_join_salary(spark, data_dir))
