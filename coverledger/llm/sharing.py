@@ -1,0 +1,21 @@
+"""Sending a model to the executors once."""
+
+import pickle
+
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
+
+
+class _WithItsCode:
+    """Unpickles as the value. A plain broadcast would only name the value's classes."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package, whose size the caller must have bounded."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
