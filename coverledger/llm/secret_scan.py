@@ -59,7 +59,7 @@ BASE64 = CharacterClass(ascii_letters + digits + "+/_-", window=24, min_entropy=
 ALLOW_LIST = (
     r"\A[0-9_/+-]++\z",  # numbers and dates
     r"\A\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z",  # UUIDs
-    r"\A(?:[A-Z]?[a-z]{3,}+|(?:[A-Z]++|[a-z]++|[0-9]++)(?![^_/+-])|[_/+-])++\z",  # names and paths
+    r"\A(?:[A-Za-z][a-z]{2,}+|(?:[A-Z]++|[a-z]++|[0-9]++)(?![^_/+-])|[_/+-])++\z",  # names, paths
     r"\Asha(?:1|256|384|512)-",  # integrity hashes
     r"(?i)abcdefghij|0123456789",  # alphabets
     r"(?i)example|placeholder|changeme",
@@ -117,7 +117,7 @@ def peak_entropy(candidate: Column, alphabet: CharacterClass) -> Column:
             counts, entering = window["counts"], symbols[position]
             leaving = F.coalesce(F.get(symbols, position - width), F.lit(-1))
             gained = growth[counts[entering] - (entering == leaving).cast("int")]
-            lost = F.coalesce(growth[F.get(counts, leaving) - 1], F.lit(0))
+            lost = F.when(leaving >= 0, growth[counts[leaving] - 1]).otherwise(0)
             return record(
                 counts=F.transform(
                     counts,
