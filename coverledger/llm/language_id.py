@@ -176,10 +176,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _features(vocabulary: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Owners and hashes of the words themselves, or of their n-grams with a blank at each end."""
+    """Owners and hashes of the words themselves, or of their n-grams."""
     if order == _WHOLE_WORD:
         return np.arange(len(vocabulary)), hash_words(vocabulary).view(np.int64)
-    padded = pc.binary_join_element_wise("", vocabulary.cast(pa.string()), "", " ")
+    # A blank marks each end of the word, but by itself it would say nothing.
+    padded = pc.binary_join_element_wise("", vocabulary.cast(pa.string()), "", " " * (order > 1))
     spelt = from_blobs(padded, np.uint8)[0].tobytes().decode()
     points = np.frombuffer(spelt.encode("utf-32-le"), np.uint32)
     owners, hashes = window_hashes(scramble(points), pc.utf8_length(padded).to_numpy(), order)
