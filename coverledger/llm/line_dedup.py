@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 
 from coverledger.errors import InputError
 from coverledger.llm.expressions import elements, let, record, total
-from coverledger.llm.rows import KeyedRows
+from coverledger.llm.rows import KeyedRows, unpack
 from coverledger.operators.joins import join_lookup
 from coverledger.storage import materialize
 
-_PADDING = " \t\r"
-
 
 @dataclass(frozen=True)
 class RunLength:
@@ -41,8 +39,8 @@ def remove_repeated_runs(docs: DataFrame, least: RunLength = RunLength()) -> Dat
     Earlier means in a document with a smaller id, or higher up in the same one, so the first
     showing of a line always stays. Lines are compared by length and 64-bit hash, without the
     blanks, tabs and carriage returns at their ends. Blank lines neither count nor interrupt, and
-    go only from inside a run. Adds ``n_lines`` and ``n_removed``, and ``removed_runs`` with the
-    ``start`` and exclusive ``end`` of each deleted stretch in line numbers from 0.
+    go only from between two deleted lines. Adds ``n_lines`` and ``n_removed``, and ``removed_runs``
+    with the ``start`` and exclusive ``end`` of each deleted stretch in line numbers from 0.
 
     A null text stays null, and like an empty one has no lines. A text that loses all lines becomes
     empty. Of repeated rows one keeps its text, and null ids come last. Texts of any length are
@@ -58,19 +56,25 @@ def remove_repeated_runs(docs: DataFrame, least: RunLength = RunLength()) -> Dat
     extended = hashed.drop("anchors").join(_shared_anchors(hashed), "key")
     doomed = _later_showings(materialize(extended.select("key", F.inline(runs))))
 
-    text, removed = F.col("row.text"), F.coalesce("removed", F.array())
-    return keyed.attach(
-        doomed,
-        text=F.when(F.isnull("removed"), text).otherwise(_without_lines(text, F.col("removed"))),
+    text, removed = F.col("row.text"), F.col("removed")
+    is_untouched = F.isnull("doomed")
+    bridged = F.when(is_untouched, F.array()).otherwise(_bridging_blanks(text, F.col("doomed")))
+    return unpack(
+        keyed.rows.join(doomed, "key", "left").withColumn("removed", bridged),
+        text=F.when(is_untouched, text).otherwise(_without_lines(text, removed)),
         n_lines=F.when(text != "", F.size(F.split(text, "\n"))).otherwise(0).cast("long"),
         n_removed=F.size(removed).cast("long"),
-        removed_runs=let(removed, _stretches),
+        removed_runs=_stretches(removed),
     )
 
 
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r"))
+
+
 def _hashed_lines(text: Column) -> Column:
     """The ``hash``, ``characters`` and ``number`` of each line that isn't blank."""
-    trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
+    trimmed = F.transform(F.split(text, "\n"), _trimmed)
     lines = F.transform(
         trimmed, lambda line, n: record(hash=F.xxhash64(line), characters=F.length(line), number=n)
     )
@@ -148,7 +152,7 @@ def _extend(lines: Column, anchors: Column, least: RunLength) -> Column:
 
 
 def _later_showings(runs: DataFrame) -> DataFrame:
-    """The ``removed`` line numbers of each document.
+    """The ``doomed`` line numbers of each document.
 
     A run is held against its earliest showing only, so a passage in n documents costs n rows.
     """
@@ -164,10 +168,24 @@ def _later_showings(runs: DataFrame) -> DataFrame:
         join_lookup(runs, materialize(earliest), ["content"], "inner")
         .where(place != F.col("earliest"))
         .groupBy("key")
-        .agg(F.sort_array(F.array_distinct(numbers)).alias("removed"))
+        .agg(F.sort_array(F.array_distinct(numbers)).alias("doomed"))
     )
 
 
+def _bridging_blanks(text: Column, numbers: Column) -> Column:
+    """Sorted line numbers, with the gaps filled in that hold only blank lines."""
+
+    def bridged(lines: Column) -> Column:
+        def up_to_next(number: Column, at: Column) -> Column:
+            gap = F.sequence(number, F.coalesce(F.get(numbers, at + 1) - 1, number))
+            is_blank = F.forall(gap, lambda n: (n == number) | (_trimmed(lines[n]) == ""))
+            return F.when(is_blank, gap).otherwise(F.array(number))
+
+        return F.flatten(F.transform(numbers, up_to_next))
+
+    return let(F.split(text, "\n"), bridged)
+
+
 def _without_lines(text: Column, removed: Column) -> Column:
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
