@@ -18,7 +18,15 @@ from coverledger.llm.rows import pack, unpack
 from coverledger.llm.sharing import share
 from coverledger.llm.toxicity_grammar import COMMON_INSULTS, SIGNS, WORDS, Symbol, compose_grammar
 from coverledger.llm.transducer import Transducer
-from coverledger.llm.words import SIGN, Words, chunks, letters, readable_text, split_words
+from coverledger.llm.words import (
+    SIGN,
+    Words,
+    chunks,
+    hash_words,
+    letters,
+    readable_text,
+    split_words,
+)
 from coverledger.storage import materialize
 
 THRESHOLD = 0.5
@@ -29,6 +37,7 @@ _CLASSES = {
 }
 _ALL_SIGNS = "".join(SIGNS.values())
 _UNLABELLED = -1
+_STEM_LETTERS = 5
 
 # A common insult starts out as if it had been seen in this many toxic documents.
 _HEAD_START = 30
@@ -44,7 +53,7 @@ _MATCHED = "struct<n_words long, clauses array<struct<text string, threat boolea
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Possible insults, with the numbers of toxic and clean examples that have them."""
+    """Possible insults and stems, with the numbers of toxic and clean examples that have them."""
 
     words: pa.Array
     toxic: np.ndarray
@@ -110,11 +119,12 @@ class ClauseMatcher:
         fixed = classes.take(pc.index_in(words.vocabulary, pa.array(_CLASSES.keys())))
         symbols = fixed.fill_null(Symbol.WORD).to_numpy()[words.codes]
 
-        listed = pc.index_in(words.vocabulary, self.lexicon.words).fill_null(-1)
-        entries = listed.to_numpy()[words.codes]
-        at = np.flatnonzero((entries >= 0) & (symbols == Symbol.WORD))
         severities = np.zeros(len(symbols))
-        severities[at] = self.lexicon.severity(entries[at], own_labels[at])
+        for form in _forms(words.vocabulary):
+            entries = pc.index_in(form, self.lexicon.words).fill_null(-1).to_numpy()[words.codes]
+            at = np.flatnonzero((entries >= 0) & (symbols == Symbol.WORD))
+            severity = self.lexicon.severity(entries[at], own_labels[at])
+            severities[at] = np.maximum(severities[at], severity)
         symbols[severities > 0] = Symbol.INSULT
         return symbols, severities
 
@@ -198,17 +208,18 @@ def _features(found: Column) -> tuple[Column, Column]:
 
 
 def _learn_lexicon(examples: DataFrame, toxic_share: float, max_insults: int) -> Lexicon:
-    common = examples.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(F.lit(COMMON_INSULTS.split())), F.lit(_HEAD_START), F.lit(0)
+    counts = examples.select("text", "toxic").mapInArrow(
+        _count_documents, "word string, label long, documents long, contexts long"
     )
+    common = counts.sparkSession.tvf.explode(F.lit(COMMON_INSULTS.split())).toDF("word")
+    head_start = F.count_if(F.isnull("label")) * _HEAD_START
     toxic, clean = F.col("toxic"), F.col("clean")
     least_share = toxic_share + _LEAST_SEVERITY * (1 - toxic_share)
     found = (
-        examples.select("text", "toxic")
-        .mapInArrow(_count_documents, "word string, toxic long, clean long")
-        .union(common)
+        counts.unionByName(common, allowMissingColumns=True)
         .groupBy("word")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+        .agg(_independent_documents(1) + head_start, _independent_documents(0))
+        .toDF("word", "toxic", "clean")
         .where((toxic > 1) & (toxic > least_share * (toxic + clean - 1)))
         .orderBy((toxic * toxic / (toxic + clean)).desc(), "word")
         .limit(max_insults)
@@ -249,12 +260,41 @@ def _numbered_by_end(is_end: np.ndarray) -> np.ndarray:
     return np.cumsum(is_end) - is_end
 
 
+def _forms(vocabulary: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The words and their stems, through which an insult is known in endings never seen."""
+    stems = pc.utf8_slice_codeunits(vocabulary, 0, _STEM_LETTERS)
+    return vocabulary, pc.binary_join_element_wise(stems, "", "-")
+
+
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each form and label: its documents, and a bit for each context that it stands in."""
     for batch in batches:
-        for at in chunks(batch["text"]):
-            words, labels = _tokens(batch["text"][at]), batch["toxic"][at].to_numpy()
-            size = len(words.vocabulary)
-            pairs = np.sort(arrays.owners_of(words.counts) * size + words.codes)
-            owners, codes = np.divmod(pairs[arrays.runs(pairs)[0]], size)
-            toxic, clean = (np.bincount(codes[labels[owners] == n], minlength=size) for n in (1, 0))
-            yield pa.record_batch({"word": words.vocabulary, "toxic": toxic, "clean": clean})
+        for label in (0, 1):
+            texts = batch["text"].filter(pc.equal(batch["toxic"], label))
+            for words in (_tokens(texts[at]) for at in chunks(texts)):
+                owners = arrays.owners_of(words.counts)
+                hashes = hash_words(words.vocabulary)[words.codes]
+                bits = 1 << (np.roll(hashes, 1) % 64)
+                for form in map(pc.dictionary_encode, _forms(words.vocabulary)):
+                    size, codes = len(form.dictionary), form.indices.to_numpy()[words.codes]
+                    pairs, contexts = np.sort(owners * size + codes), np.zeros(size, np.uint64)
+                    np.bitwise_or.at(contexts, codes, bits)
+                    counted = {
+                        "word": form.dictionary,
+                        "label": np.full(size, label),
+                        "documents": np.bincount(pairs[arrays.runs(pairs)[0]] % size),
+                        "contexts": contexts.view(np.int64),
+                    }
+                    yield pa.record_batch(counted)
+
+
+def _independent_documents(label: int) -> Column:
+    """A form's documents with the label, but no more than the different words that precede it.
+
+    Otherwise every rare word of a toxic text would pass for an insult once the text is copied. The
+    contexts are estimated from their 64 bits by linear counting.
+    """
+    has_label = F.col("label") == label
+    unset = 64 - F.bit_count(F.bit_or(F.when(has_label, F.col("contexts"))))
+    contexts = F.round(-64 * F.log(unset / 64)).cast("long")
+    return F.least(F.sum(F.when(has_label, F.col("documents")).otherwise(0)), contexts)
