@@ -8,6 +8,7 @@ from coverledger.catalog import REPORTS
 from coverledger.plans.policies import rules
 from coverledger.plans.sales import monthly
 from coverledger.sources.tables import scan_table
+from tests.support.plans import plans_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -76,5 +77,7 @@ def test_top_managers_are_cut_down_before_the_shuffle(plan_of):
         "trace_rank_branches",
     ],
 )
-def test_no_report_pairs_all_rows_or_gathers_them_in_one_task(plan_of, report):
-    assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(report))
+def test_no_report_pairs_all_rows_or_gathers_them_in_one_task(spark, small_data_dir, report):
+    plans = "".join(plans_of(lambda: REPORTS[report](spark, small_data_dir)))
+    assert "Window" in plans
+    assert not re.search("Cartesian|NestedLoop|SinglePartition", plans)
