@@ -12,6 +12,11 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def count_files(df: DataFrame) -> int:
+    """How many files the table is read from. Their names stay in the JVM."""
+    return len(df._jdf.inputFiles())
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

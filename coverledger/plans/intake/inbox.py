@@ -116,7 +116,7 @@ def find_missing_headers(
         "header", lambda header: F.lower(stripped(header)) == F.lower(stripped("missing_column"))
     )
     return (
-        header_rows(scan_workbooks(checked))
+        scan_workbooks(checked, headers_only=True)
         .withColumn("missing_column", F.explode(F.array_except(required, "header")))
         .select("file_id", "missing_column", F.get(lookalikes, 0).alias("near_header"))
     )

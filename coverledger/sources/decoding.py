@@ -2,10 +2,10 @@
 
 import csv
 import io
-import json
+import pickle
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 
@@ -46,14 +46,16 @@ def csv_rows(content: bytes) -> Iterator[tuple[int, Cells]]:
         raise ValueError("the file is empty")
 
 
-def decode_batches(read: RowReader, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def decode_batches(
+    read: RowReader, headers_only: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Replace each row's ``file_bytes`` by the file's rows, keeping its other columns."""
     for batch in batches:
         about_files = batch.drop_columns("file_bytes")
         rows = (
             (position, *row)
             for position, content in enumerate(batch["file_bytes"])
-            for row in _file_rows(read, content.as_py() or b"")
+            for row in _file_rows(read, content.as_py() or b"", headers_only)
         )
         for chunk in batched(rows, _ROWS_AT_A_TIME):
             positions, *columns = zip(*chunk, strict=True)
@@ -64,18 +66,20 @@ def decode_batches(read: RowReader, batches: Iterable[pa.RecordBatch]) -> Iterat
             )
 
 
-def _file_rows(read: RowReader, content: bytes) -> Iterator[tuple]:
+def _file_rows(read: RowReader, content: bytes, headers_only: bool) -> Iterator[tuple]:
     """One row about the file itself, then its data rows, of which a damaged file gives none.
 
-    The file is read to its end before any row is released. Meanwhile its rows are held compressed,
-    which takes about as much memory as the file itself.
+    The file is read to its end before any row is released. Meanwhile all but its latest rows are
+    held compressed, which takes about as much memory as the file itself.
     """
-    header, width, held = [], 0, []
+    header, width, held, latest = [], 0, [], ()
     try:
         for chunk in batched(read(content), _ROWS_AT_A_TIME):
             header = dict(chunk).get(1, header)
             width = max(width, *(len(cells) for _, cells in chunk))
-            held.append(zlib.compress(json.dumps(chunk).encode(), level=1))
+            if latest:
+                held.append(zlib.compress(pickle.dumps(latest), level=1))
+            latest = () if headers_only else chunk
     except MemoryError:
         raise
     except Exception as damage:
@@ -85,7 +89,7 @@ def _file_rows(read: RowReader, content: bytes) -> Iterator[tuple]:
 
     header = header + [None] * (width - len(header))
     yield None, header, 1, None
-    for packed in held:
-        for number, cells in json.loads(zlib.decompress(packed)):
-            if number > 1:
-                yield None, header, number, cells
+    earlier = chain.from_iterable(pickle.loads(zlib.decompress(packed)) for packed in held)
+    for number, cells in chain(earlier, latest):
+        if number > 1:
+            yield None, header, number, cells

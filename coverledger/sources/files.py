@@ -13,8 +13,9 @@ Decoding it gives *file rows*, which keep every column but the bytes and add:
     with null cells; data rows follow it.
 """
 
+import logging
+import re
 from functools import partial
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from coverledger import storage
 from coverledger.errors import InputError
-from coverledger.functions.names import is_workbook_path
+from coverledger.functions.names import file_name, is_workbook_path
 from coverledger.operators.sizing import files_per_batch, use_all_cores
 from coverledger.sources import decoding, xlsx
 from coverledger.sources.tables import scan_table
@@ -33,43 +34,106 @@ from coverledger.sources.tables import scan_table
 cloudpickle.register_pickle_by_value(decoding)
 cloudpickle.register_pickle_by_value(xlsx)
 
+logger = logging.getLogger(__name__)
+
+# By default a stream ignores files a week older than its newest, and moving a file keeps its age.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _DECODED = "error string, header array<string>, source_row int, cells array<string>"
+# Names that Spark's readers pass over, and among those what its writers and ours leave behind.
+_HIDDEN = re.compile(r"\..*|_[^=]*", re.DOTALL)
+_BOOKKEEPING = re.compile(r"_SUCCESS|_COMPLETE|_TABLES\.json|_temporary|_checkpoint|\..*\.crc")
 
 
 def scan_files(spark: SparkSession, path: str) -> DataFrame:
     """The file table of one file, or of a folder with its subfolders.
 
     ``file_path`` is relative to the folder. ``file_id`` is a hash of the full path, so a file has
-    the same id in every run. Names that start with a dot or an underscore are hidden, as
-    everywhere in Spark.
+    the same id in every run. Every file gets a row whatever its name, except the markers and
+    checksums of written outputs. One too large for a single value, 2 GB, reads as empty.
     """
     if not storage.exists(spark, path):
         raise InputError(f"No such file or folder: {path}")
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-
-    # Spark lists files without content but doesn't scan them, and their senders must hear of them.
-    paths = pa.array([unquote(urlsplit(uri).path) for uri in listing.inputFiles()], pa.string())
-    scanned = listing.withColumn("path", _without_scheme("path"))
-    empty = (
-        spark.createDataFrame(pa.table({"path": paths}))
-        .join(scanned.select("path"), "path", "left_anti")
-        .withColumns({"modificationTime": F.timestamp_seconds(F.lit(0)), "content": F.lit(b"")})
-    )
-    return _file_table(scanned.unionByName(empty, allowMissingColumns=True), path)
+    hidden = _hidden_entries(spark, path)
+    listing = _binary_files(spark, [path, *(entry.path for entry in hidden if entry.is_folder)])
+    if hidden_files := [entry for entry in hidden if not entry.is_folder]:
+        listing = listing.unionByName(_through_copies(spark, hidden_files))
+    return _file_table(listing, path)
 
 
 def watch_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """The file table of a folder as a stream. Files must be moved into the folder complete."""
+    """The file table of a folder as a stream, however old a file is when it arrives.
+
+    Files must be moved in complete. A name that starts with a dot or an underscore is taken for
+    an upload in progress and waits until it is renamed; those already there are named in a warning.
+    """
+    if waiting := _hidden_entries(spark, folder):
+        logger.warning("Not watched until renamed: %s", ", ".join(each.path for each in waiting))
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE)
         .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files or files_per_batch(spark))
-        .load(folder)
+        .load(folder, **ANY_FILE_AGE)
     )
     return _file_table(arrivals.withColumn("path", _without_scheme("path")), folder)
 
 
+def _hidden_entries(spark: SparkSession, path: str) -> list[storage.Entry]:
+    """What Spark would leave out when it is told to read the path."""
+    root = storage.describe(spark, path)
+    entries = storage.find_entries(spark, root.path, "[._]*") if root.is_folder else [root]
+    return [
+        entry
+        for entry in entries
+        if _HIDDEN.fullmatch(entry.path.rpartition("/")[2])
+        and not any(map(_BOOKKEEPING.fullmatch, entry.path.removeprefix(root.path).split("/")))
+    ]
+
+
+def _binary_files(spark: SparkSession, roots: list[str]) -> DataFrame:
+    """``path``, ``modificationTime`` and ``content`` of all that Spark lists below the roots."""
+    patterns = [storage.literal_glob(root) for root in roots]
+    listing = spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
+    largest = int(spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
+    scanned = listing.where(F.col("length") <= largest).withColumn("path", _without_scheme("path"))
+
+    # Spark lists files without content but doesn't scan them, and their senders must hear of them.
+    unscanned = (
+        _listed_paths(listing)
+        .join(scanned.select("path"), "path", "left_anti")
+        .withColumns({"modificationTime": F.timestamp_seconds(F.lit(0)), "content": F.lit(b"")})
+    )
+    return scanned.drop("length").unionByName(unscanned)
+
+
+def _listed_paths(listing: DataFrame) -> DataFrame:
+    """The list of files that Spark already holds for a scan, as a table."""
+    spark = listing.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    uris = sequences.unsafeWrapArray(listing._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    table = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    escaped = F.replace(_without_scheme("value"), F.lit("+"), F.lit("%2B"))
+    return table.select(F.url_decode(escaped).alias("path"))
+
+
+def _through_copies(spark: SparkSession, files: list[storage.Entry]) -> DataFrame:
+    """``_binary_files`` for files that Spark won't open under their own names."""
+    folder = storage.scratch_folder(spark, "hidden-files")
+    for number, entry in enumerate(files):
+        storage.copy_file(spark, entry.path, f"{folder}/{number}")
+    originals = spark.createDataFrame(
+        pa.Table.from_pylist([{"name": str(n), **entry._asdict()} for n, entry in enumerate(files)])
+    )
+    copies = _binary_files(spark, [folder]).select(file_name("path").alias("name"), "content")
+    return copies.join(originals, "name").select(
+        _without_scheme("path").alias("path"),
+        F.timestamp_millis("modified_ms").alias("modificationTime"),
+        "content",
+    )
+
+
 def _without_scheme(path: str) -> Column:
     return F.regexp_replace(path, r"\A[\w+.-]+:(//[^/]*)?", "")
 
@@ -96,10 +160,13 @@ def scan_inbox(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     return in_folder(scan_table(spark, data_dir, "inbox_files"), folder)
 
 
-def scan_workbooks(files: DataFrame) -> DataFrame:
-    """File rows of each workbook's first tab. Files not named like a workbook aren't opened."""
+def scan_workbooks(files: DataFrame, headers_only: bool = False) -> DataFrame:
+    """File rows of each workbook's first tab. Files not named like a workbook aren't opened.
+
+    With ``headers_only`` a file is still checked to its end, but only its row 1 is returned.
+    """
     content = F.when(is_workbook_path("file_path"), F.col("file_bytes"))
-    return _decode(files.withColumn("file_bytes", content), xlsx.first_tab_rows)
+    return _decode(files.withColumn("file_bytes", content), xlsx.first_tab_rows, headers_only)
 
 
 def scan_csv_files(files: DataFrame) -> DataFrame:
@@ -107,7 +174,7 @@ def scan_csv_files(files: DataFrame) -> DataFrame:
     return _decode(files, decoding.csv_rows)
 
 
-def _decode(files: DataFrame, read: decoding.RowReader) -> DataFrame:
+def _decode(files: DataFrame, read: decoding.RowReader, headers_only: bool = False) -> DataFrame:
     schema = StructType([*files.drop("file_bytes").schema, *StructType.fromDDL(_DECODED)])
-    decode = partial(decoding.decode_batches, read)
+    decode = partial(decoding.decode_batches, read, headers_only)
     return use_all_cores(files, "file_id").mapInArrow(decode, schema)

@@ -26,6 +26,10 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def scan_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, **options: object
 ) -> DataFrame:
-    """CSV files that share one header. Without a schema every column is text."""
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, **options)
+    """CSV files that share one header. Without a schema every column is text.
+
+    Values may hold line breaks, so one task reads each file. If they hold none, ``multiLine=False``
+    lets Spark split large files.
+    """
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True).options(**options)
     return reader.csv(path, schema=schema)

@@ -1,20 +1,30 @@
 """Folders on the cluster's file system, and scratch space for intermediate results."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from coverledger.errors import InputError
+from coverledger.errors import InputError, JobError
 
 _MADE_IN_SCOPE: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
+class Entry(NamedTuple):
+    """A file or folder."""
+
+    path: str
+    is_folder: bool
+    modified_ms: int
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -76,6 +86,47 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name[:-1] for name in printed.split(f"{paths[0].getParent()}/")[1:])
 
 
+def literal_glob(path: str) -> str:
+    """The pattern that matches just this path, whatever brackets or stars its names hold."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def find_entries(spark: SparkSession, folder: str, pattern: str) -> Iterator[Entry]:
+    """The files and folders at any depth whose names fit a pattern. Others stay in the JVM."""
+    file_system, _ = _locate(spark, folder)
+    level = literal_glob(folder.rstrip("/"))
+    while file_system.globStatus(_locate(spark, f"{level}/*")[1]):
+        yield from map(_entry, file_system.globStatus(_locate(spark, f"{level}/{pattern}")[1]))
+        level += "/*"
+
+
+def describe(spark: SparkSession, path: str) -> Entry:
+    """The file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return _entry(file_system.getFileStatus(location))
+
+
+def _entry(status: JavaObject) -> Entry:
+    return Entry(status.getPath().toString(), status.isDirectory(), status.getModificationTime())
+
+
+def copy_file(spark: SparkSession, path: str, new_path: str) -> None:
+    """Copy a file to a path where there is none yet."""
+    copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+    settings = spark._jsc.hadoopConfiguration()
+    copy(*_locate(spark, path), *_locate(spark, new_path), False, False, settings)
+
+
+def change_extension(spark: SparkSession, pattern: str, old: str, new: str) -> None:
+    """Rename the files that fit a pattern followed by the old extension."""
+    file_system, location = _locate(spark, pattern + old)
+    as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    for status in file_system.globStatus(location):
+        path = status.getPath()
+        if not file_system.rename(path, as_path(path.toString().removesuffix(old) + new)):
+            raise JobError(f"Could not rename {path}")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -87,8 +138,12 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise InputError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="coverledger-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="coverledger-")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -6,8 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from coverledger import storage
-from coverledger.operators.sizing import files_per_batch
+from coverledger.operators.sizing import count_files, files_per_batch
 from coverledger.sinks.versions import OutputFolder, Version
+from coverledger.sources.files import ANY_FILE_AGE
 from coverledger.sources.schemas import SCHEMAS
 from coverledger.sources.tables import table_path
 
@@ -20,8 +21,8 @@ _SMALLEST_PIECE = 5000
 def watch_table(
     spark: SparkSession, folder: str, table: str, max_files: int | None = None
 ) -> DataFrame:
-    """A folder to which Parquet files of the named table are added, as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """A folder to which Parquet files of the named table are added, of any age, as a stream."""
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", max_files or files_per_batch(spark)).parquet(folder)
 
 
@@ -33,7 +34,7 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, *columns: str)
     """
     folder = table_path(data_dir, table)
     stored = spark.read.schema(SCHEMAS[table]).parquet(folder).select(*columns or ["*"])
-    files = len(stored.inputFiles())
+    files = count_files(stored)
     if files < REPLAY_BATCHES:
         batch_rows = max(1, math.ceil(stored.count() / REPLAY_BATCHES))
         pieces = min(batch_rows // _SMALLEST_PIECE + 1, spark.sparkContext.defaultParallelism)

@@ -7,6 +7,7 @@ from coverledger.sources.decoding import csv_rows
 from coverledger.sources.files import scan_csv_files, scan_files, scan_workbooks
 from coverledger.sources.inputs import scan_input, scan_typed_input
 from coverledger.sources.sheets import data_rows, name_cells
+from coverledger.sources.tables import scan_csv
 from coverledger.sources.xlsx import first_tab_rows
 from tests.support.builders import package, table, tuples, workbook, write_files
 
@@ -97,6 +98,28 @@ def test_a_folder_is_listed_with_its_empty_files_and_odd_names(spark, tmp_path):
     assert (single.file_id,) in tuples(scan_files(spark, folder), "file_id")
 
 
+def test_only_markers_and_checksums_are_left_out_of_a_folder(spark, tmp_path):
+    names = ["a.xlsx", "_b.xlsx", ".xlsx", "_april/c.xlsx", "_april/.deep/_d [1].csv", "_x=1/e.csv"]
+    files = {name: name.encode() for name in names} | {"_empty.csv": b""}
+    markers = dict.fromkeys(["_SUCCESS", "v1/_COMPLETE", "_temporary/0/_f.csv", ".gone.crc"], b"")
+    folder = write_files(tmp_path / "drop [may]", files | markers)
+    assert tuples(scan_files(spark, folder), "file_path", "file_bytes") == sorted(files.items())
+    assert tuples(scan_files(spark, f"{folder}/_b.xlsx"), "file_bytes") == [(b"_b.xlsx",)]
+
+
+def test_a_file_that_is_too_large_does_not_stop_the_others(spark, tmp_path, set_conf):
+    set_conf("spark.sql.sources.binaryFile.maxLength", "5")
+    files = scan_files(spark, write_files(tmp_path, {"a.csv": b"a\n1", "b.csv": b"b\n123456"}))
+    assert tuples(files, "file_path", "file_bytes") == [("a.csv", b"a\n1"), ("b.csv", b"")]
+
+
+def test_csv_without_line_breaks_in_values_can_be_split(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "1000")
+    path = write_files(tmp_path, {"in.csv": b"n\n" + b"12345\n" * 1000}) + "/in.csv"
+    rows = scan_csv(spark, path, multiLine=False)
+    assert rows.count() == 1000 and rows.rdd.getNumPartitions() > 1
+
+
 def test_inputs_are_opened_by_their_form(spark, tmp_path):
     sheet = [["Employee_Code", "Overall_salary", "No. 1"], ["007", "12.5", "x"]]
     text = "\n".join(map(",".join, sheet)).encode()

@@ -1,5 +1,6 @@
 """Streams that are stopped midway end up with the same tables as a batch over all their input."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -107,6 +108,23 @@ def test_a_watched_folder_loads_a_resent_workbook_once(spark, tmp_path, output_d
     assert tuples(log.drop("first_file_id")) == [(2, "loaded", 1, 2.5)]
 
 
+def test_a_file_that_is_months_old_when_it_arrives_is_loaded_once(spark, tmp_path):
+    def keep(version, rows):
+        version.append("rows", rows)
+
+    def deliver_and_count(name, age_days):
+        write_table(tmp_path / "in" / name, "salary_data", [{}])
+        os.utime(tmp_path / "in" / name, (time.time() - age_days * 86_400,) * 2)
+        folder = str(tmp_path / "in")
+        streams = watch_table(spark, folder, "salary_data"), watch_files(spark, folder)
+        outputs = (run_stream(each, f"{tmp_path}/out{n}", keep) for n, each in enumerate(streams))
+        return [output.read("rows").count() for output in outputs]
+
+    assert deliver_and_count("first.parquet", age_days=0) == [1, 1]
+    assert deliver_and_count("old.parquet", age_days=100) == [2, 2]
+    assert deliver_and_count("next.parquet", age_days=1) == [3, 3]
+
+
 def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path, output_dir):
     def wait_for_version(number):
         folder = OutputFolder(spark, output_dir)
