@@ -1,5 +1,7 @@
 """Clustering branches by their mix of segments, so that like is compared with like."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from coverledger.plans.models.features import feature_vector
 from coverledger.sources.tables import scan_table
 from coverledger.storage import materialize
 
+logger = logging.getLogger(__name__)
+
 _SHARES = {segment: f"{segment.lower()}_share" for segment in SEGMENTS}
 _MAX_STARTS = 8
 # A clustering is good enough once it leaves at most this share of the variance unexplained.
@@ -55,7 +59,14 @@ def _best_clustering(points: DataFrame, groups: int, good_cost: float) -> KMeans
         if not empty and cost <= good_cost:
             return model
         attempts.append((empty, cost, seed, model))
-    return min(attempts)[-1]
+    empty, cost, _, model = min(attempts)
+    logger.warning(
+        "The branches form no clear peer groups: at best %d are empty, at a cost of %.3g for %.3g",
+        empty,
+        cost,
+        good_cost,
+    )
+    return model
 
 
 def branch_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

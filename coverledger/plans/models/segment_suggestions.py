@@ -53,7 +53,9 @@ def suggest_segments(policies: DataFrame, known_before: date = date(2025, 10, 1)
     if training.isEmpty():
         predicted = wanted.withColumn("prediction", F.lit(0))
     else:
-        tree = DecisionTreeClassifier(maxDepth=7, seed=0, rawPredictionCol="", probabilityCol="")
+        tree = DecisionTreeClassifier(
+            weightCol="weight", maxDepth=7, seed=0, rawPredictionCol="", probabilityCol=""
+        )
         model = tree.fit(training)
         predicted = model.transform(wanted.select("*", feature_vector(features)))
     suggestion = F.get(names, F.col("prediction").cast("int")).alias("predicted_segment")
