@@ -1,26 +1,28 @@
 """A stored table of monthly metrics that absorbs new policy rows without rereading old ones.
 
 Five of the six metrics simply add up. The distinct agent count doesn't, so the folder also keeps
-each batch's totals by agent, and a batch adds only the agents that are new to a group.
+each group's agents, and a batch adds only those that are new. Both tables are split by month, so a
+batch doesn't read the months that it has no sales in.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverledger.functions.money import TOTAL, total
-from coverledger.operators.filters import filter_biz_type
-from coverledger.operators.joins import join_on
+from coverledger.functions.money import TOTAL, or_zero, total
+from coverledger.operators.filters import filter_biz_type, filter_present
 from coverledger.operators.metrics import SALES_METRICS, policy_count, premium_totals
 from coverledger.operators.schema import require_columns
 from coverledger.plans.sales.monthly import METRIC_INPUTS, RM_MONTH_KEYS
 from coverledger.sinks.versions import JobResult, OutputFolder, Version
 from coverledger.sources.tables import scan_table
-from coverledger.storage import scratch_folder
+from coverledger.storage import materialize, scratch_folder
 
 _AGENT_KEYS = (*RM_MONTH_KEYS, "ref_pos_code")
 _AMOUNTS = ("gp", "pii", "po")
+_MONTH = ["month_period"]
+_LOADED = ("entry_date_db", "load_id")
 
 
 def add_sales(version: Version, sales: DataFrame) -> None:
@@ -28,25 +30,25 @@ def add_sales(version: Version, sales: DataFrame) -> None:
 
     Each row also records the numbers of the first and the last version that touched it.
     """
-    totals = sales.groupBy(*_AGENT_KEYS).agg(policy_count(), *premium_totals())
-    by_agent = version.append("agents", totals)
-    seen = version.previous_rows("agents", _AGENT_KEYS, by_agent).select(*_AGENT_KEYS).distinct()
-    marked = join_on(by_agent, seen.withColumn("seen", F.lit(True)), _AGENT_KEYS, "left")
+    by_agent = materialize(sales.groupBy(*_AGENT_KEYS).agg(policy_count(), *premium_totals()))
+    agents = filter_present(by_agent, "ref_pos_code").select(*_AGENT_KEYS)
+    new_agents = version.append("agents", version.not_yet_in("agents", _AGENT_KEYS, agents), _MONTH)
 
-    is_new_agent = F.isnotnull("ref_pos_code") & F.isnull("seen")
     number = F.lit(version.name.number)
-    additions = marked.withColumns(
-        {"active_pos": is_new_agent.cast("long"), "first_version": number, "last_version": number}
-    ).unionByName(version.previous_rows("metrics", RM_MONTH_KEYS, by_agent), True)
+    additions = (
+        by_agent.withColumns({"first_version": number, "last_version": number})
+        .unionByName(new_agents.withColumn("active_pos", F.lit(1).cast("long")), True)
+        .unionByName(version.previous_rows("metrics", RM_MONTH_KEYS, by_agent), True)
+    )
     changes = additions.groupBy(*RM_MONTH_KEYS).agg(
-        F.sum("active_pos").alias("active_pos"),
+        or_zero(F.sum("active_pos")).alias("active_pos"),
         F.sum("nop").alias("nop"),
         *(total(name).alias(name) for name in _AMOUNTS),
         (F.sum("pii") - F.sum("po")).cast(TOTAL).alias("ret"),
         F.min("first_version").alias("first_version"),
         F.max("last_version").alias("last_version"),
     )
-    version.upsert("metrics", RM_MONTH_KEYS, changes)
+    version.upsert("metrics", RM_MONTH_KEYS, changes, _MONTH)
 
 
 def read_metrics(folder: OutputFolder) -> DataFrame:
@@ -64,21 +66,25 @@ def read_metrics(folder: OutputFolder) -> DataFrame:
 def refresh_metrics(policies: DataFrame, table_dir: str, through: date | None = None) -> JobResult:
     """Bring the stored metrics up to a day of entry; by default, the latest in the input.
 
-    Each version is labelled with the day that it reaches, and only rows entered after the last
-    such day are read, so a stopped or repeated refresh counts nothing twice. Loading must have
-    finished for the day given.
+    Each version is labelled with the day and the highest ``load_id`` that it reaches. Only rows
+    beyond the one or the other are read, so a stopped or repeated refresh counts nothing twice, and
+    rows loaded later for a day already reached are not lost.
     """
-    require_columns(policies, (*RM_MONTH_KEYS, *METRIC_INPUTS, "biz_type", "entry_date_db"))
+    require_columns(policies, (*RM_MONTH_KEYS, *METRIC_INPUTS, "biz_type", *_LOADED))
     folder = OutputFolder(policies.sparkSession, table_dir)
-    reached = date.fromisoformat(latest.label) if (latest := folder.latest()) else None
-    through = through or policies.agg(F.max("entry_date_db")).first()[0] or date.min
-    through = max(through, reached or date.min)
-
-    entered = F.col("entry_date_db")
-    new_rows = policies.where(entered <= through.isoformat())
-    if reached:
-        new_rows = new_rows.where(entered > reached.isoformat())
-    with folder.publish(label=through.isoformat()) as version:
+    latest_day, latest_id = policies.agg(*map(F.max, _LOADED)).first()
+    day, load_id = through or latest_day or date.min, latest_id or 0
+
+    def within(day: date, load_id: int) -> Column:
+        return (F.col("entry_date_db") <= day.isoformat()) & (F.col("load_id") <= load_id)
+
+    if latest := folder.latest():
+        reached_day, _, reached_id = latest.label.partition("_")
+        reached = date.fromisoformat(reached_day), int(reached_id or load_id)
+        day, load_id = map(max, (day, load_id), reached)
+        policies = policies.where(~within(*reached))
+    new_rows = policies.where(within(day, load_id))
+    with folder.publish(label=f"{day.isoformat()}_{load_id}") as version:
         add_sales(version, filter_biz_type(new_rows))
 
     metrics = read_metrics(folder)

@@ -8,16 +8,17 @@ and can simply be repeated::
     <output>/v00000001/_TABLES.json      which versions make up each table so far
     <output>/v00000001/_COMPLETE
 
-An output folder has one writer at a time.
+A table that grows batch by batch can be split by a hash of some columns. A batch then reads and
+rewrites only the parts that it touches. An output folder has one writer at a time.
 """
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,12 +26,14 @@ from coverledger import storage
 from coverledger.errors import InputError
 from coverledger.operators.dedup import dedup_keep_latest
 from coverledger.operators.joins import join_on
+from coverledger.operators.sizing import cluster_for_write
 from coverledger.sinks.reports import scan_report, sink_report
 
-# A keyed table is rewritten in full after this many versions of changes, to keep reads short.
+# A keyed table, or a part of one, is rewritten after this many changes, to keep reads short.
 CHANGES_BETWEEN_REWRITES = 16
+PARTS = 32
 
-_TABLES, _COMPLETE = "_TABLES.json", "_COMPLETE"
+_TABLES, _COMPLETE, _PART = "_TABLES.json", "_COMPLETE", "_part"
 _VERSION_NAME = re.compile(r"v(\d{8})(?:-(.+))?")
 
 
@@ -71,6 +74,13 @@ class StoredTable:
     schema: dict
     keys: Sequence[str] = ()
     file_format: str = "parquet"
+    split_by: Sequence[str] = ()
+    parts: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    """For a split table, the versions that hold each part's rows."""
+
+    def layers(self) -> Mapping[str, Sequence[str]]:
+        """The versions behind each subfolder of the table. An unsplit table is its only one."""
+        return self.parts if self.split_by else {"": self.versions}
 
 
 @dataclass(frozen=True)
@@ -113,22 +123,29 @@ class OutputFolder:
         listing = json.loads(storage.read_text(self.spark, f"{self.path}/{name}/{_TABLES}"))
         return {table: StoredTable(**stored) for table, stored in listing.items()}
 
-    def read(self, table: str, stored: StoredTable | None = None) -> DataFrame:
-        """A table's current rows. Of a keyed table only the changes are grouped, not the bulk."""
+    def read(
+        self, table: str, stored: StoredTable | None = None, parts: Collection[str] | None = None
+    ) -> DataFrame:
+        """A table's current rows, or some parts'. Only changes are grouped by key, not the bulk."""
         if not (stored := stored or self.tables().get(table)):
             raise InputError(f"No table {table!r} has been published in {self.path}")
         schema = StructType.fromJson(stored.schema)
-
-        def scan(*versions: str) -> DataFrame:
-            paths = [f"{self.path}/{name}/{table}" for name in versions]
+        layers = [
+            [f"{self.path}/{name}/{table}/{part}" for name in versions]
+            for part, versions in stored.layers().items()
+            if parts is None or part in parts
+        ]
+
+        def scan(which: slice) -> DataFrame:
+            paths = [path for oldest_first in layers for path in oldest_first[which]]
             return scan_report(self.spark, paths, stored.file_format, schema)
 
-        first, *later = stored.versions
-        if not (stored.keys and later):
-            return scan(first, *later)
-        changes = scan(*later)
-        unchanged = join_on(scan(first), changes.select(*stored.keys), stored.keys, "left_anti")
-        if len(later) > 1:
+        depth = max(map(len, layers), default=0)
+        if not stored.keys or depth < 2:
+            return scan(slice(None))
+        bulk, changes = scan(slice(1)), scan(slice(1, None))
+        unchanged = join_on(bulk, changes.select(*stored.keys), stored.keys, "left_anti")
+        if depth > 2:
             stamped = changes.withColumn("_file", F.col("_metadata.file_path"))
             changes = dedup_keep_latest(stamped, stored.keys, ["_file"]).drop("_file")
         return unchanged.unionByName(changes)
@@ -166,18 +183,25 @@ class Version:
         self.after[table] = StoredTable([str(self.name)], rows.schema.jsonValue(), (), file_format)
         return sink_report(rows, self.path_of(table), file_format, by)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table."""
-        return self._add(table, rows, self._versions_of(table))
+        return self._add(table, rows, (), split_by)
+
+    def upsert(
+        self, table: str, keys: Sequence[str], changes: DataFrame, split_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Insert or replace rows by key, normally by writing just those rows.
 
-    def upsert(self, table: str, keys: Sequence[str], changes: DataFrame) -> DataFrame:
-        """Insert or replace rows by key, normally by writing just those rows."""
-        earlier = self._versions_of(table)
-        if len(earlier) <= CHANGES_BETWEEN_REWRITES:
-            return self._add(table, changes, earlier, keys)
+        A table can be split only by columns of its key.
+        """
+        layers = self.before[table].layers() if table in self.before else {}
+        due = [part for part, old in layers.items() if len(old) > CHANGES_BETWEEN_REWRITES]
+        if not due:
+            return self._add(table, changes, keys, split_by)
         changes = storage.materialize(changes)
-        unchanged = join_on(self.previous(table), changes.select(*keys), keys, "left_anti")
-        self._add(table, changes.unionByName(unchanged), (), keys)
+        stored = self.folder.read(table, self.before[table], due)
+        unchanged = join_on(stored, changes.select(*keys), keys, "left_anti")
+        self._add(table, changes.unionByName(unchanged), keys, split_by, rewritten=due)
         return changes
 
     def previous(self, table: str) -> DataFrame | None:
@@ -187,11 +211,16 @@ class Version:
     def previous_rows(self, table: str, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
         """Its rows whose keys occur in ``wanted``; without a table, no rows shaped like ``wanted``.
 
-        If ``wanted`` is small, the stored table is scanned but not shuffled.
+        Only the parts that can hold them are read, and if ``wanted`` is small none is shuffled.
         """
-        if table not in self.before:
+        if not (stored := self.before.get(table)):
             return wanted.where(F.lit(False))
-        return join_on(self.previous(table), wanted.select(*keys).distinct(), keys, "left_semi")
+        parts = None
+        if stored.split_by:
+            touched = wanted.agg(F.collect_set(_part_of(stored.split_by))).first()[0]
+            parts = [f"{_PART}={number}" for number in touched]
+        rows = self.folder.read(table, stored, parts)
+        return join_on(rows, wanted.select(*keys).distinct(), keys, "left_semi")
 
     def not_yet_in(self, table: str, keys: Sequence[str], rows: DataFrame) -> DataFrame:
         """Those of the rows, unique in ``keys``, whose keys the table didn't have before."""
@@ -199,16 +228,38 @@ class Version:
             return rows
         return join_on(rows, self.previous_rows(table, keys, rows).select(*keys), keys, "left_anti")
 
-    def _versions_of(self, table: str) -> Sequence[str]:
-        return self.before[table].versions if table in self.before else ()
-
     def _add(
-        self, table: str, rows: DataFrame, earlier: Sequence[str], keys: Sequence[str] = ()
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        split_by: Sequence[str],
+        rewritten: Collection[str] = (),
     ) -> DataFrame:
-        schema = rows.schema
-        if earlier:
+        schema, layers, path = rows.schema, {}, self.path_of(table)
+        if earlier := self.before.get(table):
             # A column that only some versions have reads as null in the others.
-            known = StructType.fromJson(self.before[table].schema)
+            known = StructType.fromJson(earlier.schema)
             schema = StructType([*known, *(new for new in schema if new.name not in known.names)])
-        self.after[table] = StoredTable([*earlier, str(self.name)], schema.jsonValue(), list(keys))
-        return sink_report(rows, self.path_of(table))
+            layers = {part: old for part, old in earlier.layers().items() if part not in rewritten}
+            split_by = earlier.split_by
+
+        if split_by:
+            in_parts = cluster_for_write(rows.withColumn(_PART, _part_of(split_by)), _PART)
+            written = sink_report(in_parts, path, by=_PART).drop(_PART)
+            filled = [name for name in storage.list_names(self.folder.spark, path) if "=" in name]
+        else:
+            written, filled = sink_report(rows, path), [""]
+        layers |= {part: [*layers.get(part, ()), str(self.name)] for part in filled}
+        self.after[table] = StoredTable(
+            sorted({name for versions in layers.values() for name in versions}),
+            schema.jsonValue(),
+            list(keys),
+            split_by=list(split_by),
+            parts=layers if split_by else {},
+        )
+        return written
+
+
+def _part_of(split_by: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*split_by), PARTS)

@@ -54,7 +54,7 @@ def _write_batch(version: Version, batch: DataFrame) -> None:
             "left",
         ).where(F.isnull("old") | (F.col("new") > F.col("old")))
     )
-    version.upsert("current", _KEY, replacements.select(*_KEY, "new.*"))
+    version.upsert("current", _KEY, replacements.select(*_KEY, "new.*"), split_by=_KEY)
 
     signed = F.explode(F.create_map(F.lit(1), "new", F.lit(-1), "old")).alias("current_rows", "row")
     entries = filter_biz_type(replacements.select(signed).select("current_rows", "row.*")).select(
@@ -70,7 +70,7 @@ def _write_batch(version: Version, batch: DataFrame) -> None:
             *(total_or_zero(name).alias(name) for name in _AMOUNTS),
         )
     )
-    version.upsert("totals", _BRANCH_MONTH, totals)
+    version.upsert("totals", _BRANCH_MONTH, totals, split_by=["month_start"])
 
 
 def stream_corrected_branch_totals(spark: SparkSession, data_dir: str) -> DataFrame:

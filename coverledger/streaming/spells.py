@@ -55,7 +55,8 @@ def track_selling_spells(
             days = days.unionByName(_one_per_spell(version.previous_rows("spells", _AGENT, days)))
         spells = merge_spells(days, max_gap_days)
         as_list = F.sort_array(F.collect_list(F.struct(*spells.drop(*_AGENT).columns)))
-        version.upsert("spells", _AGENT, spells.groupBy(*_AGENT).agg(as_list.alias("spells")))
+        by_agent = spells.groupBy(*_AGENT).agg(as_list.alias("spells"))
+        version.upsert("spells", _AGENT, by_agent, split_by=_AGENT)
 
     sales = agent_sales_with(policies, "start_date_a").select(*_SALE)
     folder = run_stream(sales, output_dir, write_batch, interval=interval)

@@ -139,3 +139,29 @@ def test_a_refresh_writes_only_touched_groups_and_counts_nothing_twice(
         ("new", 0, 1),
         ("updated", 2, 3),
     ]
+
+
+def test_a_refresh_takes_in_rows_loaded_later_for_a_day_it_has_reached(spark, output_dir):
+    days = ["2025-04-11", "2025-04-11", "2025-04-10", "2025-04-12"]
+    for loaded in (1, 4, 4):
+        policies = table(spark, "policy_facts", *({"entry_date_db": day} for day in days[:loaded]))
+        assert tuples(refresh_metrics(policies, output_dir).table, "nop") == [(loaded,)]
+
+
+def test_a_refresh_reads_only_its_own_months_and_stores_an_agent_once(spark, output_dir):
+    months = ("Apr-25", "May-25", "May-25")
+    sales = [{"month_period": month, "ref_pos_code": "a"} for month in months]
+    april = refresh_metrics(table(spark, "policy_facts", sales[0]), output_dir).path
+    refresh_metrics(table(spark, "policy_facts", *sales[:2]), output_dir)
+
+    # April's files are made unreadable for the length of a refresh that concerns only May.
+    contents = {file: file.read_bytes() for file in Path(april).rglob("*.parquet")}
+    for file in contents:
+        file.write_bytes(b"unreadable")
+    refresh_metrics(table(spark, "policy_facts", *sales), output_dir)
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    folder = OutputFolder(spark, output_dir)
+    assert tuples(folder.read("agents"), "month_period") == [("Apr-25",), ("May-25",)]
+    assert tuples(folder.read("metrics"), "active_pos", "nop") == [(1, 1), (1, 2)]
