@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverledger.operators.joins import join_lookup
-from coverledger.operators.sizing import fits_broadcast
+from coverledger.operators.sizing import fits_broadcast, shuffle_partitions
 from coverledger.storage import materialize
 
 # Members of a group up to this size are paired directly; larger groups are counted as hubs.
 SMALL_GROUP = 16
 # A member of more hubs than this is paired directly too. Neither limit affects the result.
 FEW_HUBS = 32
+# The classes of a hub are compared in blocks of about this many.
+HUB_BLOCK = 512
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -68,7 +70,10 @@ def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def count_neighbours(
-    memberships: DataFrame, small_group: int = SMALL_GROUP, few_hubs: int = FEW_HUBS
+    memberships: DataFrame,
+    small_group: int = SMALL_GROUP,
+    few_hubs: int = FEW_HUBS,
+    block_size: int = HUB_BLOCK,
 ) -> DataFrame:
     """For each ``member``, the exact number of others who share a ``group`` with it.
 
@@ -94,12 +99,14 @@ def count_neighbours(
     paired = seats.where(F.col("size") <= small_group).unionByName(
         join_lookup(in_hubs, unlisted, ["member"], "left_semi")
     )
-    reached = _reached_through_hubs(listed).unionByName(_reached_in_pairs(seats, paired, listed))
+    reached = _reached_through_hubs(listed, block_size).unionByName(
+        _reached_in_pairs(seats, paired, listed)
+    )
     # Every member has reached itself exactly once.
     return reached.groupBy("member").agg((F.sum("reached") - 1).alias("neighbours"))
 
 
-def _reached_through_hubs(members: DataFrame) -> DataFrame:
+def _reached_through_hubs(members: DataFrame, block_size: int) -> DataFrame:
     """Count each member that shares a hub once, at the largest hub that the two share.
 
     Within a hub, members with the same larger hubs are interchangeable, so they are counted as
@@ -110,8 +117,7 @@ def _reached_through_hubs(members: DataFrame) -> DataFrame:
     )
     classes = materialize(seats.groupBy("hub", "larger").agg(F.count("*").alias("members")))
     gains = materialize(
-        classes.select("hub", "larger")
-        .join(classes.withColumnRenamed("larger", "other_larger"), "hub")
+        pair_classes(classes, block_size)
         .where(~F.arrays_overlap("larger", "other_larger"))
         .groupBy("hub", "larger")
         .agg(F.sum("members").alias("reached"))
@@ -119,6 +125,25 @@ def _reached_through_hubs(members: DataFrame) -> DataFrame:
     return join_lookup(seats, gains, ["hub", "larger"], "inner").select("member", "reached")
 
 
+def pair_classes(classes: DataFrame, block_size: int = HUB_BLOCK) -> DataFrame:
+    """Each class of a ``hub``, ``larger``, beside the ``members`` of each ``other_larger``.
+
+    A hub's classes are dealt into blocks, and every two blocks meet under a join key of their own,
+    so the pairs of a large hub are spread over many tasks.
+    """
+    blocks = classes.groupBy("hub").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    dealt = join_lookup(classes, materialize(blocks), ["hub"], "inner")
+    own = F.pmod(F.xxhash64("larger"), F.col("blocks"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    meeting = ["hub", "block", "other_block"]
+    one = dealt.select("hub", own, every, "larger").toDF(*meeting, "larger")
+    other = dealt.select("hub", every, own, "larger", "members")
+    other = other.toDF(*meeting, "other_larger", "members")
+    # A meeting's rows are few and its pairs many, so its tasks must not be merged by size.
+    one, other = (side.repartition(shuffle_partitions(side), *meeting) for side in (one, other))
+    return one.join(other.hint("merge"), meeting)
+
+
 def _reached_in_pairs(seats: DataFrame, paired: DataFrame, listed: DataFrame) -> DataFrame:
     """Count the partners of the paired seats, both ways, unless a listed hub has counted them."""
     met = join_lookup(seats, paired.select("group", F.col("member").alias("b")), ["group"], "inner")
