@@ -39,3 +39,13 @@ def sales_metrics() -> list[Column]:
     its agents, and a large agent is combined before the shuffle.
     """
     return [active_pos(), policy_count(), *premium_totals(), group_retention()]
+
+
+def metrics_of_agent_totals() -> list[Column]:
+    """All six from rows that already hold an agent's ``policy_count`` and ``premium_totals``."""
+    return [
+        active_pos(),
+        F.sum("nop").alias("nop"),
+        *(total(name).alias(name) for name in ("gp", "pii", "po")),
+        (F.sum("pii") - F.sum("po")).cast(TOTAL).alias("ret"),
+    ]

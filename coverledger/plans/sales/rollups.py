@@ -8,7 +8,12 @@ from coverledger.functions.money import total
 from coverledger.functions.policy_fields import PINCODE_PATTERN, validate_pincode
 from coverledger.functions.segments import upper_segment
 from coverledger.operators.filters import filter_biz_type
-from coverledger.operators.metrics import SALES_METRICS, policy_count, sales_metrics
+from coverledger.operators.metrics import (
+    SALES_METRICS,
+    metrics_of_agent_totals,
+    policy_count,
+    premium_totals,
+)
 from coverledger.sources.tables import scan_table
 
 _HIERARCHY = ("d_region", "d_branch", "rm_code")
@@ -18,14 +23,17 @@ _LEVELS = ("company", "region", "branch", "rm")
 def hierarchy_rollup(policies: DataFrame) -> DataFrame:
     """The six metrics by month for the company and each region, branch and manager.
 
-    Agents are counted afresh at each level, since one agent can sell for several managers.
+    Agents are counted afresh at each level, since one agent can sell for several managers. Rows
+    are totalled by agent before they are repeated for the four levels.
     """
     levels = [["month_period", *_HIERARCHY[:depth]] for depth in range(len(_LEVELS))]
     level = F.get(F.lit(list(_LEVELS)), len(_HIERARCHY) - F.bit_count(F.grouping_id()))
     return (
         filter_biz_type(policies)
+        .groupBy("month_period", *_HIERARCHY, "ref_pos_code")
+        .agg(policy_count(), *premium_totals())
         .groupingSets(levels, "month_period", *_HIERARCHY)
-        .agg(level.alias("rollup_level"), *sales_metrics())
+        .agg(level.alias("rollup_level"), *metrics_of_agent_totals())
         .select("month_period", "rollup_level", *_HIERARCHY, *SALES_METRICS)
     )
 
