@@ -142,6 +142,7 @@ COMMANDS = {
     "list-inbox": Command(inbox.publish_manifest, _FILES),
     "scan-cells": Command(inbox.publish_cells, _FILES),
     "prepare-workbooks": Command(policy_workbooks.prepare_policy_workbooks, _FILES, ["load_date"]),
+    "stage-workbooks": Command(policy_workbooks.stage_policy_workbooks, _FILES),
     "clean-csv": Command(marked_csv.clean_policy_csv_files, _FILES),
     "load-salaries": Command(payroll.load_salary_workbooks, _FILES),
     "convert-expense-workbooks": Command(expense_workbooks.convert_expense_workbooks, _FILES),
@@ -167,7 +168,9 @@ COMMANDS = {
         _TABLE,
         ["limits", "by_calendar", "file_format"],
     ),
-    "efficiency-wide": Command(efficiency_report.publish_wide_report, _TABLE),
+    "efficiency-wide": Command(
+        efficiency_report.publish_wide_report, _TABLE, ["limits", "by_calendar"]
+    ),
     "efficiency-from-policies": Command(
         efficiency_from_policies.publish_efficiency_from_policies,
         _POLICIES_AND_PAY,

@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from coverledger.functions.columns import ColumnOrName, as_column
 
-# A path element may have 255 bytes. These limits leave room for a prefix and a digest, and a
-# character takes at most four bytes.
-_MAX_NAME_BYTES = 192
-_SHORTENED_LENGTH = _MAX_NAME_BYTES // 4
+# The derived column that names each branch's subfolder; d_branch itself stays in the files.
+BRANCH_OUTPUT = "branch_output"
+
+# A path element may have 255 bytes, and in a partition's name Spark spends three on each of these.
+_MAX_ELEMENT_BYTES = 255
+_ESCAPED = r"""[\x01-\x1f\x7f"#%'/:=?\\{\[\]^]"""
+# A shortened name keeps this many of its last characters, and so its suffix.
+_KEPT_END = len("_cleaned")
 _DIGEST_LENGTH = 24
 
 
@@ -52,11 +56,21 @@ def safe_branch_name(branch: ColumnOrName) -> Column:
     return F.translate(branch, "/\\ ", "___")
 
 
-def fit_path_element(name: Column, ascii_only: bool = False) -> Column:
-    """The name with underscores for what a folder name can't hold, and cut short if too long."""
+def fit_path_element(name: Column, ascii_only: bool = False, reserved: int = 0) -> Column:
+    """The name with underscores for what a folder name can't hold.
+
+    If it doesn't fit beside ``reserved`` other bytes, as few characters as possible are taken out
+    just before its end.
+    """
+
+    def stored_bytes(text: Column) -> Column:
+        return F.octet_length(text) + 2 * F.regexp_count(text, F.lit(_ESCAPED))
+
     name = F.regexp_replace(name, r"[^ -~]|\*" if ascii_only else r"[\x00*]", "_")
-    fits = F.length(F.url_encode(name)) <= _MAX_NAME_BYTES
-    return F.when(fits, name).otherwise(F.substring(name, 1, _SHORTENED_LENGTH))
+    room, end = _MAX_ELEMENT_BYTES - reserved, F.right(name, F.lit(_KEPT_END))
+    cuts = F.transform(F.sequence(F.lit(room), F.lit(0)), lambda n: F.concat(F.left(name, n), end))
+    shortened = F.get(F.filter(cuts, lambda cut: stored_bytes(cut) <= room), 0)
+    return F.when(stored_bytes(name) > room, shortened).otherwise(name)
 
 
 def digest(value: ColumnOrName) -> Column:
@@ -72,9 +86,10 @@ def branch_output_name(branch: ColumnOrName, ascii_only: bool = False) -> Column
     depends on which other branches exist.
     """
     readable = F.coalesce(F.nullif(safe_branch_name(branch), F.lit("")), F.lit("unnamed"))
-    return F.concat_ws("-", fit_path_element(readable, ascii_only), digest(branch))
+    reserved = len(f"{BRANCH_OUTPUT}=-") + _DIGEST_LENGTH
+    return F.concat_ws("-", fit_path_element(readable, ascii_only, reserved), digest(branch))
 
 
-def metric_month_label(metric: str, month: str) -> str:
+def metric_month_label(metric: ColumnOrName, month: ColumnOrName) -> Column:
     """The heading of one value column of the wide efficiency report."""
-    return f"{metric} - {month}"
+    return F.concat(metric, F.lit(" - "), month)

@@ -1,6 +1,5 @@
 """Calendar months, month labels, fiscal years and reporting periods."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from coverledger.errors import InputError
-from coverledger.functions.columns import ColumnOrName
+from coverledger.functions.columns import ColumnOrName, as_column
 
 # Labels are English whatever the machine's locale.
 MONTH_NAMES = (
@@ -59,18 +58,12 @@ def label_of(day: date) -> str:
     return f"{MONTH_NAMES[day.month - 1][:3]}-{day.year % 100:02d}"
 
 
-def order_months(labels: Iterable[str]) -> list[str]:
-    """Put the month labels of a hand-kept sheet in the order in which they are compared.
-
-    Digits stand for their value and full month names for their month number. Any other label
-    takes its position among all labels as text, and text also settles ties.
-    """
-    numbers = {name.lower(): number for number, name in enumerate(MONTH_NAMES, start=1)}
-    values = {
-        label: int(label) if label.isascii() and label.isdigit() else numbers.get(label.lower(), at)
-        for at, label in enumerate(sorted(labels))
-    }
-    return sorted(values, key=lambda label: (values[label], label))
+def month_value(label: ColumnOrName) -> Column:
+    """The number that a label stands for: digits their value, a full month name its month."""
+    digits = F.when(as_column(label).rlike(r"\A[0-9]+\z"), as_column(label))
+    names = F.lit([name.lower() for name in MONTH_NAMES])
+    named = F.nullif(F.array_position(names, F.lower(label)), F.lit(0))
+    return F.coalesce(digits.try_cast("decimal(38,0)"), named)
 
 
 @dataclass(frozen=True)

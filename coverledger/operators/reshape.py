@@ -1,29 +1,62 @@
-"""Moving between long and wide layouts, and comparing a month with the one before."""
+"""Moving between long and wide layouts, and comparing a month with the one before.
+
+A *calendar* is a table of months, with each one's ``month_no`` from 1 and the ``month_count``.
+"""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coverledger.errors import InputError
+from coverledger.functions.cells import parse_month
 from coverledger.functions.money import or_zero, total_or_zero
+from coverledger.functions.periods import month_value
 from coverledger.functions.segments import SEGMENTS
+from coverledger.operators.joins import join_lookup
+from coverledger.storage import materialize
+
 
-# Months become columns and literals of a plan. More than two centuries of them means that the
-# column holds something else.
-MAX_MONTHS = 2400
+def distinct_months(df: DataFrame, column: str) -> DataFrame:
+    """The calendar of the non-null months or month labels in a column, ascending."""
+    return _as_calendar(_months_in(df, column), column, [])
 
 
-def distinct_months(df: DataFrame, column: str) -> list:
-    """The non-null months or month labels in a column, ascending.
+def order_months(df: DataFrame, column: str, by_calendar: bool = False) -> DataFrame:
+    """The calendar of the month labels of a hand-kept sheet, in the order they are compared in.
 
-    Raises an error rather than leaving any out if there are more than ``MAX_MONTHS``.
+    Digits stand for their value and full month names for their month number. Any other label
+    takes its position among all labels as text, and text also settles ties. That rule knows
+    nothing of years and takes ``Aug-25`` to follow ``Apr-25``. With ``by_calendar``, labels that
+    name a year come first, in calendar order.
     """
-    found = df.select(column).where(F.isnotnull(column)).distinct().take(MAX_MONTHS + 1)
-    if len(found) > MAX_MONTHS:
-        raise InputError(f"{column} has over {MAX_MONTHS} different values; are they months?")
-    return sorted(month for (month,) in found)
+    as_text = F.row_number().over(_all_months(column).orderBy(column)) - 1
+    valued = _months_in(df, column).withColumn("_value", F.coalesce(month_value(column), as_text))
+    dated = [parse_month(column).asc_nulls_last()] if by_calendar else []
+    return _as_calendar(valued, column, [*dated, F.col("_value")])
+
+
+def listed_months(spark: SparkSession, column: str, months: Sequence[str | int]) -> DataFrame:
+    """The calendar of these months, in this order."""
+    return spark.tvf.posexplode(F.lit(list(months))).select(
+        F.col("col").alias(column),
+        (F.col("pos") + 1).alias("month_no"),
+        F.lit(len(months)).alias("month_count"),
+    )
+
+
+def _months_in(df: DataFrame, column: str) -> DataFrame:
+    return df.select(column).where(F.isnotnull(column)).distinct()
+
+
+def _all_months(column: str) -> WindowSpec:
+    # A report gives each key all months, so one task can hold them as it holds one key's rows.
+    return Window.partitionBy(F.isnull(column))
+
+
+def _as_calendar(months: DataFrame, column: str, order: Sequence[Column]) -> DataFrame:
+    month_no = F.row_number().over(_all_months(column).orderBy(*order, column)).alias("month_no")
+    month_count = F.count("*").over(_all_months(column)).cast("int").alias("month_count")
+    return materialize(months.select(column, month_no, month_count))
 
 
 def conditional_pivot(
@@ -73,31 +106,26 @@ def segment_pivot(
     )
 
 
-def fill_months(
-    df: DataFrame,
-    keys: Sequence[str],
-    month: str,
-    months: Sequence[str] | Sequence[date] | Sequence[int],
-) -> DataFrame:
-    """Give every key a row for every listed month, with 0 for all figures of an absent one.
+def fill_months(df: DataFrame, keys: Sequence[str], month: str, calendar: DataFrame) -> DataFrame:
+    """Give every key a row for every month of a calendar, with 0 for all figures of an absent one.
 
-    The input is unique in keys and month and has only listed months, so a key's rows are no more
-    than the list. ``month_no`` numbers the months from 1 in the order of the list.
+    The input is unique in keys and month. Each of its rows also stands in for the absent months
+    after it, and a key's first row for those before it. ``month_no`` is added.
     """
     figures = [name for name in df.columns if name not in (*keys, month)]
-    calendar = F.lit(list(months)).cast(f"array<{dict(df.dtypes)[month]}>")
-    by_month = F.map_from_entries(F.collect_list(F.struct(month, F.struct(*figures))))
-    return (
-        df.groupBy(*keys)
-        .agg(by_month.alias("_by_month"))
-        .select(*keys, "_by_month", F.posexplode(calendar).alias("_position", month))
-        .withColumn("_figures", F.try_element_at("_by_month", month))
-        .select(
-            *keys,
-            month,
-            (F.col("_position") + 1).alias("month_no"),
-            *(or_zero(f"_figures.{name}").alias(name) for name in figures),
-        )
+    in_order, own = Window.partitionBy(*keys).orderBy("_own"), F.col("_own")
+    first = F.when(F.row_number().over(in_order) == 1, 1).otherwise(own)
+    last = F.coalesce(F.lead(own).over(in_order) - 1, "month_count")
+    numbered = (
+        join_lookup(df, calendar.withColumnRenamed("month_no", "_own"), [month], "inner")
+        .select(*keys, own, *figures, F.sequence(first, last).alias("_covered"))
+        .select(*keys, own, *figures, F.explode("_covered").alias("month_no"))
+    )
+    return join_lookup(numbered, calendar, ["month_no"], "inner").select(
+        *keys,
+        month,
+        "month_no",
+        *(or_zero(F.when(own == F.col("month_no"), F.col(name))).alias(name) for name in figures),
     )
 
 

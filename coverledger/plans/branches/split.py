@@ -4,16 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger.functions.money import or_zero, total_or_zero
-from coverledger.functions.names import branch_output_name, safe_branch_name
+from coverledger.functions.names import BRANCH_OUTPUT, branch_output_name, safe_branch_name
 from coverledger.operators.schema import require_columns
 from coverledger.operators.sizing import cluster_for_write
 from coverledger.sinks.versions import JobResult, OutputFolder
 from coverledger.sources.tables import scan_table
 from coverledger.storage import needs_ascii_names, scratch_folder
 
-# The derived column that names each row's subfolder; d_branch itself stays in the files.
-OUTPUT_COLUMN = "branch_output"
-
 
 def split_by_branch(
     table: DataFrame, output_dir: str, key: str = "d_branch", file_format: str = "parquet"
@@ -23,11 +20,11 @@ def split_by_branch(
     Null and the empty name are branches of their own. A very large branch gets several part files.
     """
     output_name = branch_output_name(key, needs_ascii_names(table.sparkSession, output_dir))
-    named = require_columns(table, [key]).withColumn(OUTPUT_COLUMN, output_name)
-    clustered = cluster_for_write(named, OUTPUT_COLUMN)
+    named = require_columns(table, [key]).withColumn(BRANCH_OUTPUT, output_name)
+    clustered = cluster_for_write(named, BRANCH_OUTPUT)
     with OutputFolder(table.sparkSession, output_dir).publish() as version:
-        written = version.write("branches", clustered, file_format, by=OUTPUT_COLUMN)
-    sizes = written.groupBy(OUTPUT_COLUMN).count()
+        written = version.write("branches", clustered, file_format, by=BRANCH_OUTPUT)
+    sizes = written.groupBy(BRANCH_OUTPUT).count()
     summary = sizes.agg(F.count("*").alias("outputs"), or_zero(F.sum("count")).alias("rows"))
     return JobResult(version.path, written, summary)
 
@@ -39,5 +36,5 @@ def branch_split_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.groupBy(
         "d_branch",
         safe_branch_name("d_branch").alias("safe_name"),
-        F.col(OUTPUT_COLUMN).alias("output_name"),
+        F.col(BRANCH_OUTPUT).alias("output_name"),
     ).agg(F.count("*").alias("row_count"), total_or_zero("target_amount").alias("target_total"))

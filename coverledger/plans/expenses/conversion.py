@@ -24,7 +24,7 @@ from coverledger.sinks.csv_files import sink_csv
 from coverledger.sinks.versions import JobResult, OutputFolder, Version
 from coverledger.sources.sheets import header_rows, name_staged_cells, unknown_headers
 from coverledger.sources.tables import scan_table
-from coverledger.storage import scratch_folder
+from coverledger.storage import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -52,13 +52,14 @@ def branch_cost(sheet: DataFrame) -> DataFrame:
 
 
 def report_unmapped_headers(version: Version, headers: DataFrame, column: str) -> None:
-    """Publish every file's unknown headers, and name the most common ones in a warning."""
+    """Publish every file's unknown headers, and count them in a warning."""
     unknown = F.explode(F.array_distinct(unknown_headers(column, EXPENSE_HEADERS)))
     listed = version.write("unmapped_headers", headers.select("file_id", unknown.alias("header")))
     by_frequency = listed.groupBy("header").count().orderBy(F.desc("count"), "header")
     if common := [row.header for row in by_frequency.take(_HEADERS_IN_WARNING)]:
+        found = by_frequency.count() if len(common) == _HEADERS_IN_WARNING else len(common)
         path = version.path_of("unmapped_headers")
-        logger.warning("Unmapped expense headers: %s (all are listed in %s)", common, path)
+        logger.warning("Unmapped expense headers: %s (all %d are in %s)", common, found, path)
 
 
 def convert_expenses(sheets: DataFrame, output_dir: str) -> JobResult:
@@ -72,7 +73,7 @@ def convert_expenses(sheets: DataFrame, output_dir: str) -> JobResult:
             require_columns(sheets, ("file_id", "source_row"))
             report_unmapped_headers(version, header_rows(sheets), "cells")
             costs = typed_costs(name_staged_cells(sheets, EXPENSE_HEADERS))
-            costs = costs.select("file_id", "source_row", *COST_COLUMNS)
+            costs = materialize(costs.select("file_id", "source_row", *COST_COLUMNS))
         else:
             costs = branch_cost(sheets)
         written = sink_csv(costs.select(*COST_COLUMNS), version.path_of("costs"))

@@ -8,7 +8,7 @@ from coverledger.functions.names import prepared_name
 from coverledger.operators import file_status
 from coverledger.plans.expenses.conversion import report_unmapped_headers, typed_costs
 from coverledger.plans.expenses.layout import COST_COLUMNS, EXPENSE_HEADERS
-from coverledger.sinks.csv_files import sink_file_rows
+from coverledger.sinks.csv_files import sink_file_rows, with_output_names
 from coverledger.sinks.versions import JobResult, OutputFolder
 from coverledger.sources.files import scan_inbox, scan_workbooks
 from coverledger.sources.sheets import data_rows, header_rows, name_cells, unknown_headers
@@ -30,10 +30,12 @@ def convert_expense_workbooks(files: DataFrame, output_dir: str) -> JobResult:
             "cells": F.array(*(F.col(name).cast("string") for name in COST_COLUMNS)),
         }
     )
+    output_name = prepared_name("file_path")
+    statuses = with_output_names(_statuses(file_rows, costs), output_dir, output_name)
     with OutputFolder(files.sparkSession, output_dir).publish() as version:
-        statuses = version.write("status", _statuses(file_rows, costs))
+        statuses = version.write("status", statuses)
         report_unmapped_headers(version, header_rows(file_rows), "header")
-        sink_file_rows(converted, version.path_of("files"), prepared_name("file_path"))
+        sink_file_rows(converted, version.path_of("files"), output_name)
     return JobResult(version.path, statuses, file_status.count_file_outcomes(statuses))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coverledger.functions.names import cleaned_name, is_csv_path
 from coverledger.operators import file_status
 from coverledger.plans.policies import rules
-from coverledger.sinks.csv_files import sink_file_rows, source_stem
+from coverledger.sinks.csv_files import sink_file_rows, source_stem, with_output_names
 from coverledger.sinks.versions import JobResult, OutputFolder
 from coverledger.sources.files import scan_csv_files, scan_inbox
 from coverledger.sources.sheets import data_rows, name_cells, store_cells
@@ -21,11 +21,12 @@ def clean_policy_csv_files(files: DataFrame, output_dir: str) -> JobResult:
     file_rows = materialize(scan_csv_files(files.where(is_csv_path("file_path"))))
     readable = file_rows.where(F.isnull("error"))
     cleaned = rules.policy_clean(name_cells(readable, {name: name for name in _SHOWN}))
+    output_name = cleaned_name(source_stem("file_path"))
+    statuses = with_output_names(_statuses(file_rows), output_dir, output_name)
 
     with OutputFolder(files.sparkSession, output_dir).publish() as version:
-        statuses = version.write("status", _statuses(file_rows))
+        statuses = version.write("status", statuses)
         in_own_layout = store_cells(cleaned, (*rules.UNMARKED, *rules.CODES), add_absent=False)
-        output_name = cleaned_name(source_stem("file_path"))
         sink_file_rows(in_own_layout, version.path_of("files"), output_name)
     rows = data_rows(cleaned).select("file_id", *_SHOWN)
     return JobResult(version.path, rows, file_status.count_file_outcomes(statuses))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger.functions.names import prepared_name
-from coverledger.operators import file_status
+from coverledger.operators import file_status, windows
+from coverledger.operators.joins import join_lookup
 from coverledger.plans.policies import rules
-from coverledger.sinks.csv_files import sink_file_rows
+from coverledger.sinks.csv_files import sink_file_rows, with_output_names
 from coverledger.sinks.versions import JobResult, OutputFolder
 from coverledger.sources.files import scan_inbox, scan_workbooks
 from coverledger.sources.sheets import data_rows, name_cells, store_cells
@@ -16,6 +17,7 @@ from coverledger.storage import materialize, scratch_folder
 
 _REQUIRED_CELLS = {name: name for name in rules.REQUIRED}
 _FIGURES = ("records", *rules.CONTROL_TOTALS)
+_ROWS_PER_SHEET = 2**20
 
 
 def ingest_batch_status(file_rows: DataFrame) -> DataFrame:
@@ -44,19 +46,46 @@ def prepare_policy_workbooks(
     A file is validated whole before anything is written for it. Its output keeps its own
     columns, known or not, in their own order.
     """
-    file_rows = materialize(scan_workbooks(files))
+    file_rows, output_name = materialize(scan_workbooks(files)), prepared_name("file_path")
+    statuses = with_output_names(ingest_batch_status(file_rows), output_dir, output_name)
     with OutputFolder(files.sparkSession, output_dir).publish() as version:
-        statuses = version.write("status", ingest_batch_status(file_rows))
+        statuses = version.write("status", statuses)
         summary = version.write("summary", file_status.count_file_outcomes(statuses))
 
         raw = name_cells(file_status.rows_of_good_files(file_rows, statuses), _REQUIRED_CELLS)
         prepared = store_cells(
             rules.policy_prep(raw, load_date), (*rules.REQUIRED, *rules.DERIVED), add_absent=True
         )
-        sink_file_rows(prepared, version.path_of("files"), prepared_name("file_path"))
+        sink_file_rows(prepared, version.path_of("files"), output_name)
     return JobResult(version.path, statuses, summary)
 
 
+def stage_policy_workbooks(files: DataFrame, output_dir: str) -> JobResult:
+    """Write the rows of policy workbooks as the staged ``exports`` that loads and merges take.
+
+    Cells stay text. Rows are numbered in the order of their files' arrival, and every file gets a
+    ``status``. One with a bad amount is staged too, so that a load puts it in quarantine.
+    """
+    file_rows = materialize(scan_workbooks(files))
+    with OutputFolder(files.sparkSession, output_dir).publish() as version:
+        statuses = version.write("status", ingest_batch_status(file_rows))
+        readable = statuses.where(F.col("status").isin(file_status.OK, "bad_amount"))
+        by_arrival = windows.SlicedWindow([], ["received_at", "file_path", "file_id"])
+        turns = by_arrival.apply(readable, turn=windows.row_number()).select("file_id", "turn")
+
+        rows = join_lookup(data_rows(file_rows), materialize(turns), ["file_id"], "inner")
+        columns = {name: name for name in (*rules.REQUIRED, *rules.OPTIONAL)}
+        staged = name_cells(rows, columns).select(
+            (F.col("turn") * _ROWS_PER_SHEET + F.col("source_row")).alias("row_id"),
+            F.col("file_path").alias("source_file"),
+            "source_row",
+            "received_at",
+            *columns,
+        )
+        exports = version.write("exports", staged)
+    return JobResult(version.path, exports, file_status.count_file_outcomes(statuses))
+
+
 def policy_workbook_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and control totals of each file in the inbox's policy folder."""
     files = scan_inbox(spark, data_dir, "policy")

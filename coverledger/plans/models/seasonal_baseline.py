@@ -1,14 +1,14 @@
 """Telling an employee's own sales level from the company's seasonal swings."""
 
-from collections.abc import Sequence
-from datetime import date
+import json
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverledger.errors import ReconciliationError
 from coverledger.functions.money import or_zero, ratio
+from coverledger.operators.joins import join_lookup
 from coverledger.operators.reshape import distinct_months
 from coverledger.plans.staff.employee_months import scan_employee_months
 from coverledger.storage import materialize
@@ -26,23 +26,22 @@ def seasonal_baseline(months: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     observed = materialize(months.select("employee_code", "month_start", "nop"))
     calendar = distinct_months(observed.where(F.col("nop") > 0), "month_start")
     # A month without any policy has no position, and its factor is 0.
-    position = F.array_position(F.lit(calendar).cast("array<date>"), F.col("month_start")) - 1
-    observed = observed.withColumn("position", position.cast("int"))
+    positions = calendar.select("month_start", (F.col("month_no") - 1).alias("position"))
+    observed = join_lookup(observed, positions, ["month_start"])
 
-    factors = _fit_factors(observed.where(F.col("position") >= 0), calendar, tolerance)
-    factor = or_zero(F.get(F.lit(factors).cast("array<double>"), "position"))
+    factors = _fit_factors(observed.where(F.isnotnull("position")), tolerance)
+    factor = or_zero(F.get(_as_array(factors), "position"))
     career = Window.partitionBy("employee_code")
     level = ratio(F.sum("nop").over(career), F.sum(factor).over(career))
     return observed.withColumn("expected_nop", or_zero(level * factor)).drop("position")
 
 
-def _fit_factors(observed: DataFrame, calendar: Sequence[date], tolerance: float) -> list[float]:
+def _fit_factors(observed: DataFrame, tolerance: float) -> np.ndarray:
     """Newton's method on the logarithms of the month factors. Each step is one aggregation."""
-    if not calendar:
-        return []
-    targets = np.zeros(len(calendar))
-    for position, policies in observed.groupBy("position").agg(F.sum("nop")).collect():
-        targets[position] = policies
+    totals = observed.groupBy("position").agg(F.sum("nop").alias("nop")).toArrow()
+    targets = totals.sort_by("position")["nop"].to_numpy().astype(float)
+    if not len(targets):
+        return targets
     # Employees who were paid in the same months pull on the factors alike, so they are pooled.
     rosters = materialize(
         observed.groupBy("employee_code")
@@ -53,19 +52,19 @@ def _fit_factors(observed: DataFrame, calendar: Sequence[date], tolerance: float
 
     factors = targets / targets.mean()
     for _ in range(_MAX_STEPS):
-        moments = _share_moments(rosters, factors)
-        fitted = moments.sum(axis=1)
+        one, other, moments = _share_moments(rosters, factors)
+        fitted = np.bincount(one, moments)
         if np.all(np.abs(fitted - targets) <= tolerance * targets):
-            return factors.tolist()
-        step = np.linalg.solve(np.diag(fitted * (1 + 1e-9)) - moments, targets - fitted)
+            return factors
+        step = _solve(fitted * (1 + 1e-9), one, other, moments, targets - fitted)
         factors = factors * np.exp(step / max(1.0, np.abs(step).max()))
     raise ReconciliationError(f"The month factors did not settle in {_MAX_STEPS} steps")
 
 
-def _share_moments(rosters: DataFrame, factors: np.ndarray) -> np.ndarray:
-    """For every two months: the sum of policies times the share of the one and of the other."""
-    factor_list = F.lit(factors.tolist())
-    weight = F.aggregate("months", F.lit(0.0), lambda so_far, at: so_far + F.get(factor_list, at))
+def _share_moments(rosters: DataFrame, factors: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For every two months of one roster: the policies times the share of the one and the other."""
+    listed = _as_array(factors)
+    weight = F.aggregate("months", F.lit(0.0), lambda so_far, at: so_far + F.get(listed, at))
     sums = (
         rosters.select("months", (F.col("nop") / weight**2).alias("scale"))
         .withColumn("one", F.explode("months"))
@@ -73,10 +72,29 @@ def _share_moments(rosters: DataFrame, factors: np.ndarray) -> np.ndarray:
         .groupBy("one", "other")
         .agg(F.sum("scale"))
     )
-    moments = np.zeros((len(factors), len(factors)))
-    for one, other, scale in sums.collect():
-        moments[one, other] = scale
-    return moments * np.outer(factors, factors)
+    one, other, scale = (column.to_numpy() for column in sums.toArrow().columns)
+    return one, other, scale * factors[one] * factors[other]
+
+
+def _solve(
+    diagonal: np.ndarray, one: np.ndarray, other: np.ndarray, moments: np.ndarray, gap: np.ndarray
+) -> np.ndarray:
+    """Solve (diagonal - moments) x = gap by conjugate gradients, with no full matrix of months."""
+    step, direction = np.zeros(len(gap)), gap / diagonal
+    first = left = gap @ direction
+    for _ in range(2 * len(gap)):
+        effect = diagonal * direction - np.bincount(one, moments * direction[other])
+        length = left / (direction @ effect)
+        step, gap = step + length * direction, gap - length * effect
+        before, left = left, gap @ (gap / diagonal)
+        if left <= first * 1e-12:
+            break
+        direction = gap / diagonal + left / before * direction
+    return step
+
+
+def _as_array(factors: np.ndarray) -> Column:
+    return F.from_json(F.lit(json.dumps(factors.tolist())), "array<double>")
 
 
 def rm_seasonal_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverledger.functions.cells import is_bad_amount, is_missing, parse_date
+from coverledger.functions.cells import is_bad_amount, is_missing, parse_amount, parse_date
+from coverledger.functions.money import row_retention, total_or_zero
 from coverledger.functions.names import prepared_name
 from coverledger.functions.policy_fields import null_placeholders
 from coverledger.operators.file_status import count_file_outcomes
@@ -14,20 +15,41 @@ from coverledger.operators.joins import join_lookup
 from coverledger.operators.schema import require_columns
 from coverledger.operators.sizing import cluster_for_write
 from coverledger.plans.policies import rules
-from coverledger.sinks.csv_files import sink_csv, sink_per_source
+from coverledger.sinks.csv_files import sink_csv, sink_per_source, with_output_names
 from coverledger.sinks.versions import JobResult, OutputFolder
 from coverledger.sources.tables import scan_table
-from coverledger.storage import scratch_folder
+from coverledger.storage import materialize, scratch_folder
 
 STAGED_COLUMNS = ("source_file", "source_row", *rules.REQUIRED)
 
 
-def split_by_file_status(exports: DataFrame, statuses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of good files and those of failed ones. One bad amount fails its whole file."""
-    failed = statuses.where(F.col("status") == "failed").select("source_file")
-    return (
-        join_lookup(exports, failed, ["source_file"], "left_anti"),
-        join_lookup(exports, failed, ["source_file"], "left_semi"),
+def accepted_rows(exports: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The rows of good files. One bad amount fails its whole file."""
+    return join_lookup(exports, _failed_files(statuses), ["source_file"], "left_anti")
+
+
+def rejected_rows(exports: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The rows of failed files."""
+    return join_lookup(exports, _failed_files(statuses), ["source_file"], "left_semi")
+
+
+def _failed_files(statuses: DataFrame) -> DataFrame:
+    return statuses.where(F.col("status") == "failed").select("source_file")
+
+
+def branch_control_totals(exports: DataFrame) -> DataFrame:
+    """Per branch: the records and totals in good files, and its records in failed ones."""
+    failed = materialize(_failed_files(rules.control_totals(exports, "source_file")))
+    is_accepted = F.isnull("failed")
+    judged = (
+        join_lookup(exports, failed.withColumn("failed", F.lit(True)), ["source_file"])
+        .withColumns({name: F.when(is_accepted, parse_amount(name)) for name in rules.AMOUNTS})
+        .withColumn("retention", row_retention())
+    )
+    return judged.groupBy("d_branch").agg(
+        F.count_if(is_accepted).alias("records"),
+        F.count("failed").alias("rejected_records"),
+        *(total_or_zero(of).alias(name) for name, of in rules.CONTROL_TOTALS.items()),
     )
 
 
@@ -38,14 +60,13 @@ def prepare_exports(
 
     The ``status`` table has every file's control totals, or the first bad row that failed it.
     """
-    require_columns(exports, STAGED_COLUMNS)
+    totals = rules.control_totals(require_columns(exports, STAGED_COLUMNS), "source_file")
+    output_name = prepared_name("source_file")
     with OutputFolder(exports.sparkSession, output_dir).publish() as version:
-        statuses = version.write("status", rules.control_totals(exports, "source_file"))
-        accepted, _ = split_by_file_status(exports, statuses)
-        prepared = rules.policy_prep(cluster_for_write(accepted, "source_file"), load_date)
-        sink_per_source(
-            prepared, version.path_of("files"), "source_file", prepared_name("source_file")
-        )
+        statuses = version.write("status", with_output_names(totals, output_dir, output_name))
+        by_file = cluster_for_write(accepted_rows(exports, statuses), "source_file")
+        prepared = materialize(rules.policy_prep(by_file, load_date))
+        sink_per_source(prepared, version.path_of("files"), "source_file", output_name)
     return JobResult(version.path, prepared, count_file_outcomes(statuses))
 
 

@@ -14,7 +14,7 @@ from coverledger.operators.joins import join_lookup, join_on
 from coverledger.operators.schema import require_columns
 from coverledger.operators.sizing import use_all_cores
 from coverledger.plans.policies import rules
-from coverledger.plans.policies.exports import STAGED_COLUMNS, split_by_file_status
+from coverledger.plans.policies.exports import STAGED_COLUMNS, accepted_rows, rejected_rows
 from coverledger.sinks.versions import JobResult, OutputFolder
 from coverledger.sources.tables import scan_table
 from coverledger.storage import materialize, scratch_folder
@@ -30,21 +30,26 @@ def load_exports(exports: DataFrame, table_dir: str, load_date: date | None = No
 
     The rows of good files (``policies``), those of rejected files (``quarantine``) and the record
     of both (``files``) are published together. A stopped load is therefore simply started again:
-    no file is lost or loaded twice. A corrected file must come under a new path.
+    no file is lost or loaded twice. A corrected file must come under a new path. ``load_id``
+    rises from load to load, and within one with the staged ``row_id``.
     """
     pending = require_columns(exports, STAGED_COLUMNS)
     folder = OutputFolder(exports.sparkSession, table_dir)
+    last_id = 0
     if folder.latest():
+        last_id = folder.read("policies").agg(F.max("load_id")).first()[0] or 0
         done = folder.read("files").select("source_file")
         pending = join_lookup(pending, done, ["source_file"], "left_anti")
 
+    staged_as = F.col("row_id") if "row_id" in exports.columns else F.monotonically_increasing_id()
     with folder.publish() as version:
         statuses = version.append("files", rules.control_totals(pending, "source_file"))
-        accepted, rejected = split_by_file_status(pending, statuses)
-        policies = rules.reporting_rows(use_all_cores(accepted, "source_row"), load_date)
+        accepted = use_all_cores(accepted_rows(pending, statuses), "source_row")
+        policies = rules.reporting_rows(accepted, load_date)
+        policies = policies.withColumn("load_id", staged_as + last_id + 1)
         # Reports select by start date, so sorted files let them skip most pages.
         version.append("policies", policies.sortWithinPartitions("start_date_a"))
-        version.append("quarantine", rejected)
+        version.append("quarantine", rejected_rows(pending, statuses))
     return JobResult(version.path, folder.read("policies"), count_file_outcomes(statuses))
 
 
@@ -86,7 +91,7 @@ def merge_exports(exports: DataFrame, table_dir: str, load_date: date | None = N
 
     with folder.publish() as version:
         statuses = version.write("files", rules.control_totals(exports, "source_file"))
-        accepted, rejected = split_by_file_status(exports, statuses)
+        accepted, rejected = accepted_rows(exports, statuses), rejected_rows(exports, statuses)
         rejected = rejected.withColumn("reason", F.lit("bad_amount_in_file"))
         version.write("quarantine", rejected.unionByName(_without_case(accepted)))
 

@@ -52,6 +52,20 @@ CONTROL_TOTALS = {
 # The load date of the standard reports, fixed so that they can be repeated.
 STANDARD_LOAD_DATE = date(2026, 3, 1)
 
+# The workbook columns that the policy table keeps beside the required ones.
+OPTIONAL = (
+    "d_region",
+    "d_branch",
+    "emp_id",
+    "rm_code",
+    "rm_name",
+    "ref_pos_code",
+    "biz_type",
+    "segment",
+    "pincode",
+    "remarks",
+)
+
 
 def has_bad_amount() -> Column:
     """Whether any of a raw row's three amounts is neither missing nor a number."""

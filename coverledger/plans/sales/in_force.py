@@ -9,7 +9,7 @@ from coverledger.functions.columns import ColumnOrName
 from coverledger.functions.money import TOTAL, or_zero
 from coverledger.functions.periods import Period, months_from
 from coverledger.operators.filters import sales_with
-from coverledger.operators.reshape import fill_months
+from coverledger.operators.reshape import fill_months, listed_months
 from coverledger.sources.tables import scan_table
 
 REPORT_MONTHS = Period(date(2024, 4, 1), date(2025, 12, 31))
@@ -68,9 +68,10 @@ def count_in_force(
         .agg(*(F.sum(F.col(name) * F.col("sign")).alias(name) for name in _FIGURES))
     )
 
+    calendar = listed_months(changes.sparkSession, "position", range(month_count))
     time_line = Window.partitionBy("d_branch").orderBy("position")
     return (
-        fill_months(changes, ["d_branch"], "position", range(month_count))
+        fill_months(changes, ["d_branch"], "position", calendar)
         .select(
             F.last_day(F.add_months(first_month, "position")).alias("month_end"),
             "d_branch",

@@ -18,7 +18,7 @@ from coverledger.functions.money import TOTAL, total_or_zero
 from coverledger.functions.periods import Period
 from coverledger.operators.filters import filter_date_range
 from coverledger.operators.metrics import policy_count
-from coverledger.operators.reshape import fill_months, mom_decline
+from coverledger.operators.reshape import fill_months, listed_months, mom_decline
 from coverledger.operators.schema import require_columns
 from coverledger.plans.sales.monthly import sales_in
 from coverledger.plans.staff.payscale import EMPLOYEE_SALES_COLUMNS, PAY_PERIOD, SALARY_COLUMNS
@@ -76,7 +76,8 @@ def efficiency_by_code(
         .agg(F.sum("nop").alias("nop"), *(total_or_zero(name).alias(name) for name in _AMOUNTS))
         .withColumn("retention", (F.col("payin") - F.col("payout")).cast(TOTAL))
     )
-    filled = fill_months(monthly, ["rm_code"], "month_period", period.labels)
+    months = listed_months(attributed.sparkSession, "month_period", period.labels)
+    filled = fill_months(monthly, ["rm_code"], "month_period", months)
     efficiency = efficiency_ratio("retention", "salary")
     figures = ("nop", "gross_premium", "payin", "payout", "retention", "salary")
     return mom_decline(filled, ["rm_code"], ["retention"]).select(
@@ -89,10 +90,18 @@ def efficiency_by_code(
     )
 
 
-def reconcile_report(attributed: DataFrame, report: DataFrame) -> DataFrame:
+def source_amounts(policies: DataFrame, salary: DataFrame, period: Period) -> DataFrame:
+    """The period's premium and salary, line by line as the two tables hold them."""
+    paid = filter_date_range(salary, "dt_month_period", period)
+    return paid.select(F.col("overall_salary").alias("salary")).unionByName(
+        sales_in(policies, period).select("gross_premium"), allowMissingColumns=True
+    )
+
+
+def reconcile_report(sources: DataFrame, attributed: DataFrame, report: DataFrame) -> DataFrame:
     """One row: the salary and premium that came in, were reported, and were left out."""
     parts = {
-        "input": attributed,
+        "input": sources,
         "reported": report,
         "left_out": attributed.where(F.isnotnull("left_out")),
     }
@@ -123,7 +132,8 @@ def publish_efficiency_from_policies(
 
     with OutputFolder(policies.sparkSession, output_dir).publish() as version:
         written = version.write("report", report, file_format)
-        reconciliation = version.write("reconciliation", reconcile_report(attributed, written))
+        compared = reconcile_report(source_amounts(policies, salary, period), attributed, written)
+        reconciliation = version.write("reconciliation", compared)
         totals = reconciliation.first()
         for name in _RECONCILED:
             if totals[f"input_{name}"] != totals[f"reported_{name}"] + totals[f"left_out_{name}"]:

@@ -1,11 +1,9 @@
 """The efficiency report over the hand-kept sheet of monthly figures, long and wide."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverledger.functions.cells import coerce_int, parse_month, strict_amount
+from coverledger.functions.cells import coerce_int, strict_amount
 from coverledger.functions.columns import quoted
 from coverledger.functions.efficiency import (
     STANDARD_LIMITS,
@@ -15,12 +13,12 @@ from coverledger.functions.efficiency import (
 )
 from coverledger.functions.money import or_zero, total_or_zero
 from coverledger.functions.names import metric_month_label
-from coverledger.functions.periods import order_months
 from coverledger.operators import windows
 from coverledger.operators.attributes import modal_attributes
 from coverledger.operators.filters import filter_present
-from coverledger.operators.reshape import distinct_months, fill_months, mom_decline
+from coverledger.operators.reshape import distinct_months, fill_months, mom_decline, order_months
 from coverledger.operators.schema import rename_headers, require_columns
+from coverledger.plans.staff.pay_sheet import is_pay_report, sheet_of_pay_report
 from coverledger.sinks.csv_files import sink_csv
 from coverledger.sinks.versions import JobResult, OutputFolder
 from coverledger.sources.tables import scan_table
@@ -43,15 +41,18 @@ REQUIRED = ("rm_code", "month_period", *ATTRIBUTES, *METRICS)
 _COUNTS = ("active_pos", "nop")
 _RM_MONTH = ("rm_code", "month_period")
 _ROW_ORDER = ("d_region", "d_branch", "rm_code")
-_WIDE_IDS = (*_ROW_ORDER, "rm_name", "emp_id")
+WIDE_IDS = (*_ROW_ORDER, "rm_name", "emp_id")
 _WIDE_BLOCKS = {**SHEET_HEADINGS, "Efficiency": "efficiency"}
 
 
 def report_rows(sheet: DataFrame) -> DataFrame:
     """The sheet's rows that name a manager, checked and typed.
 
-    Metrics may be named by heading or by column name, and may be text, as in a workbook.
+    Metrics may be named by heading or by column name, and may be text, as in a workbook. The
+    published pay report can stand in for the sheet.
     """
+    if is_pay_report(sheet):
+        sheet = sheet_of_pay_report(sheet)
     rows = require_columns(rename_headers(sheet, SHEET_HEADINGS), REQUIRED).select(*REQUIRED)
     as_text = [name for name, kind in rows.dtypes if kind == "string" and name in METRICS]
     parsed = {name: (coerce_int if name in _COUNTS else strict_amount)(name) for name in as_text}
@@ -73,20 +74,6 @@ def attach_rm_attributes(per_rm: DataFrame, rows: DataFrame) -> DataFrame:
     return per_rm.join(modal_attributes(rows, "rm_code", ATTRIBUTES), "rm_code")
 
 
-def report_months(rows: DataFrame, by_calendar: bool = False) -> list[str]:
-    """All month labels in the order in which they are compared.
-
-    The sheet's own rule (``order_months``) knows nothing of years and takes ``Aug-25`` to follow
-    ``Apr-25``. With ``by_calendar``, labels that name a year come first, in calendar order.
-    """
-    labels = order_months(distinct_months(rows, "month_period"))
-    if not by_calendar or not labels:
-        return labels
-    [days] = rows.sparkSession.range(1).select(F.transform(F.lit(labels), parse_month)).first()
-    dated = dict(zip(labels, days, strict=True))
-    return sorted(labels, key=lambda label: (dated[label] is None, dated[label] or 0))
-
-
 def efficiency_by_month(
     sheet: DataFrame, limits: BandLimits = STANDARD_LIMITS, by_calendar: bool = False
 ) -> DataFrame:
@@ -95,7 +82,7 @@ def efficiency_by_month(
     Every manager gets every month. One without rows counts as 0, and so can be a decline.
     """
     rows = report_rows(sheet)
-    months = report_months(rows, by_calendar)
+    months = order_months(rows, "month_period", by_calendar)
     filled = fill_months(consolidate_rm_month(rows), ["rm_code"], "month_period", months)
     efficiency = efficiency_ratio("retention", "overall_salary")
     return attach_rm_attributes(mom_decline(filled, ["rm_code"], METRICS), rows).select(
@@ -123,19 +110,28 @@ def publish_efficiency_report(
     return JobResult.counting_rows(version.path, written)
 
 
-def metric_month_pivot(monthly: DataFrame, months: Sequence[str]) -> DataFrame:
-    """One row per manager, whose ``months`` array holds the figures of each listed month."""
-    efficiency = efficiency_ratio("retention", "overall_salary")
-    figures = F.struct(*METRICS, efficiency.alias("efficiency"))
-    by_label = F.map_from_entries(F.collect_list(F.struct("month_period", figures)))
-    labels = F.lit(list(months)).cast("array<string>")
+def metric_month_pivot(monthly: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One row per manager, whose ``months`` array holds the figures of each month; 0 if absent."""
+    efficiency = efficiency_ratio("retention", "overall_salary").alias("efficiency")
+    figures = F.struct("month_no", *METRICS, efficiency)
     return (
-        monthly.groupBy("rm_code")
-        .agg(by_label.alias("by_label"))
-        .select(
-            "rm_code",
-            F.transform(labels, lambda label: F.try_element_at("by_label", label)).alias("months"),
-        )
+        fill_months(monthly, ["rm_code"], "month_period", calendar)
+        .groupBy("rm_code")
+        .agg(F.sort_array(F.collect_list(figures)).alias("months"))
+    )
+
+
+def value_headings(calendar: DataFrame) -> DataFrame:
+    """Each value column's ``heading``, its ``position`` from 1, ``metric`` and ``month_no``.
+
+    All months of one metric stand together, and efficiency comes last.
+    """
+    blocks = F.create_map(*(F.lit(each) for block in _WIDE_BLOCKS.items() for each in block))
+    return calendar.select("*", F.posexplode(blocks).alias("block", "title", "metric")).select(
+        (F.col("block") * F.col("month_count") + F.col("month_no")).alias("position"),
+        metric_month_label("title", "month_period").alias("heading"),
+        "metric",
+        "month_no",
     )
 
 
@@ -144,14 +140,13 @@ def sort_rm_hierarchy(report: DataFrame) -> DataFrame:
     return report.orderBy(*_ROW_ORDER)
 
 
-def order_report_columns(pivoted: DataFrame, months: Sequence[str]) -> DataFrame:
-    """Five id columns, then all months of each metric, with efficiency last; absent cells are 0."""
+def order_report_columns(pivoted: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The id columns that the pivot has, then a column for each of the ``value_headings``."""
     cells = [
-        f"coalesce(months[{position}].{name}, 0) AS {quoted(metric_month_label(heading, month))}"
-        for heading, name in _WIDE_BLOCKS.items()
-        for position, month in enumerate(months)
+        f"months[{cell.month_no - 1}].{cell.metric} AS {quoted(cell.heading)}"
+        for cell in sorted(value_headings(calendar).collect())
     ]
-    return pivoted.selectExpr(*_WIDE_IDS, *cells)
+    return pivoted.selectExpr(*(name for name in WIDE_IDS if name in pivoted.columns), *cells)
 
 
 def efficiency_wide(sheet: DataFrame) -> DataFrame:
@@ -162,23 +157,34 @@ def efficiency_wide(sheet: DataFrame) -> DataFrame:
     return order_report_columns(sort_rm_hierarchy(pivoted), months)
 
 
-def publish_wide_report(sheet: DataFrame, output_dir: str) -> JobResult:
-    """Write the efficiency report as CSV with one row per manager.
+def publish_wide_report(
+    sheet: DataFrame,
+    output_dir: str,
+    limits: BandLimits = STANDARD_LIMITS,
+    by_calendar: bool = False,
+) -> JobResult:
+    """Write the efficiency report as CSV with one row per manager, and its cells' ``flags``.
 
-    It isn't offered as Parquet, which can't hold both ``NOP - April`` and ``NOP - APRIL``.
+    The flags are each manager's band and declines in each month, by which a viewer colours the
+    cells. The report isn't offered as Parquet, which can't hold both ``NOP - April`` and
+    ``NOP - APRIL``.
     """
     report = efficiency_wide(sheet)
+    flags = efficiency_by_month(sheet, limits, by_calendar).select(
+        *_RM_MONTH, "band", *(f"{name}_declined" for name in METRICS)
+    )
     with OutputFolder(sheet.sparkSession, output_dir).publish() as version:
         written = sink_csv(report, version.path_of("report"))
+        version.write("flags", flags)
     return JobResult.counting_rows(version.path, written)
 
 
 def wide_report_cells(wide: DataFrame) -> DataFrame:
     """A written wide report as one row per value cell, with its row and column number."""
-    headings = wide.columns[len(_WIDE_IDS) :]
+    headings = wide.columns[len(WIDE_IDS) :]
     slots = [f"_{position}" for position in range(len(headings))]
     # No id is ever null, so a null read from CSV was empty text.
-    rows = wide.toDF(*_WIDE_IDS, *slots).selectExpr(
+    rows = wide.toDF(*WIDE_IDS, *slots).selectExpr(
         *(f"coalesce({name}, '') AS {name}" for name in _ROW_ORDER),
         f"CAST(array({', '.join(f'double({slot})' for slot in slots)}) AS array<double>) AS cells",
     )
@@ -187,7 +193,7 @@ def wide_report_cells(wide: DataFrame) -> DataFrame:
         "rm_code",
         F.get(F.lit(headings).cast("array<string>"), "position").alias("column_name"),
         "row_no",
-        (F.col("position") + (len(_WIDE_IDS) + 1)).alias("column_no"),
+        (F.col("position") + (len(WIDE_IDS) + 1)).alias("column_no"),
         "cell_value",
     )
 

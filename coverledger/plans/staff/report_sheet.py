@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverledger.functions.money import TOTAL, total
 from coverledger.functions.periods import Period
 from coverledger.operators.attributes import UNKNOWN, modal_attributes
 from coverledger.operators.filters import filter_present
 from coverledger.operators.joins import join_lookup
+from coverledger.operators.metrics import active_pos, policy_count, premium_totals
 from coverledger.operators.schema import require_columns
 from coverledger.plans.sales.monthly import sales_in
 from coverledger.plans.staff import efficiency_report, payscale
+from coverledger.plans.staff.pay_sheet import stack_for_sheet
 from coverledger.plans.staff.payscale import EMPLOYEE_MONTH, PAY_PERIOD
 from coverledger.sinks.versions import JobResult, OutputFolder
 from coverledger.sources.tables import scan_table
@@ -20,7 +23,8 @@ _PAY_AS_SHEET = {
     "employee_name": "rm_name",
     "total_salary": "overall_salary",
 }
-_SALES_AS_SHEET = {"gp": "gross_premium", "pii": "payin", "po": "payout", "ret": "retention"}
+_AMOUNTS_AS_SHEET = {"gp": "gross_premium", "pii": "payin", "po": "payout"}
+_SALES_GROUP = (*EMPLOYEE_MONTH, "d_branch", "sales_code", "rm_name")
 
 
 def build_report_sheet(
@@ -28,9 +32,9 @@ def build_report_sheet(
 ) -> DataFrame:
     """One sheet row for each pay group and each sales group booked in the period's months.
 
-    The pay report itself would not do: it repeats a salary beside each of an employee's branches,
-    and the efficiency report adds rows up. As there, sales go under the payroll's RM code, the
-    smallest if there are several. The region is the one in which the branch sells most often.
+    As in the pay report, sales go under the payroll's RM code, the smallest if there are several.
+    Unlike it, this repeats no salary, and counts a manager's agents once, in a row of their own.
+    The region is the one in which the branch sells most often.
     """
     in_period = F.col("month_period").isin(period.labels)
     pay = materialize(payscale.salary_rollup(salary, period).where(in_period))
@@ -39,19 +43,31 @@ def build_report_sheet(
         .groupBy(*EMPLOYEE_MONTH)
         .agg(F.min("rm_code").alias("pay_code"))
     )
-    sales = materialize(payscale.sales_rollup(policies, period).where(in_period))
-    sales = join_lookup(sales, pay_codes, EMPLOYEE_MONTH).withColumn(
-        "rm_code", F.coalesce("pay_code", "rm_code")
+    by_agent = materialize(
+        sales_in(policies, period)
+        .where(in_period)
+        .withColumnsRenamed({"emp_id": "employee_code", "rm_code": "sales_code"})
+        .groupBy(*_SALES_GROUP, "ref_pos_code")
+        .agg(policy_count(), *premium_totals())
     )
-    groups = sales.withColumnsRenamed(_SALES_AS_SHEET).unionByName(
-        pay.withColumnsRenamed(_PAY_AS_SHEET), allowMissingColumns=True
+    coded = join_lookup(by_agent, pay_codes, EMPLOYEE_MONTH).withColumn(
+        "rm_code", F.coalesce("pay_code", "sales_code")
     )
+    sales = coded.groupBy("rm_code", *_SALES_GROUP).agg(
+        F.sum("nop").alias("nop"),
+        *(total(name).alias(heading) for name, heading in _AMOUNTS_AS_SHEET.items()),
+        (F.sum("pii") - F.sum("po")).cast(TOTAL).alias("retention"),
+    )
+    agents = coded.groupBy("rm_code", "month_period").agg(active_pos())
+    groups = stack_for_sheet(materialize(sales), pay.withColumnsRenamed(_PAY_AS_SHEET))
 
-    regions = materialize(modal_attributes(sales_in(policies, period), "d_branch", ["d_region"]))
+    in_branches = filter_present(sales_in(policies, period), "d_branch")
+    regions = materialize(modal_attributes(in_branches, "d_branch", ["d_region"]))
     return (
         join_lookup(groups, regions, ["d_branch"])
         .withColumn("d_region", F.nullif("d_region", F.lit(UNKNOWN)))
         .withColumnRenamed("employee_code", "emp_id")
+        .unionByName(agents, allowMissingColumns=True)
         .select(*efficiency_report.REQUIRED)
     )
 

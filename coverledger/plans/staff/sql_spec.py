@@ -110,20 +110,31 @@ _CALENDAR_MONTHS = f"""
     FROM rm_report_rows WHERE rm_code IS NOT NULL GROUP BY month_period"""
 
 RM_EFFICIENCY_FROM_PAYSCALE = f"""
-    WITH {PAID_AND_SOLD}, stacked AS (
-        SELECT employee_code AS emp_id, rm_code, employee_name AS rm_name, cost_centre AS d_branch,
-            month_period, total_salary AS overall_salary
-        FROM paid
-        UNION ALL BY NAME
-        SELECT employee_code AS emp_id, coalesce((
+    WITH {PAID_AND_SOLD}, coded AS (
+        SELECT * EXCLUDE (rm_code), s.rm_code AS sales_code, coalesce((
                 SELECT min(p.rm_code) FROM paid AS p
-                WHERE p.employee_code = s.employee_code AND p.month_period = s.month_period
-            ), s.rm_code) AS rm_code, rm_name, d_branch, month_period, active_pos, nop,
-            gp AS gross_premium, pii AS payin, po AS payout, ret AS retention
-        FROM sold AS s
+                WHERE p.employee_code = s.emp_id AND p.month_period = s.month_period
+            ), s.rm_code) AS rm_code
+        FROM sales AS s WHERE list_contains({_LABELS}, month_period)
+    ), stacked AS (
+        SELECT employee_code AS emp_id, rm_code, month_period, total_salary AS overall_salary,
+            if(names > 0, NULL, employee_name) AS rm_name,
+            if(branches > 0, NULL, cost_centre) AS d_branch
+        FROM paid LEFT JOIN (
+            SELECT rm_code, count(rm_name) AS names, count(d_branch) AS branches
+            FROM coded GROUP BY 1
+        ) USING (rm_code)
+        UNION ALL BY NAME
+        SELECT emp_id, rm_code, month_period, rm_name, d_branch, count(nop) AS nop,
+            sum(gross_premium) AS gross_premium, sum(payin_amount) AS payin,
+            sum(payout_amount) AS payout, payin - payout AS retention
+        FROM coded GROUP BY 1, 2, 3, 4, 5, sales_code
+        UNION ALL BY NAME
+        SELECT rm_code, month_period, count(DISTINCT ref_pos_code) AS active_pos
+        FROM coded GROUP BY 1, 2
     ), rm_report_rows AS (
-        SELECT *,
-            nullif({sql.most_frequent("sales", "d_branch", "d_region")}, 'Unknown') AS d_region
+        SELECT *, CASE WHEN d_branch IS NOT NULL THEN
+            nullif({sql.most_frequent("sales", "d_branch", "d_region")}, 'Unknown') END AS d_region
         FROM stacked AS o WHERE list_contains({_LABELS}, month_period)
     )
     {RM_EFFICIENCY_REPORT.replace(ORDERED_MONTHS, _CALENDAR_MONTHS)}"""

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverledger.functions.names import is_csv_path, is_workbook_path, prepared_name
+from coverledger.functions.names import BRANCH_OUTPUT, is_csv_path, is_workbook_path, prepared_name
 from coverledger.operators import schema
 from coverledger.operators.file_status import workbook_status
 from coverledger.operators.sizing import cluster_for_write
-from coverledger.plans.branches.split import OUTPUT_COLUMN, split_by_branch
+from coverledger.plans.branches.split import split_by_branch
 from coverledger.plans.expenses.conversion import COSTS_AS_TEXT, branch_cost
 from coverledger.plans.expenses.layout import EXPENSE_HEADERS
 from coverledger.plans.intake.inbox import discover_inputs
 from coverledger.plans.intake.payroll import PAYROLL_HEADERS
 from coverledger.plans.intake.policy_workbooks import ingest_batch_status
 from coverledger.plans.policies import rules
+from coverledger.plans.policies.exports import branch_control_totals
 from coverledger.plans.sales.monthly import monthly_metrics
 from coverledger.sinks.csv_files import read_back_csv, sink_csv, sink_per_source
 from coverledger.sinks.reports import sink_report
@@ -70,8 +71,8 @@ def trace_ingest_batch_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The control totals of the staged exports by branch instead of by file."""
-    return rules.control_totals(scan_table(spark, data_dir, "policy_exports"), "d_branch")
+    """The control totals of the staged exports by branch, after failed files are set aside."""
+    return branch_control_totals(scan_table(spark, data_dir, "policy_exports"))
 
 
 def trace_policy_prep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,4 +131,4 @@ def trace_sink_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_split_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the target sheet as read back from all the branches' outputs."""
     targets = scan_table(spark, data_dir, "branch_targets")
-    return split_by_branch(targets, scratch_folder(spark, "targets")).table.drop(OUTPUT_COLUMN)
+    return split_by_branch(targets, scratch_folder(spark, "targets")).table.drop(BRANCH_OUTPUT)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverledger.functions.names import metric_month_label
+from coverledger.functions.columns import quoted
 from coverledger.functions.segments import SEGMENTS
 from coverledger.operators import attributes, dedup, filters, reshape, schema
 from coverledger.plans.branches import ranking
@@ -21,9 +21,12 @@ def _measure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.measure_rows(scan_table(spark, data_dir, "segment_measures"))
 
 
-def _numbered(spark: SparkSession, labels: list[str], name: str) -> DataFrame:
-    listed = spark.tvf.posexplode(F.lit(labels).cast("array<string>"))
-    return listed.select((F.col("pos") + 1).alias("position"), F.col("col").alias(name))
+def _wide_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reshape.distinct_months(_rm_rows(spark, data_dir), "month_period")
+
+
+def _by_position(calendar: DataFrame) -> DataFrame:
+    return calendar.select(F.col("month_no").alias("position"), "month_period")
 
 
 def trace_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,20 +57,17 @@ def trace_sort_rm_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_distinct_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The efficiency sheet's month labels in the column order of the wide report."""
-    months = reshape.distinct_months(_rm_rows(spark, data_dir), "month_period")
-    return _numbered(spark, months, "month_period")
+    return _by_position(_wide_months(spark, data_dir))
 
 
 def trace_order_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The efficiency sheet's month labels in the order in which declines are looked for."""
-    return _numbered(spark, report.report_months(_rm_rows(spark, data_dir)), "month_period")
+    return _by_position(reshape.order_months(_rm_rows(spark, data_dir), "month_period"))
 
 
 def trace_metric_month_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headings that the efficiency sheet's metrics and months give the wide report."""
-    months = reshape.distinct_months(_rm_rows(spark, data_dir), "month_period")
-    headings = [metric_month_label(of, month) for of in report.SHEET_HEADINGS for month in months]
-    return _numbered(spark, headings, "heading")
+    return report.value_headings(_wide_months(spark, data_dir)).select("position", "heading")
 
 
 def trace_unpivot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,26 +77,31 @@ def trace_unpivot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_metric_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the wide report's months each manager fills, and how many become 0."""
-    rows = _rm_rows(spark, data_dir)
-    months = reshape.distinct_months(rows, "month_period")
-    filled = F.size(F.array_compact("months"))
-    return report.metric_month_pivot(report.consolidate_rm_month(rows), months).select(
-        "rm_code", filled.alias("months_filled"), (len(months) - filled).alias("months_absent")
-    )
+    """Each manager's value for every metric and month, under the wide report's headings.
+
+    The headings are numbered, because two of them may differ in case alone.
+    """
+    months = _wide_months(spark, data_dir)
+    pivoted = report.metric_month_pivot(trace_consolidate_rm_month(spark, data_dir), months)
+    wide = report.order_report_columns(pivoted, months)
+    names = [f"{position:04d} {name}" for position, name in enumerate(wide.columns[1:], start=1)]
+    as_numbers = (f"double({quoted(name)}) AS {quoted(name)}" for name in names)
+    return wide.toDF("rm_code", *names).selectExpr("rm_code", *as_numbers)
 
 
 def trace_order_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """All columns of the wide report, in order."""
-    wide = report.efficiency_wide(scan_table(spark, data_dir, "rm_report_rows"))
-    return _numbered(spark, wide.columns, "heading")
+    ids = spark.tvf.posexplode(F.lit(list(report.WIDE_IDS))).select(F.col("pos") + 1, "col")
+    after_ids = F.col("position") + len(report.WIDE_IDS)
+    return trace_metric_month_label(spark, data_dir).withColumn("position", after_ids).union(ids)
 
 
 def trace_mom_decline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manager's retention in every month, gaps as 0, and whether it fell."""
     rows = _rm_rows(spark, data_dir)
     retention = report.consolidate_rm_month(rows).select(*_RM_MONTH, "retention")
-    filled = reshape.fill_months(retention, ["rm_code"], "month_period", report.report_months(rows))
+    months = reshape.order_months(rows, "month_period")
+    filled = reshape.fill_months(retention, ["rm_code"], "month_period", months)
     return reshape.mom_decline(filled, ["rm_code"], ["retention"])
 
 

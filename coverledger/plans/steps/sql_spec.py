@@ -72,7 +72,14 @@ TRACE_DISCOVER_INPUTS = f"""
     SELECT file_id, file_path, manifest.* EXCLUDE (file_id)
     FROM ({INBOX_MANIFEST}) AS manifest JOIN inbox_files USING (file_id)"""
 TRACE_CONTROL_TOTALS = f"""
-    SELECT d_branch, {policies.CONTROL_FIGURES} FROM ({policies.PARSED_EXPORTS}) GROUP BY 1"""
+    SELECT d_branch, count(*) FILTER (ok) AS records, count(*) FILTER (NOT ok) AS rejected_records,
+        coalesce(sum(gross_premium) FILTER (ok), 0) AS total_premium,
+        coalesce(sum(payin_amount) FILTER (ok), 0) AS total_payin,
+        coalesce(sum(payout_amount) FILTER (ok), 0) AS total_payout,
+        coalesce(sum(payin_amount - payout_amount) FILTER (ok), 0) AS total_retention
+    FROM (SELECT *, NOT bool_or(is_bad) OVER (PARTITION BY source_file) AS ok
+        FROM ({policies.PARSED_EXPORTS}))
+    GROUP BY 1"""
 TRACE_POLICY_PREP = f"""
     SELECT e.* EXCLUDE (received_at) REPLACE (
             m.c_no AS c_no, m.inst_no AS inst_no, m.policy_no AS policy_no,
@@ -167,15 +174,16 @@ TRACE_ORDER_REPORT_COLUMNS = f"""
     UNION VALUES (1, 'd_region'), (2, 'd_branch'), (3, 'rm_code'), (4, 'rm_name'), (5, 'emp_id')"""
 TRACE_METRIC_MONTH_LABEL = f"""
     SELECT DISTINCT column_no - 5 AS position, column_name AS heading
-    FROM ({staff.RM_EFFICIENCY_WIDE_REPORT}) WHERE column_name NOT LIKE 'Efficiency%'"""
+    FROM ({staff.RM_EFFICIENCY_WIDE_REPORT})"""
 TRACE_UNPIVOT_METRICS = f"""
     SELECT rm_code, month_period, unnest({list(METRICS)}) AS metric,
         unnest([{", ".join(METRICS)}]) AS amount
     FROM ({TRACE_CONSOLIDATE_RM_MONTH})"""
 TRACE_METRIC_MONTH_PIVOT = f"""
-    SELECT rm_code, CAST(count(*) AS INTEGER) AS months_filled,
-        CAST((SELECT count(*) FROM ({staff.ORDERED_MONTHS})) - count(*) AS INTEGER) AS months_absent
-    FROM ({TRACE_CONSOLIDATE_RM_MONTH}) GROUP BY 1"""
+    PIVOT (
+        SELECT rm_code, printf('%04d %s', column_no - 5, column_name) AS heading, cell_value
+        FROM ({staff.RM_EFFICIENCY_WIDE_REPORT})
+    ) ON heading USING first(cell_value)"""
 TRACE_MOM_DECLINE = f"""
     SELECT rm_code, month_period, month_no, retention, retention_declined
     FROM ({staff.RM_EFFICIENCY_REPORT})"""

@@ -1,13 +1,14 @@
 """Load-ready CSV: UTF-8 with a header, doubled quotes, and nothing trimmed."""
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from coverledger import storage
 from coverledger.functions.cells import blank_to_null
 from coverledger.functions.names import digest, file_stem, fit_path_element
+from coverledger.operators.file_status import OK
 from coverledger.operators.sizing import fits_one_task, use_all_cores
 from coverledger.sources.tables import CSV_DIALECT, scan_csv
-from coverledger.storage import materialize, needs_ascii_names
 
 # One file's output lies in output_name=<name>/source_digest=<digest>/. The second level keeps
 # apart the outputs of files that have the same name in different folders.
@@ -45,23 +46,31 @@ def sink_per_source(rows: DataFrame, path: str, source: str, output_name: Column
 def sink_file_rows(file_rows: DataFrame, path: str, output_name: Column) -> None:
     """Write each decoded file as one CSV file with its own header, in its own row order.
 
-    The files don't share a schema, so the header is written as an ordinary row, and all files with
-    the same number of columns are written together. One task writes a whole file, which is
-    bounded: it was decoded from a single value of at most 2 GB.
+    The files don't share a schema, so their lines are put together here and written as text, in
+    one job whatever their widths. One task writes a whole file, which is bounded: it was decoded
+    from a single value of at most 2 GB.
     """
+    gather = use_all_cores if fits_one_task(file_rows) else DataFrame.repartition
     values = F.when(F.col("source_row") == 1, F.col("header")).otherwise(F.col("cells"))
-    records = _with_output_folders(file_rows, path, "file_id", output_name).select(
-        *_PER_SOURCE, "source_row", values.alias("values"), F.size("header").alias("width")
+    lines = _with_output_folders(file_rows, path, "file_id", output_name).select(
+        *_PER_SOURCE, "source_row", _csv_line(values, F.col("header")).alias("line")
     )
-    records = materialize(records, by="width")
-    for (width,) in records.select("width").distinct().collect():
-        alike = records.where(F.col("width") == width)
-        gather = use_all_cores if fits_one_task(alike) else DataFrame.repartition
-        in_order = gather(alike, *_PER_SOURCE).sortWithinPartitions(*_PER_SOURCE, "source_row")
-        fields = (f"coalesce(get(values, {at}), '') AS _{at}" for at in range(width))
-        writer = _writer(in_order.selectExpr(*_PER_SOURCE, *fields)).partitionBy(*_PER_SOURCE)
-        # A record of one empty value must not look like a blank line.
-        writer.csv(path, mode="append", header=False, emptyValue='""' if width == 1 else "")
+    in_order = gather(lines, *_PER_SOURCE).sortWithinPartitions(*_PER_SOURCE, "source_row")
+    in_order.drop("source_row").write.partitionBy(*_PER_SOURCE).text(path, lineSep="\n")
+    written = f"{storage.literal_glob(path)}/*/*/*"
+    storage.change_extension(lines.sparkSession, written, ".txt", ".csv")
+
+
+def output_folder_name(spark: SparkSession, path: str, output_name: Column) -> Column:
+    """An output's name as it can be stored below the path."""
+    ascii_only = storage.needs_ascii_names(spark, path)
+    return fit_path_element(output_name, ascii_only, reserved=len(f"{_PER_SOURCE[0]}="))
+
+
+def with_output_names(statuses: DataFrame, path: str, output_name: Column) -> DataFrame:
+    """Add to each good file's status the ``output_name`` under which it is written."""
+    stored = output_folder_name(statuses.sparkSession, path, output_name)
+    return statuses.withColumn("output_name", F.when(F.col("status") == OK, stored))
 
 
 def source_stem(path: str) -> Column:
@@ -75,7 +84,18 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**CSV_DIALECT, lineSep="\n", emptyValue="")
 
 
+def _csv_line(values: Column, header: Column) -> Column:
+    """The values as a record that is as wide as the header."""
+
+    def field(value: Column, _: Column) -> Column:
+        enclosed = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike('[",\r\n]'), enclosed).otherwise(value)
+
+    line = F.array_join(F.zip_with(values, header, field), ",", null_replacement="")
+    # A record of one empty value must not look like a blank line.
+    return F.regexp_replace(line, r"\A\z", '""')
+
+
 def _with_output_folders(rows: DataFrame, path: str, source: str, output_name: Column) -> DataFrame:
-    ascii_only = needs_ascii_names(rows.sparkSession, path)
-    folders = (fit_path_element(output_name, ascii_only), digest(source))
+    folders = (output_folder_name(rows.sparkSession, path, output_name), digest(source))
     return rows.withColumns(dict(zip(_PER_SOURCE, folders, strict=True)))

@@ -17,20 +17,6 @@ from coverledger.sources.sheets import data_rows, name_cells
 from coverledger.storage import materialize, scratch_folder
 from coverledger.streaming.runner import replay_table, run_stream
 
-# The workbook columns that the policy table keeps beside the required ones.
-_OPTIONAL = (
-    "d_region",
-    "d_branch",
-    "emp_id",
-    "rm_code",
-    "rm_name",
-    "ref_pos_code",
-    "biz_type",
-    "segment",
-    "pincode",
-    "remarks",
-)
-
 
 def load_arriving_workbooks(
     files: DataFrame, output_dir: str, load_date: date | None = None, interval: str | None = None
@@ -55,7 +41,7 @@ def load_arriving_workbooks(
         verdicts = version.append("verdicts", ingest_batch_status(file_rows))
 
         good_rows = data_rows(file_status.rows_of_good_files(file_rows, verdicts))
-        raw = name_cells(good_rows, {name: name for name in (*rules.REQUIRED, *_OPTIONAL)})
+        raw = name_cells(good_rows, {name: name for name in (*rules.REQUIRED, *rules.OPTIONAL)})
         version.append(
             "policies", rules.reporting_rows(raw.drop("error", "header", "cells"), load_date)
         )

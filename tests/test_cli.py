@@ -45,7 +45,7 @@ def test_the_efficiency_report_of_a_workbook(run, tmp_path):
     row = {**texts, **figures, "month_period": "May", "Retention": "250", "Overall_Salary": "100"}
     write_files(tmp_path, {"in.xlsx": workbook(list(row), list(row.values()))})
     printed = run("efficiency-wide", "--input", tmp_path / "in.xlsx")
-    header, [line] = plain.read_csv_parts(printed["published"])
+    header, [line] = plain.read_csv_parts(f"{printed['published']}/report")
     assert (header[-1], line[5], line[-1]) == ("Efficiency - May", "1", "2.5")
 
 
@@ -68,6 +68,44 @@ def test_one_job_reads_what_another_published(run, tmp_path):
     assert run("split-by-branch", "--input", report, "--key", "rm_code")["outputs"] == 2
 
 
+def test_from_a_folder_of_workbooks_through_load_and_merge_to_the_pivot(run, tmp_path):
+    header = "c_no gross_premium inst_no start_date biz_type nop".split()
+    header += "policy_no expiry_date tp_expiry_date payin_amount payout_amount".split()
+
+    def export(*cases):
+        return workbook(header, *([*case, "1", "4/5/2025", "N", "1"] for case in cases))
+
+    first = {
+        "a.xlsx": export(("1", "100"), ("2", "20")),
+        "b.xlsx": export(("1.0", "999")),
+        "c.xlsx": export(("3", "ten")),
+    }
+    staged, table = tmp_path / "stage-workbooks/exports", tmp_path / "seed-policies"
+    run("stage-workbooks", "--input", write_files(tmp_path / "april", first))
+    assert run("load-exports", "--input", staged)["failed_files"] == 1
+    assert run("remove-reloads", "--input", tmp_path / "load-exports/policies")["removed_rows"] == 1
+    run("seed-policies", "--input", tmp_path / "remove-reloads/policies")
+
+    corrections = {"d.xlsx": export(("2", "30"), ("4", "4"))}
+    run("stage-workbooks", "--input", write_files(tmp_path / "may", corrections))
+    run("merge-exports", "--input", staged, "--output", table)
+    printed = run("monthly-pivot", "--input", table / "policies", "--file-format", "csv")
+    headings, [line] = plain.read_csv_parts(printed["published"])
+    assert [line[headings.index(name)] for name in ("NOP_Apr-25", "GP_Apr-25")] == ["3", "134.00"]
+
+
+def test_the_efficiency_job_takes_the_published_pay_report(spark, run, tmp_path):
+    sale = {"emp_id": "E", "payin_amount": 300, "payout_amount": 50}
+    pay = {"employee_code": "E", "rm_code": "1", "overall_salary": 100}
+    write_table(tmp_path / "sales.parquet", "policy_facts", [sale])
+    write_table(tmp_path / "pay.parquet", "salary_data", [pay])
+    run("payscale", "--input", tmp_path / "sales.parquet", "--salary", tmp_path / "pay.parquet")
+    printed = run("efficiency-wide", "--input", tmp_path / "payscale/report", "--by-calendar")
+    assert plain.read_csv_parts(f"{printed['published']}/report")[1][0][-1] == "2.5"
+    flags = spark.read.parquet(f"{printed['published']}/flags")
+    assert flags.first()[:3] == ("1", "Apr-25", "good")
+
+
 def test_a_standard_report_by_name(run, small_data_dir):
     assert run("report", "--input", small_data_dir, "--name", "segment_input_checks")["rows"] == 1
 

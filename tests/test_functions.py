@@ -6,7 +6,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from coverledger.errors import InputError
 from coverledger.functions import cells, names, periods, policy_fields
 from coverledger.functions.efficiency import BandLimits, efficiency_band, efficiency_ratio
+from coverledger.operators.reshape import order_months
 from tests.support import plain
-from tests.support.builders import frame
+from tests.support.builders import frame, tuples
 
 CASES = {
     cells.clean_text: {" Pune\xa0": "Pune", None: "", "nan": "", " nan ": "nan", "NaN": "NaN"},
@@ -164,19 +165,36 @@ def test_efficiency_is_rounded_half_to_even_before_it_is_banded(spark):
     assert figures.select(demanding).first()[0] == "poor"
 
 
-def test_months_are_ordered_by_value_then_text():
+def ordered_months(spark, labels):
+    sheet = frame(spark, "label string", [(label,) for label in labels])
+    return [label for _, label in tuples(order_months(sheet, "label"), "month_no", "label")]
+
+
+def test_months_are_ordered_by_value_then_text(spark):
     labels = ["12", "May", "April", "APRIL", "Apr-25", "11"]
-    assert periods.order_months(labels) == ["Apr-25", "APRIL", "April", "May", "11", "12"]
+    assert ordered_months(spark, labels) == ["Apr-25", "APRIL", "April", "May", "11", "12"]
 
 
+@settings(deadline=None)
 @given(st.sets(st.text(max_size=4) | st.sampled_from(periods.MONTH_NAMES)))
-def test_ordering_months_keeps_every_label_and_the_calendar(labels):
-    ordered = periods.order_months(labels)
+def test_ordering_months_keeps_every_label_and_the_calendar(spark, labels):
+    ordered = ordered_months(spark, labels)
     assert sorted(ordered) == sorted(labels)
     named = [label for label in ordered if label in periods.MONTH_NAMES]
     assert named == [name for name in periods.MONTH_NAMES if name in labels]
 
 
+def test_a_name_is_shortened_only_as_far_as_it_must_be_and_keeps_both_ends(spark):
+    expected = {
+        "क" * 47 + "_cleaned": "क" * 47 + "_cleaned",
+        "x" * 235 + "_cleaned": "x" * 235 + "_cleaned",
+        "क" * 80 + "_cleaned": "क" * 78 + "_cleaned",
+        "cleaned_" + "%" * 100: "cleaned_" + "%" * 78,
+    }
+    fitted = applied(spark, lambda name: names.fit_path_element(name, reserved=12), expected)
+    assert fitted == expected
+
+
 def test_period_lists_the_months_that_it_touches():
     assert periods.Period(date(2024, 12, 31), date(2025, 2, 1)).labels == [
         "Dec-24",

@@ -147,3 +147,19 @@ def test_a_folder_can_be_listed_and_its_cells_scanned(spark, tmp_path):
     cells = publish_cells(inbox, str(tmp_path / "cells"))
     assert cells.figures() == {"files": 3, "unreadable_files": 1}
     assert cells.table.count() == 2 * len(RAW)
+
+
+def test_files_with_hidden_names_get_a_manifest_row_and_a_status(spark, tmp_path):
+    folder = write_files(tmp_path / "drop", dict.fromkeys(["_b.xlsx", "_april/c.xlsx"], sheet(RAW)))
+    manifest = publish_manifest(scan_files(spark, folder), str(tmp_path / "manifest")).table
+    assert tuples(manifest, "file_path") == [("_april/c.xlsx",), ("_b.xlsx",)]
+    statuses = prepare_policy_workbooks(scan_files(spark, folder), str(tmp_path / "prepared")).table
+    assert tuples(statuses, "output_name", "status") == [("cleaned__b", "ok"), ("cleaned_c", "ok")]
+
+
+def test_a_shortened_output_name_keeps_its_suffix_and_is_recorded(spark, tmp_path, output_dir):
+    folder = write_files(tmp_path / "drop", {"x" * 240 + ".csv": b"c_no\n~1\n"})
+    result = clean_policy_csv_files(scan_files(spark, folder), output_dir)
+    name = "x" * 235 + "_cleaned"
+    assert tuples(OutputFolder(spark, output_dir).read("status"), "output_name") == [(name,)]
+    assert plain.read_csv_parts(f"{result.path}/files/output_name={name}") == (["c_no"], [["1"]])

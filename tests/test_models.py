@@ -1,14 +1,13 @@
 """Held-out accuracy of the models, and that the future can't leak into them."""
 
-import os
 from datetime import date
-from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from coverledger.catalog import REPORTS
+from coverledger.functions.periods import shift_month
 from coverledger.plans.models import sql_spec
 from coverledger.plans.models.efficiency_risk import score_efficiency_risk
 from coverledger.plans.models.features import signed_log
@@ -38,11 +37,6 @@ KNOWN_PARTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def large_data_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
-
-
 def area_under_curve(scores, outcomes):
     positives, negatives = outcomes.sum(), (~outcomes).sum()
     rank_sum = scores.rank()[outcomes].sum()
@@ -192,3 +186,17 @@ def test_the_month_itself_changes_no_risk(spark, small_data_dir):
     )
     scored = score_efficiency_risk(policies, salary)
     assert_same_predictions(scored, changed, "employee_code", "risk")
+
+
+def test_a_stray_label_does_not_outvote_a_thousand_rows(spark):
+    known = [{"segment": "Motor"}] * 999 + [{"segment": "Health"}]
+    suggested = suggest_segments(table(spark, "policy_facts", *known, {"segment": None}))
+    assert tuples(suggested, "predicted_segment") == [("MOTOR",)]
+
+
+def test_the_seasonal_fit_takes_any_number_of_months(spark):
+    months = [shift_month(date(1900, 1, 1), n) for n in range(2401)]
+    rows = [(f"E{n // 2}", month, 1 + n % 3) for n, month in enumerate(months)]
+    observed = frame(spark, "employee_code string, month_start date, nop int", rows)
+    ratios = [row.expected_nop / row.nop for row in seasonal_baseline(observed).collect()]
+    assert ratios == pytest.approx([1] * 2401, 1e-3)

@@ -12,7 +12,7 @@ from coverledger.errors import InputError
 from coverledger.operators import reshape, schema, windows
 from coverledger.operators.attributes import attribute_votes
 from coverledger.operators.dedup import dedup_keep_first, dedup_keep_latest
-from coverledger.operators.graph import connected_components, count_neighbours
+from coverledger.operators.graph import connected_components, count_neighbours, pair_classes
 from coverledger.operators.joins import join_lookup
 from tests.support.builders import frame, tuples
 
@@ -105,7 +105,7 @@ def test_components_of_a_long_chain_a_hub_and_a_loner(spark):
     ]
 
 
-@pytest.mark.parametrize("limits", [(0, 50), (3, 2), (1000, 0)])
+@pytest.mark.parametrize("limits", [(0, 50), (3, 2), (1000, 0), (0, 50, 2)])
 def test_neighbours_are_counted_exactly_whatever_counts_as_a_hub(spark, limits):
     dice = random.Random(1)
     members = [f"m{number}" for number in range(80)]
@@ -120,9 +120,17 @@ def test_neighbours_are_counted_exactly_whatever_counts_as_a_hub(spark, limits):
     assert dict(counted.collect()) == {member: len(met) - 1 for member, met in reach.items()}
 
 
+def test_no_task_holds_all_pairs_of_a_hub(spark):
+    classes = spark.range(200).selectExpr("'hub' AS hub", "array(id) AS larger", "1 AS members")
+    by_task = pair_classes(classes, block_size=20).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in by_task) == 200**2
+    assert max(row["count"] for row in by_task) < 200**2 / 2
+
+
 def test_an_absent_month_counts_as_zero_and_as_a_decline(spark):
     sold = frame(spark, "rm string, month string, n bigint", [("1", "a", 4), ("1", "c", 2)])
-    filled = reshape.fill_months(sold, ["rm"], "month", ["a", "b", "c"])
+    calendar = reshape.listed_months(spark, "month", ["a", "b", "c"])
+    filled = reshape.fill_months(sold, ["rm"], "month", calendar)
     assert tuples(reshape.mom_decline(filled, ["rm"], ["n"]), "month", "n", "n_declined") == [
         ("a", 4, False),
         ("b", 0, True),
@@ -130,9 +138,11 @@ def test_an_absent_month_counts_as_zero_and_as_a_decline(spark):
     ]
 
 
-def test_too_many_months_are_refused_not_cut_off(spark):
-    with pytest.raises(InputError, match="are they months"):
-        reshape.distinct_months(spark.range(reshape.MAX_MONTHS + 1), "id")
+def test_any_number_of_months_is_filled(spark):
+    calendar = reshape.distinct_months(spark.range(2401), "id")
+    sold = frame(spark, "rm string, id bigint, n bigint", [("1", 7, 4), ("1", 2000, 2)])
+    filled = tuples(reshape.fill_months(sold, ["rm"], "id", calendar), "id", "month_no", "n")
+    assert filled == [(month, month + 1, {7: 4, 2000: 2}.get(month, 0)) for month in range(2401)]
 
 
 def test_every_absent_column_is_named(skewed):

@@ -8,9 +8,15 @@ import pytest
 
 from coverledger.errors import InputError, ReconciliationError
 from coverledger.functions.periods import Period
+from coverledger.operators.reshape import order_months
 from coverledger.plans.branches import ranking, results, split
 from coverledger.plans.sales import dashboard, in_force, monthly, reconciliation, renewals
-from coverledger.plans.staff import efficiency_from_policies, efficiency_report, payscale
+from coverledger.plans.staff import (
+    efficiency_from_policies,
+    efficiency_report,
+    payscale,
+    report_sheet,
+)
 from coverledger.sinks.versions import OutputFolder
 from tests.support import plain
 from tests.support.builders import table, tuples
@@ -117,6 +123,54 @@ def test_a_report_that_does_not_reconcile_is_not_published(
     assert OutputFolder(spark, output_dir).latest() is None
 
 
+def test_doubled_attribution_is_caught_against_the_source_tables(
+    spark, sales_and_pay, output_dir, monkeypatch
+):
+    attribute = efficiency_from_policies.attribute_to_codes
+    monkeypatch.setattr(
+        efficiency_from_policies,
+        "attribute_to_codes",
+        lambda *arguments: attribute(*arguments).union(attribute(*arguments)),
+    )
+    with pytest.raises(ReconciliationError, match="salary"):
+        efficiency_from_policies.publish_efficiency_from_policies(*sales_and_pay, output_dir)
+    assert OutputFolder(spark, output_dir).latest() is None
+
+
+@pytest.fixture
+def two_branches_and_cost_centres(spark):
+    sales = records(
+        "emp_id rm_code rm_name d_branch ref_pos_code gross_premium",
+        ("E1", "1", "Asha Rao", "Pune", "7", 10),
+        ("E1", "1", "Asha Rao", "Thane", "7", 20),
+        (None, "0", None, "Head Office", "0", 80),
+    )
+    pay = records(
+        "employee_code rm_code employee_name cost_centre overall_salary",
+        ("E1", "1", "ASHA RAO", "Agra", 500),
+        ("E1", "1", "ASHA RAO", "Goa", 500),
+        ("E2", "2", "DEV SEN", "Agra", 300),
+        ("E2", "2", "DEV SEN", "Goa", 300),
+    )
+    return table(spark, "policy_facts", *sales), table(spark, "salary_data", *pay)
+
+
+@pytest.mark.parametrize("bridge", [report_sheet.build_report_sheet, payscale.payscale])
+def test_sales_name_a_manager_and_nothing_counts_twice(two_branches_and_cost_centres, bridge):
+    report = efficiency_report.efficiency_by_month(bridge(*two_branches_and_cost_centres))
+    assert tuples(report, "rm_code", "rm_name", "d_branch", "gross_premium", "overall_salary") == [
+        ("0", "Unknown", "Head Office", 80, 0),
+        ("1", "Asha Rao", "Pune", 30, 1000),
+        ("2", "DEV SEN", "Agra", 0, 600),
+    ]
+
+
+def test_an_agent_of_two_branches_is_one_active_agent(two_branches_and_cost_centres):
+    sheet = report_sheet.build_report_sheet(*two_branches_and_cost_centres)
+    monthly = efficiency_report.consolidate_rm_month(sheet)
+    assert tuples(monthly, "rm_code", "active_pos") == [("0", 1), ("1", 1), ("2", 0)]
+
+
 def test_efficiency_report_fills_gaps_before_comparing_months(rm_sheet):
     shown = ("rm_code", "month_no", "d_region", "efficiency", "band", "retention_declined")
     assert tuples(efficiency_report.efficiency_by_month(rm_sheet), *shown) == [
@@ -132,13 +186,27 @@ def test_efficiency_report_fills_gaps_before_comparing_months(rm_sheet):
 def test_months_can_follow_the_calendar(spark):
     labels = ["Apr-25", "May-25", "Aug-25", "Jan-26", "April"]
     rows = table(spark, "rm_report_rows", *({"month_period": label} for label in labels))
-    assert efficiency_report.report_months(rows, by_calendar=True) == labels
-    assert efficiency_report.report_months(rows)[:2] == ["Apr-25", "Aug-25"]
+    by_calendar, as_typed = (
+        tuples(order_months(rows, "month_period", choice), "month_no", "month_period")
+        for choice in (True, False)
+    )
+    assert by_calendar == list(enumerate(labels, start=1))
+    assert as_typed[:2] == [(1, "Apr-25"), (2, "Aug-25")]
+
+
+def test_the_wide_report_comes_with_its_bands_and_declines(spark, rm_sheet, output_dir):
+    efficiency_report.publish_wide_report(rm_sheet, output_dir)
+    flags = OutputFolder(spark, output_dir).read("flags").where("rm_code = '1'")
+    assert tuples(flags, "month_period", "band", "retention_declined", "nop_declined") == [
+        ("April", "good", False, False),
+        ("June", "average", False, False),
+        ("May", "poor", True, False),
+    ]
 
 
 def test_the_wide_report_keeps_its_row_and_column_order(rm_sheet, output_dir, as_on_a_cluster):
     result = efficiency_report.publish_wide_report(rm_sheet, output_dir)
-    header, lines = plain.read_csv_parts(result.path)
+    header, lines = plain.read_csv_parts(f"{result.path}/report")
     assert header[:5] == ["d_region", "d_branch", "rm_code", "rm_name", "emp_id"]
     assert header[5:8] == ["Active POS - April", "Active POS - June", "Active POS - May"]
     assert (len(header), header[-1]) == (29, "Efficiency - May")

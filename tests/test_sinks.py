@@ -5,15 +5,17 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from coverledger import storage
 from coverledger.errors import InputError
 from coverledger.sinks import versions
-from coverledger.sinks.csv_files import sink_csv
+from coverledger.sinks.csv_files import sink_csv, sink_file_rows
 from coverledger.sinks.reports import sink_report
 from coverledger.sinks.versions import OutputFolder
 from tests.support import plain
 from tests.support.builders import frame, tuples
+from tests.support.plans import plans_of
 
 
 def keyed(spark, *rows):
@@ -62,6 +64,42 @@ def test_upserts_keep_the_latest_row_across_a_rewrite(spark, output_dir, monkeyp
     assert folder.tables()["table"].versions == ["v00000004", "v00000005"]
 
 
+def test_a_split_table_reads_and_rewrites_only_touched_parts(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(versions, "CHANGES_BETWEEN_REWRITES", 2)
+    folder, expected = OutputFolder(spark, output_dir), {}
+    for value, keys in enumerate([["a", "b", "c", None], ["a"], [], ["a", None], ["a"]]):
+        expected |= dict.fromkeys(keys, value)
+        with folder.publish() as version:
+            changes = keyed(spark, *((key, value) for key in keys))
+            read = version.previous_rows("table", ["key"], changes).inputFiles()
+            version.upsert("table", ["key"], changes, split_by=["key"])
+        assert len({Path(file).parent.name for file in read}) == (len(keys) if value else 0)
+        assert tuples(folder.read("table")) == tuples(keyed(spark, *expected.items()))
+    assert sorted(folder.tables()["table"].parts.values()) == [
+        ["v00000001"],
+        ["v00000001"],
+        ["v00000001", "v00000004"],
+        ["v00000005"],
+    ]
+
+
+def test_files_of_any_widths_are_written_in_one_go(spark, output_dir):
+    awkward = ["a,b", 'say "hi"', "two\nlines", "back\rslash\\", " é ", None]
+    files = {f"f{width}": (awkward * width)[-width:] for width in (1, 2, 6, 16_384)}
+    rows = [
+        (name, number, ["h"] * len(cells), cells if number > 1 else None)
+        for name, cells in files.items()
+        for number in (2, 1)
+    ]
+    schema = "file_id string, source_row int, header array<string>, cells array<string>"
+    file_rows = frame(spark, schema, rows)
+    writes = plans_of(lambda: sink_file_rows(file_rows, output_dir, F.col("file_id")) or file_rows)
+    assert len(writes[:-1]) == 1
+    for name, cells in files.items():
+        written = plain.read_csv_parts(f"{output_dir}/output_name={name}")
+        assert written == (["h"] * len(cells), [[cell or "" for cell in cells]])
+
+
 def test_a_column_added_later_is_null_in_earlier_rows(spark, output_dir):
     folder = OutputFolder(spark, output_dir)
     for rows in (keyed(spark, ("a", 1)).drop("value"), keyed(spark, ("b", 2))):
