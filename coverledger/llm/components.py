@@ -72,6 +72,12 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
             return edges.toDF("node", "component")
 
 
+def components_of(tallies: DataFrame) -> DataFrame:
+    """``smallest_reachable`` over what the tasks have connected, each on its own."""
+    joined = tallies.where(F.col("lowest") < F.col("node"))
+    return smallest_reachable(joined.withColumnRenamed("lowest", "lower"))
+
+
 def linked_rows(members: DataFrame, nodes: DataFrame, tallies: DataFrame) -> DataFrame:
     """The ``key``, ``n_links`` and ``component`` of every row that has a link.
 
@@ -79,9 +85,8 @@ def linked_rows(members: DataFrame, nodes: DataFrame, tallies: DataFrame) -> Dat
     ``own_links`` the number of links that one of its rows has to the others.
     """
     tallies = materialize(tallies)
-    edges = tallies.where(F.col("lowest") < F.col("node")).withColumnRenamed("lowest", "lower")
     facts = nodes.select("node", "profile.*", F.col("own_links").alias("n_links"))
-    for more in (tallies.drop("lowest"), smallest_reachable(edges)):
+    for more in (tallies.drop("lowest"), components_of(tallies)):
         facts = facts.unionByName(more, allowMissingColumns=True)
     linked = (
         facts.groupBy("node")

@@ -8,9 +8,11 @@
 4. There ``divide_skip`` finds its partners, and ``components`` joins them into groups.
 
 Counting links exactly compares the different texts of a group with each other. That work is spread
-over tasks of bounded size, and the pairs never leave them.
+over tasks of bounded size, and the pairs never leave them. Dropping duplicates needs no counts, so
+there texts that are known to be in one group are not compared again.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import pyarrow as pa
@@ -18,17 +20,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverledger.errors import InputError
-from coverledger.llm.components import TALLY, linked_rows, with_groups
+from coverledger.llm.components import TALLY, components_of, linked_rows, with_groups
 from coverledger.llm.divide_skip import search_shard
 from coverledger.llm.expressions import digest, quotient, record, total
 from coverledger.llm.rows import KeyedRows
 from coverledger.llm.shingle_index import ShingleIndex
+from coverledger.operators.joins import join_on
 from coverledger.operators.sizing import shuffle_partitions
 from coverledger.operators.windows import SlicedWindow, running_sum
 from coverledger.storage import materialize
 
 # Besides its lists, a document fills as much of a shard as this many of them.
 _DOCUMENT_LOAD = 32
+# A list in more shards than this belongs to a very large group.
+_FIRST_HOSTS = 4
 _NODE = ("node", "copies", "size", "lists")
 
 
@@ -47,7 +52,7 @@ def group_similar_texts(
     one of them is kept. Null ids come last, and other columns pass through.
     """
     keyed = KeyedRows.of(docs)
-    sizes, linked = _join(keyed, min_jaccard, shingle_words, shard_load)
+    sizes, linked = _join(keyed, min_jaccard, shingle_words, shard_load, _all_links)
     return with_groups(keyed, sizes.join(linked, "key", "left"), n_shingles="size")
 
 
@@ -56,13 +61,17 @@ def drop_similar_texts(
 ) -> DataFrame:
     """The rows that ``group_similar_texts`` keeps, with their own columns only."""
     keyed = KeyedRows.of(docs)
-    _, linked = _join(keyed, min_jaccard, shingle_words, shard_load)
+    _, linked = _join(keyed, min_jaccard, shingle_words, shard_load, _links_that_connect)
     surplus = linked.where(F.col("key") != F.col("component")).select("key")
     return keyed.attach(materialize(surplus), "left_anti")
 
 
 def _join(
-    keyed: KeyedRows, min_jaccard: float, shingle_words: int, shard_load: int
+    keyed: KeyedRows,
+    min_jaccard: float,
+    shingle_words: int,
+    shard_load: int,
+    tally: Callable[[DataFrame, Fraction, int], DataFrame],
 ) -> tuple[DataFrame, DataFrame]:
     """Each row's number of shingles, and the ``linked_rows``."""
     threshold = Fraction(min_jaccard).limit_denominator()
@@ -83,25 +92,65 @@ def _join(
         .withColumn("own_links", F.when(copies_link, copies - 1).otherwise(0))
         .withColumn("lists", F.filter("lists", lambda each: each["length"] > copies))
     )
-    sharded = _into_shards(nodes.where(_reaches(shared, threshold, size)), shard_load)
-    tallies = _search(sharded, _plan_visits(sharded, threshold, shard_load), threshold)
-    return index.sizes, linked_rows(members, nodes, tallies)
+    # List ids are minimum hashes, so the lowest of them tell which documents are alike.
+    sharded = _into_shards(
+        nodes.where(_reaches(shared, threshold, size)).withColumn("group", F.col("node")),
+        F.slice(F.sort_array("lists.id"), 1, 4),
+        shard_load,
+    )
+    return index.sizes, linked_rows(members, nodes, tally(sharded, threshold, shard_load))
+
+
+def _all_links(sharded: DataFrame, threshold: Fraction, shard_load: int) -> DataFrame:
+    """Tally every link between nodes of different ``group``, each once."""
+    visits = _plan_visits(sharded, _hosts(sharded, threshold), threshold, shard_load)
+    return _search(sharded, visits, threshold)
+
+
+def _links_that_connect(sharded: DataFrame, threshold: Fraction, shard_load: int) -> DataFrame:
+    """Tally enough links to give the same components as all of them.
+
+    At first a list sends its documents to a few of its shards only. That is every shard of an
+    ordinary list, and connects nearly all of a very large group. The documents on the other lists
+    are then sharded again by the groups found, and searched in full between different groups.
+    """
+    smallest_first = Window.partitionBy("list").orderBy("smallest", "host")
+    hosts = materialize(
+        _hosts(sharded, threshold)
+        .withColumn("turn", F.row_number().over(smallest_first))
+        .where(F.col("turn") <= _FIRST_HOSTS + 1)
+    )
+    is_early = F.col("turn") <= _FIRST_HOSTS
+    visits = _plan_visits(sharded, hosts.where(is_early), threshold, shard_load)
+    tallies = _search(sharded, visits, threshold)
+    crowded = hosts.where(~is_early).select("list")
+    if not crowded.count():
+        return tallies
+
+    tallies = materialize(tallies)
+    asked = sharded.select("node", F.explode(_rarest_lists(threshold)).alias("list"))
+    turned_away = join_on(asked, crowded, ["list"], "left_semi").select("node").distinct()
+    unsettled = (
+        sharded.join(turned_away, "node", "left_semi")
+        .join(components_of(tallies), "node", "left")
+        .withColumn("group", F.coalesce("component", "node"))
+    )
+    by_group = _into_shards(unsettled, F.col("group"), shard_load)
+    return tallies.union(_all_links(by_group, threshold, shard_load))
 
 
 def _reaches(part: Column, share: Fraction, whole: Column) -> Column:
     return part * share.denominator >= whole * share.numerator
 
 
-def _into_shards(nodes: DataFrame, shard_load: int) -> DataFrame:
-    """Add ``load`` and ``shard``. List ids are minimum hashes, so the lowest tell what is alike."""
-    loaded = nodes.select(
-        *_NODE,
-        (F.size("lists") + _DOCUMENT_LOAD).alias("load"),
-        F.slice(F.sort_array("lists.id"), 1, 4).alias("sketch"),
-    )
-    lined_up = SlicedWindow([], ["sketch", "node"]).apply(loaded, filled=running_sum("load"))
-    shard = quotient(F.col("filled") - 1, shard_load)
-    return materialize(lined_up.select(*_NODE, "load", shard.alias("shard")))
+def _into_shards(nodes: DataFrame, likeness: Column, shard_load: int) -> DataFrame:
+    """Add ``load`` and ``shard``, keeping together the nodes that agree in a value."""
+    load = F.size("lists") + _DOCUMENT_LOAD
+    loaded = nodes.select(*_NODE, "group", load.alias("load"), likeness.alias("likeness"))
+    in_line = SlicedWindow([], ["likeness", "size", "node"])
+    shard = quotient(F.col("filled") - 1, shard_load).alias("shard")
+    lined_up = in_line.apply(loaded, filled=running_sum("load"))
+    return materialize(lined_up.select(*_NODE, "group", "load", shard))
 
 
 def _rarest_lists(share: Fraction) -> Column:
@@ -115,26 +164,44 @@ def _rarest_lists(share: Fraction) -> Column:
     return F.slice("lists.id", 1, F.aggregate("lists.weight", start, pass_over)["count"])
 
 
-def _plan_visits(sharded: DataFrame, threshold: Fraction, shard_load: int) -> DataFrame:
-    """The ``nodes`` that visit each ``host`` shard, in one ``party`` of bounded size after another.
+def _only_group() -> Column:
+    """The ``group`` of some nodes if they all have the same, else null."""
+    return F.when(F.min("group") == F.max("group"), F.min("group"))
+
+
+def _hosts(sharded: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``host`` shards in which each ``list`` can lead to a partner.
 
     Linked sets overlap in a share t of the larger and 2t / (1 + t) of the smaller. The rarest list
     that they have in common must leave that much of each, which rules out most lists.
     """
+    return (
+        sharded.withColumn("list", F.explode(_rarest_lists(2 * threshold / (1 + threshold))))
+        .groupBy("list", F.col("shard").alias("host"))
+        .agg(F.min("size").alias("smallest"), _only_group().alias("host_group"))
+    )
+
+
+def _plan_visits(
+    sharded: DataFrame, hosts: DataFrame, threshold: Fraction, shard_load: int
+) -> DataFrame:
+    """The ``nodes`` that visit each ``host``, in one ``party`` of bounded size after another."""
     asked = (
         sharded.withColumn("list", F.explode(_rarest_lists(threshold)))
         .groupBy("list", "shard")
-        .agg(F.collect_list("node").alias("nodes"), F.max("load").alias("heaviest"))
+        .agg(
+            F.collect_list("node").alias("nodes"),
+            F.max("load").alias("heaviest"),
+            _only_group().alias("group"),
+        )
     )
-    held = sharded.select(
-        F.explode(_rarest_lists(2 * threshold / (1 + threshold))).alias("list"),
-        F.col("shard").alias("host"),
-    ).distinct()
+    could_add = F.coalesce(F.col("group") != F.col("host_group"), F.lit(True))
 
     load = F.least(F.size("nodes").cast("long") * F.col("heaviest"), F.col("heaviest") + shard_load)
     arrived = F.sum(load).over(Window.partitionBy("host").orderBy("shard"))
     return materialize(
-        asked.join(held, "list")
+        asked.join(hosts, "list")
+        .where(could_add)
         .groupBy("host", "shard")
         .agg(
             F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"),

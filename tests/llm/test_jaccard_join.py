@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from coverledger.llm import jaccard_join
 from coverledger.llm.divide_skip import merge_skip
 from coverledger.llm.jaccard_join import drop_similar_texts, group_similar_texts
 from tests.llm.corpora import documents, edited, groups_by_brute_force, prose, shuffled
@@ -51,6 +52,23 @@ def test_groups_match_all_pairs(spark, as_on_a_cluster, similarity, width, load)
     rows = group_similar_texts(docs, float(threshold), width, load).collect()
     assert {row.doc_id: (row.n_links, row.component_id) for row in rows} == expected
     assert all(row.n_shingles == len(shingles(row.text, width)) for row in rows)
+    kept = drop_similar_texts(docs, float(threshold), width, load // 3).collect()
+    assert {row.doc_id for row in kept} == {first for _, first in expected.values()}
+
+
+def test_dropping_does_not_compare_a_very_large_group_with_itself(spark, monkeypatch):
+    rng, visitors, search = random.Random(16), [], jaccard_join._search
+    original = prose(rng, 100)
+    docs = documents(spark, [(n, edited(rng, original, 2)) for n in range(3000)])
+
+    def counting(sharded, visits, threshold):
+        visitors.extend(len(row.nodes) for row in visits.collect())
+        return search(sharded, visits, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_search", counting)
+    assert [row.doc_id for row in drop_similar_texts(docs, shard_load=2500).collect()] == [0]
+    # The group fills over a hundred shards, all of which each text would otherwise visit.
+    assert sum(visitors) < 20 * 3000
 
 
 def test_hand_worked_cases(spark):
