@@ -93,8 +93,9 @@ class OutputFolder:
     @contextmanager
     def publish(self, label: str = "") -> Iterator["Version"]:
         """Open the next version. It becomes visible if the block ends without an error."""
-        name = VersionName(max((each.number for each in self._started()), default=0) + 1, label)
-        tables = self.tables() if name.number > 1 else {}
+        started = self._started()
+        name = VersionName(max((each.number for each in started), default=0) + 1, label)
+        tables = self._tables_of(self._newest_complete(started))
         version = Version(self, name, tables, dict(tables))
 
         storage.make_folder(self.spark, version.path)
@@ -105,10 +106,7 @@ class OutputFolder:
 
     def latest(self) -> VersionName | None:
         """The newest complete version, if there is one."""
-        for name in reversed(self._started()):
-            if storage.exists(self.spark, f"{self.path}/{name}/{_COMPLETE}"):
-                return name
-        return None
+        return self._newest_complete(self._started())
 
     def latest_path(self) -> str:
         """Folder of the newest complete version."""
@@ -118,10 +116,7 @@ class OutputFolder:
 
     def tables(self) -> dict[str, StoredTable]:
         """The tables as of the newest complete version."""
-        if not (name := self.latest()):
-            return {}
-        listing = json.loads(storage.read_text(self.spark, f"{self.path}/{name}/{_TABLES}"))
-        return {table: StoredTable(**stored) for table, stored in listing.items()}
+        return self._tables_of(self.latest())
 
     def read(
         self, table: str, stored: StoredTable | None = None, parts: Collection[str] | None = None
@@ -150,6 +145,18 @@ class OutputFolder:
             changes = dedup_keep_latest(stamped, stored.keys, ["_file"]).drop("_file")
         return unchanged.unionByName(changes)
 
+    def _newest_complete(self, started: Sequence[VersionName]) -> VersionName | None:
+        for name in reversed(started):
+            if storage.exists(self.spark, f"{self.path}/{name}/{_COMPLETE}"):
+                return name
+        return None
+
+    def _tables_of(self, name: VersionName | None) -> dict[str, StoredTable]:
+        if not name:
+            return {}
+        listing = json.loads(storage.read_text(self.spark, f"{self.path}/{name}/{_TABLES}"))
+        return {table: StoredTable(**stored) for table, stored in listing.items()}
+
     def _started(self) -> list[VersionName]:
         names = map(_VERSION_NAME.fullmatch, storage.list_names(self.spark, self.path))
         return [VersionName(int(name[1]), name[2] or "") for name in names if name]
