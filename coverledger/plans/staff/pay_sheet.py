@@ -1,15 +1,20 @@
 """Turning pay and sales into rows of the efficiency report's sheet, each counted once."""
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverledger.operators.joins import join_lookup
-from coverledger.operators.schema import require_columns
-from coverledger.plans.staff.payscale import EMPLOYEE_MONTH
+from coverledger.operators.schema import missing_columns, require_columns
+from coverledger.plans.staff.payscale import EMPLOYEE_MONTH, SALES_OWN
 from coverledger.storage import materialize
 
+logger = logging.getLogger(__name__)
+
 _SOLD = ("rm_name", "active_pos", "nop", "gp", "payin", "payout", "retentions")
-_PAY_REPORT = ("branch", "rm_code", "employee_name", "total_salary", *EMPLOYEE_MONTH, *_SOLD)
+_PAID = ("employee_name", "total_salary")
+_PAY_REPORT = ("branch", "rm_code", *_PAID, *EMPLOYEE_MONTH, *_SOLD)
 _STATED_BY_SALES = ("rm_name", "d_branch")
 
 
@@ -28,22 +33,26 @@ def stack_for_sheet(sales: DataFrame, pay: DataFrame) -> DataFrame:
 
 def is_pay_report(table: DataFrame) -> bool:
     """Whether the table is the pay report and not a sheet."""
-    return {"total_salary", "retentions"} <= {name.lower() for name in table.columns}
+    return {"total_salary", "retentions"} <= set(table.columns)
 
 
 def sheet_of_pay_report(report: DataFrame) -> DataFrame:
     """The sheet behind a published pay report, without the repeats of its join.
 
-    The report pairs each of an employee's pay groups with each of their sales groups. So sales that
-    agree in everything are one group, and the rows beside the first group are the pay. The report
-    has no regions, and an agent who appears in two sales groups counts in both.
+    The report pairs each of an employee's pay groups with each of their sales groups, so the rows
+    beside the first sales group are the pay. It has no regions, and an agent who appears in two
+    sales groups counts in both. If it was stripped of the sales' own branch and code, groups of one
+    employee with equal figures are taken for one, with a warning.
     """
+    require_columns(report, _PAY_REPORT, "The pay report")
+    if absent := missing_columns(report, SALES_OWN):
+        logger.warning("Without %s, sales groups are told apart by their figures", absent)
+    sales_group = [*(name for name in SALES_OWN if name not in absent), *_SOLD]
+    rows = report.select("branch", "rm_code", *_PAID, *EMPLOYEE_MONTH, *sales_group)
+
     branch, has_sales = F.col("branch"), F.isnotnull("nop")
-    rows = require_columns(report, _PAY_REPORT, "The pay report").select(
-        *(F.col(name).alias(name) for name in _PAY_REPORT)
-    )
     can_repeat = F.isnotnull("employee_code") & F.isnotnull("month_period")
-    by_sales = Window.partitionBy(*EMPLOYEE_MONTH).orderBy(F.when(has_sales, branch), *_SOLD)
+    by_sales = Window.partitionBy(*EMPLOYEE_MONTH).orderBy(*sales_group)
     by_code = Window.partitionBy(*EMPLOYEE_MONTH, "group").orderBy(F.asc_nulls_last("rm_code"))
     marked = materialize(
         rows.where(can_repeat)
@@ -55,7 +64,7 @@ def sheet_of_pay_report(report: DataFrame) -> DataFrame:
     employee = F.col("employee_code").alias("emp_id")
     ids = (employee, "rm_code", "month_period", branch.alias("d_branch"))
     sales = marked.where(has_sales & (F.col("copy") == 1)).select(*ids, *_SOLD)
-    pay = marked.where(F.col("group") == 1).select(*ids, "employee_name", "total_salary")
+    pay = marked.where(F.col("group") == 1).select(*ids, *_PAID)
     return stack_for_sheet(
         sales.withColumnsRenamed({"gp": "gross_premium", "retentions": "retention"}),
         pay.withColumnsRenamed({"employee_name": "rm_name", "total_salary": "overall_salary"}),

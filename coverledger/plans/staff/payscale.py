@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger.concurrency import side_by_side
@@ -24,6 +24,8 @@ PAY_GROUP = ("cost_centre", "employee_code", "rm_code", "employee_name", "month_
 SALARY_COLUMNS = (*PAY_GROUP, "dt_month_period", "overall_salary")
 EMPLOYEE_SALES_COLUMNS = ("emp_id", *SALES_COLUMNS)
 EMPLOYEE_MONTH = ("employee_code", "month_period")
+# The sales' own branch and code. They name a sales group, so that its repeats can be taken out.
+SALES_OWN = {"sales_branch": "d_branch", "sales_rm_code": "rm_code"}
 
 
 def salary_rollup(salary: DataFrame, period: Period = PAY_PERIOD) -> DataFrame:
@@ -61,7 +63,7 @@ def full_join_salary(pay: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-def coalesce_join_keys(joined: DataFrame) -> DataFrame:
+def coalesce_join_keys(joined: DataFrame, *further: Column) -> DataFrame:
     """The report's columns. Sales say where the work was done; payroll says under which code."""
     return joined.select(
         F.coalesce("d_branch", "cost_centre").alias("branch"),
@@ -77,6 +79,7 @@ def coalesce_join_keys(joined: DataFrame) -> DataFrame:
         F.col("pii").alias("payin"),
         F.col("po").alias("payout"),
         F.col("ret").alias("retentions"),
+        *further,
     )
 
 
@@ -93,7 +96,8 @@ def payscale(
     """
     pay = salary_rollup(require_columns(salary, SALARY_COLUMNS, "The salary table"), period)
     require_columns(policies, EMPLOYEE_SALES_COLUMNS, "The policy table")
-    return coalesce_join_keys(full_join_salary(pay, sales_rollup(policies, period, biz_types)))
+    joined = full_join_salary(pay, sales_rollup(policies, period, biz_types))
+    return coalesce_join_keys(joined, *(F.col(of).alias(name) for name, of in SALES_OWN.items()))
 
 
 def publish_payscale(
@@ -146,7 +150,8 @@ def rm_payscale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales beside salary, with the unmatched rows of both sides."""
     policies = scan_table(spark, data_dir, "policy_facts")
     salary = scan_table(spark, data_dir, "salary_data")
-    return publish_payscale(policies, salary, scratch_folder(spark, "payscale")).table
+    published = publish_payscale(policies, salary, scratch_folder(spark, "payscale"))
+    return published.table.drop(*SALES_OWN)
 
 
 def payroll_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,9 @@ from coverledger.plans.staff import (
     payscale,
     report_sheet,
 )
+from coverledger.plans.staff.pay_sheet import sheet_of_pay_report
 from coverledger.sinks.versions import OutputFolder
+from coverledger.sources.tables import scan_table
 from tests.support import plain
 from tests.support.builders import table, tuples
 
@@ -155,7 +157,13 @@ def two_branches_and_cost_centres(spark):
     return table(spark, "policy_facts", *sales), table(spark, "salary_data", *pay)
 
 
-@pytest.mark.parametrize("bridge", [report_sheet.build_report_sheet, payscale.payscale])
+def stripped_pay_report(policies, salary):
+    return payscale.payscale(policies, salary).drop(*payscale.SALES_OWN)
+
+
+@pytest.mark.parametrize(
+    "bridge", [report_sheet.build_report_sheet, payscale.payscale, stripped_pay_report]
+)
 def test_sales_name_a_manager_and_nothing_counts_twice(two_branches_and_cost_centres, bridge):
     report = efficiency_report.efficiency_by_month(bridge(*two_branches_and_cost_centres))
     assert tuples(report, "rm_code", "rm_name", "d_branch", "gross_premium", "overall_salary") == [
@@ -165,6 +173,14 @@ def test_sales_name_a_manager_and_nothing_counts_twice(two_branches_and_cost_cen
     ]
 
 
+def test_the_sheet_of_a_pay_report_has_the_totals_of_its_sources(spark, large_data_dir):
+    sales, pay = (scan_table(spark, large_data_dir, n) for n in ("policy_facts", "salary_data"))
+    sheet = sheet_of_pay_report(payscale.payscale(sales, pay))
+    sources = efficiency_from_policies.source_amounts(sales, pay, payscale.PAY_PERIOD)
+    totals = sheet.selectExpr("sum(overall_salary)", "sum(gross_premium)")
+    assert totals.first() == sources.selectExpr("sum(salary)", "sum(gross_premium)").first()
+
+
 def test_an_agent_of_two_branches_is_one_active_agent(two_branches_and_cost_centres):
     sheet = report_sheet.build_report_sheet(*two_branches_and_cost_centres)
     monthly = efficiency_report.consolidate_rm_month(sheet)
