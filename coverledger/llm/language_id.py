@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from coverledger.errors import InputError
 from coverledger.llm.arrays import from_blobs, owners_of, runs, scramble, spread, window_hashes
 from coverledger.llm.rows import pack, unpack
-from coverledger.llm.sharing import share
+from coverledger.llm.tasks import in_small_batches, share
 from coverledger.llm.words import (
     CHUNK_BYTES,
     chunks,
@@ -119,7 +119,8 @@ def fit_languages(
     ``max_entries`` entries. Rarer words are scored through their n-grams.
     """
     words = (
-        examples.where(F.isnotnull("lang"))
+        in_small_batches(examples)
+        .where(F.isnotnull("lang"))
         .select(F.col("lang").cast("string"), readable_text())
         .mapInArrow(_count_words, "lang string, word string, count long")
         .groupBy("lang", "word")
@@ -171,7 +172,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([shared.value.predict(texts[at]) for at in chunks(texts, limit)])
 
-    predicted = pack(docs, found=predict(readable_text()))
+    predicted = pack(in_small_batches(docs), found=predict(readable_text()))
     return unpack(predicted, lang_pred="found.lang", score="found.score")
 
 

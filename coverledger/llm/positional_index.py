@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger.llm import arrays
-from coverledger.llm.sharing import share
+from coverledger.llm.tasks import in_small_batches, share
 from coverledger.llm.words import GAP, LETTER, Words, chunks, readable_text, split_words
 from coverledger.storage import materialize
 
@@ -78,7 +78,7 @@ class PositionalIndex:
             for batch in batches:
                 yield from (_invert(batch[at]) for at in chunks(batch["text"], segment_bytes))
 
-        readable = texts.select(F.col("key").cast("long"), readable_text())
+        readable = in_small_batches(texts).select(F.col("key").cast("long"), readable_text())
         readable.mapInArrow(invert, _SEGMENT).write.options(**_LAYOUT).parquet(path)
         return cls.open(texts.sparkSession, path)
 
@@ -106,7 +106,7 @@ class PositionalIndex:
                 for row in range(len(batch)):
                     yield from _Segment(batch[row : row + 1]).search(shared.value, slop)
 
-        matches = materialize(self.segments.mapInArrow(scan, MATCH))
+        matches = materialize(in_small_batches(self.segments).mapInArrow(scan, MATCH))
         shared.unpersist()
         return matches
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from coverledger.llm import arrays
+from coverledger.llm.tasks import in_small_batches
 from coverledger.llm.words import GAP, LETTER, chunks, hash_words, readable_text, split_words
 from coverledger.operators.sizing import shuffle_partitions
 from coverledger.storage import materialize
@@ -58,7 +59,8 @@ class ShingleIndex:
         volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
         buckets = tasks * math.ceil(volume / _BUCKET_BYTES / tasks)
         found = materialize(
-            texts.select("key", readable_text())
+            in_small_batches(texts)
+            .select("key", readable_text())
             # A task that is run again must cut the same chunks and number them alike.
             .sortWithinPartitions("key")
             .mapInArrow(partial(_send_postings, width, buckets), from_arrow_schema(_SENT))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coverledger.llm import arrays
 from coverledger.llm.rows import pack, unpack
-from coverledger.llm.sharing import share
+from coverledger.llm.tasks import in_small_batches, share
 from coverledger.llm.toxicity_grammar import COMMON_INSULTS, SIGNS, WORDS, Symbol, compose_grammar
 from coverledger.llm.transducer import Transducer
 from coverledger.llm.words import (
@@ -155,7 +155,8 @@ def fit_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    examples = docs.select("doc_id", readable_text()).join(F.broadcast(chosen), "doc_id")
+    texts = in_small_batches(docs).select("doc_id", readable_text())
+    examples = texts.join(F.broadcast(chosen), "doc_id")
     toxic_share = examples.agg(F.avg("toxic")).first()[0] or 0.0
     if toxic_share in (0.0, 1.0):
         examples, toxic_share = examples.limit(0), 0.0
@@ -184,7 +185,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    matched = pack(docs, found=_match(docs, model.matcher, F.lit(_UNLABELLED)))
+    matched = pack(in_small_batches(docs), found=_match(docs, model.matcher, F.lit(_UNLABELLED)))
     terms = zip((F.lit(1.0), *_features(F.col("found"))), model.coefficients, strict=True)
     log_odds = sum(feature * coefficient for feature, coefficient in terms)
     return matched.withColumn("score", 1 / (1 + F.exp(-log_odds)))
