@@ -112,7 +112,7 @@ def _shared_anchors(hashed: DataFrame) -> DataFrame:
     located = F.transform(
         "anchors", lambda anchor: record(anchor=anchor, fingerprint=F.col("lines")[anchor]["hash"])
     )
-    positions = hashed.select("key", F.inline(located))
+    positions = materialize(hashed.select("key", F.inline(located)))
     shared = positions.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
     return (
         join_lookup(positions, materialize(shared), ["fingerprint"], "left_semi")
