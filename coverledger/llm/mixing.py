@@ -108,9 +108,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, settings: MixSettings = Mix
     lined_up = SlicedWindow(["source"], order).apply(sized, end=running_sum("size"))
     sizes = join_lookup(lined_up, quotas, ["source"], keys_in=sized)
 
-    drawn = join_on(
-        _showings(sizes, block_words), _draws(quotas, settings), ["source", "block"], "inner"
-    )
+    # Spark would take the draws to be as small as the quotas they come from, and broadcast them.
+    draws = _draws(quotas, settings).hint("merge")
+    drawn = join_on(_showings(sizes, block_words), draws, ["source", "block"], "inner")
     local_order = Window.partitionBy("shard").orderBy(
         F.xxhash64(F.lit(settings.seed), "key", "epoch"), "key", "epoch"
     )
