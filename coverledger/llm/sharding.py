@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from coverledger.errors import InputError
 from coverledger.llm.expressions import let, quotient, record
 from coverledger.llm.rows import content_hash, number_rows, pack, unpack
+from coverledger.llm.splitting_tree import permuted
 from coverledger.operators.sizing import shuffle_partitions
 from coverledger.storage import materialize
 
@@ -57,8 +58,9 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     shard, and each slice is then numbered from its own offset. If one key is too frequent for
     that, its rows are cut into ranges as well, with the same result.
 
-    Rows with equal keys, null included, share a shard and get neighbouring slots. Texts play no
-    part in the shard, and all columns pass through.
+    Rows with equal keys, null included, share a shard. A permutation of the numbers scatters them
+    over it, so that a reader doesn't meet the repeats of a document one after another. Texts, be
+    they null, empty or long, play no part in the shard, and all columns pass through.
     """
     tasks = shuffle_partitions(docs)
     slice_bits = (_SLICES_PER_TASK * tasks // max(shards, 1)).bit_length() or 1
@@ -72,16 +74,24 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     order = [F.col("shuffled"), content_hash()]
 
     counts = materialize(rows.groupBy("shard", "slice").count())
-    largest, everything = counts.agg(F.max("count"), F.sum("count")).first()
-    if everything and largest > everything / tasks:
-        return unpack(number_rows(rows, ["shard"], order, "slot"), shard="shard", slot="slot")
-
-    through = F.sum("count").over(Window.partitionBy("shard").orderBy("slice"))
-    offsets = counts.select("shard", "slice", (through - F.col("count")).alias("offset"))
-    place = F.row_number().over(Window.partitionBy("shard", "slice").orderBy(*order)) - 1
+    whole_shard = Window.partitionBy("shard")
+    offsets = counts.select(
+        "shard",
+        "slice",
+        (F.sum("count").over(whole_shard.orderBy("slice")) - F.col("count")).alias("offset"),
+        F.sum("count").over(whole_shard).alias("slots"),
+    )
     # The offsets have at most 2 * (shards + _SLICES_PER_TASK * tasks) rows.
     placed = rows.join(F.broadcast(offsets), ["shard", "slice"], "left")
-    return unpack(placed, shard="shard", slot=F.col("offset") + place)
+
+    largest, everything = counts.agg(F.max("count"), F.sum("count")).first()
+    if everything and largest > everything / tasks:
+        numbered = number_rows(placed, ["shard"], order, "number")
+    else:
+        place = F.row_number().over(Window.partitionBy("shard", "slice").orderBy(*order)) - 1
+        numbered = placed.withColumn("number", F.col("offset") + place)
+    slot = permuted(F.col("number"), F.col("slots"), seed=F.col("shard"))
+    return unpack(numbered, shard="shard", slot=slot)
 
 
 def rows_to_move(docs: DataFrame, shards: int, grown: int, key: str = "doc_id") -> DataFrame:

@@ -57,6 +57,16 @@ def test_slots_are_gapless_and_independent_of_the_layout(spark, set_conf, hot_ro
     assert Counter(second) == Counter(first)
 
 
+@pytest.mark.parametrize("hot_rows", [0, 1000], ids=["even keys", "hot keys"])
+def test_the_repeats_of_a_document_lie_as_far_apart_as_any_rows(spark, hot_rows):
+    rows = [(n, f"text {n}") for n in range(1000)] * 2 + [(None, "no id")] * hot_rows
+    sharded = assign_shards(documents(spark, rows), 1).where(F.isnotnull("doc_id"))
+    spans = sharded.groupBy("doc_id").agg(F.max("slot") - F.min("slot")).collect()
+    distances = [distance for _, distance in spans]
+    assert distances.count(1) <= 5
+    assert sum(distances) / len(distances) == pytest.approx(len(rows) / 3, rel=0.1)
+
+
 def test_written_shards_read_back_in_slot_order(spark, tmp_path):
     sharded = assign_shards(documents(spark, [(n, str(n)) for n in range(300)]), 3)
     write_shards(sharded, str(tmp_path / "shards"))
