@@ -42,7 +42,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot`` to every row. The repeats of a document share its shard."""
+    """Add ``shard`` and ``slot`` to every row. A document's repeats lie scattered in its shard."""
     return assign_shards(docs, SHARDS)
 
 
