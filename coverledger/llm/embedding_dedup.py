@@ -32,25 +32,33 @@ from coverledger.storage import materialize
 _WIDEST_BASIS = 1024
 _FAN_OUT = 16
 _TILE_ROWS = 512
+# A block holds at most this many numbers, 32 MB. A vector's ids and coordinates count as 32 more.
+_BLOCK_NUMBERS, _NUMBERS_BESIDE_VECTOR = 2**22, 32
 # Keeps a rounding error in a coordinate from separating two vectors that are just close enough.
 _SLACK = 1e-6
 
 
 def group_similar_vectors(
-    vectors: DataFrame, min_cosine: float = 0.9, grid_dimensions: int = 8, block_rows: int = 4096
+    vectors: DataFrame,
+    min_cosine: float = 0.9,
+    grid_dimensions: int = 8,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Link rows of ``vec_id`` and ``embedding`` by their cosine, taken in double precision.
 
     Adds ``n_links``, the number of other rows linked directly; ``component_id``, the smallest id
-    that links lead to; and ``kept``, true for the first row of each component.
+    that links lead to; and ``kept``, true for the first row of each component. ``block_rows``
+    changes only how the work is divided, and by default follows from ``rows_per_block``.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing. Neither do vectors of different lengths. A cosine equal to the threshold links. Equal
     vectors are compared as one, however many there are, and of repeated rows one is kept. Null ids
     come last, and other columns pass through.
     """
-    if not -1 <= min_cosine <= 1 or min(grid_dimensions, block_rows) < 1:
-        raise InputError("The cosine must be from -1 to 1, and the sizes positive")
+    if not -1 <= min_cosine <= 1 or grid_dimensions < 1:
+        raise InputError("The cosine must be from -1 to 1, and the grid needs a dimension")
+    if block_rows is not None and block_rows < 1:
+        raise InputError("A block needs at least one row")
     epsilon = math.sqrt(2 - 2 * min_cosine) + _SLACK
 
     keyed = KeyedRows.of(vectors, "vec_id")
@@ -68,6 +76,8 @@ def group_similar_vectors(
     count, width = points.agg(F.count("*"), F.max(F.size("embedding"))).first()
     axes = principal_axes(points, min(width or 1, _WIDEST_BASIS))[:, :grid_dimensions]
 
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    block_rows = block_rows or rows_per_block(count, width or 1, cores)
     ordered = _in_grid_order(points, axes, epsilon, block_rows)
     pairs = close_blocks(ordered, math.ceil(count / block_rows), axes.shape[1], epsilon)
     point = F.struct("rank", "node", "copies", "coordinates", "embedding")
@@ -89,6 +99,17 @@ def group_similar_vectors(
     return with_groups(keyed, linked_rows(members, nodes, tallies))
 
 
+def rows_per_block(count: int, width: int, cores: int) -> int:
+    """The largest block of vectors that fits a task and still leaves a pair for every core.
+
+    A block is shuffled once for each of its partners, so twice the rows halve the shuffle. Nothing
+    more is compared in a large block, because its task goes on skipping distant tiles.
+    """
+    for_all_cores = math.ceil(count / math.ceil(math.sqrt(2 * cores)))
+    fitting = max(1, _BLOCK_NUMBERS // (width + _NUMBERS_BESIDE_VECTOR))
+    return min(max(for_all_cores, _TILE_ROWS), fitting)
+
+
 def principal_axes(points: DataFrame, width: int) -> np.ndarray:
     """Orthonormal columns by falling variance of the unit vectors. Only moments are fetched."""
     sums = (

@@ -3,14 +3,15 @@ import math
 import numpy as np
 import pytest
 
-from coverledger.llm.embedding_dedup import close_blocks, group_similar_vectors
+from coverledger.llm.embedding_dedup import close_blocks, group_similar_vectors, rows_per_block
 from tests.llm.corpora import documents, groups_by_brute_force, shuffled
 
 VECTORS = "vec_id long, embedding array<double>"
 
 
 @pytest.mark.parametrize(
-    ("dimensions", "noise", "min_cosine", "block_rows"), [(3, 1.0, 0.995, 20), (32, 0.3, 0.9, 700)]
+    ("dimensions", "noise", "min_cosine", "block_rows"),
+    [(3, 1.0, 0.995, 20), (32, 0.3, 0.9, 700), (32, 0.3, 0.9, None)],
 )
 def test_groups_match_all_pairs(spark, as_on_a_cluster, dimensions, noise, min_cosine, block_rows):
     rng = np.random.default_rng(5)
@@ -59,3 +60,14 @@ def test_distant_intervals_are_never_paired(spark):
     ordered = documents(spark, along_a_line, "block long, coordinates array<double>")
     pairs = close_blocks(ordered, blocks=300, dimensions=1, epsilon=0.5).collect()
     assert sorted(pairs) == [(a, b) for a in range(300) for b in (a, a + 1) if b < 300]
+
+
+def test_blocks_grow_with_the_table_until_they_fill_a_task():
+    assert [rows_per_block(count, 64, cores=8) for count in (0, 20_000, 100_000)] == [
+        512,
+        5_000,
+        25_000,
+    ]
+    for width in (1, 64, 4096):
+        assert 0 < rows_per_block(10**10, width, cores=8) * width * 8 <= 32 * 2**20
+    assert rows_per_block(10**10, 10**7, cores=8) == 1
