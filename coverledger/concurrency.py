@@ -1,7 +1,13 @@
-"""Running independent Spark jobs at the same time, so that one's tail doesn't idle the cluster."""
+"""Running independent Spark jobs at the same time, so that one's tail doesn't idle the cluster.
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+Each thread gets a copy of the caller's job group, so cancelling the caller cancels it too, and its
+scratch folders are released with the caller's.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,9 +18,25 @@ def side_by_side[Item, Result](
 ) -> list[Result]:
     """Do the work for each item in a thread of its own, and return the results in order.
 
-    If one fails, the others still finish before its error is raised. Each thread gets a copy of
-    the caller's job group, so cancelling the caller cancels them too.
+    If one fails, the others still finish before its error is raised.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        running = [_start(pool, spark, work, item) for item in items]
     return [each.result() for each in running]
+
+
+@contextmanager
+def meanwhile[Result](
+    spark: SparkSession, work: Callable[..., Result], *arguments: object
+) -> Iterator[Future[Result]]:
+    """Do the work in a thread while the block runs. The block waits for it, and fails with it."""
+    with ThreadPoolExecutor() as pool:
+        running = _start(pool, spark, work, *arguments)
+        yield running
+    running.result()
+
+
+def _start[Result](
+    pool: ThreadPoolExecutor, spark: SparkSession, work: Callable[..., Result], *arguments: object
+) -> Future[Result]:
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(work), *arguments)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from coverledger.concurrency import meanwhile
 from coverledger.functions.cells import clean_text, coerce_amount, coerce_int, parse_month
 from coverledger.operators.schema import (
     conform_schema,
@@ -70,10 +71,10 @@ def convert_expenses(sheets: DataFrame, output_dir: str) -> JobResult:
     """
     with OutputFolder(sheets.sparkSession, output_dir).publish() as version:
         if "cells" in sheets.columns:
-            require_columns(sheets, ("file_id", "source_row"))
-            report_unmapped_headers(version, header_rows(sheets), "cells")
-            costs = typed_costs(name_staged_cells(sheets, EXPENSE_HEADERS))
-            costs = materialize(costs.select("file_id", "source_row", *COST_COLUMNS))
+            headers = header_rows(require_columns(sheets, ("file_id", "source_row")))
+            with meanwhile(sheets.sparkSession, report_unmapped_headers, version, headers, "cells"):
+                costs = typed_costs(name_staged_cells(sheets, EXPENSE_HEADERS))
+                costs = materialize(costs.select("file_id", "source_row", *COST_COLUMNS))
         else:
             costs = branch_cost(sheets)
         written = sink_csv(costs.select(*COST_COLUMNS), version.path_of("costs"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverledger.concurrency import meanwhile
 from coverledger.functions.names import cleaned_name, is_csv_path
 from coverledger.operators import file_status
 from coverledger.plans.policies import rules
@@ -19,17 +20,19 @@ _SHOWN = ("c_no", "inst_no", "pk", "policy_no", *rules.DATES, *rules.CODES, "rem
 def clean_policy_csv_files(files: DataFrame, output_dir: str) -> JobResult:
     """Write each readable CSV file without its load markers, and every file's record count."""
     file_rows = materialize(scan_csv_files(files.where(is_csv_path("file_path"))))
-    readable = file_rows.where(F.isnull("error"))
-    cleaned = rules.policy_clean(name_cells(readable, {name: name for name in _SHOWN}))
     output_name = cleaned_name(source_stem("file_path"))
     statuses = with_output_names(_statuses(file_rows), output_dir, output_name)
 
-    with OutputFolder(files.sparkSession, output_dir).publish() as version:
-        statuses = version.write("status", statuses)
+    with (
+        OutputFolder(files.sparkSession, output_dir).publish() as version,
+        meanwhile(files.sparkSession, version.write, "status", statuses) as written,
+    ):
+        readable = file_rows.where(F.isnull("error"))
+        cleaned = rules.policy_clean(name_cells(readable, {name: name for name in _SHOWN}))
         in_own_layout = store_cells(cleaned, (*rules.UNMARKED, *rules.CODES), add_absent=False)
         sink_file_rows(in_own_layout, version.path_of("files"), output_name)
     rows = data_rows(cleaned).select("file_id", *_SHOWN)
-    return JobResult(version.path, rows, file_status.count_file_outcomes(statuses))
+    return JobResult(version.path, rows, file_status.count_file_outcomes(written.result()))
 
 
 def _statuses(file_rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverledger.concurrency import meanwhile
 from coverledger.functions.names import prepared_name
 from coverledger.operators import file_status, windows
 from coverledger.operators.joins import join_lookup
@@ -50,14 +51,16 @@ def prepare_policy_workbooks(
     statuses = with_output_names(ingest_batch_status(file_rows), output_dir, output_name)
     with OutputFolder(files.sparkSession, output_dir).publish() as version:
         statuses = version.write("status", statuses)
-        summary = version.write("summary", file_status.count_file_outcomes(statuses))
+        outcomes = file_status.count_file_outcomes(statuses)
+        with meanwhile(files.sparkSession, version.write, "summary", outcomes) as summary:
+            good_rows = file_status.rows_of_good_files(file_rows, statuses)
+            sink_file_rows(_prepared(good_rows, load_date), version.path_of("files"), output_name)
+    return JobResult(version.path, statuses, summary.result())
 
-        raw = name_cells(file_status.rows_of_good_files(file_rows, statuses), _REQUIRED_CELLS)
-        prepared = store_cells(
-            rules.policy_prep(raw, load_date), (*rules.REQUIRED, *rules.DERIVED), add_absent=True
-        )
-        sink_file_rows(prepared, version.path_of("files"), output_name)
-    return JobResult(version.path, statuses, summary)
+
+def _prepared(file_rows: DataFrame, load_date: date | None) -> DataFrame:
+    prepared = rules.policy_prep(name_cells(file_rows, _REQUIRED_CELLS), load_date)
+    return store_cells(prepared, (*rules.REQUIRED, *rules.DERIVED), add_absent=True)
 
 
 def stage_policy_workbooks(files: DataFrame, output_dir: str) -> JobResult:
