@@ -4,6 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -118,14 +119,18 @@ def copy_file(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 def change_extension(spark: SparkSession, pattern: str, old: str, new: str) -> None:
-    """Rename the files that fit a pattern followed by the old extension."""
+    """Rename the files that fit a pattern followed by the old extension, several at a time."""
     file_system, location = _locate(spark, pattern + old)
     as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-    for status in file_system.globStatus(location):
+
+    def rename(status: JavaObject) -> None:
         path = status.getPath()
         if not file_system.rename(path, as_path(path.toString().removesuffix(old) + new)):
             raise JobError(f"Could not rename {path}")
 
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(rename, file_system.globStatus(location)))
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
