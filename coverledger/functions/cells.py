@@ -8,7 +8,7 @@ or time parser policy.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coverledger.functions.columns import ColumnOrName, as_column
+from coverledger.functions.columns import ColumnOrName, as_column, built_once
 from coverledger.functions.money import AMOUNT, or_zero
 from coverledger.functions.periods import MONTH_NAMES
 
@@ -56,16 +56,19 @@ def blank_to_null(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+@built_once
 def clean_text(cell: ColumnOrName) -> Column:
     """Null or exactly ``nan`` becomes empty; only then is white space stripped."""
     return stripped(F.when(as_column(cell) != "nan", as_column(cell)).otherwise(""))
 
 
+@built_once
 def is_missing(cell: ColumnOrName) -> Column:
     """Whether the cell is null, empty or ``nan`` in any letter case."""
     return F.coalesce(_matches(cell, r"\A(?i:nan)?\z"), F.lit(True))
 
 
+@built_once
 def is_number(cell: ColumnOrName) -> Column:
     """Whether the cell is a decimal number below 10^15, with at most a two-digit exponent."""
     # As a double, 9.99...9e14 may round up to the limit; no number led by a 9 lies just above it.
@@ -76,28 +79,33 @@ def is_number(cell: ColumnOrName) -> Column:
     )
 
 
+@built_once
 def is_bad_amount(cell: ColumnOrName) -> Column:
     """Whether the cell holds something, but not a number."""
     return ~(is_number(cell) | is_missing(cell))
 
 
+@built_once
 def parse_amount(cell: ColumnOrName) -> Column:
     """The number rounded to cents, halves away from zero; null for anything else."""
     # The only number that the cast refuses is a zero with a huge exponent, such as 0e99.
     return F.when(is_number(cell), or_zero(stripped(cell).try_cast(AMOUNT)))
 
 
+@built_once
 def coerce_amount(cell: ColumnOrName) -> Column:
     """The number rounded to cents; 0 for anything else."""
     return or_zero(parse_amount(cell))
 
 
+@built_once
 def strict_amount(cell: ColumnOrName) -> Column:
     """The number rounded to cents, or null if missing. Any other text fails the query."""
     complaint = F.raise_error(F.concat(F.lit("Not an amount: "), cell))
     return F.coalesce(parse_amount(cell), F.when(~is_missing(cell), complaint))
 
 
+@built_once
 def plain_number(cell: ColumnOrName) -> Column:
     """The number's exact value without padding, plus sign, exponent or needless zeros.
 
@@ -118,11 +126,13 @@ def plain_number(cell: ColumnOrName) -> Column:
     )
 
 
+@built_once
 def coerce_int(cell: ColumnOrName) -> Column:
     """The number truncated toward zero; 0 for anything else."""
     return or_zero(F.substring_index(plain_number(cell), ".", 1).cast("long"))
 
 
+@built_once
 def parse_date(cell: ColumnOrName) -> Column:
     """A real day written ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` or ``M/d/yyyy``; else null."""
     return (
@@ -135,6 +145,7 @@ def parse_date(cell: ColumnOrName) -> Column:
     )
 
 
+@built_once
 def parse_month(cell: ColumnOrName) -> Column:
     """The first day of ``Jun-25``, ``Jun-2025``, ``Jun 2025`` or ``June 2025``, in any case.
 

@@ -1,5 +1,8 @@
 """Helpers for referring to columns."""
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +17,18 @@ def as_column(column: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """Quote a name so that dots, spaces and backticks in it are taken literally."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def built_once(rule: Callable[[ColumnOrName], Column]) -> Callable[[ColumnOrName], Column]:
+    """Reuse the expression that a rule gives for a column's name.
+
+    Each node of an expression costs several calls into the JVM. A job applies the same parser to a
+    column when it checks and when it converts, and a stream does both again in every batch.
+    """
+    by_name = lru_cache(rule)
+
+    @wraps(rule)
+    def build(column: ColumnOrName) -> Column:
+        return by_name(column) if isinstance(column, str) else rule(column)
+
+    return build
