@@ -29,7 +29,7 @@ def order_months(df: DataFrame, column: str, by_calendar: bool = False) -> DataF
     nothing of years and takes ``Aug-25`` to follow ``Apr-25``. With ``by_calendar``, labels that
     name a year come first, in calendar order.
     """
-    as_text = F.row_number().over(_all_months(column).orderBy(column)) - 1
+    as_text = F.row_number().over(_all_months().orderBy(column)) - 1
     valued = _months_in(df, column).withColumn("_value", F.coalesce(month_value(column), as_text))
     dated = [parse_month(column).asc_nulls_last()] if by_calendar else []
     return _as_calendar(valued, column, [*dated, F.col("_value")])
@@ -45,17 +45,19 @@ def listed_months(spark: SparkSession, column: str, months: Sequence[str | int])
 
 
 def _months_in(df: DataFrame, column: str) -> DataFrame:
-    return df.select(column).where(F.isnotnull(column)).distinct()
+    # As a column, the windows' key lets them share one shuffle. As an expression it would not.
+    months = df.select(column).where(F.isnotnull(column)).distinct()
+    return months.withColumn("_calendar", F.isnull(column))
 
 
-def _all_months(column: str) -> WindowSpec:
+def _all_months() -> WindowSpec:
     # A report gives each key all months, so one task can hold them as it holds one key's rows.
-    return Window.partitionBy(F.isnull(column))
+    return Window.partitionBy("_calendar")
 
 
 def _as_calendar(months: DataFrame, column: str, order: Sequence[Column]) -> DataFrame:
-    month_no = F.row_number().over(_all_months(column).orderBy(*order, column)).alias("month_no")
-    month_count = F.count("*").over(_all_months(column)).cast("int").alias("month_count")
+    month_no = F.row_number().over(_all_months().orderBy(*order, column)).alias("month_no")
+    month_count = F.count("*").over(_all_months()).cast("int").alias("month_count")
     return materialize(months.select(column, month_no, month_count))
 
 
