@@ -13,7 +13,7 @@ from string import ascii_letters, digits, hexdigits
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverledger.llm.expressions import let, record, running_totals
+from coverledger.llm.expressions import let, quotient, record, running_totals
 
 
 @dataclass(frozen=True)
@@ -66,6 +66,8 @@ ALLOW_LIST = (
 )
 
 ENTROPY_KIND = "entropy"
+# A run is spelt out for this many windows at a time, which bounds the memory that it takes.
+PIECE_WINDOWS = 4096
 
 # Sums of c log c are kept in whole multiples of this, so that a long slide gathers no error.
 _UNIT = 2.0**-40
@@ -105,40 +107,66 @@ def scan_secrets(
 def peak_entropy(candidate: Column, alphabet: CharacterClass) -> Column:
     """The highest Shannon entropy of any window of a run of the alphabet, in bits per character.
 
-    A window's entropy is log w - (sum of c log c) / w over its character counts c. A step of the
-    window changes two counts, and so two terms of that sum.
+    A window's entropy is log w - (sum of c log c) / w over its character counts c. A long run,
+    such as an embedded image, is read in overlapping pieces, which between them hold every window.
+    """
+    width = alphabet.window
+    piece = f"(?s)(?=(.{{{width},{PIECE_WINDOWS + width - 1}}})).{{1,{PIECE_WINDOWS}}}"
+    sums = F.transform(
+        F.regexp_extract_all(candidate, F.lit(piece), 1), lambda run: _lowest_sum(run, alphabet)
+    )
+    return math.log2(width) - F.array_min(sums) * (_UNIT / width)
+
+
+def _lowest_sum(run: Column, alphabet: CharacterClass) -> Column:
+    """The lowest sum of c log c. A step of the window changes two counts, and so two terms.
+
+    Changing an array copies it, so the counts are packed as bit fields into a few long words.
     """
     width = alphabet.window
     terms = [round(count * math.log2(count or 1) / _UNIT) for count in range(width + 1)]
     growth = F.array(*(F.lit(after - before).cast("long") for before, after in pairwise(terms)))
+    bits = width.bit_length()
+    per_word = 63 // bits
+    zero = F.lit(0).cast("long")
+
+    def field_of(symbol: Column) -> Column:
+        one = F.call_function("shiftleft", zero + 1, symbol % per_word * bits)
+        return record(word=quotient(symbol, per_word).cast("int"), one=one)
+
+    def one_in(word: Column, field: Column) -> Column:
+        return F.when(field["word"] == word, field["one"]).otherwise(zero)
+
+    def slide(window: Column, step: Column) -> Column:
+        counts, entering, leaving = window["counts"], step["entering"], step["leaving"]
+        is_full = F.isnotnull(leaving)
+
+        def count(field: Column) -> Column:
+            return quotient(counts[field["word"]], field["one"]) % 2**bits
+
+        gained = growth[count(entering) - entering.eqNullSafe(leaving).cast("int")]
+        lost = F.when(is_full, growth[count(leaving) - 1]).otherwise(zero)
+        return record(
+            counts=F.transform(
+                counts, lambda packed, word: packed - one_in(word, leaving) + one_in(word, entering)
+            ),
+            sum=window["sum"] + gained - lost,
+            lowest=F.when(is_full, F.least(window["lowest"], window["sum"])),
+        )
 
-    def lowest_sum(symbols: Column) -> Column:
-        def slide(window: Column, position: Column) -> Column:
-            counts, entering = window["counts"], symbols[position]
-            leaving = F.coalesce(F.get(symbols, position - width), F.lit(-1))
-            gained = growth[counts[entering] - (entering == leaving).cast("int")]
-            lost = F.when(leaving >= 0, growth[counts[leaving] - 1]).otherwise(0)
-            return record(
-                counts=F.transform(
-                    counts,
-                    lambda n, s: n + (s == entering).cast("int") - (s == leaving).cast("int"),
-                ),
-                sum=window["sum"] + gained - lost,
-                lowest=F.when(position >= width, F.least(window["lowest"], window["sum"])),
-            )
-
-        empty = record(
-            counts=F.array_repeat(F.lit(0), len(alphabet.symbols)),
-            sum=F.lit(0).cast("long"),
-            lowest=F.lit(None).cast("long"),
+    def steps(fields: Column) -> Column:
+        return F.transform(
+            fields, lambda field, at: record(entering=field, leaving=F.get(fields, at - width))
         )
-        positions = F.sequence(F.lit(0), F.size(symbols) - 1)
-        return F.aggregate(positions, empty, slide, lambda end: F.least(end["lowest"], end["sum"]))
 
-    numbered = F.transform(
-        F.split(candidate, ""), lambda character: F.instr(F.lit(alphabet.symbols), character) - 1
+    symbols = F.transform(F.split(run, ""), lambda each: F.instr(F.lit(alphabet.symbols), each) - 1)
+    empty = record(
+        counts=F.array_repeat(zero, math.ceil(len(alphabet.symbols) / per_word)),
+        sum=zero,
+        lowest=F.lit(None).cast("long"),
     )
-    return math.log2(width) - let(numbered, lowest_sum) * (_UNIT / width)
+    path = let(F.transform(symbols, field_of), steps)
+    return F.aggregate(path, empty, slide, lambda end: F.least(end["lowest"], end["sum"]))
 
 
 def _of_known_form(text: Column, form: KnownForm) -> Column:
