@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from coverledger.errors import InputError
@@ -80,21 +80,11 @@ def group_similar_vectors(
     block_rows = block_rows or rows_per_block(count, width or 1, cores)
     ordered = _in_grid_order(points, axes, epsilon, block_rows)
     pairs = close_blocks(ordered, math.ceil(count / block_rows), axes.shape[1], epsilon)
-    point = F.struct("rank", "node", "copies", "coordinates", "embedding")
-    blocks = ordered.groupBy("block", F.size("embedding").alias("length")).agg(
-        F.sort_array(F.collect_list(point)).alias("points")
-    )
 
     def join_blocks(pair: pa.Table) -> pa.Table:
-        return _join_blocks(pair, min_cosine, epsilon)
-
-    tallies = (
-        pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-        .join(blocks, "block")
-        .repartition(shuffle_partitions(points), "left", "right", "length")
-        .groupBy("left", "right", "length")
-        .applyInArrow(join_blocks, TALLY)
-    )
+        return _join_blocks(pair, axes, min_cosine, epsilon)
+
+    tallies = _side_by_side(ordered, pairs).applyInArrow(join_blocks, TALLY)
     nodes = points.withColumn("own_links", F.col("copies") - 1)
     return with_groups(keyed, linked_rows(members, nodes, tallies))
 
@@ -182,6 +172,23 @@ def _in_grid_order(
     return ranked.withColumn("block", quotient(F.col("rank") - 1, block_rows))
 
 
+def _side_by_side(ordered: DataFrame, pairs: DataFrame) -> GroupedData:
+    """The vectors of one length in each pair of blocks, with the pairs dealt to tasks in turn.
+
+    A vector travels once for each partner of its block, so its coordinates stay behind.
+    """
+    tasks = shuffle_partitions(ordered)
+    turn = quotient(F.col("right") * (F.col("right") + 1), 2) + F.col("left")
+    seats = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
+    return (
+        ordered.drop("coordinates")
+        .join(seats, "block")
+        .withColumns({"task": (turn % tasks).cast("int"), "length": F.size("embedding")})
+        .repartitionById(tasks, "task")
+        .groupBy("task", "left", "right", "length")
+    )
+
+
 def _rescaled(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All components and the vectors' lengths. Scaling by a power of two keeps squares finite."""
     values = embeddings.flatten().to_numpy().astype(np.float64)
@@ -210,21 +217,23 @@ def _moments(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     yield pa.record_batch({"cell": cells, "moment": moments.flat[cells]})
 
 
-def _join_blocks(pair: pa.Table, min_cosine: float, epsilon: float) -> pa.Table:
+def _join_blocks(pair: pa.Table, axes: np.ndarray, min_cosine: float, epsilon: float) -> pa.Table:
     """Tally the links between two blocks, or within one."""
-    blocks = pair["points"].combine_chunks()
-    points = blocks.flatten()
-    tally = LinkTally(points.field("node").to_numpy(), points.field("copies").to_numpy())
-    coordinates = points.field("coordinates").flatten().to_numpy().reshape(len(points), -1)
-    vectors = _rescaled(points.field("embedding"))[0].reshape(len(points), -1)
+    points = pair.sort_by("rank")
+    embeddings = points["embedding"].combine_chunks()
+    tally = LinkTally(points["node"].to_numpy(), points["copies"].to_numpy())
+    coordinates = _unit_vectors(embeddings, len(axes)) @ axes
+    vectors = _rescaled(embeddings)[0].reshape(len(points), -1)
     norms = np.linalg.norm(vectors, axis=1)
     # Single precision rules out most pairs, with a margin beyond its worst rounding error.
     rough = (vectors / norms[:, None]).astype(np.float32)
     rough_cosine = min_cosine - (vectors.shape[1] + 4) * float(np.finfo(np.float32).eps)
 
-    first = range(len(blocks[0]))
-    second = first if pair["left"][0] == pair["right"][0] else range(len(first), len(points))
-    for left, right in _close_tiles(coordinates, first, second, epsilon):
+    def rows_of(side: str) -> range:
+        block = points[side][0].as_py()
+        return range(*np.searchsorted(points["block"].to_numpy(), [block, block + 1]))
+
+    for left, right in _close_tiles(coordinates, rows_of("left"), rows_of("right"), epsilon):
         likely = rough[left.start : left.stop] @ rough[right.start : right.stop].T >= rough_cosine
         a = left.start + np.flatnonzero(likely.any(axis=1))
         b = right.start + np.flatnonzero(likely.any(axis=0))
@@ -238,7 +247,7 @@ def _close_tiles(
     coordinates: np.ndarray, left: range, right: range, epsilon: float
 ) -> Iterator[tuple[range, range]]:
     """Halve two intervals until they are small, leaving out what is distant or mirrored."""
-    if not right or left.start >= right.stop:
+    if not left or not right or left.start >= right.stop:
         return
     a, b = coordinates[left.start : left.stop], coordinates[right.start : right.stop]
     gaps = np.maximum(a.min(axis=0) - b.max(axis=0), b.min(axis=0) - a.max(axis=0)).clip(min=0)

@@ -28,7 +28,8 @@ def test_groups_match_all_pairs(spark, as_on_a_cluster, dimensions, noise, min_c
     assert all(row.kept == (row.vec_id == row.component_id) for row in rows)
 
 
-def test_odd_vectors(spark):
+@pytest.mark.parametrize("block_rows", [None, 2])
+def test_odd_vectors(spark, block_rows):
     rows = [
         (1, [1.0, 0.0, 0.0, 0.0]),
         (2, [9.0, 3.0, 3.0, 1.0]),  # a cosine of exactly 0.9 with the first
@@ -42,7 +43,8 @@ def test_odd_vectors(spark):
         *((n, [math.inf, 0.0]) for n in (13, 14)),
         *((n, [-1.0]) for n in (15, 15, None)),
     ]
-    found = group_similar_vectors(documents(spark, rows, VECTORS)).drop("embedding").collect()
+    grouped = group_similar_vectors(documents(spark, rows, VECTORS), block_rows=block_rows)
+    found = grouped.drop("embedding").collect()
     assert sorted(found, key=lambda row: (row.vec_id or 99, row.kept)) == [
         (1, 1, 1, True),
         (2, 1, 1, False),
