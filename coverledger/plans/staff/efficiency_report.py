@@ -1,8 +1,11 @@
 """The efficiency report over the hand-kept sheet of monthly figures, long and wide."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverledger.concurrency import meanwhile
 from coverledger.functions.cells import coerce_int, strict_amount
 from coverledger.functions.columns import quoted
 from coverledger.functions.efficiency import (
@@ -22,7 +25,7 @@ from coverledger.plans.staff.pay_sheet import is_pay_report, sheet_of_pay_report
 from coverledger.sinks.csv_files import sink_csv
 from coverledger.sinks.versions import JobResult, OutputFolder
 from coverledger.sources.tables import scan_table
-from coverledger.storage import scratch_folder
+from coverledger.storage import materialize, scratch_folder
 
 # The sheet's seven metrics in report order: each heading and its column name.
 SHEET_HEADINGS = {
@@ -110,13 +113,15 @@ def publish_efficiency_report(
     return JobResult.counting_rows(version.path, written)
 
 
-def metric_month_pivot(monthly: DataFrame, calendar: DataFrame) -> DataFrame:
+def metric_month_pivot(
+    monthly: DataFrame, calendar: DataFrame, ids: Sequence[str] = ("rm_code",)
+) -> DataFrame:
     """One row per manager, whose ``months`` array holds the figures of each month; 0 if absent."""
     efficiency = efficiency_ratio("retention", "overall_salary").alias("efficiency")
     figures = F.struct("month_no", *METRICS, efficiency)
     return (
-        fill_months(monthly, ["rm_code"], "month_period", calendar)
-        .groupBy("rm_code")
+        fill_months(monthly.select(*ids, "month_period", *METRICS), ids, "month_period", calendar)
+        .groupBy(*ids)
         .agg(F.sort_array(F.collect_list(figures)).alias("months"))
     )
 
@@ -149,11 +154,10 @@ def order_report_columns(pivoted: DataFrame, calendar: DataFrame) -> DataFrame:
     return pivoted.selectExpr(*(name for name in WIDE_IDS if name in pivoted.columns), *cells)
 
 
-def efficiency_wide(sheet: DataFrame) -> DataFrame:
-    """One sorted row per manager, with a ``<metric> - <month>`` column for each month found."""
-    rows = report_rows(sheet)
-    months = distinct_months(rows, "month_period")
-    pivoted = attach_rm_attributes(metric_month_pivot(consolidate_rm_month(rows), months), rows)
+def efficiency_wide(by_month: DataFrame) -> DataFrame:
+    """``efficiency_by_month`` as a sorted row per manager, with ``<metric> - <month>`` columns."""
+    months = distinct_months(by_month, "month_period")
+    pivoted = metric_month_pivot(by_month, months, WIDE_IDS)
     return order_report_columns(sort_rm_hierarchy(pivoted), months)
 
 
@@ -166,16 +170,17 @@ def publish_wide_report(
     """Write the efficiency report as CSV with one row per manager, and its cells' ``flags``.
 
     The flags are each manager's band and declines in each month, by which a viewer colours the
-    cells. The report isn't offered as Parquet, which can't hold both ``NOP - April`` and
-    ``NOP - APRIL``.
+    cells. Both tables come from one stored long report, so they can't disagree. The report isn't
+    offered as Parquet, which can't hold both ``NOP - April`` and ``NOP - APRIL``.
     """
-    report = efficiency_wide(sheet)
-    flags = efficiency_by_month(sheet, limits, by_calendar).select(
-        *_RM_MONTH, "band", *(f"{name}_declined" for name in METRICS)
-    )
-    with OutputFolder(sheet.sparkSession, output_dir).publish() as version:
-        written = sink_csv(report, version.path_of("report"))
-        version.write("flags", flags)
+    spark = sheet.sparkSession
+    by_month = materialize(efficiency_by_month(sheet, limits, by_calendar))
+    flags = by_month.select(*_RM_MONTH, "band", *(f"{name}_declined" for name in METRICS))
+    with (
+        OutputFolder(spark, output_dir).publish() as version,
+        meanwhile(spark, version.write, "flags", flags),
+    ):
+        written = sink_csv(efficiency_wide(by_month), version.path_of("report"))
     return JobResult.counting_rows(version.path, written)
 
 

@@ -58,6 +58,16 @@ def test_preparing_policy_rows_needs_no_shuffle_and_no_python(spark, small_data_
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
+def test_the_wide_report_reads_no_more_than_the_long_one(spark, small_data_dir, set_conf):
+    def scans_of_the_sheet(report):
+        plans = "".join(plans_of(lambda: REPORTS[report](spark, small_data_dir)))
+        return plans.count("rm_report_rows.parquet")
+
+    set_conf("spark.sql.maxMetadataStringLength", "2000")
+    wide, long = map(scans_of_the_sheet, ("rm_efficiency_wide_report", "rm_efficiency_report"))
+    assert 0 < wide <= long
+
+
 def test_only_the_wanted_files_are_decoded(plan_of):
     assert "StringStartsWith(file_path,policy/)" in plan_of("workbook_required_columns")
 
