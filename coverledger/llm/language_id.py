@@ -17,18 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverledger.errors import InputError
-from coverledger.llm.arrays import from_blobs, owners_of, runs, scramble, spread, window_hashes
+from coverledger.llm.arrays import bounds_of, from_blobs, owners_of, runs, scramble, spread
 from coverledger.llm.rows import pack, unpack
+from coverledger.llm.tallies import PACKED, Tally, combine
 from coverledger.llm.tasks import in_small_batches, share
 from coverledger.llm.words import (
     CHUNK_BYTES,
     chunks,
-    hash_words,
-    letters,
+    fingerprints,
     readable_text,
-    split_words,
+    split_letter_runs,
 )
 from coverledger.operators.joins import join_lookup
+from coverledger.operators.sizing import partitions_for
 from coverledger.storage import materialize
 
 UNDETERMINED = "und"
@@ -38,6 +39,10 @@ MOST_LANGUAGES = 10_000
 _WHOLE_WORD = 0
 # What a language lacks is taken to be this much rarer than the rarest feature that is kept.
 _UNSEEN_PENALTY = 10
+# The counts have a bucket for each such share of the stored examples, which bounds its size.
+_EXAMPLE_BYTES_PER_BUCKET = 16 * 1024 * 1024
+# An odd number with evenly spread bits, by which the characters of an n-gram are rolled into one.
+_GRAM_BASE = 0xD1342543DE82EF95
 
 
 @dataclass(frozen=True)
@@ -50,6 +55,8 @@ class FrequencyTable:
     languages: np.ndarray
     margins: np.ndarray
     """The log frequency, less the log frequency of something unseen."""
+    directory: np.ndarray
+    """For each value of a hash's leading bits, the first feature that is not below it."""
 
     @classmethod
     def of(cls, entries: pa.Table) -> Self:
@@ -58,7 +65,18 @@ class FrequencyTable:
         features = entries["feature"].to_numpy()
         starts, lengths = runs(features)
         languages, margins = entries["language"].to_numpy(), entries["margin"].to_numpy()
-        return cls(features[starts], starts, lengths, languages, margins)
+        features, bits = features[starts], len(starts).bit_length() + 2
+        lowest = (np.arange(2**bits, dtype=np.uint64) << (64 - bits)).view(np.int64)
+        directory = np.searchsorted(features[:-1], lowest).astype(np.int32)
+        return cls(features, starts, lengths, languages, margins, directory)
+
+    def places(self, features: np.ndarray) -> np.ndarray:
+        """Where each feature stands, if it is known. Only the few behind another are searched."""
+        leading = features.view(np.uint64) >> (65 - len(self.directory).bit_length())
+        at = self.directory[leading.view(np.int64)].astype(np.intp)
+        behind = np.flatnonzero(self.features[at] < features)
+        at[behind] = np.searchsorted(self.features[:-1], features[behind])
+        return at
 
     def mean_margins(
         self, owners: np.ndarray, features: np.ndarray, shape: tuple[int, int]
@@ -66,8 +84,8 @@ class FrequencyTable:
         """Words by languages: the mean over each word's known features, or 0 if it has none."""
         if not len(self.features):
             return np.zeros(shape)
-        at = np.searchsorted(self.features, features).clip(max=len(self.features) - 1)
-        known = self.features[at] == features
+        at = self.places(features)
+        known = np.flatnonzero(self.features[at] == features)
         owners, at = owners[known], at[known]
         found, entries = spread(self.starts[at], self.lengths[at])
         cells = owners[found] * shape[1] + self.languages[entries]
@@ -98,10 +116,11 @@ class LanguageModel:
         names = pa.array([*self.languages, UNDETERMINED])
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            words = split_words(pc.utf8_lower(texts), letters)
-            owners, by_word = owners_of(words.counts), self.score_words(words.vocabulary)
+            words = split_letter_runs(pc.utf8_lower(texts))
+            owners = owners_of(words.counts)
+            by_language = np.ascontiguousarray(self.score_words(words.vocabulary).T)
             totals = np.stack(
-                [np.bincount(owners, scores[words.codes], len(texts)) for scores in by_word.T]
+                [np.bincount(owners, scores[words.codes], len(texts)) for scores in by_language]
             )
             told = np.asarray(pc.match_substring_regex(texts, r"\pL"))
             best[told] = totals.argmax(axis=0)[told]
@@ -118,21 +137,22 @@ def fit_languages(
     share of its language's words or n-grams, set so that no corpus can give it more than
     ``max_entries`` entries. Rarer words are scored through their n-grams.
     """
+    buckets = partitions_for(examples, _EXAMPLE_BYTES_PER_BUCKET)
     words = (
         in_small_batches(examples)
         .where(F.isnotnull("lang"))
         .select(F.col("lang").cast("string"), readable_text())
-        .mapInArrow(_count_words, "lang string, word string, count long")
-        .groupBy("lang", "word")
-        .agg(F.sum("count").alias("count"))
+        .mapInArrow(partial(_count_words, buckets), f"lang string, {PACKED}")
+        .repartition("lang", "bucket")
+        .sortWithinPartitions("lang", "bucket")
     )
     orders = (_WHOLE_WORD, *range(longest_gram, 0, -1))
     counts = materialize(
         words.mapInArrow(
-            partial(_count_features, orders), "lang string, order int, feature long, count long"
+            partial(_count_features, orders, buckets), f"lang string, order int, {PACKED}"
         )
-        .groupBy("lang", "order", "feature")
-        .agg(F.sum("count").alias("count"))
+        .groupBy("order", "bucket")
+        .applyInArrow(_add_up_bucket, "lang string, order int, feature long, count long")
     )
     totals = materialize(counts.groupBy("lang", "order").agg(F.sum("count").alias("total")))
     by_size = totals.where(F.col("order") == _WHOLE_WORD).orderBy(F.desc("total"), "lang")
@@ -177,15 +197,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _features(vocabulary: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Owners and hashes of the words themselves, or of their n-grams."""
+    """Owners and hashes of the words themselves, or of their n-grams. A short word is one."""
     if order == _WHOLE_WORD:
-        return np.arange(len(vocabulary)), hash_words(vocabulary).view(np.int64)
+        return np.arange(len(vocabulary)), fingerprints(vocabulary).view(np.int64)
     # A blank marks each end of the word, but by itself it would say nothing.
     padded = pc.binary_join_element_wise("", vocabulary.cast(pa.string()), "", " " * (order > 1))
+    padded = pc.utf8_rpad(padded, order)
     spelt = from_blobs(padded, np.uint8)[0].tobytes().decode()
     points = np.frombuffer(spelt.encode("utf-32-le"), np.uint32)
-    owners, hashes = window_hashes(scramble(points), pc.utf8_length(padded).to_numpy(), order)
-    return owners, hashes.view(np.int64)
+    rolled = points.astype(np.uint64)
+    for step in range(1, order):
+        rolled *= _GRAM_BASE
+        rolled[:-step] += points[step:]
+    lengths = pc.utf8_length(padded).to_numpy()
+    owners, firsts = spread(bounds_of(lengths)[:-1], lengths - (order - 1))
+    return owners, scramble(rolled[firsts]).view(np.int64)
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
@@ -194,28 +220,38 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar,
             yield lang.cast(pa.string()), batch.filter(pc.equal(batch["lang"], lang))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, batch in _by_language(batches):
-        for at in chunks(batch["text"], 2 * CHUNK_BYTES):
-            words = split_words(pc.utf8_lower(batch["text"][at]), letters)
-            counts = np.bincount(words.codes)
-            columns = [pa.repeat(lang, len(counts)), words.vocabulary, counts]
-            yield pa.record_batch(columns, names=["lang", "word", "count"])
+def _count_words(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_chunks() -> Iterator[tuple[pa.Scalar, Tally]]:
+        for lang, batch in _by_language(batches):
+            for at in chunks(batch["text"]):
+                words = split_letter_runs(pc.utf8_lower(batch["text"][at]))
+                yield lang, Tally(words.vocabulary, np.bincount(words.codes))
+
+    for lang, tally in combine(of_chunks()):
+        yield tally.packed(buckets, lang=lang)
 
 
 def _count_features(
-    orders: tuple[int, ...], batches: Iterator[pa.RecordBatch]
+    orders: tuple[int, ...], buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for lang, batch in _by_language(batches):
-        for at in chunks(batch["word"], CHUNK_BYTES // 2):
-            for order in orders:
-                owners, features = _features(batch["word"][at], order)
-                each = pa.table({"feature": features, "count": batch["count"][at].take(owners)})
-                sums = each.group_by("feature", use_threads=False).aggregate([("count", "sum")])
-                columns = {
-                    "lang": pa.repeat(lang, len(sums)),
-                    "order": np.full(len(sums), order, np.int32),
-                    "feature": sums["feature"],
-                    "count": sums["count_sum"],
-                }
-                yield from pa.table(columns).to_batches()
+    def of_chunks() -> Iterator[tuple[tuple[pa.Scalar, int], Tally]]:
+        arriving = ((lang, Tally.of_packed_words(rows)) for lang, rows in _by_language(batches))
+        for lang, words in combine(arriving):
+            for at in chunks(words.items, CHUNK_BYTES // 4):
+                for order in orders:
+                    owners, features = _features(words.items[at], order)
+                    each = Tally(pa.array(features), words.counts[at][owners])
+                    yield (lang, order), Tally.sum([each])
+
+    for (lang, order), tally in combine(of_chunks()):
+        yield tally.packed(buckets, lang=lang, order=pa.scalar(order, pa.int32()))
+
+
+def _add_up_bucket(rows: pa.Table) -> pa.Table:
+    def of_language(lang: pa.Scalar, packed: pa.RecordBatch) -> pa.Table:
+        tally = Tally.sum([Tally.of_packed_hashes(packed)])
+        labels = [pa.repeat(label, len(tally.counts)) for label in (lang, packed["order"][0])]
+        return pa.table([*labels, tally.items, tally.counts], ["lang", "order", "feature", "count"])
+
+    [whole] = rows.combine_chunks().to_batches()
+    return pa.concat_tables(of_language(*each) for each in _by_language([whole]))

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from coverledger.llm.arrays import bounds_of, from_blobs, slabs
+from coverledger.llm.arrays import bounds_of, from_blobs, scramble, slabs, spread
 
 # A character separates words, is part of one, or is a word by itself.
 GAP, LETTER, SIGN = range(3)
@@ -20,6 +20,9 @@ Alphabet = Callable[[str], int]
 # Working on a chunk takes some forty times its size.
 CHUNK_BYTES = 2 * 1024 * 1024
 
+# The masks that keep none, one and up to all eight of a number's first bytes.
+_FIRST_BYTES = np.array([256**kept - 1 for kept in range(9)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -71,6 +74,44 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, spelt), np.uint64, len(words))
 
 
+def split_letter_runs(texts: pa.Array) -> Words:
+    """``split_words`` by ``letters``, made faster by telling words apart by their fingerprints."""
+    data, sizes = from_blobs(pc.binary_join_element_wise("", texts.cast("utf8"), "", " "), np.uint8)
+    roles = _roles(data, letters)
+    edges = np.flatnonzero(roles[1:] != roles[:-1]) + 1
+    starts = edges[::2]
+
+    encoded = pa.array(_fingerprints(data, starts, edges[1::2] - starts)).dictionary_encode()
+    codes = encoded.indices.to_numpy().astype(np.intp)
+    examples = np.empty(len(encoded.dictionary), np.intp)
+    examples[codes] = np.arange(len(codes))
+
+    buffers = [None, pa.py_buffer(np.append(edges, len(data))), pa.py_buffer(data)]
+    words_and_gaps = pa.Array.from_buffers(pa.large_string(), len(edges), buffers)
+    counts = np.diff(np.searchsorted(edges, bounds_of(sizes))) // 2
+    return Words(words_and_gaps.take(2 * examples).cast(pa.string()), codes, counts)
+
+
+def fingerprints(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word of letters, the same in every task, without a call per word."""
+    data, sizes = from_blobs(words, np.uint8)
+    return _fingerprints(data, bounds_of(sizes)[:-1], sizes)
+
+
+def _fingerprints(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Read the words eight bytes at a time. Each later block is hashed with its place and added."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    blocks = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
+    hashes = scramble(blocks[starts] & _FIRST_BYTES[sizes.clip(max=8)])
+
+    longer = np.flatnonzero(sizes > 8)
+    owners, places = spread(np.ones_like(longer), (sizes[longer] - 1) // 8)
+    owners, skipped = longer[owners], 8 * places
+    later = blocks[starts[owners] + skipped] & _FIRST_BYTES[(sizes[owners] - skipped).clip(max=8)]
+    np.add.at(hashes, owners, scramble(later ^ scramble(places)))
+    return hashes
+
+
 def _roles(data: np.ndarray, alphabet: Alphabet) -> np.ndarray:
     """For each byte of UTF-8, the role of the character that it belongs to."""
     of_ascii = bytes(alphabet(chr(point)) for point in range(128)) + bytes(128)

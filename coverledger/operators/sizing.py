@@ -1,10 +1,14 @@
 """Decisions that depend on how large a DataFrame is."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 _TASK_BYTES = 128 * 1024 * 1024
 _TINY_BYTES = 8 * 1024 * 1024
 _STREAMED_FILES_PER_CORE = 4
+# What Spark gives as the size of a source that it knows nothing about.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -33,6 +37,19 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(df: DataFrame, bytes_each: int) -> int:
+    """How many tasks give each that share of the stored input, and leave no core idle.
+
+    The sources are measured, since estimates above a join are far too high. If one has no known
+    size, this is the session's number of shuffle partitions.
+    """
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size())]
+    if _UNKNOWN_BYTES in sizes:
+        return shuffle_partitions(df)
+    return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(sum(sizes) / bytes_each))
+
+
 def files_per_batch(spark: SparkSession) -> int:
     """How many files a micro-batch takes at most, so that a backlog is worked off in steps."""
     return _STREAMED_FILES_PER_CORE * spark.sparkContext.defaultParallelism

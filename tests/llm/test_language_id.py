@@ -6,7 +6,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from coverledger.llm import reports
+from coverledger.llm import language_id, reports, tallies
 from coverledger.llm.language_id import fit_languages, identify_languages
 from coverledger.sources.tables import scan_table
 from tests.llm.corpora import documents
@@ -90,3 +90,24 @@ def test_held_out_documents_are_told_correctly(spark, data_dir):
     rows = told.join(scan_table(spark, data_dir, "documents"), "doc_id").where("held_out").collect()
     assert len(rows) > 200 and all(0 <= row.score <= 1 for row in rows)
     assert sum(row.lang_pred == row.lang for row in rows) / len(rows) >= 0.97
+
+
+def test_a_task_hands_on_a_row_for_each_bucket_and_not_for_each_word():
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdeéж ", k=20_000)) for _ in range(6)]
+    batches = [pa.record_batch({"lang": ["xx"], "text": [text]}) for text in texts]
+    [packed] = language_id._count_words(4, iter(batches))
+    assert packed["bucket"].to_pylist() == [0, 1, 2, 3]
+    words = tallies.Tally.of_packed_words(packed)
+    counted = sorted(zip(words.items.to_pylist(), words.counts, strict=True))
+    assert counted == sorted(Counter(" ".join(texts).split()).items())
+
+
+def test_the_model_is_the_same_however_little_a_task_holds(spark, model, monkeypatch):
+    monkeypatch.setattr(tallies, "HELD_BYTES", 1)
+    thrice = documents(spark, EXAMPLES * 3, LABELLED).repartition(3)
+    other = fit_languages(thrice, longest_gram=3, max_entries=12_000)
+    assert other.languages == model.languages
+    for order, table in model.tables.items():
+        assert other.tables[order].features.tolist() == table.features.tolist()
+        assert other.tables[order].margins.tolist() == table.margins.tolist()

@@ -4,7 +4,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from coverledger.llm.words import GAP, SIGN, chunks, letters, split_words
+from coverledger.llm.words import GAP, SIGN, chunks, letters, split_letter_runs, split_words
 
 
 def letters_and_signs(character):
@@ -28,3 +28,13 @@ def test_splitting_bytes_agrees_with_splitting_characters(texts, skipped):
 def test_chunks_are_bounded_unless_one_text_is_larger():
     texts = pa.array(["aa", "bb", "", "c" * 9, "d", "ee"])
     assert [(at.start, at.stop) for at in chunks(texts, 4)] == [(0, 3), (3, 4), (4, 6)]
+
+
+def test_letter_runs_are_the_words_of_the_general_split():
+    alike = ["a" * at + "b" + "a" * (size - at) for size in range(26) for at in range(size + 1)]
+    swapped = ["x" * 8 + "y" * 8 + "z" * 8, "x" * 8 + "z" * 8 + "y" * 8]
+    texts = ["skipped", "", "é漢 ж,1a", *alike, " ".join(alike + swapped), "12", "q" * 100_000, ""]
+    for batch in (pa.array(texts)[1:], pa.array(["", "1"])):
+        fast, general = split_letter_runs(batch), split_words(batch, letters)
+        assert fast.vocabulary.to_pylist() == general.vocabulary.to_pylist()
+        assert (list(fast.codes), list(fast.counts)) == (list(general.codes), list(general.counts))
