@@ -31,7 +31,10 @@ SHARDS = 16
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those of known form, and all spans."""
+    """Each document's secrets: counts and a digest of those of known form, and all spans.
+
+    The span of an assignment is the whole match, from the name to the end of the value.
+    """
 
     def spelt(spans: Column) -> Column:
         each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -41,7 +44,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long")
 
     of_known_form = F.filter("secrets", lambda span: span["kind"] != ENTROPY_KIND)
-    return scan_secrets(_documents(spark, data_dir)).select(
+    return scan_secrets(_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(count(form.kind).alias(f"n_{form.kind}") for form in KNOWN_FORMS),
         F.sha2(spelt(of_known_form), 256).alias("base_sha256"),

@@ -78,6 +78,7 @@ def scan_secrets(
     forms: Sequence[KnownForm] = KNOWN_FORMS,
     classes: Sequence[CharacterClass] = (HEXADECIMAL, BASE64),
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``, an array of (``kind``, ``start``, ``end``, ``entropy``) for each text.
 
@@ -85,14 +86,15 @@ def scan_secrets(
     character class is reported with the kind ``entropy`` if some window of it looks random and the
     allow-list doesn't excuse it. The allow-list never hides a known form. Positions count code
     points from 0 and ends are exclusive. Spans are ordered by start, then as the forms and
-    classes are listed.
+    classes are listed. The span of a known form is its secret alone, or with ``whole_matches`` all
+    that its pattern matched, such as the name to which the secret is assigned.
 
     A null or empty text has no secrets. Texts of any length are scanned whole, and each row on
     its own, so ids play no part. Other columns pass through.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     by_detector = [
-        *(_of_known_form(text, form) for form in forms),
+        *(_of_known_form(text, form, whole_matches) for form in forms),
         *(_random_looking(text, alphabet, allow_list) for alphabet in classes),
     ]
     ranked = F.transform(
@@ -169,11 +171,12 @@ def _lowest_sum(run: Column, alphabet: CharacterClass) -> Column:
     return F.aggregate(path, empty, slide, lambda end: F.least(end["lowest"], end["sum"]))
 
 
-def _of_known_form(text: Column, form: KnownForm) -> Column:
+def _of_known_form(text: Column, form: KnownForm, whole_matches: bool) -> Column:
     matches = _matches(text, form.pattern, form.group)
+    part = "whole" if whole_matches else "value"
     return F.transform(
         F.filter(matches, lambda match: F.length(match["value"]) >= form.min_length),
-        lambda match: _span(form.kind, match, F.lit(None).cast("double")),
+        lambda match: _span(form.kind, match, F.lit(None).cast("double"), part),
     )
 
 
@@ -188,13 +191,13 @@ def _random_looking(text: Column, alphabet: CharacterClass, allow_list: Sequence
     return F.filter(measured, lambda span: span["entropy"] >= alphabet.min_entropy)
 
 
-def _span(kind: str, match: Column, entropy: Column) -> Column:
-    start = match["end"] - F.length(match["value"])
+def _span(kind: str, match: Column, entropy: Column, part: str = "value") -> Column:
+    start = match["end"] - F.length(match[part])
     return record(kind=F.lit(kind), start=start, end=match["end"], entropy=entropy)
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """Each match's ``value`` and ``end``, which is the length of all gaps and matches up to it."""
+    """Each ``whole`` match, its group's ``value``, and its ``end``: all gaps and matches so far."""
 
     def located(matches: Column) -> Column:
         strides = let(
@@ -202,8 +205,8 @@ def _matches(text: Column, pattern: str, group: int = 0) -> Column:
             lambda gaps: F.transform(matches, lambda match, n: F.length(gaps[n]) + F.length(match)),
         )
         values = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
-        found = F.zip_with(
-            values, running_totals(strides), lambda value, end: record(value=value, end=end)
+        found = F.arrays_zip(matches, values, running_totals(strides)).cast(
+            "array<struct<whole string, value string, end long>>"
         )
         return F.when(F.size(matches) > 0, found).otherwise(F.array())
 
