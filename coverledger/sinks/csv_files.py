@@ -8,6 +8,7 @@ from coverledger.functions.cells import blank_to_null
 from coverledger.functions.names import digest, file_stem, fit_path_element
 from coverledger.operators.file_status import OK
 from coverledger.operators.sizing import fits_one_task, use_all_cores
+from coverledger.sinks.folders import sink_lines_by_key
 from coverledger.sources.tables import CSV_DIALECT, scan_csv
 
 # One file's output lies in output_name=<name>/source_digest=<digest>/. The second level keeps
@@ -56,9 +57,7 @@ def sink_file_rows(file_rows: DataFrame, path: str, output_name: Column) -> None
         *_PER_SOURCE, "source_row", _csv_line(values, F.col("header")).alias("line")
     )
     in_order = gather(lines, *_PER_SOURCE).sortWithinPartitions(*_PER_SOURCE, "source_row")
-    in_order.drop("source_row").write.partitionBy(*_PER_SOURCE).text(path, lineSep="\n")
-    written = f"{storage.literal_glob(path)}/*/*/*"
-    storage.change_extension(lines.sparkSession, written, ".txt", ".csv")
+    sink_lines_by_key(in_order.drop("source_row"), path, _PER_SOURCE)
 
 
 def output_folder_name(spark: SparkSession, path: str, output_name: Column) -> Column:

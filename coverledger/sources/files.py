@@ -43,7 +43,9 @@ _BINARY_FILE = "path string, modificationTime timestamp, length long, content bi
 _DECODED = "error string, header array<string>, source_row int, cells array<string>"
 # Names that Spark's readers pass over, and among those what its writers and ours leave behind.
 _HIDDEN = re.compile(r"\..*|_[^=]*", re.DOTALL)
-_BOOKKEEPING = re.compile(r"_SUCCESS|_COMPLETE|_TABLES\.json|_temporary|_checkpoint|\..*\.crc")
+_BOOKKEEPING = re.compile(
+    r"_SUCCESS|_COMPLETE|_TABLES\.json|_temporary|_checkpoint|\..*\.crc|\.part-.*\.unfinished"
+)
 
 
 def scan_files(spark: SparkSession, path: str) -> DataFrame:
