@@ -23,7 +23,7 @@ def split_by_branch(
     named = require_columns(table, [key]).withColumn(BRANCH_OUTPUT, output_name)
     clustered = cluster_for_write(named, BRANCH_OUTPUT)
     with OutputFolder(table.sparkSession, output_dir).publish() as version:
-        written = version.write("branches", clustered, file_format, by=BRANCH_OUTPUT)
+        written = version.write_split("branches", clustered, file_format, by=BRANCH_OUTPUT)
     sizes = written.groupBy(BRANCH_OUTPUT).count()
     summary = sizes.agg(F.count("*").alias("outputs"), or_zero(F.sum("count")).alias("rows"))
     return JobResult(version.path, written, summary)

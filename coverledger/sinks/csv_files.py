@@ -1,6 +1,6 @@
 """Load-ready CSV: UTF-8 with a header, doubled quotes, and nothing trimmed."""
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger import storage
@@ -8,12 +8,13 @@ from coverledger.functions.cells import blank_to_null
 from coverledger.functions.names import digest, file_stem, fit_path_element
 from coverledger.operators.file_status import OK
 from coverledger.operators.sizing import fits_one_task, use_all_cores
-from coverledger.sinks.folders import sink_lines_by_key
+from coverledger.sinks.folders import sink_by_key, sink_lines_by_key
 from coverledger.sources.tables import CSV_DIALECT, scan_csv
 
 # One file's output lies in output_name=<name>/source_digest=<digest>/. The second level keeps
 # apart the outputs of files that have the same name in different folders.
 _PER_SOURCE = ("output_name", "source_digest")
+_AS_WRITTEN = {**CSV_DIALECT, "lineSep": "\n", "emptyValue": ""}
 
 
 def sink_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -21,7 +22,7 @@ def sink_csv(rows: DataFrame, path: str) -> DataFrame:
 
     Column names may differ in case alone; only their positions matter when reading back.
     """
-    _writer(rows).csv(path)
+    rows.write.options(**_AS_WRITTEN).csv(path)
     return read_back_csv(rows, path)
 
 
@@ -41,7 +42,7 @@ def sink_per_source(rows: DataFrame, path: str, source: str, output_name: Column
     Cluster the rows by ``source`` first to get few part files.
     """
     named = _with_output_folders(rows, path, source, output_name)
-    _writer(named).partitionBy(*_PER_SOURCE).csv(path)
+    sink_by_key(named, path, _PER_SOURCE, "csv", **_AS_WRITTEN)
 
 
 def sink_file_rows(file_rows: DataFrame, path: str, output_name: Column) -> None:
@@ -79,10 +80,6 @@ def source_stem(path: str) -> Column:
     return F.coalesce(blank_to_null(unescaped), file_stem(path))
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.options(**CSV_DIALECT, lineSep="\n", emptyValue="")
-
-
 def _csv_line(values: Column, header: Column) -> Column:
     """The values as a record that is as wide as the header."""
 

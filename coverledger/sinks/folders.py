@@ -17,11 +17,39 @@ from pyspark.sql import functions as F
 
 from coverledger import storage
 from coverledger.errors import JobError
+from coverledger.functions.columns import quoted
 from coverledger.sinks import part_files
 
 # The writer travels with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(part_files)
 
+# Arrow and Spark store these types alike. Tables with any other go to Spark's writer.
+_PLAIN_TYPES = {
+    *("boolean", "byte", "short", "integer", "long", "float", "double", "decimal"),
+    *("string", "date", "timestamp", "timestamp_ntz"),
+}
+
+
+def sink_by_key(
+    rows: DataFrame, path: str, keys: Sequence[str], file_format: str, **options: object
+) -> None:
+    """Write rows as Parquet or as CSV with a header, in a folder for each value of text keys."""
+    names = [name for name in rows.columns if name not in keys]
+    row = F.struct(*map(quoted, names))
+    is_plain = all(field.dataType.typeName() in _PLAIN_TYPES for field in rows.schema)
+    if not (is_plain and storage.is_mounted(rows.sparkSession, path)):
+        rows.write.save(path, file_format, partitionBy=list(keys), **options)
+    elif file_format == "parquet":
+        in_order = rows.sortWithinPartitions(*keys).select(*keys, row.alias("row"))
+        _write_in_tasks(in_order, path, keys, ".snappy.parquet", part_files.as_parquet)
+    else:
+        heading = F.to_csv(F.struct(*map(F.lit, names)), options)
+        line = F.to_csv(row, options)
+        lines = rows.sortWithinPartitions(*keys).select(
+            *keys, heading.cast("binary").alias("heading"), line.cast("binary").alias("line")
+        )
+        _write_in_tasks(lines, path, keys, ".csv", part_files.as_lines)
+
 
 def sink_lines_by_key(lines: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Write the ready-made CSV ``line`` of rows that each task holds sorted by their text keys."""

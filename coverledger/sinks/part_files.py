@@ -52,11 +52,12 @@ def as_lines(file: BinaryIO, pieces: Iterator[pa.RecordBatch]) -> None:
 
 
 def as_parquet(file: BinaryIO, pieces: Iterator[pa.RecordBatch]) -> None:
-    """Write each piece as a row group."""
-    first = next(pieces)
+    """Write the fields of each ``row``, with a row group for each piece."""
+    groups = (pa.RecordBatch.from_struct_array(piece["row"]) for piece in pieces)
+    first = next(groups)
     with pq.ParquetWriter(file, first.schema, store_schema=False) as writer:
-        for piece in chain([first], pieces):
-            writer.write_batch(piece)
+        for group in chain([first], groups):
+            writer.write_batch(group)
 
 
 def _pieces(

@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 
 from coverledger.errors import InputError
 from coverledger.functions.columns import quoted
-from coverledger.sources.tables import CSV_DIALECT
+from coverledger.sinks.folders import sink_by_key
+from coverledger.sources.tables import CSV_DIALECT, folder_reader
 
 _OPTIONS = {
     "parquet": {},
@@ -23,15 +24,26 @@ def sink_report(
 
     A sorted report stays sorted: its part files, taken by name, hold the rows in order.
     """
-    if file_format not in _OPTIONS:
-        raise InputError(f"Unknown report format {file_format!r}; use one of {', '.join(FORMATS)}")
-    report.write.save(path, file_format, partitionBy=by, **_OPTIONS[file_format])
+    report.write.save(path, file_format, partitionBy=by, **_options(file_format))
     written = scan_report(report.sparkSession, [path], file_format, report.schema)
     return written.select(*map(quoted, report.columns)) if by else written
 
 
+def sink_split_report(report: DataFrame, path: str, file_format: str, by: str) -> DataFrame:
+    """``sink_report`` for a text column ``by`` whose values grow in number with the data."""
+    sink_by_key(report, path, [by], file_format, **_options(file_format))
+    written = scan_report(report.sparkSession, [path], file_format, report.schema)
+    return written.select(*map(quoted, report.columns))
+
+
 def scan_report(
     spark: SparkSession, paths: Sequence[str], file_format: str, schema: StructType
 ) -> DataFrame:
     """Read what ``sink_report`` wrote."""
-    return spark.read.load(list(paths), file_format, schema, **_OPTIONS[file_format])
+    return folder_reader(spark).load(list(paths), file_format, schema, **_options(file_format))
+
+
+def _options(file_format: str) -> dict[str, object]:
+    if file_format not in _OPTIONS:
+        raise InputError(f"Unknown report format {file_format!r}; use one of {', '.join(FORMATS)}")
+    return _OPTIONS[file_format]

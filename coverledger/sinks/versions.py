@@ -27,7 +27,7 @@ from coverledger.errors import InputError
 from coverledger.operators.dedup import dedup_keep_latest
 from coverledger.operators.joins import join_on
 from coverledger.operators.sizing import cluster_for_write
-from coverledger.sinks.reports import scan_report, sink_report
+from coverledger.sinks.reports import scan_report, sink_report, sink_split_report
 
 # A keyed table, or a part of one, is rewritten after this many changes, to keep reads short.
 CHANGES_BETWEEN_REWRITES = 16
@@ -190,6 +190,11 @@ class Version:
         self.after[table] = StoredTable([str(self.name)], rows.schema.jsonValue(), (), file_format)
         return sink_report(rows, self.path_of(table), file_format, by)
 
+    def write_split(self, table: str, rows: DataFrame, file_format: str, by: str) -> DataFrame:
+        """``write`` for very many subfolders, such as one for each branch."""
+        self.after[table] = StoredTable([str(self.name)], rows.schema.jsonValue(), (), file_format)
+        return sink_split_report(rows, self.path_of(table), file_format, by)
+
     def append(self, table: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table."""
         return self._add(table, rows, (), split_by)

@@ -1,5 +1,8 @@
 """Outputs with a folder for each key. The awkward names and cells are made up for the test."""
 
+from datetime import date, datetime
+from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,8 +12,9 @@ from pyspark.sql import functions as F
 
 from coverledger import storage
 from coverledger.errors import JobError
+from coverledger.plans.branches.split import split_by_branch
 from coverledger.sinks import part_files
-from coverledger.sinks.csv_files import sink_file_rows
+from coverledger.sinks.csv_files import sink_file_rows, sink_per_source
 from coverledger.sinks.folders import sink_lines_by_key
 from coverledger.sources.files import scan_files
 from tests.support.builders import frame, tuples
@@ -69,3 +73,59 @@ def test_a_repeated_task_leaves_each_row_once(spark, tmp_path, monkeypatch):
         ("key=a/part-00007.csv", b"1\n"),
         ("key=b/part-00007.csv", b"2\n3\n"),
     ]
+
+
+@pytest.fixture
+def awkward_table(spark):
+    pieces = ["", " ", ",", '"', "\\", "\n", "\r", "#", "é₹", "\t"]
+    texts = [*sorted({"".join(parts) for parts in product(pieces, repeat=3)}), None]
+    moment = datetime(2025, 6, 1, 2, 3, 4, 5000)
+    typed = [(Decimal("-1.50"), date(2025, 1, 2), moment, moment, 1e-7, True), (None,) * 6]
+    rows = [(text, KEYS[n % len(KEYS)], n, *typed[n % 5 == 0], text) for n, text in enumerate(texts)]
+    schema = (
+        "`#a, b.c` string, d_branch string, n int, amount decimal(18,2), day date,"
+        " instant timestamp, clock timestamp_ntz, ratio double, flag boolean, ` z ` string"
+    )
+    return spark.createDataFrame(rows, schema).coalesce(1)
+
+
+def test_csv_per_source_is_alike_on_every_file_system(awkward_table, tmp_path, monkeypatch):
+    sink_per_source(awkward_table, f"{tmp_path}/mounted", "d_branch", F.col("d_branch"))
+    monkeypatch.setattr(storage, "is_mounted", lambda *_: False)
+    monkeypatch.setattr(storage, "needs_ascii_names", lambda *_: False)
+    sink_per_source(awkward_table, f"{tmp_path}/remote", "d_branch", F.col("d_branch"))
+    mounted, remote = (
+        sorted((Path(folder).name, text) for folder, text in contents(tmp_path / kind))
+        for kind in ("mounted", "remote")
+    )
+    assert mounted == remote
+    assert len(list(tmp_path.glob("mounted/*/*/*"))) == len(KEYS)
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_split_reads_back_alike_on_every_file_system(
+    awkward_table, output_dir, monkeypatch, set_conf, file_format
+):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    mounted = split_by_branch(awkward_table, output_dir, file_format=file_format)
+    monkeypatch.setattr(storage, "is_mounted", lambda *_: False)
+    remote = split_by_branch(awkward_table, output_dir, file_format=file_format)
+    rows = [each.table.drop("branch_output").orderBy("n").collect() for each in (mounted, remote)]
+    assert rows[0] == rows[1] and len(rows[0]) == awkward_table.count()
+    assert len(list(Path(mounted.path).glob("branches/*/*"))) == len(KEYS)
+
+
+def test_many_branches_are_listed_without_a_task_for_each(spark, output_dir):
+    context = spark.sparkContext
+    branches = 20 * context.defaultParallelism + 40
+    table = spark.range(branches).select("id", F.col("id").cast("string").alias("d_branch"))
+    context.setLocalProperty("spark.jobGroup.id", "many branches")
+    try:
+        result = split_by_branch(table, output_dir)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert result.figures() == {"outputs": branches, "rows": branches}
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("many branches"))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) < branches / 4
