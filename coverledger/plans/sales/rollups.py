@@ -14,27 +14,38 @@ from coverledger.operators.metrics import (
     policy_count,
     premium_totals,
 )
+from coverledger.operators.sizing import partitions_for
 from coverledger.sources.tables import scan_table
 
 _HIERARCHY = ("d_region", "d_branch", "rm_code")
 _LEVELS = ("company", "region", "branch", "rm")
+# Counting agents at four levels takes some twenty times the stored size of their policies.
+_POLICY_BYTES_PER_TASK = 4 * 1024 * 1024
 
 
 def hierarchy_rollup(policies: DataFrame) -> DataFrame:
     """The six metrics by month for the company and each region, branch and manager.
 
     Agents are counted afresh at each level, since one agent can sell for several managers. Rows
-    are totalled by agent before they are repeated for the four levels.
+    are totalled by agent before they are repeated for the four levels. A task holds every agent
+    that it counts, so the number of tasks grows with the input.
     """
-    levels = [["month_period", *_HIERARCHY[:depth]] for depth in range(len(_LEVELS))]
-    level = F.get(F.lit(list(_LEVELS)), len(_HIERARCHY) - F.bit_count(F.grouping_id()))
-    return (
+    by_agent = (
         filter_biz_type(policies)
         .groupBy("month_period", *_HIERARCHY, "ref_pos_code")
         .agg(policy_count(), *premium_totals())
-        .groupingSets(levels, "month_period", *_HIERARCHY)
-        .agg(level.alias("rollup_level"), *metrics_of_agent_totals())
-        .select("month_period", "rollup_level", *_HIERARCHY, *SALES_METRICS)
+    )
+    levels = F.posexplode(F.lit(list(_LEVELS))).alias("depth", "rollup_level")
+    at_each_level = by_agent.select("*", levels).withColumns(
+        {name: F.when(F.col("depth") > at, F.col(name)) for at, name in enumerate(_HIERARCHY)}
+    )
+    group = ("month_period", "rollup_level", *_HIERARCHY)
+    tasks = partitions_for(policies, _POLICY_BYTES_PER_TASK)
+    return (
+        at_each_level.repartition(tasks, *group, "ref_pos_code")
+        .groupBy(*group)
+        .agg(*metrics_of_agent_totals())
+        .select(*group, *SALES_METRICS)
     )
 
 

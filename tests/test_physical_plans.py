@@ -6,7 +6,7 @@ import pytest
 
 from coverledger.catalog import REPORTS
 from coverledger.plans.policies import rules
-from coverledger.plans.sales import monthly
+from coverledger.plans.sales import monthly, rollups
 from coverledger.sources.tables import scan_table
 from tests.support.plans import plans_of
 
@@ -91,3 +91,17 @@ def test_no_report_pairs_all_rows_or_gathers_them_in_one_task(spark, small_data_
     plans = "".join(plans_of(lambda: REPORTS[report](spark, small_data_dir)))
     assert "Window" in plans
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plans)
+
+
+def test_agents_are_counted_in_more_tasks_as_the_policies_grow(spark, plan_of):
+    def counting_tasks(rows):
+        texts = ("month_period", "d_region", "d_branch", "rm_code", "ref_pos_code", "biz_type")
+        numbers = ("nop", "gross_premium", "payin_amount", "payout_amount")
+        policies = spark.range(rows).selectExpr(
+            *(f"string(id) AS {name}" for name in texts), *(f"id AS {name}" for name in numbers)
+        )
+        plan = plan_of(rollups.hierarchy_rollup(policies))
+        return [int(n) for n in re.findall(r"ref_pos_code#\d+, (\d+)\), REPARTITION_BY_NUM", plan)]
+
+    [fewer], [more] = counting_tasks(2**28), counting_tasks(6 * 2**28)
+    assert more == 6 * fewer
