sales_hierarchy_rollup: shuffle agents apart from the totals

Symptom: The rollup shuffled 351 MB for a 55 MB table of 1.3 million policies.
Evidence: Each agent's row, amounts included, was repeated for four levels before a shuffle of 3.2 million rows and 206 MB.
Fix: Total the amounts in the tasks that read them, and shuffle bare agent keys for two levels only, deriving the other two afterwards.
Effect: at 1 GB of input CPU 459 -> 440 s, shuffle 3.92 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.34 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 1916 -> 1585 s, shuffle 24.48 -> 11.26 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 2.06 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 839 -> 604 MB; with hot keys, at 1 GB of input CPU 467 -> 469 s, shuffle 3.90 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.34 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coverledger.functions.money import TOTAL, total
+from coverledger.functions.money import TOTAL, or_zero, total
 
 SALES_METRICS = ("active_pos", "nop", "gp", "pii", "po", "ret")
 
@@ -42,10 +42,6 @@ def sales_metrics() -> list[Column]:
 
 
 def metrics_of_agent_totals() -> list[Column]:
-    """All six from rows that already hold an agent's ``policy_count`` and ``premium_totals``."""
-    return [
-        active_pos(),
-        F.sum("nop").alias("nop"),
-        *(total(name).alias(name) for name in ("gp", "pii", "po")),
-        (F.sum("pii") - F.sum("po")).cast(TOTAL).alias("ret"),
-    ]
+    """All six from a group's policy rows and one more row that already holds its ``active_pos``."""
+    agents = or_zero(F.sum("active_pos")).alias("active_pos")
+    return [agents, policy_count(), *premium_totals(), group_retention()]

@@ -1,15 +1,18 @@
 """Sales rolled up along the organisation and by postal code."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger.functions.cells import coerce_int, stripped
 from coverledger.functions.money import total
 from coverledger.functions.policy_fields import PINCODE_PATTERN, validate_pincode
 from coverledger.functions.segments import upper_segment
-from coverledger.operators.filters import filter_biz_type
+from coverledger.operators.filters import filter_biz_type, filter_present
 from coverledger.operators.metrics import (
     SALES_METRICS,
+    active_pos,
     metrics_of_agent_totals,
     policy_count,
     premium_totals,
@@ -18,7 +21,10 @@ from coverledger.operators.sizing import partitions_for
 from coverledger.sources.tables import scan_table
 
 _HIERARCHY = ("d_region", "d_branch", "rm_code")
+# A level's place in this order is its depth: how many columns of the hierarchy it keeps.
 _LEVELS = ("company", "region", "branch", "rm")
+_MANAGER_MONTH = ("month_period", *_HIERARCHY)
+_GROUP = ("month_period", "depth", *_HIERARCHY)
 # Counting agents at four levels takes some twenty times the stored size of their policies.
 _POLICY_BYTES_PER_TASK = 4 * 1024 * 1024
 
@@ -26,26 +32,41 @@ _POLICY_BYTES_PER_TASK = 4 * 1024 * 1024
 def hierarchy_rollup(policies: DataFrame) -> DataFrame:
     """The six metrics by month for the company and each region, branch and manager.
 
-    Agents are counted afresh at each level, since one agent can sell for several managers. Rows
-    are totalled by agent before they are repeated for the four levels. A task holds every agent
-    that it counts, so the number of tasks grows with the input.
+    Policies and amounts add up, so the tasks that read them total them for every level. Only the
+    count of agents needs a row for each agent, and those rows are shuffled without any amounts.
     """
-    by_agent = (
-        filter_biz_type(policies)
-        .groupBy("month_period", *_HIERARCHY, "ref_pos_code")
-        .agg(policy_count(), *premium_totals())
-    )
-    levels = F.posexplode(F.lit(list(_LEVELS))).alias("depth", "rollup_level")
-    at_each_level = by_agent.select("*", levels).withColumns(
-        {name: F.when(F.col("depth") > at, F.col(name)) for at, name in enumerate(_HIERARCHY)}
-    )
-    group = ("month_period", "rollup_level", *_HIERARCHY)
-    tasks = partitions_for(policies, _POLICY_BYTES_PER_TASK)
+    sales = filter_biz_type(policies)
+    amounts = sales.select(*_MANAGER_MONTH, "nop", "gross_premium", "payin_amount", "payout_amount")
+    level = F.get(F.lit(list(_LEVELS)), "depth").alias("rollup_level")
     return (
-        at_each_level.repartition(tasks, *group, "ref_pos_code")
-        .groupBy(*group)
+        _at_depths(amounts, F.lit(list(range(len(_LEVELS)))))
+        .unionByName(_agent_totals(sales), allowMissingColumns=True)
+        .groupBy(*_GROUP)
         .agg(*metrics_of_agent_totals())
-        .select(*group, *SALES_METRICS)
+        .select("month_period", level, *_HIERARCHY, *SALES_METRICS)
+    )
+
+
+def _agent_totals(sales: DataFrame) -> DataFrame:
+    """Agents counted afresh at each level, since one agent can sell for several managers.
+
+    Agents are shuffled for two levels, and each row then also counts for the level just above. A
+    single row for all four would leave one task with every manager of an agent who sells all over
+    the company. A task holds every agent that it counts, so more input takes more tasks.
+    """
+    agents = filter_present(sales, "ref_pos_code").select(*_MANAGER_MONTH, "ref_pos_code")
+    sent = _at_depths(agents.distinct(), F.lit([_LEVELS.index("region"), _LEVELS.index("rm")]))
+    tasks = partitions_for(sales, _POLICY_BYTES_PER_TASK)
+    spread = sent.repartition(tasks, "month_period", "d_branch", "ref_pos_code")
+    # Neither step up changes d_branch. Leaving it alone tells Spark that no row has to move.
+    counted = _at_depths(spread, F.array("depth", F.col("depth") - 1), ("d_region", "rm_code"))
+    return counted.groupBy(*_GROUP).agg(active_pos())
+
+
+def _at_depths(rows: DataFrame, depths: Column, columns: Sequence[str] = _HIERARCHY) -> DataFrame:
+    """A copy of each row for each ``depth``, with null in those of the columns that lie below."""
+    return rows.withColumn("depth", F.explode(depths)).withColumns(
+        {name: F.when(F.col("depth") > _HIERARCHY.index(name), F.col(name)) for name in columns}
     )
 
 

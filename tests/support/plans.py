@@ -16,3 +16,20 @@ def plans_of(make_report):
     with patch.object(DataFrame, "write", property(recording)):
         result = make_report()
     return [df._jdf.queryExecution().executedPlan().toString() for df in [*written, result]]
+
+
+def rows_by_shuffle(df):
+    """Run the query and return the number of rows that each of its shuffles wrote."""
+
+    def counts(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from counts(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from counts(node.plan())
+        elif node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for at in range(node.children().size()):
+            yield from counts(node.children().apply(at))
+
+    df.collect()
+    return list(counts(df._jdf.queryExecution().executedPlan()))

@@ -28,6 +28,7 @@ def empty_data_dir(tmp_path_factory):
         "rm_identity_groups",
         "rm_metrics_incremental_refresh",
         "rm_seasonal_baseline",
+        "sales_hierarchy_rollup",
         "stream_pos_selling_spells",
     ],
 )

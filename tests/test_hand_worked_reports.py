@@ -87,6 +87,35 @@ def test_profit_takes_the_latest_expenses_of_each_cost_code(report):
     ]
 
 
+def test_the_rollup_counts_an_agent_once_a_level_and_keeps_null_keys_apart(report):
+    sales = [
+        "month_period d_region d_branch rm_code ref_pos_code nop payin_amount payout_amount",
+        *[("Apr-25", "W", "B", "1", "a", 0, 10, 1)] * 2,
+        ("Apr-25", "W", "B", "2", "a", 0, 10, None),
+        ("Apr-25", "W", "B", "2", "", None, None, None),
+        ("Apr-25", "W", None, None, "a", 0, None, 2),
+        ("Apr-25", None, None, None, "a", 0, None, None),
+        ("Apr-25", None, None, None, "0", 0, None, None),
+        (None, "W", "B", "1", None, None, 5, 5),
+    ]
+    assert tuples(report("sales_hierarchy_rollup", policy_facts=sales).drop("gp")) == [
+        (None, "branch", "W", "B", None, 0, 0, 5, 5, 0),
+        (None, "company", None, None, None, 0, 0, 5, 5, 0),
+        (None, "region", "W", None, None, 0, 0, 5, 5, 0),
+        (None, "rm", "W", "B", "1", 0, 0, 5, 5, 0),
+        ("Apr-25", "branch", None, None, None, 2, 2, None, None, None),
+        ("Apr-25", "branch", "W", None, None, 1, 1, None, 2, None),
+        ("Apr-25", "branch", "W", "B", None, 2, 3, 30, 2, 28),
+        ("Apr-25", "company", None, None, None, 3, 6, 30, 4, 26),
+        ("Apr-25", "region", None, None, None, 2, 2, None, None, None),
+        ("Apr-25", "region", "W", None, None, 2, 4, 30, 4, 26),
+        ("Apr-25", "rm", None, None, None, 2, 2, None, None, None),
+        ("Apr-25", "rm", "W", None, None, 1, 1, None, 2, None),
+        ("Apr-25", "rm", "W", "B", "1", 1, 2, 20, 2, 18),
+        ("Apr-25", "rm", "W", "B", "2", 2, 1, 10, None, None),
+    ]
+
+
 def test_agents_are_new_retained_returned_or_lapsed(report):
     active = [("a", APRIL), ("a", APRIL), ("a", JUNE), ("b", APRIL), ("b", MAY), ("Direct", MAY)]
     sales = ["d_branch ref_pos_code start_date_a", *(("B", *sale) for sale in active)]

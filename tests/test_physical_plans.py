@@ -8,7 +8,8 @@ from coverledger.catalog import REPORTS
 from coverledger.plans.policies import rules
 from coverledger.plans.sales import monthly, rollups
 from coverledger.sources.tables import scan_table
-from tests.support.plans import plans_of
+from tests.support.builders import table
+from tests.support.plans import plans_of, rows_by_shuffle
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -105,3 +106,18 @@ def test_agents_are_counted_in_more_tasks_as_the_policies_grow(spark, plan_of):
 
     [fewer], [more] = counting_tasks(2**28), counting_tasks(6 * 2**28)
     assert more == 6 * fewer
+
+
+def test_agents_are_not_shuffled_once_for_each_level(spark):
+    sales = table(spark, "policy_facts", *({"ref_pos_code": str(n)} for n in range(2000)))
+    assert max(rows_by_shuffle(rollups.hierarchy_rollup(sales))) == 2 * 2000
+
+
+def test_the_rollup_spreads_the_managers_of_one_agent_by_branch(plan_of):
+    assert re.search(r"Exchange .*d_branch.*REPARTITION_BY_NUM", plan_of("sales_hierarchy_rollup"))
+
+
+def test_the_sales_of_one_agent_are_combined_before_the_rollup_shuffles_them(spark):
+    sales = table(spark, "policy_facts", *[{"ref_pos_code": "0"}] * 2000).coalesce(2)
+    # At each of four levels, a total from both tasks and one count of agents.
+    assert max(rows_by_shuffle(rollups.hierarchy_rollup(sales))) <= 4 * (2 + 1)
