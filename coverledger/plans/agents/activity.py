rolling_active_pos: shuffle a manager's sales once

Symptom: The rolling counts shuffled 111 MB for a 55 MB table of 1.3 million policies.
Evidence: Sales passed four shuffles of 21, 21, 37 and 32 MB, the last two after each agent's day had become four rows of changes.
Fix: Send sales once by manager and expire them with window frames instead of extra rows; a first pass finds managers too large for one task, who are still spread by agent and totalled by day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 322 -> 252 s, shuffle 1.22 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.22 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 369 -> 75 MB; at 6 GB of input CPU 1196 -> 649 s, shuffle 7.63 -> 0.89 GB, spill 0.23 -> 0.00 GB, read 0.52 -> 1.30 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 1242 -> 168 MB; with hot keys, at 1 GB of input CPU 326 -> 231 s, shuffle 1.21 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.21 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 369 -> 75 MB.

@@ -1,7 +1,8 @@
 """How the number of active agents changes over time.
 
-Rows are first reduced to one per agent and month, or day. Every window here is then bounded by
-the calendar, however much a single agent or manager sells.
+The monthly reports first reduce rows to one per agent and month, and the rolling counts reduce
+those of large managers to one per day. The calendar then bounds their windows, however much a
+single agent or manager sells.
 """
 
 from collections.abc import Sequence
@@ -9,14 +10,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coverledger.functions.money import ratio, total_or_zero
+from coverledger.functions.money import or_zero, ratio, total_or_zero
 from coverledger.functions.periods import month_start, months_from
 from coverledger.operators.filters import agent_sales_with, sales_with
+from coverledger.operators.joins import HOT_SHARE
 from coverledger.operators.metrics import policy_count
+from coverledger.operators.sizing import partitions_for
 from coverledger.sources.tables import scan_table
 from coverledger.storage import materialize
 
 _FLOWS = ("new", "retained", "returned", "lapsed")
+# Sorting sales by agent and by day takes several times their stored size.
+_POLICY_BYTES_PER_TASK = 4 * 1024 * 1024
+# Keeps the list of large managers short. One who is left off has under a thousandth of all sales.
+_MOST_LARGE_MANAGERS = 1000
 
 
 def activity_flow(policies: DataFrame) -> DataFrame:
@@ -77,43 +84,73 @@ def cohort_activity(policies: DataFrame) -> DataFrame:
 def rolling_agents(policies: DataFrame, spans: Sequence[int] = (30, 90)) -> DataFrame:
     """Exact distinct agents per RM code over each trailing span of days, on every day of a sale.
 
-    Policies are counted over the longest span. A sale keeps its agent counted until the span
-    runs out or the agent sells again, so these stretches never overlap and the distinct count is
-    a running sum of their starts and ends. No set of agents is ever built.
+    Policies are counted over the longest span. An agent stays counted until a span passes without
+    another sale, so these stretches never overlap and the distinct count is a running sum of their
+    starts and ends. No set of agents is ever built.
+
+    A manager's sales are shuffled once, to a task that does all of this. A large manager would
+    hold that task up, so a first pass finds those; their sales are spread by agent instead, and
+    come together only as daily totals.
     """
-    daily = (
-        sales_with(policies, "rm_code", "start_date_a")
-        .groupBy("rm_code", "ref_pos_code", F.col("start_date_a").alias("day"))
-        .agg(policy_count())
+    sales = sales_with(policies, "rm_code", "start_date_a").select(
+        "rm_code", "ref_pos_code", F.unix_date("start_date_a").alias("day"), "nop"
+    )
+    tasks = partitions_for(policies, _POLICY_BYTES_PER_TASK)
+    is_large = F.col("rm_code").isin(_large_managers(sales, min(HOT_SHARE, 1 / tasks)))
+    ordinary = (
+        sales.where(~is_large)
+        .withColumn("nop", F.isnotnull("nop").cast("long"))
+        .repartition(tasks, "rm_code")
     )
-    next_sale = F.lead("day").over(Window.partitionBy("rm_code", "ref_pos_code").orderBy("day"))
-    agent, nop = F.isnotnull("ref_pos_code").cast("long"), F.col("nop")
-    agent_counts = {f"active_pos_{span}": span for span in spans}
-    policy_total = f"nop_{max(spans)}"
-    counters = ("sold", *agent_counts, policy_total)
-
-    def change(day: Column, **amounts: Column) -> Column:
-        figures = (amounts.get(name, F.lit(0)).alias(name) for name in counters)
-        return F.struct(day.alias("sale_date"), *figures)
-
-    starts = {"sold": F.lit(1), policy_total: nop, **dict.fromkeys(agent_counts, agent)}
-    changes = F.array(
-        change(F.col("day"), **starts),
-        change(F.date_add("day", max(spans)), **{policy_total: -nop}),
-        *(
-            change(F.least(F.date_add("day", span), "next_sale"), **{name: -agent})
-            for name, span in agent_counts.items()
-        ),
+    large = sales.where(is_large).groupBy("rm_code", "ref_pos_code", "day").agg(policy_count())
+
+    edges = _stretch_edges(spans)
+    by_sale = ordinary.withColumns(edges)
+    by_day = (
+        large.withColumns(edges)
+        .groupBy("rm_code", "day")
+        .agg(*(F.sum(name).alias(name) for name in ("nop", *edges)))
     )
-    time_line = Window.partitionBy("rm_code").orderBy("sale_date")
+    return _running_counts(by_sale, spans).unionByName(_running_counts(by_day, spans))
+
+
+def _large_managers(sales: DataFrame, share: float) -> list[str]:
+    """The codes, none of which may be null, that have more than this share of the sales."""
+    largest_first = sales.rollup("rm_code").count().orderBy(F.desc("count"))
+    sizes = dict(largest_first.take(1 + _MOST_LARGE_MANAGERS))
+    all_sales = sizes.pop(None, 0)
+    return [code for code, size in sizes.items() if size > share * all_sales]
+
+
+def _stretch_edges(spans: Sequence[int]) -> dict[str, Column]:
+    """For each span, 1 on the first sale and 1 on the last sale of an agent's stretch, else 0."""
+    history = Window.partitionBy("rm_code", "ref_pos_code").orderBy("day")
+    gaps = {
+        "first": F.col("day") - F.lag("day").over(history),
+        "last": F.lead("day").over(history) - F.col("day"),
+    }
+    return {
+        f"{edge}_{span}": F.when(F.isnull("ref_pos_code") | (gap <= span), 0).otherwise(1)
+        for edge, gap in gaps.items()
+        for span in spans
+    }
+
+
+def _running_counts(marked: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """One row per manager and day, from any number of rows with ``nop`` and the stretch edges."""
+    time_line = Window.partitionBy("rm_code").orderBy("day")
+
+    def still_counted(entering: str, leaving: str, span: int) -> Column:
+        run_out = time_line.rangeBetween(Window.unboundedPreceding, -span)
+        return F.sum(entering).over(time_line) - or_zero(F.sum(leaving).over(run_out))
+
+    counts = {f"active_pos_{n}": still_counted(f"first_{n}", f"last_{n}", n) for n in spans}
+    counts[f"nop_{max(spans)}"] = still_counted("nop", "nop", max(spans))
+    # The frames take in whole days, so all rows of a day get the same counts.
     return (
-        daily.withColumn("next_sale", next_sale)
-        .select("rm_code", F.inline(changes))
-        .groupBy("rm_code", "sale_date")
-        .agg(*(F.sum(name).alias(name) for name in counters))
-        .withColumns({name: F.sum(name).over(time_line) for name in counters[1:]})
-        .where(F.col("sold") > 0)
-        .drop("sold")
+        marked.withColumns({**counts, "previous_day": F.lag("day").over(time_line)})
+        .where(~F.equal_null("day", "previous_day"))
+        .select("rm_code", F.date_from_unix_date("day").alias("sale_date"), *counts)
     )
 
 

@@ -19,7 +19,7 @@ def plans_of(make_report):
 
 
 def rows_by_shuffle(df):
-    """Run the query and return the number of rows that each of its shuffles wrote."""
+    """Run the query and return the number of rows that each of its shuffles wrote, last first."""
 
     def counts(node):
         if node.nodeName() == "AdaptiveSparkPlan":

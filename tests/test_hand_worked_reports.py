@@ -138,6 +138,35 @@ def test_rolling_counts_end_after_thirty_and_ninety_days(report):
     ]
 
 
+@pytest.mark.parametrize("direct_sales", [0, 1000, 10_000])
+def test_rolling_counts_do_not_depend_on_a_managers_share_of_all_sales(report, direct_sales):
+    sales = [
+        "biz_type rm_code ref_pos_code start_date_a nop",
+        *[("N", "1", "a", "2025-01-01", 0)] * 2,
+        ("R", "1", "0", "2025-01-01", None),
+        ("N", "1", "a", "2025-01-31", 7),
+        ("N", "1", None, "2025-03-02", 0),
+        *[("N", "1", "a", "2025-03-03", 0)] * 2,
+        ("N", "1", "", "2025-04-01", 0),
+        ("N", "", None, "0001-01-01", None),
+        ("N", "", "a", "9999-12-31", 0),
+        ("N", None, "a", "2025-01-01", 0),
+        ("N", "1", "b", None, 0),
+        ("E", "1", "b", "2025-01-02", 0),
+        *[("N", "direct", "0", APRIL, 0)] * direct_sales,
+    ]
+    assert tuples(report("rolling_active_pos", policy_facts=sales)) == [
+        ("", date.min, 0, 0, 0),
+        ("", date.max, 1, 1, 1),
+        ("1", date(2025, 1, 1), 2, 2, 2),
+        ("1", date(2025, 1, 31), 1, 2, 3),
+        ("1", date(2025, 3, 2), 0, 2, 4),
+        ("1", date(2025, 3, 3), 1, 2, 6),
+        ("1", APRIL, 2, 2, 5),
+        *([("direct", APRIL, 1, 1, direct_sales)] if direct_sales else []),
+    ]
+
+
 def test_a_streak_needs_three_strict_declines_and_an_absent_month_is_zero(report):
     series = {"falls": [30, 20, 10, None, 5], "levels": [30, 20, 20, 10, 5]}
     sales = [

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from coverledger.catalog import REPORTS
+from coverledger.plans.agents import activity
 from coverledger.plans.policies import rules
 from coverledger.plans.sales import monthly, rollups
 from coverledger.sources.tables import scan_table
@@ -121,3 +122,22 @@ def test_the_sales_of_one_agent_are_combined_before_the_rollup_shuffles_them(spa
     sales = table(spark, "policy_facts", *[{"ref_pos_code": "0"}] * 2000).coalesce(2)
     # At each of four levels, a total from both tasks and one count of agents.
     assert max(rows_by_shuffle(rollups.hierarchy_rollup(sales))) <= 4 * (2 + 1)
+
+
+def rolling_shuffles(spark, managers_and_agents):
+    sales = ({"rm_code": str(rm), "ref_pos_code": str(pos)} for rm, pos in managers_and_agents)
+    in_two_tasks = table(spark, "policy_facts", *sales).coalesce(2)
+    return rows_by_shuffle(activity.rolling_agents(in_two_tasks))
+
+
+def test_rolling_counts_shuffle_the_sales_of_ordinary_managers_once(spark):
+    assert rolling_shuffles(spark, ((n // 2, n) for n in range(2000))) == [2000]
+
+
+def test_rolling_counts_gather_only_the_days_of_a_large_manager(spark):
+    by_manager, *_ = rolling_shuffles(spark, ((1, n) for n in range(2000)))
+    assert by_manager == 1
+
+
+def test_rolling_counts_combine_the_sales_of_a_large_agent_before_the_shuffle(spark):
+    assert max(rolling_shuffles(spark, [(0, 0)] * 2000)) <= 2
