expense_spikes: shuffle a branch's months, not single amounts

Symptom: Finding spikes shuffled 77 MB for 5 MB of expense sheets.
Evidence: 78,000 monthly rows were unpivoted into 1.03 million amounts before the shuffle for the medians, which wrote 17 MB.
Fix: Partition the monthly rows by branch first, in a number of tasks that follows the input, and let unpivot_metrics keep that partitioning, which Spark's own unpivot discards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 274 -> 225 s, shuffle 0.80 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 616 -> 571 s, shuffle 3.58 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 369 -> 286 MB; with hot keys, at 1 GB of input CPU 261 -> 237 s, shuffle 0.80 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 139 -> 73 MB.

@@ -82,8 +82,12 @@ def conditional_pivot(
 def unpivot_metrics(
     df: DataFrame, keys: Sequence[str], metrics: Sequence[str], name: str, value: str
 ) -> DataFrame:
-    """One row per input row and metric, holding the metric's name and value. Nulls stay."""
-    return df.unpivot(list(keys), list(metrics), name, value)
+    """One row per input row and metric, holding the metric's name and value. Nulls stay.
+
+    Rows that are partitioned by a key need no new shuffle by it, as they would after ``unpivot``.
+    """
+    rows = (F.struct(F.lit(metric).alias(name), F.col(metric).alias(value)) for metric in metrics)
+    return df.select(*keys, F.inline(F.array(*rows)))
 
 
 def segment_pivot(

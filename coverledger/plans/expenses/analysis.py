@@ -8,17 +8,23 @@ from pyspark.sql import functions as F
 from coverledger.functions.cells import is_missing
 from coverledger.functions.money import ratio, total
 from coverledger.operators.reshape import unpivot_metrics
+from coverledger.operators.sizing import partitions_for
 from coverledger.plans.expenses.layout import CATEGORIES
 from coverledger.plans.expenses.restatements import BRANCH_MONTH, current_costs
 from coverledger.sources.tables import scan_table
 
+# Sorting a row for every amount takes many times the stored size of the costs.
+_COST_BYTES_PER_TASK = 2 * 1024 * 1024
+
 
 def find_spikes(costs: DataFrame, factor: int | Decimal = 5, min_months: int = 6) -> DataFrame:
     """Amounts over ``factor`` times the median of their branch's positive amounts of that kind.
 
-    ``costs`` has one row per branch and month, so the calendar bounds each median's input.
+    ``costs`` has one row per branch and month, so the calendar bounds each median's input. A
+    branch's months are brought together before each of them becomes a row for every category.
     """
-    amounts = unpivot_metrics(costs, BRANCH_MONTH, CATEGORIES, "category", "amount")
+    by_branch = costs.repartition(partitions_for(costs, _COST_BYTES_PER_TASK), "branch_name")
+    amounts = unpivot_metrics(by_branch, BRANCH_MONTH, CATEGORIES, "category", "amount")
     ascending = Window.partitionBy("branch_name", "category").orderBy("amount")
     history = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = amounts.where(F.col("amount") > 0).withColumns(

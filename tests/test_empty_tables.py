@@ -21,6 +21,7 @@ def empty_data_dir(tmp_path_factory):
         "branch_peer_groups",
         "branch_premium_forecast",
         "branch_split_export",
+        "expense_spikes",
         "policy_csv_clean",
         "renewal_propensity",
         "rm_decline_streaks",

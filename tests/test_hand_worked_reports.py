@@ -42,6 +42,29 @@ def test_a_spike_is_strictly_above_five_medians_of_at_least_six_months(report):
     assert (*spike[:3], float(spike.amount), *spike[4:]) == ("B", JUNE, "rent", 75.01, 15.0, 6)
 
 
+def test_spikes_pass_over_restated_rows_and_rows_without_a_branch_month_or_amount(report):
+    # The blank, cut-off and unreadable cells are made up for the test.
+    sheets = sheet(
+        ("Branch Name/Code", "Month", "Rent"),
+        *(("B", f"{month}/1/2025", "10") for month in range(1, 11)),
+        *[(" B ", "Jun-25", " 60.004 ")] * 2,
+        ("B", "Jul-25", "ten"),
+        ("B", "Aug-25", None),
+        ("B", "Sep-25", "0.004"),
+        ("B", "Oct-25"),
+        ("B", None, "900"),
+        *(
+            (branch, f"{month}/1/2025", str(10**month))
+            for branch in (None, "", " NaN")
+            for month in range(1, 7)
+        ),
+        (),
+    )
+    assert tuples(report("expense_spikes", expense_sheets=sheets)) == [
+        ("B", JUNE, "rent", 60, 10.0, 6)
+    ]
+
+
 def test_a_gap_in_a_total_gets_the_first_cause_that_applies(report):
     sheets = sheet(
         ("Rent", "Water Charges", "Repair & maintenance", "Total"),

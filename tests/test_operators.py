@@ -127,6 +127,13 @@ def test_no_task_holds_all_pairs_of_a_hub(spark):
     assert max(row["count"] for row in by_task) < 200**2 / 2
 
 
+def test_unpivoting_keeps_nulls_and_repeats_and_widens_counts_to_amounts(spark):
+    wide = frame(spark, "rm string, n bigint, gp decimal(18,2)", [(None, 1, None), ("a", 2, 3)] * 2)
+    layout = (["rm"], ["n", "gp"], "metric", "value")
+    long, plain = reshape.unpivot_metrics(wide, *layout), wide.unpivot(*layout)
+    assert long.dtypes == plain.dtypes and tuples(long) == tuples(plain)
+
+
 def test_an_absent_month_counts_as_zero_and_as_a_decline(spark):
     sold = frame(spark, "rm string, month string, n bigint", [("1", "a", 4), ("1", "c", 2)])
     calendar = reshape.listed_months(spark, "month", ["a", "b", "c"])

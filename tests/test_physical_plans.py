@@ -6,6 +6,8 @@ import pytest
 
 from coverledger.catalog import REPORTS
 from coverledger.plans.agents import activity
+from coverledger.plans.expenses import analysis
+from coverledger.plans.expenses.layout import CATEGORIES
 from coverledger.plans.policies import rules
 from coverledger.plans.sales import monthly, rollups
 from coverledger.sources.tables import scan_table
@@ -141,3 +143,24 @@ def test_rolling_counts_gather_only_the_days_of_a_large_manager(spark):
 
 def test_rolling_counts_combine_the_sales_of_a_large_agent_before_the_shuffle(spark):
     assert max(rolling_shuffles(spark, [(0, 0)] * 2000)) <= 2
+
+
+def monthly_costs(spark, rows):
+    return spark.range(rows).selectExpr(
+        "string(id DIV 12) AS branch_name",
+        "make_date(2025, id % 12 + 1, 1) AS month_start",
+        *(f"decimal(id + 1) AS {name}" for name in CATEGORIES),
+    )
+
+
+def test_spikes_are_found_by_shuffling_months_and_not_single_amounts(spark):
+    assert rows_by_shuffle(analysis.find_spikes(monthly_costs(spark, 120))) == [120]
+
+
+def test_spikes_are_found_in_more_tasks_as_the_costs_grow(spark, plan_of):
+    def sorting_tasks(rows):
+        plan = plan_of(analysis.find_spikes(monthly_costs(spark, rows)))
+        return [int(n) for n in re.findall(r"Exchange .*, (\d+)\), ", plan)]
+
+    [fewer], [more] = sorting_tasks(2**28), sorting_tasks(6 * 2**28)
+    assert more == 6 * fewer
