expense_spikes: carry only typed amounts through restatements

Symptom: Finding spikes still shuffled 65 MB for 5 MB of expense sheets.
Evidence: Choosing each month's latest row shuffled 19 MB, since it carried every column as text, names and totals that spikes never use included.
Fix: Narrow the rows before that choice: type them first, and let current_costs take the columns that its caller needs, all of them by default.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 274 -> 225 s, shuffle 0.80 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 616 -> 571 s, shuffle 3.58 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 369 -> 286 MB; with hot keys, at 1 GB of input CPU 261 -> 237 s, shuffle 0.80 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 139 -> 73 MB.

@@ -63,7 +63,7 @@ def break_down_by_region(costs: DataFrame) -> DataFrame:
 
 def expense_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly expenses that lie far above what the branch usually spends in that category."""
-    return find_spikes(current_costs(scan_table(spark, data_dir, "expense_sheets")))
+    return find_spikes(current_costs(scan_table(spark, data_dir, "expense_sheets"), CATEGORIES))
 
 
 def region_expense_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """One current expense row per branch and month, as later reports restate earlier ones."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,12 @@ from coverledger.operators.dedup import dedup_keep_latest
 from coverledger.operators.joins import join_lookup
 from coverledger.operators.schema import require_columns
 from coverledger.plans.expenses.conversion import typed_costs
-from coverledger.plans.expenses.layout import EXPENSE_HEADERS, REPAIR, RESTATEMENT_ORDER
+from coverledger.plans.expenses.layout import (
+    COST_COLUMNS,
+    EXPENSE_HEADERS,
+    REPAIR,
+    RESTATEMENT_ORDER,
+)
 from coverledger.sinks.versions import JobResult, OutputFolder, Version
 from coverledger.sources.sheets import name_staged_cells
 from coverledger.sources.tables import scan_table
@@ -30,9 +36,13 @@ def keyed_rows(sheets: DataFrame) -> DataFrame:
     )
 
 
-def current_costs(sheets: DataFrame) -> DataFrame:
-    """The latest typed row of each cost code and month, and how many ``versions`` it had."""
-    return _latest_costs(keyed_rows(sheets))
+def current_costs(sheets: DataFrame, columns: Sequence[str] = COST_COLUMNS) -> DataFrame:
+    """The latest typed row of each cost code and month, and how many ``versions`` it had.
+
+    The latest row is chosen whole, so Spark can't keep unused columns out of the shuffle by itself.
+    ``columns`` names those of the cost table that are needed besides the key.
+    """
+    return _latest_costs(keyed_rows(sheets), columns)
 
 
 def merge_expense_sheets(sheets: DataFrame, table_dir: str) -> JobResult:
@@ -55,10 +65,12 @@ def merge_expense_sheets(sheets: DataFrame, table_dir: str) -> JobResult:
     return JobResult.counting_rows(version.path, folder.read("costs"))
 
 
-def _latest_costs(rows: DataFrame) -> DataFrame:
-    usable = rows.where(F.isnull(_rejection())).drop(REPAIR)
+def _latest_costs(rows: DataFrame, columns: Sequence[str] = COST_COLUMNS) -> DataFrame:
+    unused = [name for name in COST_COLUMNS if name not in (*BRANCH_MONTH, *columns)]
+    # Amounts are typed first, since numbers take less room in the shuffle than their text.
+    usable = typed_costs(rows.where(F.isnull(_rejection()))).drop(REPAIR, *unused)
     versions = F.count("*").alias("versions")
-    return typed_costs(dedup_keep_latest(usable, BRANCH_MONTH, RESTATEMENT_ORDER, versions))
+    return dedup_keep_latest(usable, BRANCH_MONTH, RESTATEMENT_ORDER, versions)
 
 
 def _against_stored(version: Version, incoming: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from coverledger.catalog import REPORTS
 from coverledger.plans.agents import activity
 from coverledger.plans.expenses import analysis
-from coverledger.plans.expenses.layout import CATEGORIES
+from coverledger.plans.expenses.layout import CATEGORIES, COST_COLUMNS
 from coverledger.plans.policies import rules
 from coverledger.plans.sales import monthly, rollups
 from coverledger.sources.tables import scan_table
@@ -164,3 +164,9 @@ def test_spikes_are_found_in_more_tasks_as_the_costs_grow(spark, plan_of):
 
     [fewer], [more] = sorting_tasks(2**28), sorting_tasks(6 * 2**28)
     assert more == 6 * fewer
+
+
+def test_restated_rows_carry_only_what_spikes_are_found_from(plan_of, set_conf):
+    set_conf("spark.sql.debug.maxToStringFields", "200")
+    [carried] = re.findall(r"partial_max_by\(.*", plan_of("expense_spikes"))
+    assert {name for name in COST_COLUMNS if f"{name}," in carried} == set(CATEGORIES)
